@@ -55,11 +55,22 @@ def sum_per_text(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return totals
 
 
-def as_matrix(codes: np.ndarray, lengths: np.ndarray, width: int, filler: int) -> np.ndarray:
-    """One row per text, filled up to `width`."""
-    matrix = np.full((len(lengths), width), filler, codes.dtype)
-    matrix[np.arange(width) < lengths[:, None]] = codes
-    return matrix
+def as_columns(texts: pa.Array, height: int) -> np.ndarray:
+    """The ASCII codes of each text as one column of a matrix, filled up with zeros."""
+    codes, lengths = flatten(texts)
+    matrix = np.zeros((len(lengths), max(height, lengths.max())), np.uint8)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = codes
+    return np.ascontiguousarray(matrix.T[:height])
+
+
+def similar_sizes(lengths: np.ndarray, widths: np.ndarray | int, max_cells: int = 2_000_000) -> Iterator[np.ndarray]:
+    """Row numbers in groups whose length-by-width matrices are alike, and small enough to be filled together."""
+    widths = np.broadcast_to(widths, lengths.shape)
+    classes = np.ceil(np.log2(lengths)) * 1000 + np.ceil(2 * np.log2(widths))
+    for size_class in np.unique(classes):
+        rows = np.flatnonzero(classes == size_class)
+        step = max(1, max_cells // int(lengths[rows].max() * widths[rows].max()))
+        yield from np.split(rows, range(step, len(rows), step))
 
 
 def rows_by_label(labels: pa.Table) -> Iterator[tuple[tuple, np.ndarray]]:

@@ -46,14 +46,14 @@ def total_length(letters: str) -> Column:
     return _summed("cigar", letters)
 
 
-def leading_clips() -> Column:
+def leading_clips(letters: str = CLIPS) -> Column:
     """The summed length of the clips before the first other operation."""
-    return _summed(r"regexp_extract(cigar, r'\A[0-9SH]*', 0)", CLIPS)
+    return _summed(r"regexp_extract(cigar, r'\A[0-9SH]*', 0)", letters)
 
 
-def trailing_clips() -> Column:
+def trailing_clips(letters: str = CLIPS) -> Column:
     """The summed length of the clips after the last other operation."""
-    return _summed(r"regexp_extract(cigar, r'[0-9SH]*\z', 0)", CLIPS)
+    return _summed(r"regexp_extract(cigar, r'[0-9SH]*\z', 0)", letters)
 
 
 def _steps() -> str:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators import genotypes
+from readloom.operators.alignment_quality import lower_doubtful_qualities
 from readloom.operators.duplicates import mark_duplicates
 from readloom.operators.pileup import cap_depth, pile_up
 from readloom.operators.recalibration import usable_counts
 from readloom.plans import calling, routes
 from readloom.sources.intervals import KNOWN_INDELS_LIST, parse_intervals
 from readloom.sources.tables import read_table, read_tables, read_tagged_alignments
-from readloom.workspace import new_folder
+from readloom.workspace import new_folder, spread
 
 
 def _reads_and_genome(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -26,6 +27,13 @@ def cap_pileup_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return cap_depth(*_reads_and_genome(spark, data_dir))
 
 
+def base_alignment_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alignment's qualities, lowered where a base may just as well belong somewhere else."""
+    rows, genome = read_tables(spark, data_dir, "alignments", "genome_tiles")
+    needed = spread(rows.select("aln_id", "flag", "contig", "pos", "cigar", "seq", "qual"))
+    return lower_doubtful_qualities(needed, genome).selectExpr("aln_id", "qual AS new_qual", "n_lowered")
+
+
 def call_genotypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genotype likelihoods and the best genotype wherever a sample's read differs from the genome."""
     sites = genotypes.call_genotypes(*_reads_and_genome(spark, data_dir))

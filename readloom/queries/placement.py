@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators import kmers, placement, sheets
+from readloom.operators.gapped import align_gapped
 from readloom.operators.genome import describe_contigs, genome_windows
 from readloom.operators.reads import valid_reads
 from readloom.plans import aligning
@@ -40,6 +41,11 @@ def place_read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def align_reads_gapped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid read's alignment records, with gaps, clips, split parts and rescued mates."""
+    return align_gapped(*_placement_inputs(spark, data_dir))
+
+
 def align_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first stage for the sheet's runs; one row per read that is stored on a chromosome."""
     sheet, records, genome = read_tables(spark, data_dir, "sample_sheet", "fastq_records", "genome_tiles")

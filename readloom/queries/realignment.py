@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators import known, realignment
 from readloom.operators.alignments import mate_fields
+from readloom.operators.consensus import realign_to_consensus
 from readloom.operators.intervals import merge_ranges
 from readloom.plans import cleaning
 from readloom.sources.intervals import parse_intervals
@@ -48,6 +49,11 @@ def realign_known_indels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _known_indel_changes(spark, data_dir).drop("run_name")
 
 
+def realign_read_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reads, clipped and gapped ones too, that lie better on a consensus made from the reads' own indels."""
+    return realign_to_consensus(*read_tables(spark, data_dir, "alignments", "known_variants", "genome_tiles"))
+
+
 def repair_mate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paired row's mate position and fragment length, once known indels have moved reads."""
     moved = realignment.apply_realignment(read_tagged_alignments(spark, data_dir), _known_indel_changes(spark, data_dir))
