@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 BASES = "ACGT"
 QUALITY_OFFSET = 33
 
-_STRIDE = 10
-
 
 def reverse_complement(bases: Column | str) -> Column:
     """The other strand of upper-case bases; letters other than A, C, G and T stay as they are."""
@@ -18,26 +16,3 @@ def upper_ascii(seq: Column | str) -> Column:
     """The text in upper case and with '?' for each non-ASCII character, so that one byte is one base."""
     is_ascii = F.octet_length(seq) == F.length(seq)
     return F.when(is_ascii, F.upper(seq)).otherwise(F.upper(F.regexp_replace(seq, r"[^\x00-\x7F]", "?")))
-
-
-def differing_places(left: str, right: str) -> Column:
-    """The places, from 1, at which two equally long binary columns differ.
-
-    Reads nearly equal the genome, so single bytes are compared only within strides that differ.
-    """
-    return F.expr(
-        f"""if({left} = {right}, array(), flatten(transform(
-            filter(sequence(1, length({left}), {_STRIDE}),
-                   start -> substr({left}, start, {_STRIDE}) != substr({right}, start, {_STRIDE})),
-            start -> filter(sequence(start, start + {_STRIDE - 1}),
-                            place -> substr({left}, place, 1) != substr({right}, place, 1)))))"""
-    )
-
-
-def quality_at(quals: Column | str, places: Column | str) -> Column:
-    """The summed qualities at the given places, counted from 1."""
-    return F.aggregate(
-        places,
-        F.lit(0).cast("bigint"),
-        lambda total, place: total + F.ascii(F.substring(quals, place, 1)) - QUALITY_OFFSET,
-    )

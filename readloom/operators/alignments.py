@@ -13,9 +13,16 @@ from readloom.functions.coordinates import (
     region_of,
     shared_positions,
 )
-from readloom.functions.sequences import differing_places, quality_at, reverse_complement, upper_ascii
+from readloom.functions.sequences import QUALITY_OFFSET, reverse_complement, upper_ascii
 from readloom.functions.text import matches, padded
-from readloom.operators.genome import cut_at_windows, genome_windows, piece_of, with_genome_bases
+from readloom.operators.genome import (
+    NO_BASE,
+    cut_at_windows,
+    differing_bases,
+    genome_windows,
+    piece_of,
+    with_genome_bases,
+)
 from readloom.operators.intervals import join_overlapping
 
 # Runs are aligned apart, so an alignment's number is only sure to be unique within its run.
@@ -100,45 +107,39 @@ def aligned_blocks(alignments: DataFrame) -> DataFrame:
     )
 
 
-def compare_segments(segments: DataFrame, windows: DataFrame) -> DataFrame:
-    """Pieces of segments with their `bases`, `quals`, `genome_bases` and the `places` where the bases differ."""
-    pieces = cut_at_windows(segments).withColumns(
-        {"bases": piece_of(upper_ascii("seq")), "quals": piece_of(F.col("qual"))}
-    )
-    return with_genome_bases(pieces, windows).withColumn("places", differing_places("bases", "genome_bases"))
+def lay_on_genome(segments: DataFrame, windows: DataFrame) -> DataFrame:
+    """The pieces of segments of sound rows, with their `bases`, `quals` and `genome_bases`."""
+    content = {"bases": piece_of(upper_ascii("seq")), "quals": piece_of(F.col("qual"))}
+    return with_genome_bases(cut_at_windows(segments).withColumns(content), windows)
+
+
+def quality_of_difference() -> Column:
+    """The quality of the base that a row of `differing_bases` stands for, 0 if it stands for none."""
+    return F.expr(f"if(place = 0, 0, ascii(substr(quals, place, 1)) - {QUALITY_OFFSET})")
 
 
 def count_mismatches(alignments: DataFrame, genome: DataFrame) -> DataFrame:
     """Each sound row's compared bases, mismatches and edit distance. Only A, C, G and T are compared."""
     rows = placed(alignments).where(has_sound_bases()).withColumn("gap_length", cigar.total_length(cigar.GAPS))
-    unclear = F.expr(
-        r"""if(string(concat(bases, genome_bases)) RLIKE r'\A[ACGT]*+\z', array(), filter(sequence(1, length),
-            i -> NOT (contains('ACGT', substr(bases, i, 1)) AND contains('ACGT', substr(genome_bases, i, 1)))))"""
+    # Without its other letters, the genome differs from the read wherever the two aren't compared.
+    plain = F.expr(f"binary(regexp_replace(string(window_bases), '[^ACGT]', '{NO_BASE}'))")
+    windows = genome_windows(genome).withColumn("window_bases", plain)
+    is_mismatch = F.expr(
+        "place > 0 AND contains('ACGT', substr(bases, place, 1)) AND contains('ACGT', substr(genome_bases, place, 1))"
     )
-    pieces = (
-        compare_segments(aligned_segments(rows), genome_windows(genome))
-        .withColumn("unclear", unclear)
-        .withColumn("wrong", F.array_except("places", "unclear"))
-        .select(
-            *ALIGNMENT_KEY,
-            "gap_length",
-            (F.col("length") - F.size("unclear")).alias("n_compared"),
-            F.size("wrong").alias("n_mismatch"),
-            quality_at("quals", "wrong").alias("quality"),
-        )
-    )
-    without_bases = rows.where(~cigar.uses(cigar.ALIGNED)).select(*ALIGNMENT_KEY, "gap_length")
-    return (
-        pieces.unionByName(without_bases, allowMissingColumns=True)
-        .fillna(0)
-        .groupBy(*ALIGNMENT_KEY)
+    counts = (
+        differing_bases(lay_on_genome(aligned_segments(rows), windows))
+        .groupBy(*ALIGNMENT_KEY, "gap_length")
         .agg(
-            F.sum("n_compared").cast("int").alias("n_compared"),
-            F.sum("n_mismatch").cast("int").alias("n_mismatch"),
-            F.sum("quality").alias("mismatch_quality"),
-            (F.sum("n_mismatch") + F.max("gap_length")).alias("edit_distance"),
+            (F.expr("sum(if(place = 0, length, -1))") + F.count_if(is_mismatch)).cast("int").alias("n_compared"),
+            F.count_if(is_mismatch).cast("int").alias("n_mismatch"),
+            F.sum(F.when(is_mismatch, quality_of_difference())).alias("mismatch_quality"),
         )
     )
+    without_bases = placed(alignments.where(~cigar.uses(cigar.ALIGNED))).where(has_sound_bases())
+    without_bases = without_bases.select(*ALIGNMENT_KEY, cigar.total_length(cigar.GAPS).alias("gap_length"))
+    counts = counts.unionByName(without_bases, allowMissingColumns=True).fillna(0)
+    return counts.selectExpr("* EXCEPT (gap_length)", "n_mismatch + gap_length AS edit_distance")
 
 
 def read_pairs(rows: DataFrame, *columns: str) -> DataFrame:

@@ -6,23 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions import flags
-from readloom.functions.arrays import OTHER_BASE, base_codes, counting_from, flatten
+from readloom.functions.arrays import OTHER_BASE, base_codes, counting_from, flatten, sum_per_text
 from readloom.functions.coordinates import REGION_WIDTH
 from readloom.functions.sequences import BASES, QUALITY_OFFSET, upper_ascii
 from readloom.operators.alignments import aligned_segments, has_sound_bases, placed
 from readloom.operators.counting import count_codes
 from readloom.operators.genome import cut_at_windows, genome_windows, mask_positions, piece_of, with_genome_bases
 from readloom.operators.known import known_positions
-from readloom.operators.windowed import BASES_PER_SHARD, GenomeWindow, summarise_windows
+from readloom.operators.windowed import BASES_PER_SHARD, GenomeWindow, WindowSummary, summarise_windows
 
 COVARIATES = ["rg", "quality", "cycle_no", "dinuc"]
+REGION_TABLE = ["run_name", "contig", "region_no", "rg", "quality"]
 DINUCLEOTIDES = [*(previous + own for previous in BASES for own in BASES), "NN"]
 
-# One integer holds a base's covariates: the dinucleotide's index, then the quality, then the signed cycle.
-_QUALITY_SHIFT = 5
-_CYCLE_SHIFT = 12
-_REGION_SHIFT = 48
-_TASKS_PER_READ_GROUP = 4
+# One integer holds a base's covariates: from the low bits up its dinucleotide, its cycle and its quality.
+_CYCLE_SHIFT = 5
+_CYCLE_ZERO = 1 << 31
+_QUALITY_SHIFT = 37
+_REGION_SHIFT = 44
+_LISTS = ["codes", "obs", "mismatches"]
+_TASKS_PER_READ_GROUP = 2
 
 
 def machine_context(
@@ -64,16 +67,15 @@ def _observe(pieces: pa.Table, expected: np.ndarray) -> tuple[np.ndarray, np.nda
         counting_from(pieces["read_offset"].to_numpy(), lengths),
         np.repeat(pieces["read_length"].to_numpy(), lengths),
     )
-    quality, base = quals.astype(np.int16) - QUALITY_OFFSET, padded[index]
-    packed = (cycle << _CYCLE_SHIFT) + ((quality << _QUALITY_SHIFT) + dinuc)
+    quality, base = quals - QUALITY_OFFSET, padded[index]
+    packed = (quality.astype(np.int64) << _QUALITY_SHIFT) + ((cycle + _CYCLE_ZERO) << _CYCLE_SHIFT) + dinuc
     return packed, base != expected, (quality > 0) & (base != OTHER_BASE) & (expected != OTHER_BASE)
 
 
-def _unpacked(packed: str) -> list[Column]:
+def _cycle_and_dinuc() -> list[Column]:
     return [
-        F.expr(f"int(({packed} & {(1 << _CYCLE_SHIFT) - 1}) >> {_QUALITY_SHIFT}) AS quality"),
-        F.expr(f"int({packed} >> {_CYCLE_SHIFT}) AS cycle_no"),
-        F.get(F.lit(DINUCLEOTIDES), F.expr(f"int({packed} & {(1 << _QUALITY_SHIFT) - 1})")).alias("dinuc"),
+        F.expr(f"int((packed % {1 << _QUALITY_SHIFT} >> {_CYCLE_SHIFT}) - {_CYCLE_ZERO}) AS cycle_no"),
+        F.expr(f"split('{' '.join(DINUCLEOTIDES)}', ' ')[packed % {1 << _CYCLE_SHIFT}] AS dinuc"),
     ]
 
 
@@ -105,41 +107,60 @@ def count_covariates(alignments: DataFrame, genome: DataFrame, known: DataFrame,
         count_codes(compared, groups, _outcome_codes)
         .groupBy(*groups, F.expr("code >> 1").alias("packed"))
         .agg(F.sum("count").alias("n_obs"), F.expr("sum(count * (code & 1)) AS n_mismatch"))
-        .select(*groups, *_unpacked("packed"), "n_obs", "n_mismatch")
+        .withColumn("quality", F.expr(f"int(packed >> {_QUALITY_SHIFT})"))
+        .select(*groups, "quality", *_cycle_and_dinuc(), "n_obs", "n_mismatch")
     )
 
 
 def _count_by_region(pieces: pa.Table, window: GenomeWindow) -> dict:
     offset = counting_from(pieces["window_offset"].to_numpy(), flatten(pieces["quals"])[1])
     packed, is_error, counts = _observe(pieces, window.base_codes[offset])
-    middle = 1 << (_REGION_SHIFT - 1)
-    codes = ((offset // REGION_WIDTH) << _REGION_SHIFT) + middle + packed
-    found, n_obs = np.unique(codes[counts], return_counts=True)
-    return {
-        "region_no": (found >> _REGION_SHIFT) + window.start // REGION_WIDTH,
-        "packed": found % (1 << _REGION_SHIFT) - middle,
-        "n_obs": n_obs,
-        "n_mismatch": np.bincount(np.searchsorted(found, codes[counts & is_error]), minlength=len(found)),
-    }
+    packed += (offset // REGION_WIDTH) << _REGION_SHIFT
+    found, n_obs = np.unique(packed[counts], return_counts=True)
+    n_mismatch = np.bincount(np.searchsorted(found, packed[counts & is_error]), minlength=len(found))
+    heads, sizes = np.unique(found >> _QUALITY_SHIFT, return_counts=True)
+    region, quality = np.divmod(heads, 1 << (_REGION_SHIFT - _QUALITY_SHIFT))
+    borders = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    lists = (pa.ListArray.from_arrays(borders, values) for values in (found, n_obs, n_mismatch))
+    sums = {"n_obs": sum_per_text(n_obs, sizes), "n_mismatch": sum_per_text(n_mismatch, sizes)}
+    return {"region_no": region + window.start // REGION_WIDTH, "quality": quality} | sums | dict(zip(_LISTS, lists))
+
+
+def _one_row_per_code(tables: DataFrame) -> DataFrame:
+    codes = tables.selectExpr("*", "posexplode(codes) AS (place, packed)")
+    return codes.withColumns({"n_obs": F.expr("obs[place]"), "n_mismatch": F.expr("mismatches[place]")})
+
+
+def _merge_region_tables(shards: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_obs", "n_mismatch")]
+    lists = (f"lines.{field} AS {name}" for field, name in zip(("packed", "n_obs", "n_mismatch"), _LISTS))
+    return (
+        _one_row_per_code(shards)
+        .groupBy("packed", *REGION_TABLE)
+        .agg(*sums)
+        .groupBy(*REGION_TABLE)
+        .agg(*sums, F.expr("collect_list(struct(packed, n_obs, n_mismatch)) AS lines"))
+        .selectExpr("* EXCEPT (lines)", *lists)
+    )
 
 
 def count_region_covariates(
     alignments: DataFrame, genome: DataFrame, known: DataFrame, bases_per_shard: int = BASES_PER_SHARD
 ) -> DataFrame:
-    """The counts of `count_covariates`, apart for each run, contig and the `region_no` of the base itself."""
-    place = ["run_name", "contig", "region_no", "rg"]
-
-    def merge(shards: DataFrame) -> DataFrame:
-        return shards.groupBy(*place, "packed").agg(*(F.sum(name).alias(name) for name in ("n_obs", "n_mismatch")))
-
-    counts = summarise_windows(
-        _counted_reads(alignments),
-        mask_positions(genome, known_positions(known)),
-        by=["run_name", "rg"],
-        columns=_piece_columns(),
-        summarise=_count_by_region,
-        fields="region_no int, packed bigint, n_obs bigint, n_mismatch bigint",
-        merge=merge,
-        bases_per_shard=bases_per_shard,
+    """The counts of `count_covariates` by run, contig, the `region_no` of the base itself, rg and quality.
+
+    A region has nearly as many combinations as bases. So a row gives their sums and their number `n_tuples`,
+    and holds the single combinations in lists that `region_lines` spells out.
+    """
+    fields = ["region_no int, quality int, n_obs bigint, n_mismatch bigint", *(f"{n} array<bigint>" for n in _LISTS)]
+    summary = WindowSummary(
+        ["run_name", "rg"], _piece_columns(), _count_by_region, ", ".join(fields), _merge_region_tables
     )
-    return counts.select(*place, *_unpacked("packed"), "n_obs", "n_mismatch")
+    masked = mask_positions(genome, known_positions(known))
+    tables = summarise_windows(_counted_reads(alignments), masked, summary, bases_per_shard)
+    return tables.withColumn("n_tuples", F.size("codes").cast("bigint"))
+
+
+def region_lines(tables: DataFrame) -> DataFrame:
+    """The rows of `count_region_covariates`, apart for each cycle_no and dinuc."""
+    return _one_row_per_code(tables).select("*", *_cycle_and_dinuc()).drop(*_LISTS, "n_tuples", "place", "packed")

@@ -16,6 +16,8 @@ WINDOW_WIDTH = 25 * TILE_WIDTH
 # Stands where the genome has no base. Being lower case, it equals no base of an upper-cased read.
 NO_BASE = "x"
 
+_STRIDE = 10
+
 
 def usable_tiles(genome: DataFrame) -> DataFrame:
     """The tiles that hold a base, without any characters that fall on no position."""
@@ -125,6 +127,20 @@ def with_genome_bases(pieces: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+def differing_bases(pieces: DataFrame) -> DataFrame:
+    """One row for each `place`, from 1, at which a piece's `bases` differ from its `genome_bases`.
+
+    Every piece also gives a row with place 0, so that sums over a read never lose it. Reads nearly equal the genome,
+    so single bases are compared only within the strides that differ.
+    """
+    return (
+        pieces.selectExpr("*", f"explode(sequence({1 - _STRIDE}, length, {_STRIDE})) AS stride")
+        .where(f"stride < 0 OR substr(bases, stride, {_STRIDE}) != substr(genome_bases, stride, {_STRIDE})")
+        .selectExpr("*", f"explode(sequence(greatest(stride, 0), stride + {_STRIDE - 1})) AS place")
+        .where("place = 0 OR substr(bases, place, 1) != substr(genome_bases, place, 1)")
+    )
+
+
 def with_genome_slice(rows: DataFrame, windows: DataFrame, start: Column, length: Column) -> DataFrame:
     """Add to distinct rows the text `genome_slice`: `length` bases of their contig from `start`, however many."""
     segments = rows.withColumns({"ref_start": start, "length": length, "read_offset": F.lit(0)})

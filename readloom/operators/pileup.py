@@ -14,7 +14,7 @@ from readloom.functions.sequences import BASES, QUALITY_OFFSET, upper_ascii
 from readloom.functions.statistics import marked_among_drawn
 from readloom.operators.alignments import placed
 from readloom.operators.genome import piece_of
-from readloom.operators.windowed import BASES_PER_SHARD, GenomeWindow, summarise_windows
+from readloom.operators.windowed import BASES_PER_SHARD, GenomeWindow, WindowSummary, summarise_windows
 
 MIN_MAPQ = 1
 MIN_QUALITY = 13
@@ -130,23 +130,17 @@ def site_tallies(
         sums = (F.expr(f"array({', '.join(f'sum({name}[{i}])' for i in range(4))}) AS {name}") for name in measures)
         return shards.groupBy(*by, "contig", "pos", "ref").agg(*sums)
 
-    tallies = summarise_windows(
-        pileup_reads(tagged),
-        genome,
+    columns = [piece_of(upper_ascii("seq")).alias("bases"), piece_of(F.col("qual")).alias("quals")]
+    columns += [flags.has(flags.REVERSE).alias("is_reverse"), F.octet_length("qual").alias("read_length")]
+    summary = WindowSummary(
         by,
-        columns=[
-            piece_of(upper_ascii("seq")).alias("bases"),
-            piece_of(F.col("qual")).alias("quals"),
-            flags.has(flags.REVERSE).alias("is_reverse"),
-            F.octet_length("qual").alias("read_length"),
-            "read_offset",
-            "mapq",
-        ],
-        summarise=partial(_tally, measures=measures, varying_only=varying_only),
+        columns=[*columns, "read_offset", "mapq"],
+        compute=partial(_tally, measures=measures, varying_only=varying_only),
         fields=", ".join(["pos int", "ref int", *(f"{name} array<bigint>" for name in measures)]),
         merge=merge,
-        bases_per_shard=bases_per_shard,
-    ).withColumn("dp", over_all_bases("n_bases"))
+    )
+    tallies = summarise_windows(pileup_reads(tagged), genome, summary, bases_per_shard)
+    tallies = tallies.withColumn("dp", over_all_bases("n_bases"))
     return tallies.where("n_bases[ref] < dp") if varying_only else tallies
 
 

@@ -1,8 +1,8 @@
 """Summaries over every aligned base, computed one genome window at a time.
 
 Reads are shuffled once, as pieces, to the window that they cover; bases are never shuffled one by one. A count
-taken beforehand finds the windows that are too deep for one task. Their pieces are dealt into shards, and only
-the partial summaries of these shards are shuffled again.
+taken beforehand finds the windows that are too deep for one task, and these are dealt into shards. A sample
+stays whole in one shard unless it is too deep by itself. Only then is its summary partial, and shuffled again.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,20 +10,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from readloom.functions.arrays import OTHER_BASE, base_codes, flatten
+from readloom.functions.arrays import OTHER_BASE, base_codes, flatten, rows_by_label
+from readloom.functions.coordinates import bin_of
 from readloom.operators.alignments import aligned_segments, has_sound_bases
 from readloom.operators.genome import cut_at_windows, genome_windows
-from readloom.workspace import join_side, materialize
+from readloom.workspace import MAX_BROADCAST_ROWS, materialize
 
-# A whole number of tiles and of regions; at 30-fold depth a window holds some 4,500 reads.
+# A whole number of tiles and of regions; at 30-fold depth a sample has some 450,000 bases in a window.
 WIDE_WINDOW = 15_000
 BASES_PER_SHARD = 2_000_000
 
+_WINDOW = ["window_no", "contig"]
+
 
 class GenomeWindow(NamedTuple):
     """The window that a summary is asked for."""
@@ -33,66 +37,85 @@ class GenomeWindow(NamedTuple):
     has_all_pieces: bool
 
 
-Summary = Callable[[pa.Table, GenomeWindow], dict[str, np.ndarray | pa.Array]]
+class WindowSummary(NamedTuple):
+    """How to summarise the pieces that one value of the columns `by` has in a window.
+
+    `compute` gets the pieces, with `window_offset` and `columns`, and returns the columns that `fields` declares.
+    `merge` combines partial results, to which `by` and `contig` have been added.
+    """
 
+    by: Sequence[str]
+    columns: Sequence[Column | str]
+    compute: Callable[[pa.Table, GenomeWindow], dict[str, np.ndarray | pa.Array]]
+    fields: str
+    merge: Callable[[DataFrame], DataFrame]
 
-def _apply_summary(
-    pieces: DataFrame, windows: DataFrame, labels: list[str], summarise: Summary, fields: str, has_all_pieces: bool
-) -> DataFrame:
-    schema = StructType.fromDDL(", ".join([*(f"{name} string" for name in labels), fields]))
+
+def _summarise_shards(pieces: DataFrame, windows: DataFrame, summary: WindowSummary, has_all_pieces: bool) -> DataFrame:
+    by, compute = list(summary.by), summary.compute
+    schema = StructType.fromDDL(", ".join([*(f"{name} string" for name in [*by, "contig"]), summary.fields]))
     arrow_schema = to_arrow_schema(schema)
 
-    def summarise_shard(shard: pa.Table, window: pa.Table) -> pa.Table:
-        if not len(shard) or not len(window):
+    def summarise(shard: pa.Table, under: pa.Table) -> pa.Table:
+        if not len(shard) or not len(under):
             return arrow_schema.empty_table()
-        codes = base_codes(flatten(window["window_bases"])[0])
+        codes = base_codes(flatten(under["window_bases"])[0])
         codes = np.pad(codes, (0, WIDE_WINDOW - len(codes)), constant_values=OTHER_BASE)
-        start = window["window_no"][0].as_py() * WIDE_WINDOW + 1
-        summary = pa.table(summarise(shard, GenomeWindow(start, codes, has_all_pieces)))
-        for name in labels:
-            summary = summary.append_column(name, pa.repeat(window[name][0], len(summary)))
-        return summary.select(arrow_schema.names).cast(arrow_schema)
-
-    keys = ["window_no", *labels, "shard"]
-    return pieces.groupBy(*keys).cogroup(windows.groupBy(*keys)).applyInArrow(summarise_shard, schema)
+        window = GenomeWindow(under["window_no"][0].as_py() * WIDE_WINDOW + 1, codes, has_all_pieces)
+        parts, shard = [], shard.combine_chunks()
+        for label, rows in rows_by_label(shard.select(by)):
+            found = pa.table(compute(shard.take(rows), window))
+            labels = [pa.repeat(value, len(found)) for value in (*label, under["contig"][0])]
+            parts.append(pa.table([*labels, *found.columns], schema=arrow_schema))
+        return pa.concat_tables(parts).combine_chunks()
+
+    keys = [*_WINDOW, "shard"]
+    grouped = pieces.drop("aln_id", "n_shards", "split_groups").groupBy(*keys)
+    return grouped.cogroup(windows.select(*keys, "window_bases").groupBy(*keys)).applyInArrow(summarise, schema)
+
+
+def _deep_windows(reads: DataFrame, group: Column, bases_per_shard: int) -> DataFrame:
+    """The windows that need more than one shard, with `n_shards` and the `split_groups` that fill more than one."""
+    load = F.expr(f"sum(least(end_pos - pos + 1, {WIDE_WINDOW})) / {bases_per_shard} AS load")
+    return (
+        reads.groupBy(bin_of(F.col("pos"), WIDE_WINDOW).alias("window_no"), "contig", group.alias("group"))
+        .agg(load)
+        .groupBy(*_WINDOW)
+        .agg(F.expr("ceil(sum(load)) AS n_shards"), F.expr("collect_list(if(load > 1, group, NULL)) AS split_groups"))
+        .where("n_shards > 1")
+    )
 
 
 def summarise_windows(
-    reads: DataFrame,
-    genome: DataFrame,
-    by: Sequence[str],
-    columns: Sequence[Column | str],
-    summarise: Summary,
-    fields: str,
-    merge: Callable[[DataFrame], DataFrame],
-    bases_per_shard: int = BASES_PER_SHARD,
+    reads: DataFrame, genome: DataFrame, summary: WindowSummary, bases_per_shard: int = BASES_PER_SHARD
 ) -> DataFrame:
-    """Summarise the aligned bases of the sound ones among placed `reads`, apart for each value of `by`.
-
-    `summarise` gets a window's pieces, with `window_offset` and `columns`, and returns the columns that `fields`
-    declares; `by` and `contig` are added. `merge` combines what the shards of a deep window return.
-    """
-    labels = [*by, "contig"]
-    unit = ["window_no", *labels]
-
-    def pieces_of(rows: DataFrame) -> DataFrame:
-        return cut_at_windows(aligned_segments(rows), WIDE_WINDOW)
-
-    n_shards = F.ceil(F.sum("length") / bases_per_shard).cast("int").alias("n_shards")
-    loads = materialize(pieces_of(reads).groupBy(*unit).agg(n_shards))
-    windows = loads.join(genome_windows(genome, WIDE_WINDOW), ["contig", "window_no"])
-    windows = windows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-    pieces = pieces_of(reads.where(has_sound_bases())).select("aln_id", *unit, "window_offset", *columns)
-
-    def summarise_whole(whole: DataFrame) -> DataFrame:
-        unsharded = whole.withColumn("shard", F.lit(0)).drop("aln_id")
-        return _apply_summary(unsharded, windows.where("n_shards = 1"), labels, summarise, fields, True)
-
-    deep = loads.where("n_shards > 1")
-    n_deep = deep.count()
-    if not n_deep:
-        return summarise_whole(pieces)
-    deep = join_side(deep, n_deep)
-    sharded = pieces.join(deep, unit).withColumn("shard", F.pmod(F.hash("aln_id"), "n_shards"))
-    partial = _apply_summary(sharded, windows.where("n_shards > 1"), labels, summarise, fields, False)
-    return summarise_whole(pieces.join(deep, unit, "left_anti")).unionByName(merge(partial))
+    """Summarise the aligned bases of the sound ones among placed `reads`."""
+    group = F.xxhash64(*summary.by)
+    windows = genome_windows(genome, WIDE_WINDOW)
+    pieces = cut_at_windows(aligned_segments(reads.where(has_sound_bases())), WIDE_WINDOW)
+    pieces = pieces.select("aln_id", *_WINDOW, *summary.by, "window_offset", *summary.columns)
+
+    deep = _deep_windows(reads, group, bases_per_shard)
+    listed = deep.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if not len(listed):
+        pieces, windows = (side.withColumn("shard", F.lit(0)) for side in (pieces, windows))
+        return _summarise_shards(pieces, windows, summary, has_all_pieces=True)
+
+    may_be_split = pieces
+    if len(listed) <= MAX_BROADCAST_ROWS:
+        deep = F.broadcast(reads.sparkSession.createDataFrame(listed))
+        contigs = listed.filter(pc.list_value_length(pc.field("split_groups")) > 0)["contig"].unique().to_pylist()
+        may_be_split = pieces.where(F.col("contig").isin(contigs)) if contigs else None
+    else:
+        deep = materialize(deep).hint("merge")
+
+    is_split = F.coalesce(F.array_contains("split_groups", group), F.lit(False))
+    shard = F.pmod(F.when(is_split, F.xxhash64("aln_id")).otherwise(group), F.expr("nvl(n_shards, 1)"))
+    copies = windows.join(deep, _WINDOW, "left").selectExpr("*", "explode(sequence(0L, nvl(n_shards, 1) - 1)) AS shard")
+    whole = pieces.join(deep, _WINDOW, "left").where(~is_split).withColumn("shard", shard)
+    finished = _summarise_shards(whole, copies, summary, has_all_pieces=True)
+    if may_be_split is None:
+        return finished
+    split = may_be_split.join(deep, _WINDOW).where(is_split).withColumn("shard", shard)
+    partial = _summarise_shards(split, copies.where("size(split_groups) > 0"), summary, has_all_pieces=False)
+    return finished.unionByName(summary.merge(partial))

@@ -13,6 +13,7 @@ from readloom.sources.vcf import bad_vcf_lines, parse_vcf, split_alleles
 from readloom.workspace import broadcast_if_small, exists, materialize, run_together
 
 ATTEMPT = [*CHUNK, "written_at"]
+N_SHARDS = 16
 _SHARD = ["run_name", "shard"]
 
 
@@ -23,7 +24,7 @@ class ChunkStore:
     A delivery rewrites only the folders of the chunks that it replaces.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_shards: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, n_shards: int = N_SHARDS):
         self._spark = spark
         self._records = f"{folder}/records"
         self._attempts = NumberedFolders(

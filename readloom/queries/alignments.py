@@ -7,7 +7,7 @@ from readloom.operators import alignments, progress
 from readloom.plans import aligning, stores
 from readloom.sources.intervals import REQUESTS_LIST, parse_intervals
 from readloom.sources.tables import read_table, read_tables
-from readloom.workspace import new_folder, spread
+from readloom.workspace import new_folder
 
 
 def audit_chunk_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def aligned_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound row's mismatches against the genome, and its edit distance."""
     rows, genome = read_tables(spark, data_dir, "alignments", "genome_tiles")
-    return alignments.count_mismatches(spread(rows), genome).drop("run_name")
+    return alignments.count_mismatches(rows, genome).drop("run_name")
 
 
 def alignment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators import genotypes
 from readloom.operators.alignment_quality import lower_doubtful_qualities
-from readloom.operators.duplicates import mark_duplicates
+from readloom.operators.duplicates import find_survivors, mark_duplicates
 from readloom.operators.pileup import cap_depth, pile_up
 from readloom.operators.recalibration import usable_counts
 from readloom.plans import calling, routes
 from readloom.sources.intervals import KNOWN_INDELS_LIST, parse_intervals
 from readloom.sources.tables import read_table, read_tables, read_tagged_alignments
-from readloom.workspace import new_folder, spread
+from readloom.workspace import materialize, new_folder
 
 
 def _reads_and_genome(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -30,7 +30,7 @@ def cap_pileup_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_alignment_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alignment's qualities, lowered where a base may just as well belong somewhere else."""
     rows, genome = read_tables(spark, data_dir, "alignments", "genome_tiles")
-    needed = spread(rows.select("aln_id", "flag", "contig", "pos", "cigar", "seq", "qual"))
+    needed = rows.select("aln_id", "flag", "contig", "pos", "cigar", "seq", "qual")
     return lower_doubtful_qualities(needed, genome).selectExpr("aln_id", "qual AS new_qual", "n_lowered")
 
 
@@ -54,7 +54,7 @@ def read_bias_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_deduplicated_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's variants over all its runs, after duplicates are marked afresh."""
     tagged, genome = _reads_and_genome(spark, data_dir)
-    return genotypes.call_confident_variants(mark_duplicates(tagged), genome)
+    return genotypes.call_confident_variants(mark_duplicates(tagged, materialize(find_survivors(tagged))), genome)
 
 
 def detect_variants_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from readloom.workspace import new_folder
 
 def mark_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alignment's library, whether a better copy of its fragment exists there, and its new flag."""
-    marked = duplicates.mark_duplicates(read_tagged_alignments(spark, data_dir))
+    tagged = read_tagged_alignments(spark, data_dir)
+    marked = duplicates.mark_duplicates(tagged, duplicates.find_survivors(tagged))
     return marked.select("aln_id", "library_name", "is_duplicate", "flag")
 
 

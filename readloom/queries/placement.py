@@ -8,12 +8,12 @@ from readloom.operators.genome import describe_contigs, genome_windows
 from readloom.operators.reads import valid_reads
 from readloom.plans import aligning
 from readloom.sources.tables import read_table, read_tables
-from readloom.workspace import materialize, new_folder, spread
+from readloom.workspace import materialize, new_folder
 
 
 def _placement_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     records, genome = read_tables(spark, data_dir, "fastq_records", "genome_tiles")
-    return valid_reads(spread(records)), kmers.index_genome(genome), genome_windows(genome)
+    return valid_reads(records), kmers.index_genome(genome), genome_windows(genome)
 
 
 def genome_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def align_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first stage for the sheet's runs; one row per read that is stored on a chromosome."""
     sheet, records, genome = read_tables(spark, data_dir, "sample_sheet", "fastq_records", "genome_tiles")
     entries = materialize(sheets.ok_entries(sheets.check_sheet(sheet, sheets.count_records(records))))
-    listed = sheets.listed_records(spread(records), entries)
+    listed = sheets.listed_records(records, entries)
     stored = aligning.align_runs(listed, entries, genome, kmers.index_genome(genome), new_folder(spark, "aligned"))
     origin = ["file_name", "read_no", "run_name", "rg", "read_name"]
     return stored.select(*origin, "chr_bucket", "contig", "pos", "mapq", "cigar", "flag", "seq", "qual")
@@ -60,4 +60,4 @@ def map_chunks_min_mapq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align all lanes as one run and keep the confident placements by chunk; one row of counts per chunk."""
     records, genome = read_tables(spark, data_dir, "fastq_records", "genome_tiles")
     index = kmers.index_genome(genome)
-    return aligning.map_chunks(spread(records), genome, index, new_folder(spark, "mapped"), run_name="all_lanes")
+    return aligning.map_chunks(records, genome, index, new_folder(spark, "mapped"), run_name="all_lanes")

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from readloom.operators import kmers, reads, sheets
 from readloom.plans import splitting
 from readloom.sources.tables import read_table, read_tables
-from readloom.workspace import new_folder, spread
+from readloom.workspace import new_folder
 
 LANE_CHUNK_SIZE = 1000
 
 
 def _valid_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reads.valid_reads(spread(read_table(spark, data_dir, "fastq_records")))
+    return reads.valid_reads(read_table(spark, data_dir, "fastq_records"))
 
 
 def validate_sample_sheet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from readloom.operators import covariates, recalibration
 from readloom.plans import cleaning
 from readloom.sources.intervals import KNOWN_INDELS_LIST, parse_intervals
 from readloom.sources.tables import read_table, read_tables
-from readloom.workspace import new_folder, spread
+from readloom.workspace import new_folder
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def recal_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alignment's corrected qualities."""
-    rows = spread(read_table(spark, data_dir, "alignments"))
+    rows = read_table(spark, data_dir, "alignments")
     corrected = recalibration.recalibrate(rows, recal_levels(spark, data_dir))
     return corrected.selectExpr("aln_id", "qual AS new_qual", "n_changed")
 

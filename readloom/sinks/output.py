@@ -21,7 +21,8 @@ from readloom.workspace import exists, find_paths
 PARQUET = {"format": "parquet"}
 TEXT = {"format": "text"}
 GZIP_TEXT = {"format": "text", "compression": "gzip"}
-CSV = {"format": "csv", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV = {"format": "csv"} | _UNTRIMMED
 TSV = CSV | {"sep": "\t"}
 TSV_WITH_HEADER = TSV | {"header": True}
 
@@ -29,13 +30,14 @@ TSV_WITH_HEADER = TSV | {"header": True}
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _run_name() -> Column:
-    return F.coalesce("run_name", F.lit(""))
+def csv_fields(*columns: Column | str) -> Column:
+    """The columns as they would stand in a line of the `CSV` layout."""
+    return F.to_csv(F.struct(*columns), _UNTRIMMED)
 
 
-def run_folders(spark: SparkSession, path: str) -> dict[str, str]:
+def run_folders(spark: SparkSession, path: str, unit: str = "run_name") -> dict[str, str]:
     """The subfolder of each run that a data set holds."""
-    found = {folder.rsplit("=", 1)[1]: folder for folder in find_paths(spark, f"{path}/run_name=*")}
+    found = {folder.rsplit("=", 1)[1]: folder for folder in find_paths(spark, f"{path}/{unit}=*")}
     return {"" if name == _UNNAMED else unquote(name): folder for name, folder in found.items()}
 
 
@@ -56,18 +58,20 @@ def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Data
 
 
 class JobOutput:
-    """A job's output folder, opened for the runs that `source` names in its run_name column."""
+    """A job's output folder, opened for the runs that `source` names in its column `unit`."""
 
-    def __init__(self, folder: str, source: DataFrame):
+    def __init__(self, folder: str, source: DataFrame, unit: str = "run_name"):
         self.spark = source.sparkSession
         self.folder = folder
         self._source = source
+        self._unit = unit
+        self._run = F.coalesce(unit, F.lit(""))
         self._is_new = not exists(self.spark, folder)
 
     @cached_property
     def runs(self) -> list[str]:
         """The names of the runs that the job writes."""
-        return distinct_names(self._source.select(_run_name().alias("run_name")), "run_name")
+        return distinct_names(self._source.withColumn(self._unit, self._run), self._unit)
 
     def path(self, name: str) -> str:
         """Where a data set lies."""
@@ -75,18 +79,19 @@ class JobOutput:
 
     def write(self, name: str, frame: DataFrame, layout: dict = PARQUET, partition_by: Sequence[str] = ()) -> None:
         """Replace all that the job's runs had in a data set, even where they now have no rows."""
-        stored = {} if self._is_new else run_folders(self.spark, self.path(name))
+        stored = run_folders(self.spark, self.path(name), self._unit)
         repeated = [run for run in stored if run in self.runs]
         for run in repeated:
-            replace(frame.where(_run_name() == run).drop("run_name"), stored[run], layout, partition_by)
+            replace(frame.where(self._run == run).drop(self._unit), stored[run], layout, partition_by)
         if not repeated or len(repeated) < len(self.runs):
-            first_time = frame.where(~_run_name().isin(repeated)) if repeated else frame
-            first_time.write.partitionBy("run_name", *partition_by).save(self.path(name), mode="append", **layout)
+            first_time = frame.where(~self._run.isin(repeated)) if repeated else frame
+            first_time.write.partitionBy(self._unit, *partition_by).save(self.path(name), mode="append", **layout)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The rows of the job's runs in a Parquet data set."""
-        rows = self.spark.read.schema(schema).parquet(self.path(name)).withColumn("run_name", _run_name())
-        return (rows if self._is_new else rows.where(F.col("run_name").isin(self.runs))).select(*schema.names)
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
+        own = rows if self._is_new else rows.where(self._run.isin(self.runs))
+        return own.withColumn(self._unit, self._run).select(*schema.names)
 
     def store(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet data set, and return the job's rows as stored."""

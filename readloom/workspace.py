@@ -78,12 +78,6 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return join_side(stored, stored.count())
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of few splits among all cores before costly per-row work; a large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results; the first failure is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:

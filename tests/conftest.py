@@ -40,3 +40,14 @@ def large_dir():
 def awkward_dir(tmp_path_factory):
     builder = AwkwardTables()
     return write_tables(tmp_path_factory.mktemp("awkward"), **{name: getattr(builder, name)() for name in TABLES})
+
+
+@pytest.fixture
+def like_a_cluster(spark):
+    """Keep all shuffle partitions and broadcast nothing unasked, as happens when tables are large."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

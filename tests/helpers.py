@@ -1,7 +1,10 @@
 """Writing, reading and comparing rows."""
 
 import gzip
+import importlib
 import math
+import pkgutil
+import random
 from functools import cache
 from pathlib import Path
 
@@ -9,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from readloom.schemas import TABLES, column_names
+from tests.awkward import START
 from tests.brute_force.terms import Row
 
 ARROW_TYPES = {
@@ -22,6 +26,33 @@ ARROW_TYPES = {
 }
 
 
+def public_members(package, is_wanted) -> dict:
+    """What the modules of a package define themselves, by name."""
+    names = (f"{package.__name__}.{found.name}" for found in pkgutil.iter_modules(package.__path__))
+    return {
+        name: member
+        for module in map(importlib.import_module, names)
+        for name, member in vars(module).items()
+        if is_wanted(member) and not name.startswith("_") and member.__module__ == module.__name__
+    }
+
+
+def alignment(aln_id, pos, cigar, seq, qual=None, **others) -> tuple:
+    """A row of the alignments table with plain values wherever none are given."""
+    usual = {"run_name": "run", "sample_chunk": "c_0000", "read_name": f"read{aln_id}", "flag": 0, "contig": "chr1"}
+    usual |= {"mapq": 60, "mate_contig": None, "mate_pos": 0, "tlen": 0, "rg": "L1", "written_at": START}
+    given = {"aln_id": aln_id, "pos": pos, "cigar": cigar, "seq": seq, "qual": qual or "I" * len(seq)}
+    return tuple((usual | given | others)[name] for name in column_names(TABLES["alignments"]))
+
+
+def tiles(**contigs: str) -> list[tuple]:
+    return [(name, n // 60, bases[n : n + 60]) for name, bases in contigs.items() for n in range(0, len(bases), 60)]
+
+
+def random_bases(length: int, seed: int = 0) -> str:
+    return "".join(random.Random(seed).choices("ACGT", k=length))
+
+
 def arrow_table(rows, schema: str) -> pa.Table:
     types = pa.schema([(field.split()[0], ARROW_TYPES[field.split()[1]]) for field in schema.split(", ")])
     return pa.Table.from_pylist([dict(zip(column_names(schema), row, strict=True)) for row in rows], types)
