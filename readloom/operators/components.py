@@ -5,13 +5,13 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.workspace import materialize
+from readloom.workspace import as_table, materialize
 
 
 def _rename(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
     found = frame.join(leaders.toDF(column, "_leader"), column, "left")
-    return found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    return found.withColumn(column, F.coalesce("_leader", column)).select(*frame.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,4 +33,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         labels = materialize(_rename(labels, "component", leaders)) if seed else leaders.toDF("node", "component")
         contracted = _rename(_rename(edges, "source", leaders), "target", leaders)
-        edges = materialize(contracted.where("source != target").distinct())
+        # Estimates of a join's size multiply from pass to pass, so each pass starts from a table of known size.
+        edges = as_table(contracted.where("source != target").distinct())

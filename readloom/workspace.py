@@ -67,6 +67,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def as_table(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet. Spark then knows the true size, where a checkpoint keeps the old estimate."""
+    path = new_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def join_side(frame: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows of a known number for a broadcast join if they are few, else for a sort-merge join."""
     return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame.hint("merge")

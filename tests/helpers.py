@@ -26,15 +26,9 @@ ARROW_TYPES = {
 }
 
 
-def public_members(package, is_wanted) -> dict:
-    """What the modules of a package define themselves, by name."""
-    names = (f"{package.__name__}.{found.name}" for found in pkgutil.iter_modules(package.__path__))
-    return {
-        name: member
-        for module in map(importlib.import_module, names)
-        for name, member in vars(module).items()
-        if is_wanted(member) and not name.startswith("_") and member.__module__ == module.__name__
-    }
+def modules_of(package) -> list:
+    found = pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    return [importlib.import_module(module.name) for module in found]
 
 
 def alignment(aln_id, pos, cigar, seq, qual=None, **others) -> tuple:

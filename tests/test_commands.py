@@ -44,9 +44,9 @@ def vcf_calls(*folders):
 
 
 @pytest.fixture(scope="module")
-def tables(small_dir):
+def tables(medium_dir):
     """One run of raw reads and one of alignments."""
-    whole = load_tables(small_dir)
+    whole = load_tables(medium_dir)
     return whole.but(
         sample_sheet=[entry for entry in whole.sample_sheet if entry.run_name == RUN],
         alignments=sorted((row for row in whole.alignments if row.run_name == ALIGNED_RUN), key=lambda row: row.aln_id),
@@ -111,10 +111,10 @@ def test_the_command_line_splits_lanes_into_one_folder_without_altering_text(spa
 
 def test_the_stages_one_by_one_lead_from_fastq_to_vcf(spark, tables, inputs, tmp_path):
     chunks, index, aligned, cleaned, called = (str(tmp_path / name) for name in "abcde")
-    commands.split_run(spark, inputs.sheet, chunks, RUN, chunk_size=40)
+    commands.split_run(spark, inputs.sheet, chunks, RUN, chunk_size=400)
     for (lane, mate), records in grouped(reads.listed(tables), "lane mate").items():
         folders = sorted(tmp_path.glob(f"a/chunks/run_name={RUN}/chunk_file={lane}_*_R{mate}.fastq"))
-        assert all(len(part_files(folder)) == 1 and 0 < len(text_lines(folder)) <= 160 for folder in folders)
+        assert all(len(part_files(folder)) == 1 and 0 < len(text_lines(folder)) <= 1600 for folder in folders)
         assert [line for folder in folders for line in text_lines(folder)] == fastq_lines(records)
 
     commands.import_fasta(spark, inputs.genome, f"{tmp_path}/genome")
@@ -139,7 +139,7 @@ def test_the_stages_one_by_one_lead_from_fastq_to_vcf(spark, tables, inputs, tmp
 def test_a_failed_run_goes_on_from_its_last_finished_stage(spark, tables, inputs, tmp_path, monkeypatch):
     def run():
         paths = inputs["genome known_indels read_groups"]
-        return commands.fastq_to_vcf(spark, RUN, inputs.sheet, str(tmp_path), *paths, chunk_size=70)
+        return commands.fastq_to_vcf(spark, RUN, inputs.sheet, str(tmp_path), *paths, chunk_size=700)
 
     def fail(*_):
         raise RuntimeError("made-up failure")

@@ -1,15 +1,34 @@
-"""Every query with a fixed result against its brute-force version, on tables full of odd rows."""
+"""Every query with a fixed result against its brute-force version and its SQL, on tables full of odd rows."""
 
 import inspect
+from functools import cache
 
+import duckdb
 import pytest
 
 from readloom import queries
+from readloom.schemas import TABLES
 from tests import brute_force
-from tests.helpers import assert_same_rows, load_tables, public_members, rows_of
+from tests.helpers import assert_same_rows, load_tables, modules_of, rows_of
 
-QUERIES = public_members(queries, inspect.isfunction)
-EXPECTED = public_members(brute_force, inspect.isfunction)
+
+def public_functions(package) -> dict:
+    return {
+        name: function
+        for module in modules_of(package)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and function.__module__ == module.__name__
+    }
+
+
+QUERIES = public_functions(queries)
+EXPECTED = public_functions(brute_force)
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for module in modules_of(queries)
+    for name in QUERIES
+    if hasattr(module, name.upper())
+}
 TESTED_BY_THEIR_PROPERTIES = {
     "align_reads_gapped",
     "approx_depth_quantiles",
@@ -26,8 +45,28 @@ TESTED_BY_THEIR_PROPERTIES = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, awkward_dir):
+    return cache(lambda name: QUERIES[name](spark, awkward_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def database(awkward_dir):
+    with duckdb.connect() as connection:
+        for table in TABLES:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{awkward_dir}/{table}.parquet'")
+        yield connection
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - TESTED_BY_THEIR_PROPERTIES))
-def test_query_matches_brute_force(spark, awkward_dir, name):
+def test_query_matches_brute_force(result_of, awkward_dir, name):
     expected = list(EXPECTED[name](load_tables(awkward_dir)))
     assert expected
-    assert_same_rows(rows_of(QUERIES[name](spark, awkward_dir)), expected)
+    assert_same_rows(rows_of(result_of(name)), expected)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_query_matches_its_sql(result_of, database, name):
+    expected = database.sql(STATEMENTS[name])
+    assert result_of(name).column_names == expected.columns
+    assert_same_rows(rows_of(result_of(name)), expected.fetchall())
