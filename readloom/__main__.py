@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from readloom import commands
 from readloom.session import build_session
 
+_KINDS = {int: {"type": int}, bool: {"action": "store_true"}}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="readloom", description="Short-read sequencing jobs on Spark.")
@@ -17,12 +19,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         subparser.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            subparser.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=int if parameter.annotation is int else str,
-                required=parameter.default is parameter.empty,
-                default=argparse.SUPPRESS,
-            )
+            kind = _KINDS.get(parameter.annotation, {})
+            option, is_required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+            subparser.add_argument(option, required=is_required, default=argparse.SUPPRESS, **kind)
     return parser
 
 

@@ -1,5 +1,8 @@
 """Expressions on plain text. White space is space, tab, CR and LF; digits and letters are ASCII."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +11,11 @@ NOT_WHITE = r"[^ \t\r\n]"
 NUMBER = "[0-9]{1,9}"
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array, handed to Spark in one piece however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def trimmed(text: Column | str) -> Column:
     """The text without outer white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from readloom.functions.arrays import rows_by_label
 
 # A task counts and hands on what it has gathered whenever it holds this many codes.
-_MAX_PENDING_CODES = 16_000_000
+_MAX_PENDING_CODES = 8_000_000
 
 
 def count_codes(frame: DataFrame, groups: Sequence[str], codes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:

@@ -17,7 +17,7 @@ from readloom.operators.genome import contig_lengths, cut_at_windows
 from readloom.operators.intervals import join_overlapping, merge_ranges
 from readloom.operators.placement import MAX_FRAGMENT
 from readloom.operators.ranking import distinct_names, each_of, with_running_total
-from readloom.workspace import materialize
+from readloom.workspace import broadcast_if_small, materialize
 
 WELL_COVERED = 10
 TRACK = ["sample_name", "contig"]
@@ -95,7 +95,7 @@ def coverage_by_target(tagged: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def depth_classes(tagged: DataFrame, genome: DataFrame) -> DataFrame:
     """Each sample's genome as the longest stretches of no, low, callable or excessive depth."""
-    lengths = contig_lengths(genome)
+    lengths = broadcast_if_small(contig_lengths(genome))
     depth_class = f"CASE WHEN dp < {MIN_DEPTH} THEN 'low' WHEN dp <= {MAX_DEPTH} THEN 'callable' ELSE 'excessive' END"
     runs = (
         depth_runs(tagged)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from readloom.functions.evaluation import computed_once
 from readloom.functions.statistics import fisher_exact
 
 MIN_DEPTH = 2
@@ -83,4 +84,4 @@ def flag_failed_filters(calls: DataFrame, limits: Thresholds = Thresholds(), may
     passes["strand_bias"] = F.coalesce(strand_p_value(), F.lit(1.0)) >= limits.min_strand_p
     failed = F.concat_ws(";", *(F.when(test, None).otherwise(name) for name, test in passes.items()))
     examined = with_gap_neighbours(calls, limits) if may_have_gaps else calls
-    return examined.select(*calls.columns, F.regexp_replace(failed, "^$", PASS).alias("filter_status"))
+    return examined.select(*calls.columns, computed_once(filter_status=F.regexp_replace(failed, "^$", PASS)))

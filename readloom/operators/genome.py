@@ -78,18 +78,19 @@ def genome_windows(genome: DataFrame, width: int = WINDOW_WIDTH, overlapping: bo
     Overlapping windows also hold the first tile of the next one.
     """
     n_tiles = width // TILE_WIDTH
-    own = f"tile_no div {n_tiles}"
-    window_no = f"explode(sequence((tile_no - 1) div {n_tiles}, {own}))" if overlapping else own
-    tile = F.struct(F.expr(f"int(tile_no - window_no * {n_tiles}) AS slot"), upper_ascii("seq").alias("seq"))
-    filled = f"""transform(tiles, (tile, i) -> concat(
+    own = f"tile_no div {n_tiles} * {n_tiles}"
+    first_tile = f"explode(sequence((tile_no - 1) div {n_tiles} * {n_tiles}, {own}, {n_tiles}))" if overlapping else own
+    tile = F.struct(F.expr("int(tile_no - first_tile) AS slot"), upper_ascii("seq").alias("seq"))
+    filled = f"""array_join(transform(tiles, (tile, i) -> concat(
         repeat('{NO_BASE}', {TILE_WIDTH} * (tile.slot - if(i = 0, 0, tiles[i - 1].slot + 1))),
-        rpad(tile.seq, {TILE_WIDTH}, '{NO_BASE}')))"""
+        rpad(tile.seq, {TILE_WIDTH}, '{NO_BASE}'))), '')"""
+    # Grouping by another column than the join key gives the join its own shuffle, which skew splitting requires.
     return (
         usable_tiles(genome)
-        .withColumn("window_no", F.expr(window_no))
-        .groupBy("contig", "window_no")
+        .withColumn("first_tile", F.expr(first_tile))
+        .groupBy("first_tile", "contig")
         .agg(F.sort_array(F.collect_list(tile)).alias("tiles"))
-        .selectExpr("contig", "window_no", f"binary(array_join({filled}, '')) AS window_bases")
+        .selectExpr("contig", f"first_tile div {n_tiles} AS window_no", f"binary({filled}) AS window_bases")
     )
 
 

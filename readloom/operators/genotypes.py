@@ -1,13 +1,13 @@
 """Diploid genotypes for single-base changes and for short indels."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions import cigar
 from readloom.functions.coordinates import region_of
+from readloom.functions.evaluation import computed_once
 from readloom.functions.statistics import pooled_t
 from readloom.operators.alignments import gap_operations, has_sound_bases
 from readloom.operators.intervals import SHORT_RANGES, join_overlapping
@@ -26,20 +26,14 @@ PER_SAMPLE = ("sample_name",)
 PER_RUN_AND_SAMPLE = ("run_name", "sample_name")
 
 
-def _with_best_genotype(sites: DataFrame, likelihoods: Sequence[Column]) -> DataFrame:
-    """Add `gt` and `qual` from the genotypes' log10 likelihoods, staying in log space so that depth is no limit."""
-    logs = F.array(*(value + math.log10(prior) for value, prior in zip(likelihoods, PRIORS.values())))
-    evidence = " + ".join(f"pow(10, _logs[{index}] - _best)" for index in range(len(PRIORS)))
-    return (
-        sites.withColumn("_logs", logs)
-        .withColumn("_best", F.array_max("_logs"))
-        .withColumns(
-            {
-                "gt": F.element_at(F.lit(list(PRIORS)), F.expr("int(array_position(_logs, _best))")),
-                "qual": F.expr(f"round(10 * (log10({evidence}) + (_best - _logs[0])), 2)"),
-            }
-        )
-        .drop("_logs", "_best")
+def _with_best_genotype(sites: DataFrame, likelihoods: Iterable[str]) -> DataFrame:
+    """Add `gt` and `qual` from SQL for the genotypes' log10 likelihoods; in log space, depth is no limit."""
+    logs = ", ".join(f"{value} + log10({prior}D)" for value, prior in zip(likelihoods, PRIORS.values()))
+    evidence = " + ".join(f"pow(10, logs[{index}] - array_max(logs))" for index in range(len(PRIORS)))
+    return sites.select("*", computed_once(logs=f"array({logs})")).selectExpr(
+        "* EXCEPT (logs)",
+        f"array{tuple(PRIORS)}[array_position(logs, array_max(logs)) - 1] AS gt",
+        f"round(10 * (log10({evidence}) + (array_max(logs) - logs[0])), 2) AS qual",
     )
 
 
@@ -53,22 +47,23 @@ def call_genotypes(
     """
     tallies = site_tallies(tagged, genome, ["homozygous_gain", "heterozygous_gain", *measures], by, varying_only=True)
     others = ", ".join(f"if(ref = {index}, 0, n_bases[{index}])" for index in range(4))
-    gains = {"rr": "homozygous_gain[ref]", "ra": "heterozygous_gain[ref] + heterozygous_gain[alt]"}
-    gains["aa"] = "homozygous_gain[alt]"
-    shortfalls = {name: f"(greatest({', '.join(gains.values())}) - ({gain}))" for name, gain in gains.items()}
+    gains = {
+        "pl_rr": "homozygous_gain[ref]",
+        "pl_ra": "(heterozygous_gain[ref] + heterozygous_gain[alt])",
+        "pl_aa": "homozygous_gain[alt]",
+    }
+    shortfalls = {name: f"(greatest({', '.join(gains.values())}) - {gain})" for name, gain in gains.items()}
     phred_unit = LOG_UNIT // 10
-    sites = (
-        tallies.withColumn("_others", F.expr(f"array({others})"))
-        .withColumn("alt", F.expr("int(array_position(_others, array_max(_others))) - 1"))
-        .withColumns({"ref_allele": letter("ref"), "alt_allele": letter("alt")})
-        .selectExpr(
-            "* EXCEPT (_others)",
-            "n_bases[ref] AS ad_ref",
-            "n_bases[alt] AS ad_alt",
-            *(f"({value} + {phred_unit // 2}) div {phred_unit} AS pl_{name}" for name, value in shortfalls.items()),
-        )
+    alt = computed_once(alt=f"int(array_position(array({others}), greatest({others}))) - 1")
+    sites = tallies.select("*", alt).selectExpr(
+        "*",
+        f"{letter('ref')} AS ref_allele",
+        f"{letter('alt')} AS alt_allele",
+        "n_bases[ref] AS ad_ref",
+        "n_bases[alt] AS ad_alt",
+        *(f"({value} + {phred_unit // 2}) div {phred_unit} AS {name}" for name, value in shortfalls.items()),
     )
-    return _with_best_genotype(sites, [F.expr(f"-{value} / {LOG_UNIT}") for value in shortfalls.values()])
+    return _with_best_genotype(sites, (f"-{value} / {LOG_UNIT}" for value in shortfalls.values()))
 
 
 def variants_only(genotypes: DataFrame) -> DataFrame:
@@ -160,18 +155,15 @@ def call_indels(tagged: DataFrame, min_reads: int = 2) -> DataFrame:
         .where(F.col("ad_alt") >= min_reads)
     )
     anchors = events.select(*place).distinct()
+    stretches = _unbroken_stretches(reads)
     spanning = (
-        join_overlapping(
-            _unbroken_stretches(reads), ("first", "last"), anchors, ("anchor_pos", "anchor_pos"), place[:2], SHORT_RANGES
-        )
+        join_overlapping(stretches, ("first", "last"), anchors, ("anchor_pos", "anchor_pos"), place[:2], SHORT_RANGES)
         .where("last > anchor_pos + deleted_length")
         .groupBy(*place)
         .agg(F.sum("n_reads").alias("ad_ref"))
     )
     counts = events.join(spanning, place, "left").fillna(0, ["ad_ref"])
-    likelihoods = [
-        F.col("ad_alt") * math.log10(share) + F.col("ad_ref") * math.log10(1 - share)
-        for share in (INDEL_ERROR, 0.5, 1 - INDEL_ERROR)
-    ]
+    shares = (INDEL_ERROR, 0.5, 1 - INDEL_ERROR)
+    likelihoods = (f"ad_alt * log10({share}D) + ad_ref * log10(1 - {share}D)" for share in shares)
     columns = ["sample_name", "contig", "anchor_pos", "inserted", "deleted_length", "ad_ref", "ad_alt"]
     return _with_best_genotype(counts.select(*columns), likelihoods)

@@ -106,9 +106,9 @@ def over_all_bases(measure: str) -> Column:
     return F.expr(" + ".join(f"{measure}[{index}]" for index in range(len(BASES))))
 
 
-def letter(index: str) -> Column:
-    """The base that an index into a tally stands for."""
-    return F.expr(f"substr('{BASES}', {index} + 1, 1)")
+def letter(index: str) -> str:
+    """SQL for the base that an index into a tally stands for."""
+    return f"substr('{BASES}', {index} + 1, 1)"
 
 
 def site_tallies(
@@ -150,13 +150,12 @@ def pile_up(tagged: DataFrame, genome: DataFrame, bases_per_shard: int = BASES_P
     return (
         tallies.selectExpr("*", "posexplode(n_bases) AS (base, n_shown)")
         .where("n_shown > 0")
-        .withColumns({"read_base": letter("base"), "ref_base": letter("ref")})
         .selectExpr(
             "sample_name",
             "contig",
             "pos",
-            "read_base",
-            "ref_base",
+            f"{letter('base')} AS read_base",
+            f"{letter('ref')} AS ref_base",
             "n_shown - n_reverse[base] AS n_forward",
             "n_reverse[base] AS n_reverse",
             "sum_quality[base] AS sum_quality",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readloom.functions.text import text_array
 from readloom.workspace import broadcast_if_small, materialize
 
 SORT_KEY = "sort_key"
@@ -77,4 +78,4 @@ def distinct_names(frame: DataFrame, column: str, limit: int = 1_000_000) -> lis
 
 def each_of(names: Sequence[str]) -> Column:
     """A generator that repeats a row for every name."""
-    return F.explode(F.lit(list(names)).cast("array<string>"))
+    return F.explode(text_array(names))

@@ -20,7 +20,7 @@ from readloom.functions.arrays import OTHER_BASE, base_codes, flatten, rows_by_l
 from readloom.functions.coordinates import bin_of
 from readloom.operators.alignments import aligned_segments, has_sound_bases
 from readloom.operators.genome import cut_at_windows, genome_windows
-from readloom.workspace import MAX_BROADCAST_ROWS, materialize
+from readloom.workspace import fetch_if_small, materialize
 
 # A whole number of tiles and of regions; at 30-fold depth a sample has some 450,000 bases in a window.
 WIDE_WINDOW = 15_000
@@ -96,18 +96,16 @@ def summarise_windows(
     pieces = pieces.select("aln_id", *_WINDOW, *summary.by, "window_offset", *summary.columns)
 
     deep = _deep_windows(reads, group, bases_per_shard)
-    listed = deep.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if not len(listed):
-        pieces, windows = (side.withColumn("shard", F.lit(0)) for side in (pieces, windows))
-        return _summarise_shards(pieces, windows, summary, has_all_pieces=True)
-
-    may_be_split = pieces
-    if len(listed) <= MAX_BROADCAST_ROWS:
+    listed = fetch_if_small(deep)
+    if listed is None:
+        deep, may_be_split = materialize(deep).hint("merge"), pieces
+    elif len(listed):
         deep = F.broadcast(reads.sparkSession.createDataFrame(listed))
         contigs = listed.filter(pc.list_value_length(pc.field("split_groups")) > 0)["contig"].unique().to_pylist()
         may_be_split = pieces.where(F.col("contig").isin(contigs)) if contigs else None
     else:
-        deep = materialize(deep).hint("merge")
+        pieces, windows = (side.withColumn("shard", F.lit(0)) for side in (pieces, windows))
+        return _summarise_shards(pieces, windows, summary, has_all_pieces=True)
 
     is_split = F.coalesce(F.array_contains("split_groups", group), F.lit(False))
     shard = F.pmod(F.when(is_split, F.xxhash64("aln_id")).otherwise(group), F.expr("nvl(n_shards, 1)"))

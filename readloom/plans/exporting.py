@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readloom.functions.text import text_array
 from readloom.operators.alignments import recover_reads
 from readloom.operators.calls import current_calls
 from readloom.operators.known import SITE
@@ -27,7 +28,7 @@ def export_sam(alignments: DataFrame, read_groups: DataFrame, genome: DataFrame,
 
 def export_cohort_vcf(calls: DataFrame, folder: str) -> DataFrame:
     """Write one `vcf` of all samples' current calls at the sites where any is variant, and return its lines."""
-    samples = F.lit(distinct_names(calls, "sample_name")).cast("array<string>").alias("samples")
+    samples = text_array(distinct_names(calls, "sample_name")).alias("samples")
     sites = vcf.gather_sites(current_calls(calls).select(*SITE, "sample_name", "gt", "dp")).where("allele_count > 0")
     lines = materialize(sites.select("*", samples).select(*SITE, vcf.vcf_line()))
     replace(vcf.vcf_text(lines, calls.sparkSession.range(1).select(samples)), f"{folder}/vcf", TEXT)

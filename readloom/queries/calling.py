@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from readloom.operators import genotypes
 from readloom.operators.alignment_quality import lower_doubtful_qualities
 from readloom.operators.duplicates import find_survivors, mark_duplicates
-from readloom.operators.pileup import cap_depth, pile_up
+from readloom.operators.pileup import cap_depth, pile_up, pileup_reads
 from readloom.operators.recalibration import usable_counts
 from readloom.plans import calling, routes
 from readloom.sources.intervals import KNOWN_INDELS_LIST, parse_intervals
 from readloom.sources.tables import read_table, read_tables, read_tagged_alignments
 from readloom.workspace import materialize, new_folder
 
+_ALIGNED_BASES = ["aln_id", "flag", "contig", "pos", "cigar", "seq", "qual"]
+
 
 def _reads_and_genome(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_tagged_alignments(spark, data_dir), read_table(spark, data_dir, "genome_tiles")
@@ -30,8 +32,8 @@ def cap_pileup_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_alignment_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alignment's qualities, lowered where a base may just as well belong somewhere else."""
     rows, genome = read_tables(spark, data_dir, "alignments", "genome_tiles")
-    needed = rows.select("aln_id", "flag", "contig", "pos", "cigar", "seq", "qual")
-    return lower_doubtful_qualities(needed, genome).selectExpr("aln_id", "qual AS new_qual", "n_lowered")
+    lowered = lower_doubtful_qualities(rows.select(*_ALIGNED_BASES), genome)
+    return lowered.selectExpr("aln_id", "qual AS new_qual", "n_lowered")
 
 
 def call_genotypes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,13 @@ def call_deduplicated_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return genotypes.call_confident_variants(mark_duplicates(tagged, materialize(find_survivors(tagged))), genome)
 
 
+def call_well_aligned_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample's variants once doubtfully aligned bases count for less, which spares false SNPs beside indels."""
+    tagged, genome = _reads_and_genome(spark, data_dir)
+    reads = pileup_reads(tagged).select(*_ALIGNED_BASES, "sample_name", "mapq")
+    return genotypes.call_confident_variants(materialize(lower_doubtful_qualities(reads, genome)), genome)
+
+
 def detect_variants_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third stage for all cleaned buckets; one row per run, sample and variant."""
     tables = read_tables(spark, data_dir, "alignments", "stage_keys", "read_groups", "genome_tiles")

@@ -7,8 +7,9 @@ from readloom.operators.gapped import align_gapped
 from readloom.operators.genome import describe_contigs, genome_windows
 from readloom.operators.reads import valid_reads
 from readloom.plans import aligning
+from readloom.sources.sam import SAM_FIELDS
 from readloom.sources.tables import read_table, read_tables
-from readloom.workspace import materialize, new_folder
+from readloom.workspace import materialize, new_folder, run_together
 
 
 def _placement_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -43,19 +44,32 @@ def place_read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_reads_gapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid read's alignment records, with gaps, clips, split parts and rescued mates."""
-    return align_gapped(*_placement_inputs(spark, data_dir))
+    records = align_gapped(*_placement_inputs(spark, data_dir))
+    return records.select("file_name", "read_no", "part_no", *SAM_FIELDS, "rg", "score")
 
 
-def align_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first stage for the sheet's runs; one row per read that is stored on a chromosome."""
+def _first_stage(spark: SparkSession, data_dir: str, gapped: bool) -> DataFrame:
     sheet, records, genome = read_tables(spark, data_dir, "sample_sheet", "fastq_records", "genome_tiles")
-    entries = materialize(sheets.ok_entries(sheets.check_sheet(sheet, sheets.count_records(records))))
+    checked = sheets.check_sheet(sheet, sheets.count_records(records))
+    entries, index = run_together(
+        spark, lambda: materialize(sheets.ok_entries(checked)), lambda: kmers.index_genome(genome)
+    )
     listed = sheets.listed_records(records, entries)
-    stored = aligning.align_runs(listed, entries, genome, kmers.index_genome(genome), new_folder(spark, "aligned"))
+    stored = aligning.align_runs(listed, entries, genome, index, new_folder(spark, "aligned"), gapped=gapped)
     origin = ["file_name", "read_no", "run_name", "rg", "read_name"]
     return stored.select(*origin, "chr_bucket", "contig", "pos", "mapq", "cigar", "flag", "seq", "qual")
 
 
+def align_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first stage for the sheet's runs; one row per read that is stored on a chromosome."""
+    return _first_stage(spark, data_dir, gapped=False)
+
+
+def align_run_gapped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first stage with the gapped aligner, whose output lets the later stages see indels; one row per record."""
+    return _first_stage(spark, data_dir, gapped=True)
+
+
 def map_chunks_min_mapq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align all lanes as one run and keep the confident placements by chunk; one row of counts per chunk."""
     records, genome = read_tables(spark, data_dir, "fastq_records", "genome_tiles")

@@ -5,11 +5,12 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 250_000
 FINISHED = "_FINISHED"
 
 
@@ -74,15 +75,17 @@ def as_table(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def join_side(frame: DataFrame, n_rows: int) -> DataFrame:
-    """Mark narrow rows of a known number for a broadcast join if they are few, else for a sort-merge join."""
-    return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame.hint("merge")
+def fetch_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table | None:
+    """All rows of a narrow frame, or None if it has more than can be broadcast."""
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
+    rows = frame.limit(max_rows + 1).toArrow()
+    return rows if len(rows) <= max_rows else None
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Compute and count a narrow join side first, so that the other side is shuffled only if it has to be."""
-    stored = materialize(frame)
-    return join_side(stored, stored.count())
+    """Compute a narrow join side first: it is broadcast if its rows prove few, and else stored for a shuffled join."""
+    rows = fetch_if_small(frame)
+    return materialize(frame).hint("merge") if rows is None else F.broadcast(frame.sparkSession.createDataFrame(rows))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

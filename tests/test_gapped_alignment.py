@@ -7,8 +7,8 @@ from collections import defaultdict
 import pytest
 
 from readloom.functions.extension import BAND, extend
-from readloom.queries.calling import base_alignment_quality
-from readloom.queries.placement import align_reads_gapped
+from readloom.queries.calling import base_alignment_quality, call_genotypes, call_well_aligned_variants
+from readloom.queries.placement import align_reads_gapped, align_run_gapped
 from readloom.queries.realignment import realign_read_consensus
 from tests.brute_force import terms
 from tests.brute_force.alignments import rejection
@@ -81,7 +81,8 @@ def test_gaps_clips_split_reads_and_lost_mates_are_found(spark, tmp_path):
         for number, (name, seqs) in enumerate(pairs.items())
         for mate, seq in enumerate(seqs, 1)
     ]
-    folder = write_tables(tmp_path, fastq_records=records, genome_tiles=tiles(chr1=CHR1, chr2=CHR2))
+    sheet = [("L1", "R1", "R2", "run")]
+    folder = write_tables(tmp_path, sample_sheet=sheet, fastq_records=records, genome_tiles=tiles(chr1=CHR1, chr2=CHR2))
     found = {row["read_name file_name part_no"]: row for row in records_of(align_reads_gapped(spark, folder))}
     place = "flag contig pos cigar"
     assert len(found) == len(records) + 1
@@ -94,6 +95,8 @@ def test_gaps_clips_split_reads_and_lost_mates_are_found(spark, tmp_path):
     assert found["repeat", "R1", 0][place] == (99, "chr2", 501, "100M") and found["repeat", "R1", 0].mapq >= 20
     assert found["foreign", "R1", 0]["flag mapq"] == (73, 0)
     assert found["foreign", "R2", 0][f"{place} mapq"] == (133, None, 0, None, 0)
+    stored = records_of(align_run_gapped(spark, folder))
+    assert sorted(row[place] for row in stored) == sorted(row[place] for row in found.values() if row.contig)
 
 
 def test_every_valid_read_gets_one_consistent_primary_record(spark, awkward_dir):
@@ -205,3 +208,11 @@ def test_no_quality_ever_rises(spark, awkward_dir):
     assert sorted(row[0] for row in found) == sorted(old)
     for aln_id, qual, _ in found:
         assert qual == old[aln_id] or all("!" <= new <= mark for new, mark in zip(qual, old[aln_id], strict=True))
+
+
+def test_an_unseen_deletion_no_longer_passes_for_snps(spark, tmp_path):
+    carrier = CHR1[:969] + other_strand(CHR1[969]) + CHR1[970:1000] + CHR1[1003:]
+    rows = [alignment(n, 950 + n, "56M", cut(950 + n, 1005 + n, carrier)) for n in range(5)]
+    folder = write_tables(tmp_path, alignments=rows, genome_tiles=tiles(chr1=CHR1))
+    assert sum(site.gt == "1/1" for site in records_of(call_genotypes(spark, folder))) > 3
+    assert [site["pos gt"] for site in records_of(call_well_aligned_variants(spark, folder))] == [(970, "1/1")]

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
+from readloom import workspace
 from readloom.operators.alignments import in_region
 from readloom.queries import alignments, calling, calls, coverage, placement, realignment, recalibration
 from readloom.sources.tables import read_table
-from readloom.workspace import join_side
 from tests.brute_force import terms
 from tests.helpers import load_tables, rows_of
 
@@ -60,6 +60,8 @@ def test_a_region_query_filters_in_the_scan_and_finds_overlaps(spark, awkward_di
     assert sorted(rows_of(found.select("aln_id"))) == sorted(expected) != []
 
 
-def test_only_a_side_that_was_counted_as_small_is_broadcast(spark, plan_of):
-    assert "BroadcastHashJoin" in plan_of(spark.range(9).join(join_side(spark.range(5), 5), "id"))
-    assert "SortMergeJoin" in plan_of(spark.range(9).join(join_side(spark.range(5), 10**9), "id"))
+def test_only_a_side_that_proves_small_is_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 5)
+    small, large = (spark.range(9).join(workspace.broadcast_if_small(spark.range(size)), "id") for size in (5, 7))
+    assert "BroadcastHashJoin" in plan_of(small) and small.count() == 5
+    assert "SortMergeJoin" in plan_of(large) and large.count() == 7

@@ -1,6 +1,5 @@
 """Every query with a fixed result against its brute-force version and its SQL, on tables full of odd rows."""
 
-import inspect
 from functools import cache
 
 import duckdb
@@ -11,18 +10,8 @@ from readloom.schemas import TABLES
 from tests import brute_force
 from tests.helpers import assert_same_rows, load_tables, modules_of, rows_of
 
-
-def public_functions(package) -> dict:
-    return {
-        name: function
-        for module in modules_of(package)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and function.__module__ == module.__name__
-    }
-
-
-QUERIES = public_functions(queries)
-EXPECTED = public_functions(brute_force)
+QUERIES = queries.all_queries()
+EXPECTED = {name: value for module in modules_of(brute_force) for name, value in vars(module).items()}
 STATEMENTS = {
     name: getattr(module, name.upper())
     for module in modules_of(queries)
@@ -31,11 +20,13 @@ STATEMENTS = {
 }
 TESTED_BY_THEIR_PROPERTIES = {
     "align_reads_gapped",
+    "align_run_gapped",
     "approx_depth_quantiles",
     "approx_distinct_kmers",
     "approx_duplication_rate",
     "approx_frequent_kmers",
     "base_alignment_quality",
+    "call_well_aligned_variants",
     "cap_pileup_depth",
     "genotype_indels",
     "learn_base_error_model",
