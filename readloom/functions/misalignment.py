@@ -7,6 +7,7 @@ advance together, one read base per step.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -65,12 +66,7 @@ def _match_posteriors(emission: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return match
 
 
-@F.arrow_udf(from_arrow_type(_RESULT))
-def cap_by_alignment_quality(seq: pa.Array, qual: pa.Array, genome_slice: pa.Array, blocks: pa.Array) -> pa.Array:
-    """Lower each aligned base's quality to that of its alignment; gives the new `qual` and `n_lowered`.
-
-    A block lays `length` bases from `read_offset` in the band's column `column`.
-    """
+def _cap_batch(seq: pa.Array, qual: pa.Array, genome_slice: pa.Array, blocks: pa.Array) -> pa.Array:
     old, lengths = flatten(qual)
     widths = pc.binary_length(genome_slice).to_numpy() - lengths + 1
     starts = np.cumsum(lengths) - lengths
@@ -96,3 +92,11 @@ def cap_by_alignment_quality(seq: pa.Array, qual: pa.Array, genome_slice: pa.Arr
         new[base] = np.where(claimed[base] >= 0, np.fmin(old[base], ceiling), old[base])
     n_lowered = pa.array(sum_per_text(new != old, lengths), pa.int32())
     return pa.StructArray.from_arrays([unflatten(new, lengths), n_lowered], fields=list(_RESULT))
+
+
+def cap_by_alignment_quality(seq: Column, qual: Column, genome_slice: Column, blocks: Column) -> Column:
+    """Lower each aligned base's quality to that of its alignment; gives the new `qual` and `n_lowered`.
+
+    A block lays `length` bases from `read_offset` in the band's column `column`.
+    """
+    return F.arrow_udf(_cap_batch, from_arrow_type(_RESULT))(seq, qual, genome_slice, blocks)

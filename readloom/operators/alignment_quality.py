@@ -29,16 +29,14 @@ def lower_doubtful_qualities(alignments: DataFrame, genome: DataFrame) -> DataFr
         "_highest": F.expr(f"array_max({diagonals}) + {MARGIN}"),
     }
     rows = alignments.where(is_modelled).withColumns(layout).withColumns(band)
-    sliced = with_genome_slice(rows, genome_windows(genome), F.expr("pos + _lowest"), F.expr("_size + _highest - _lowest"))
-    capped = cap_by_alignment_quality(
-        upper_ascii(F.expr("substr(seq, _lead + 1, _size)")),
-        F.expr("substr(qual, _lead + 1, _size)"),
-        "genome_slice",
-        F.expr(
-            """transform(_blocks, block -> struct(block.read_offset - _lead AS read_offset, block.length,
-                block.ref_offset - block.read_offset + _lead - _lowest AS column))"""
-        ),
+    start, length = F.expr("pos + _lowest"), F.expr("_size + _highest - _lowest")
+    in_band = """transform(_blocks, block -> struct(block.read_offset - _lead AS read_offset, block.length,
+        block.ref_offset - block.read_offset + _lead - _lowest AS column))"""
+    seq, qual = (F.expr(f"substr({name}, _lead + 1, _size)") for name in ("seq", "qual"))
+    lowered = (
+        with_genome_slice(rows, genome_windows(genome), start, length)
+        .withColumn("_capped", cap_by_alignment_quality(upper_ascii(seq), qual, F.col("genome_slice"), F.expr(in_band)))
+        .withColumn("qual", F.overlay("qual", "_capped.qual", F.expr("_lead + 1")))
     )
-    lowered = sliced.withColumn("_capped", capped).withColumn("qual", F.overlay("qual", "_capped.qual", F.expr("_lead + 1")))
     unchanged = alignments.where(~is_modelled).withColumn("n_lowered", F.lit(0))
     return lowered.select(*alignments.columns, "_capped.n_lowered").unionByName(unchanged)

@@ -117,14 +117,13 @@ def number_complete_pairs(records: DataFrame, chunk_size: int) -> DataFrame:
 
 def left_out_of_pairs(records: DataFrame, pairs: DataFrame) -> DataFrame:
     """The records that are in none of the complete pairs, with the `cause`: invalid, repeat or orphan."""
-    used = pairs.selectExpr("lane", "read_name", "array(r1, r2).file_name AS files", "array(r1, r2).read_no AS numbers")
-    is_used = F.expr("(files[0] = file_name AND numbers[0] = read_no) OR (files[1] = file_name AND numbers[1] = read_no)")
+    used = pairs.selectExpr("lane", "read_name", "transform(array(r1, r2), r -> (r.read_no, r.file_name)) AS keys")
     unpaired = (
         records.where(is_valid())
         .withColumn("read_name", read_name())
         .join(used, ["lane", "read_name"], "left")
-        .where(F.col("files").isNull() | ~is_used)
-        .select(*records.columns, F.expr("if(files IS NULL, 'orphan', 'repeat') AS cause"))
+        .where(F.col("keys").isNull() | ~F.array_contains("keys", F.struct(*RECORD_KEY)))
+        .select(*records.columns, F.expr("if(keys IS NULL, 'orphan', 'repeat') AS cause"))
     )
     return unpaired.unionByName(invalid_records(records).withColumn("cause", F.lit("invalid")))
 

@@ -22,7 +22,8 @@ def validate_sample_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_run_fastq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the sheet's lanes into gzip chunks of 10,000 reads; one row per line of the manifests."""
-    return splitting.split_runs(*read_tables(spark, data_dir, "sample_sheet", "fastq_records"), new_folder(spark, "split"))
+    sheet, records = read_tables(spark, data_dir, "sample_sheet", "fastq_records")
+    return splitting.split_runs(sheet, records, new_folder(spark, "split"))
 
 
 def split_lane_fastq(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def realign_read_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_mate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paired row's mate position and fragment length, once known indels have moved reads."""
-    moved = realignment.apply_realignment(read_tagged_alignments(spark, data_dir), _known_indel_changes(spark, data_dir))
+    changes = _known_indel_changes(spark, data_dir)
+    moved = realignment.apply_realignment(read_tagged_alignments(spark, data_dir), changes)
     return mate_fields(moved).drop("run_name")
 
 

@@ -93,7 +93,8 @@ KNOWN = f"""listed AS (
         AND (length(ref_allele) = 1) <> (length(alt_allele) = 1)
 ), known_sites AS (
     SELECT DISTINCT *, true AS is_known_site
-    FROM (SELECT contig, pos + unnest(range(length(ref_allele))) AS pos FROM known_variants WHERE catalog_name = 'sites')
+    FROM (SELECT contig, pos + unnest(range(length(ref_allele))) AS pos
+        FROM known_variants WHERE catalog_name = 'sites')
     WHERE pos BETWEEN 1 AND 999999999
 )"""
 

@@ -136,6 +136,7 @@ class AwkwardTables:
     def _alignment(self, name, flag, contig, pos):
         pos, cigar, seq = self._read(contig, pos)
         quals = self._sometimes(self._quals(50), "I" * 50, chance=0.3)
+        odd_seqs = [seq.lower(), seq[1:], "", None, "é" + seq[1:], seq[:-1] + "x", "\t" + seq[1:]]
         return (
             name,
             flag | self._sometimes(0, 2, 4, 8, 192, 256, 512, 1024, 2048, chance=0.2),
@@ -146,7 +147,7 @@ class AwkwardTables:
             self._sometimes(contig, None, "", "chr9", chance=0.2),
             pos,
             self.random.choice([0, 50]),
-            self._sometimes(seq, seq.lower(), seq[1:], "", None, "é" + seq[1:], seq[:-1] + "x", "\t" + seq[1:], chance=0.08),
+            self._sometimes(seq, *odd_seqs, chance=0.08),
             self._sometimes(quals, None, "", quals[1:], "é" + quals[1:], " " + quals[1:], quals[1:] + "\n"),
         )
 

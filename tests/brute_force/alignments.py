@@ -14,7 +14,8 @@ def in_buckets(rows):
 
 
 def manifest_lines(tables):
-    return [(line.run_name, *terms.words(line.line_text)) for line in tables.chunk_manifest if terms.words(line.line_text)]
+    lines = [(line.run_name, *terms.words(line.line_text)) for line in tables.chunk_manifest]
+    return [line for line in lines if len(line) > 1]
 
 
 def audit_chunk_outputs(tables):
@@ -31,7 +32,8 @@ def audit_chunk_outputs(tables):
 
 def fan_out_chromosome_keys(tables):
     tasks = grouped(in_buckets(tables.alignments), "run_name bucket")
-    for run, lines in grouped([line for line in manifest_lines(tables) if len(line) == 4], lambda line: line[0]).items():
+    whole = [line for line in manifest_lines(tables) if len(line) == 4]
+    for run, lines in grouped(whole, lambda line: line[0]).items():
         chunks = {line[1] for line in lines}
         for name in BUCKETS:
             fed = [row.sample_chunk for row in tasks.get((run, name), []) if row.sample_chunk in chunks]

@@ -12,7 +12,7 @@ GENOTYPES = ["0/0", "0/1", "1/1"]
 
 
 def newest(tables, key):
-    calls = [call.but(ref_allele=call.ref_allele.upper(), alt_allele=call.alt_allele.upper()) for call in tables.raw_calls]
+    calls = [raw.but(ref_allele=raw.ref_allele.upper(), alt_allele=raw.alt_allele.upper()) for raw in tables.raw_calls]
     return [max(group, key=lambda call: call["called_at call_id"]) for group in grouped(calls, key).values()]
 
 
@@ -78,11 +78,15 @@ def concat_filter_variants(tables):
         yield from ((*call[f"call_id run_name sample_name {SITE} gt qual dp"], line_of[call[SITE]]) for call in calls)
 
 
+def sample_field(call):
+    return f"{call.gt if call.gt in GENOTYPES else './.'}:{'.' if call.dp is None else call.dp}"
+
+
 def export_cohort_vcf(tables):
     samples = sorted({call.sample_name for call in tables.raw_calls})
     for site, calls in grouped(current(tables), SITE).items():
         copies = [GENOTYPES.index(call.gt) for call in calls if call.gt in GENOTYPES]
-        fields = {c.sample_name: f"{c.gt if c.gt in GENOTYPES else './.'}:{'.' if c.dp is None else c.dp}" for c in calls}
+        fields = {call.sample_name: sample_field(call) for call in calls}
         fixed = [site[0], str(site[1]), ".", *site[2:], ".", ".", f"AC={sum(copies)};AN={2 * len(copies)}", "GT:DP"]
         if any(copies):
             yield *site, "\t".join(fixed + [fields.get(sample, "./.:.") for sample in samples])
@@ -98,7 +102,8 @@ def annotate_known_calls(tables):
 
 def callset_summary(tables):
     alleles = terms.known_alleles(tables)
-    sets = grouped(flagged(variants(final(tables))), lambda call: (*call["run_name sample_name"], call.status == "PASS"))
+    judged = flagged(variants(final(tables)))
+    sets = grouped(judged, lambda call: (*call["run_name sample_name"], call.status == "PASS"))
     for key, calls in sets.items():
         changes = [set(call["ref_allele alt_allele"]) for call in calls]
         snps = [change in ({"A", "G"}, {"C", "T"}) for change in changes if len(change) == 2 and change <= PLAIN]
@@ -110,7 +115,8 @@ def callset_summary(tables):
 
 def run_concordance(tables):
     counts = Counter()
-    for key, calls in grouped(final(tables), lambda call: (call.sample_name, call.contig, terms.region(call.pos))).items():
+    regions = grouped(final(tables), lambda call: (call.sample_name, call.contig, terms.region(call.pos)))
+    for key, calls in regions.items():
         runs = grouped(calls, lambda call: call.run_name)
         states = {run: {c[SITE]: c.gt if c.gt in GENOTYPES else "no_call" for c in runs[run]} for run in runs}
         for a, b in combinations(sorted(runs), 2):

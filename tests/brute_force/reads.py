@@ -144,7 +144,8 @@ def with_candidates(tables, records):
     for read in valid(records):
         found = []
         for is_reverse, seq in ((False, read.seq), (True, other_strand(read.seq))):
-            hits = [(c, pos - n) for n in range(0, len(seq), 8) for c, pos in places.get(seq[n : n + 16], []) if pos > n]
+            seeds = {n: places.get(seq[n : n + 16], []) for n in range(0, len(seq), 8)}
+            hits = [(contig, pos - n) for n in seeds for contig, pos in seeds[n] if pos > n]
             for (contig, pos), votes in Counter(hits).items():
                 wrong = sum(base == "N" or base != genome.get((contig, pos + n)) for n, base in enumerate(seq))
                 found.append(Row(contig=contig, pos=pos, is_reverse=is_reverse, votes=votes, mismatches=wrong))

@@ -24,7 +24,8 @@ def observations(tables, rows):
         if terms.is_sound(row) and not row.flag & (256 | 1024) and row.mapq > 0 and row.rg is not None:
             context = contexts(row)
             for pos, index in terms.aligned(row):
-                own, expected, quality = row.seq[index].upper(), genome.get((row.contig, pos)), ord(row.qual[index]) - 33
+                own, expected = row.seq[index].upper(), genome.get((row.contig, pos))
+                quality = ord(row.qual[index]) - 33
                 if own in PLAIN and expected in PLAIN and quality > 0 and (row.contig, pos) not in masked:
                     covariates = dict(zip(TUPLE.split(), (row.rg, quality, *context[index])))
                     place = {"run_name": row.run_name, "contig": row.contig, "region": terms.region(pos)}

@@ -31,7 +31,7 @@ def fastq_lines(records):
 
 
 def vcf_calls(*folders):
-    """(sample, contig, pos, ref, alt, gt) of all calls in some VCFs, each of which must be in order below its header."""
+    """(sample, contig, pos, ref, alt, gt) of all calls in some VCFs, which must be in order below their header."""
     found = []
     for lines in map(text_lines, folders):
         assert lines[0] == "##fileformat=VCFv4.2"
@@ -60,15 +60,17 @@ def inputs(tables, tmp_path_factory):
     for (name,), records in grouped(tables.fastq_records, "file_name").items():
         write_lines(folder / name, fastq_lines(records))
     tiles = sorted(tile["contig tile_no seq"] for tile in tables.genome_tiles)
+    groups = [vars(row).values() for row in tables.read_groups]
     texts = {
         "sheet.csv": csv_lines(entry["lane forward_file reverse_file"] for entry in tables.sample_sheet),
-        "read_groups.csv": csv_lines([vars(tables.read_groups[0]), *(vars(row).values() for row in tables.read_groups)]),
+        "read_groups.csv": ["rg,sample_name,library_name,platform", *csv_lines(groups)],
         "genome.fa.gz": [seq if number else f">{contig}\n{seq}" for contig, number, seq in tiles],
         "intervals.list": [line.line_text or "" for line in tables.interval_lists if line.list_name == "known_indels"],
         "alignments.sam": [line for *_, line in formats.export_sam_text(tables)],
     }
     for (catalog,), rows in grouped(tables.known_variants, "catalog_name").items():
-        texts[f"known_{catalog}.vcf"] = ["{}\t{}\t.\t{}\t{}\t.\t.\t.".format(*r["contig pos ref_allele alt_alleles"]) for r in rows]
+        sites = [row["contig pos ref_allele alt_alleles"] for row in rows]
+        texts[f"known_{catalog}.vcf"] = ["{}\t{}\t.\t{}\t{}\t.\t.\t.".format(*site) for site in sites]
     return terms.Row(**{name.split(".")[0]: write_lines(folder / name, lines) for name, lines in texts.items()})
 
 
@@ -86,7 +88,8 @@ def test_line_numbers_survive_splits_and_compression(spark, tmp_path):
 def test_imports_read_files_like_the_lines_they_hold(spark, tables, tmp_path):
     for (name,), lines in grouped(sorted(tables.inbox_lines, key=lambda line: line.line_no), "file_name").items():
         write_lines(tmp_path / name, [line.line_text for line in lines])
-    located = tables.but(inbox_lines=[line.but(file_name=f"file:{tmp_path}/{line.file_name}") for line in tables.inbox_lines])
+    renamed = [line.but(file_name=f"file:{tmp_path}/{line.file_name}") for line in tables.inbox_lines]
+    located = tables.but(inbox_lines=renamed)
     for suffix, job, expected in [
         ("fastq", commands.import_fastq, formats.import_fastq_text),
         ("fa", commands.import_fasta, formats.import_fasta_tiles),
@@ -106,7 +109,8 @@ def test_the_command_line_splits_lanes_into_one_folder_without_altering_text(spa
         main(f"split-lane {options} --output {tmp_path}/out".split())
     chunks = sorted(tmp_path.glob("out/chunks/lane=A/*_R1*"))
     assert [text_lines(chunk) for chunk in chunks] == [records[:8], records[8:]]
-    assert text_lines(tmp_path / "out/chunk_list/lane=B") == ["B\tB_R1.fastq.0000\tB_R2.fastq.0000", "B\tB_R1.fastq.0001\t"]
+    listed = text_lines(tmp_path / "out/chunk_list/lane=B")
+    assert listed == ["B\tB_R1.fastq.0000\tB_R2.fastq.0000", "B\tB_R1.fastq.0001\t"]
 
 
 def test_the_stages_one_by_one_lead_from_fastq_to_vcf(spark, tables, inputs, tmp_path):
@@ -162,7 +166,8 @@ def test_the_recalibrating_stages_lead_from_sam_to_filtered_vcf(spark, tables, i
     lines = sorted(recalibration.summed(bases, recalibration.TUPLE), key=lambda line: (*line[1:4], line[0]))
     assert text_lines(f"{merged}/recal_table/run_name={ALIGNED_RUN}") == [",".join(map(str, line)) for line in lines]
 
-    commands.call_regions(spark, f"{counted}/alignments", f"{merged}/recal_table", called, *inputs["genome read_groups"])
+    realigned, table = f"{counted}/alignments", f"{merged}/recal_table"
+    commands.call_regions(spark, realigned, table, called, *inputs["genome read_groups"])
     commands.filter_calls(spark, f"{called}/raw_calls", filtered)
     expected = [row[1:7] for row in calling.alignments_to_filtered_vcf(tables)]
     assert expected

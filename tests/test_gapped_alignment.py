@@ -58,7 +58,8 @@ def test_extension_finds_the_best_path_in_its_band(spark):
     rows = records_of(found.select("seq", "genome", "path.*"))
     assert sum(row.gapped_cigar is not None for row in rows) > 40
     for row in rows:
-        assert row.score + 5 * (row.read_start == 0) + 5 * (row.read_end == len(row.seq)) == best_banded_score(*row["seq genome"])
+        whole_ends = (row.read_start == 0) + (row.read_end == len(row.seq))
+        assert row.score + 5 * whole_ends == best_banded_score(*row["seq genome"])
         seq = row.seq[row.read_start : row.read_end]
         path = Row(contig="c", pos=row.genome_start, cigar=row.gapped_cigar or f"{len(seq)}M", seq=seq)
         assert path_score(path, {("c", pos): base for pos, base in enumerate(row.genome)}) == row.score

@@ -38,8 +38,10 @@ def test_error_model_beats_both_baselines_on_unseen_cycles(spark, medium_dir, tm
     columns = "rg quality cycle_no dinuc p_error"
     assert {row[columns] for row in again} == {row[columns] for row in rows}
 
-    unseen = frame(spark, [("new", 10, 900, "??"), ("new", 35, 900, "??")], "rg string, quality int, cycle_no int, dinuc string")
-    poor, good = sorted(rows_of(base_errors.with_error_probability(unseen, PipelineModel.load(f"{tmp_path}/first/model"))))
+    schema = "rg string, quality int, cycle_no int, dinuc string"
+    unseen = frame(spark, [("new", 10, 900, "??"), ("new", 35, 900, "??")], schema)
+    saved = PipelineModel.load(f"{tmp_path}/first/model")
+    poor, good = sorted(rows_of(base_errors.with_error_probability(unseen, saved)))
     assert 0 < good[-1] < poor[-1] < 1
 
 

@@ -1,7 +1,5 @@
 """What jobs leave behind: order within and across files, reruns, restarts and corrected stores."""
 
-from collections import Counter
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -17,6 +15,10 @@ from tests.brute_force import alignments, calling, calls, formats, realignment,
 from tests.helpers import assert_same_rows, load_tables, part_files, records_of, rows_of, snapshot, text_lines
 
 
+def stored_values(folder, column):
+    return [value for part in part_files(folder) for value in pq.ParquetFile(part).read()[column].to_pylist()]
+
+
 def failing(rows, column):
     return rows.withColumn(column, F.when(F.col(column).isNotNull(), F.raise_error("made-up failure")).otherwise(""))
 
@@ -25,9 +27,9 @@ def test_a_bucket_is_in_order_within_and_across_its_files(spark, awkward_dir, tm
     merged = aligning.merge_chunks(read_table(spark, awkward_dir, "alignments"), str(tmp_path))
     expected = list(alignments.merge_sort_chromosomes(load_tables(awkward_dir)))
     assert_same_rows(rows_of(merged.select("aln_id", "run_name", "chr_bucket", "contig", "pos", "sort_no")), expected)
-    parts = part_files(tmp_path / "alignments/run_name=007/chr_bucket=chr23")
-    stored = [aln_id for part in parts for aln_id in pq.ParquetFile(part).read()["aln_id"].to_pylist()]
-    assert len(parts) > 1 and stored == [row[0] for row in expected if row[1:3] == ("007", "chr23")]
+    bucket = tmp_path / "alignments/run_name=007/chr_bucket=chr23"
+    assert len(part_files(bucket)) > 1
+    assert stored_values(bucket, "aln_id") == [row[0] for row in expected if row[1:3] == ("007", "chr23")]
 
 
 def test_a_rerun_replaces_its_run_and_no_other_and_a_failed_one_leaves_no_keys(spark, awkward_dir, tmp_path):
@@ -37,8 +39,8 @@ def test_a_rerun_replaces_its_run_and_no_other_and_a_failed_one_leaves_no_keys(s
     fewer = rows.where("run_name = '007' AND contig = 'chr2'")
     again = aligning.merge_chunks(fewer, str(tmp_path))
     assert set(rows_of(again.select("run_name", "chr_bucket"))) == {("007", "chr2")}
-    (part,) = tmp_path.glob("alignments/run_name=007/*/part-*")
-    positions = pq.ParquetFile(part).read()["pos"].to_pylist()
+    (bucket,) = tmp_path.glob("alignments/run_name=007/*/")
+    positions = stored_values(bucket, "pos")
     assert positions == sorted(positions) and len(text_lines(tmp_path / "keys/run_name=007")) == 23
 
     with pytest.raises(PySparkException, match="made-up"):
@@ -51,8 +53,8 @@ def test_each_region_can_be_read_from_where_the_manifest_says(spark, awkward_dir
     regions = records_of(aligning.partition_regions(read_table(spark, awkward_dir, "alignments"), str(tmp_path)))
     found = []
     for number, location, run in (line.split("\t") for run in tmp_path.glob("manifest/*/") for line in text_lines(run)):
-        stored = [n for part in part_files(tmp_path / "regions" / location) for n in pq.ParquetFile(part).read()["region_no"]]
-        found.append((run, number, sum(n.as_py() == int(number) for n in stored)))
+        stored = stored_values(tmp_path / "regions" / location, "region_no")
+        found.append((run, number, stored.count(int(number))))
     assert_same_rows(found, [region["run_name region_no n_reads"] for region in regions])
 
 
@@ -71,14 +73,15 @@ def test_sam_text_has_its_header_first_and_contigless_records_last(spark, small_
 
 def test_the_cohort_vcf_names_its_samples_and_is_sorted(spark, awkward_dir, tmp_path, like_a_cluster):
     exporting.export_cohort_vcf(read_table(spark, awkward_dir, "raw_calls"), str(tmp_path))
-    expected = sorted(calls.export_cohort_vcf(load_tables(awkward_dir)), key=lambda row: (terms.contig_order(row[0]), row))
+    sites = calls.export_cohort_vcf(load_tables(awkward_dir))
+    expected = sorted(sites, key=lambda row: (terms.contig_order(row[0]), row))
     header, *lines = [line for line in text_lines(tmp_path / "vcf") if not line.startswith("##")]
     assert header.endswith("FORMAT\tBo\tann\tÅsa") and lines == [row[-1] for row in expected]
 
 
 def test_recovered_mate_files_are_in_step(spark, small_dir, tmp_path, like_a_cluster):
     recovered = records_of(exporting.export_fastq(read_table(spark, small_dir, "alignments"), str(tmp_path)))
-    first, second, alone = (text_lines(tmp_path / f"fastq/run_name=alder/reads={n}")[::4] for n in ("R1", "R2", "unpaired"))
+    first, second, alone = (text_lines(folder)[::4] for folder in sorted(tmp_path.glob("fastq/run_name=alder/*/")))
     assert [header.removesuffix("/1") for header in first] == [header.removesuffix("/2") for header in second] != []
     assert sorted(first + second + alone) == sorted(read.header_line for read in recovered if read.run_name == "alder")
 
@@ -124,7 +127,8 @@ def test_a_restart_does_only_what_is_open_and_a_second_one_nothing(spark, awkwar
     assert {task.next_stage for task in resume()} == {"compare"}
     tables = load_tables(awkward_dir)
     rows = [row for row in terms.tagged(tables) if terms.bucket(row.contig) and row.run_name != "rowan"]
-    expected = {row[4] for row in calling.detected(tables, realignment.cleaned(tables, rows)) if row[:2] == ("007", "chr2")}
+    variants = calling.detected(tables, realignment.cleaned(tables, rows))
+    expected = {row[4] for row in variants if row[:2] == ("007", "chr2")}
     assert called_positions() == expected != set()
 
     keys = tmp_path / "recalibrate/keys/run_name=007"
@@ -136,7 +140,8 @@ def test_a_restart_does_only_what_is_open_and_a_second_one_nothing(spark, awkwar
     assert rows_of(spark.read.parquet(f"{tmp_path}/broken_keys")) == [("recalibrate", "a broken line")]
     changed = {path for path, _ in before.items() ^ bucket_files().items()}
     assert changed and all("run_name=007/chr_bucket=chr2/" in path and "/compare/" not in path for path in changed)
-    assert Counter(text_lines(tmp_path / "detect/keys/run_name=007")) == Counter(f"{name};007" for name in terms.BUCKETS)
+    final_keys = text_lines(tmp_path / "detect/keys/run_name=007")
+    assert sorted(final_keys) == sorted(f"{name};007" for name in terms.BUCKETS)
 
     finished = [snapshot(tmp_path / stage) for stage in STAGES]
     assert {task.stages_to_run for task in resume()} == {0}
