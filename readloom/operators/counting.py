@@ -15,9 +15,9 @@ _MAX_PENDING_CODES = 8_000_000
 
 
 def count_codes(frame: DataFrame, groups: Sequence[str], codes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """The `count` of each integer `code` that `codes_of` derives from a group's rows.
+    """Partial values of `count` for each integer `code` that `codes_of` derives from a group's rows.
 
-    Equal to exploding the codes and grouping them, but only each task's counts ever become rows.
+    Summing them equals exploding the codes and counting these, but only each task's counts ever become rows.
     """
     schema = frame.select(*groups).schema.add("code", "long").add("count", "long")
 
@@ -41,4 +41,4 @@ def count_codes(frame: DataFrame, groups: Sequence[str], codes_of: Callable[[pa.
                 n_pending = 0
         yield from counted(pending, label_types)
 
-    return frame.mapInArrow(count_in_task, schema).groupBy(*groups, "code").agg(F.sum("count").alias("count"))
+    return frame.mapInArrow(count_in_task, schema)

@@ -138,8 +138,11 @@ def _cycle_codes(reads: pa.Table) -> np.ndarray:
 def cycle_profile(reads: DataFrame) -> DataFrame:
     """Quality and base composition at each cycle of each lane and mate, from a histogram of qualities."""
     cycle = ["lane", "mate", "cycle_no"]
-    histogram = count_codes(reads.select("lane", "mate", "seq", "qual"), ["lane", "mate"], _cycle_codes).selectExpr(
-        "lane", "mate", "int(code >> 10) AS cycle_no", "int((code & 1023) >> 3) AS quality", "code & 7 AS base", "count"
+    unpacked = ["int(code >> 10) AS cycle_no", "int((code & 1023) >> 3) AS quality", "code & 7 AS base"]
+    histogram = (
+        count_codes(reads.select("lane", "mate", "seq", "qual"), ["lane", "mate"], _cycle_codes)
+        .groupBy("lane", "mate", *map(F.expr, unpacked))
+        .agg(F.sum("count").alias("count"))
     )
     within = Window.partitionBy(*cycle)
     reaches_half = F.sum("count").over(within.orderBy("quality")) * 2 >= F.sum("count").over(within)

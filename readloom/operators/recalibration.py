@@ -53,7 +53,7 @@ def summed_counts() -> list[Column]:
 
 def empirical_quality(n_mismatch: Column, n_obs: Column) -> Column:
     """The whole quality, at most 40, that the observed errors amount to."""
-    return F.least(F.round(error_quality(n_mismatch, n_obs)), F.lit(MAX_QUALITY)).cast("int").alias("q_empirical")
+    return F.least(F.rint(error_quality(n_mismatch, n_obs)), F.lit(MAX_QUALITY)).cast("int").alias("q_empirical")
 
 
 def merge_counts(usable: DataFrame) -> DataFrame:

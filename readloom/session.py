@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Bases are ASCII, and the ICU case tables take seconds to load in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A route plans and compiles some hundred stages; keep their code, and don't trace each column to its source line.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

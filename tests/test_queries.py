@@ -1,6 +1,6 @@
 """Every query with a fixed result against its brute-force version and its SQL, on tables full of odd rows."""
 
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -37,8 +37,13 @@ TESTED_BY_THEIR_PROPERTIES = {
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, awkward_dir):
-    return cache(lambda name: QUERIES[name](spark, awkward_dir).toArrow())
+def result_of(spark, awkward_dir, request):
+    """The result of a query. Those that the chosen tests ask for run side by side, as each leaves most cores idle."""
+    names = sorted({item.callspec.params["name"] for item in request.session.items if item.module is request.module})
+    pool = ThreadPoolExecutor(4)
+    running = {name: pool.submit(lambda query: query(spark, awkward_dir).toArrow(), QUERIES[name]) for name in names}
+    yield lambda name: running[name].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
