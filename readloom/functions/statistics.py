@@ -17,17 +17,18 @@ def _fisher_side(a: str, b: str, c: str, d: str) -> str:
     """SQL that sums the tables with ever larger `a` and `d`, weighted relative to the observed one.
 
     By Hoeffding's bound, tables more than 40 square roots of the smallest margin away are beyond the range
-    of a double, so the walk is short even at the deepest sites and still exact.
+    of a double, so the walk is short even at the deepest sites and still exact. It idles once further tables
+    are too light to change a digit, or once the result is sure to be the smallest.
     """
     smallest_margin = f"least({a} + {b}, {c} + {d}, {a} + {c}, {b} + {d})"
     return f"""aggregate(
         sequence(0, int(least({b}, {c}, 40 * sqrt({smallest_margin})))),
         struct(1D AS weight, 0D AS total, 0D AS tail),
-        (walk, step) -> struct(
+        (walk, step) -> if(walk.weight < 1e-25 OR walk.total >= 1e305, walk, struct(
             least(1e305, walk.weight * (({b} - step) * ({c} - step) / (({a} + step + 1) * ({d} + step + 1))))
                 AS weight,
             walk.total + walk.weight AS total,
-            walk.tail + if(walk.weight <= {TIE_FACTOR}D, walk.weight, 0D) AS tail))"""
+            walk.tail + if(walk.weight <= {TIE_FACTOR}D, walk.weight, 0D) AS tail)))"""
 
 
 def fisher_exact(top_left: str, top_right: str, bottom_left: str, bottom_right: str) -> Column:

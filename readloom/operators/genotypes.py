@@ -5,11 +5,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readloom.functions import cigar
+from readloom.functions import cigar, flags
 from readloom.functions.coordinates import region_of
 from readloom.functions.evaluation import computed_once
+from readloom.functions.sequences import BASES
 from readloom.functions.statistics import pooled_t
+from readloom.functions.text import matches
 from readloom.operators.alignments import gap_operations, has_sound_bases
+from readloom.operators.genome import genome_windows, with_genome_slice
 from readloom.operators.intervals import SHORT_RANGES, join_overlapping
 from readloom.operators.pileup import LOG_UNIT, letter, over_all_bases, pileup_reads, site_tallies
 from readloom.workspace import materialize
@@ -84,27 +87,6 @@ def call_confident_variants(tagged: DataFrame, genome: DataFrame, by: Sequence[s
     return with_confidence(variants.select(*by, *columns))
 
 
-def call_raw_variants(tagged: DataFrame, genome: DataFrame) -> DataFrame:
-    """Each run's variant sites with the measures that the hard filters look at."""
-    genotypes = call_genotypes(tagged, genome, PER_RUN_AND_SAMPLE, ["n_reverse", "sum_mapq2"])
-    return variants_only(genotypes).select(
-        *PER_RUN_AND_SAMPLE,
-        "contig",
-        "pos",
-        region_of(F.col("pos")).alias("region_no"),
-        "ref_allele",
-        "alt_allele",
-        "gt",
-        "qual",
-        "dp",
-        F.expr("ad_ref - n_reverse[ref] AS ref_fwd"),
-        F.expr("n_reverse[ref] AS ref_rev"),
-        F.expr("ad_alt - n_reverse[alt] AS alt_fwd"),
-        F.expr("n_reverse[alt] AS alt_rev"),
-        F.sqrt(over_all_bases("sum_mapq2") / F.col("dp")).alias("rms_mapq"),
-    )
-
-
 def measure_read_biases(tagged: DataFrame, genome: DataFrame) -> DataFrame:
     """At each variant, t statistics that are positive where the genome's allele has the better bases."""
     tests = {"t_base_quality": "sum_quality", "t_mapq": "sum_mapq", "t_end_distance": "sum_end_distance"}
@@ -122,48 +104,92 @@ def measure_read_biases(tagged: DataFrame, genome: DataFrame) -> DataFrame:
 
 
 def _unbroken_stretches(reads: DataFrame) -> DataFrame:
-    """How many of a sample's reads run without any break from `first` to `last`."""
+    """Each read once for every stretch from `first` to `last` that it covers without any break."""
     joined = f"""aggregate(blocks, cast(array() AS array<struct<first: bigint, last: bigint>>), (done, block) ->
         if(contains('{cigar.ALIGNED}', block.previous_op),
            array_prepend(slice(done, 2, size(done)), struct(done[0].first, done[0].last + block.length AS last)),
            array_prepend(done, struct(pos + block.ref_offset AS first,
                                       pos + block.ref_offset + block.length - 1 AS last))))"""
-    return (
-        reads.withColumn("blocks", cigar.operations(cigar.ALIGNED))
-        .selectExpr("sample_name", "contig", f"inline({joined})")
-        .groupBy("sample_name", "contig", "first", "last")
-        .agg(F.count("*").alias("n_reads"))
-    )
+    return reads.withColumn("blocks", cigar.operations(cigar.ALIGNED)).selectExpr("*", f"inline({joined})")
+
+
+def _support(allele: str) -> list[Column]:
+    """Aggregates of the reads that show an allele: their number, those in reverse, and their squared mapq."""
+    return [
+        F.count("*").alias(f"ad_{allele}"),
+        F.count_if(flags.has(flags.REVERSE)).alias(f"{allele}_rev"),
+        F.expr(f"sum(bigint(mapq) * mapq) AS {allele}_mapq2"),
+    ]
 
 
-def call_indels(tagged: DataFrame, min_reads: int = 2) -> DataFrame:
-    """Genotype each insertion and deletion that `min_reads` of a sample show, against the reads that span it."""
+def call_indels(tagged: DataFrame, by: Sequence[str] = PER_SAMPLE, min_reads: int = 2) -> DataFrame:
+    """Genotype each insertion and deletion that `min_reads` of a sample show, against the reads that span it.
+
+    Reads with equal stretches are counted together before they meet the indels, so depth adds no pairs.
+    """
     reads = pileup_reads(tagged).where(has_sound_bases())
-    place = ["sample_name", "contig", "anchor_pos", "deleted_length"]
-    events = materialize(
-        gap_operations(reads)
-        .where(F.col("previous_op").isin(*cigar.ALIGNED))
-        .selectExpr(
-            "sample_name",
-            "contig",
-            "int(anchor_pos) AS anchor_pos",
-            "if(op = 'I', upper(substr(seq, read_offset + 1, length)), '') AS inserted",
-            "int(if(op = 'D', length, 0)) AS deleted_length",
-        )
-        .groupBy(*place, "inserted")
-        .agg(F.count("*").alias("ad_alt"))
-        .where(F.col("ad_alt") >= min_reads)
-    )
+    track = ["contig", *by]
+    place = ["anchor_pos", "deleted_length", *track]
+    event = {
+        "anchor_pos": F.col("anchor_pos").cast("int"),
+        "inserted": F.expr("if(op = 'I', upper(substr(seq, read_offset + 1, length)), '')"),
+        "deleted_length": F.expr("int(if(op = 'D', length, 0))"),
+    }
+    shown = gap_operations(reads).where(F.col("previous_op").isin(*cigar.ALIGNED)).withColumns(event)
+    events = materialize(shown.groupBy(*place, "inserted").agg(*_support("alt")).where(F.col("ad_alt") >= min_reads))
     anchors = events.select(*place).distinct()
-    stretches = _unbroken_stretches(reads)
+    stretches = _unbroken_stretches(reads).groupBy("first", "last", *track).agg(*_support("ref"))
+    sums = ["ad_ref", "ref_rev", "ref_mapq2"]
     spanning = (
-        join_overlapping(stretches, ("first", "last"), anchors, ("anchor_pos", "anchor_pos"), place[:2], SHORT_RANGES)
+        join_overlapping(stretches, ("first", "last"), anchors, ("anchor_pos", "anchor_pos"), track, SHORT_RANGES)
         .where("last > anchor_pos + deleted_length")
         .groupBy(*place)
-        .agg(F.sum("n_reads").alias("ad_ref"))
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )
-    counts = events.join(spanning, place, "left").fillna(0, ["ad_ref"])
     shares = (INDEL_ERROR, 0.5, 1 - INDEL_ERROR)
     likelihoods = (f"ad_alt * log10({share}D) + ad_ref * log10(1 - {share}D)" for share in shares)
-    columns = ["sample_name", "contig", "anchor_pos", "inserted", "deleted_length", "ad_ref", "ad_alt"]
-    return _with_best_genotype(counts.select(*columns), likelihoods)
+    return _with_best_genotype(events.join(spanning, place, "left").fillna(0, sums), likelihoods)
+
+
+def _as_raw_calls(variants: DataFrame) -> DataFrame:
+    return variants.select(
+        *PER_RUN_AND_SAMPLE,
+        "contig",
+        "pos",
+        region_of(F.col("pos")).alias("region_no"),
+        "ref_allele",
+        "alt_allele",
+        "gt",
+        "qual",
+        "dp",
+        F.expr("ad_ref - ref_rev AS ref_fwd"),
+        "ref_rev",
+        F.expr("ad_alt - alt_rev AS alt_fwd"),
+        "alt_rev",
+        F.expr("sqrt(mapq2 / dp) AS rms_mapq"),
+    )
+
+
+def call_raw_snps(tagged: DataFrame, genome: DataFrame) -> DataFrame:
+    """Each run's single-base variants with the measures that the hard filters look at."""
+    genotypes = call_genotypes(tagged, genome, PER_RUN_AND_SAMPLE, ["n_reverse", "sum_mapq2"])
+    in_reverse = {f"{allele}_rev": F.expr(f"n_reverse[{allele}]") for allele in ("ref", "alt")}
+    return _as_raw_calls(variants_only(genotypes).withColumns(in_reverse | {"mapq2": over_all_bases("sum_mapq2")}))
+
+
+def call_raw_indels(tagged: DataFrame, genome: DataFrame) -> DataFrame:
+    """Each run's indels in the layout of `call_raw_snps`, as alleles that start with their anchor base.
+
+    Like a SNP, an indel is only called where both alleles are made of A, C, G and T.
+    """
+    variants = variants_only(call_indels(tagged, PER_RUN_AND_SAMPLE))
+    sliced = with_genome_slice(variants, genome_windows(genome), F.col("anchor_pos"), F.col("deleted_length") + 1)
+    spelled = sliced.selectExpr(
+        "*",
+        "anchor_pos AS pos",
+        "genome_slice AS ref_allele",
+        "left(genome_slice, 1) || inserted AS alt_allele",
+        "ad_ref + ad_alt AS dp",
+        "ref_mapq2 + alt_mapq2 AS mapq2",
+    )
+    return _as_raw_calls(spelled.where(matches(F.concat("ref_allele", "alt_allele"), f"[{BASES}]++")))

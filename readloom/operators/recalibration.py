@@ -168,8 +168,8 @@ def _correct_by_group(reads: DataFrame, levels: DataFrame) -> DataFrame:
     """Bring each shard of a read group's reads together with that group's levels."""
     fitting = reads.where("_group IS NOT NULL")
     sizes = broadcast_if_small(fitting.groupBy("rg").agg(F.ceil(F.count("*") / READS_PER_SHARD).alias("_shards")))
-    sharded = fitting.join(sizes, "rg").withColumn("_shard", F.pmod(F.xxhash64("aln_id"), "_shards"))
-    copies = levels.join(sizes, "rg").withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
+    sharded = fitting.join(sizes, "rg").selectExpr(*reads.columns, "pmod(xxhash64(aln_id), _shards) AS _shard")
+    copies = levels.join(sizes, "rg").selectExpr(*levels.columns, "explode(sequence(0, _shards - 1)) AS _shard")
 
     def correct(shard: pa.Table, own: pa.Table) -> pa.Table:
         by_group = {own["rg"][0].as_py(): _Corrections(own)} if len(own) else {}
@@ -177,7 +177,7 @@ def _correct_by_group(reads: DataFrame, levels: DataFrame) -> DataFrame:
 
     schema = StructType([*sharded.schema, StructField("corrected", from_arrow_type(_CORRECTED))])
     corrected = sharded.groupBy("rg", "_shard").cogroup(copies.groupBy("rg", "_shard")).applyInArrow(correct, schema)
-    return reads.where("_group IS NULL").unionByName(corrected.drop("_shards", "_shard"), allowMissingColumns=True)
+    return reads.where("_group IS NULL").unionByName(corrected.drop("_shard"), allowMissingColumns=True)
 
 
 def recalibrate(alignments: DataFrame, levels: DataFrame, max_broadcast: int = MAX_BROADCAST_LEVELS) -> DataFrame:

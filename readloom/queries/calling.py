@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from readloom.operators import genotypes
 from readloom.operators.alignment_quality import lower_doubtful_qualities
 from readloom.operators.duplicates import find_survivors, mark_duplicates
+from readloom.operators.filters import flag_failed_filters
 from readloom.operators.pileup import cap_depth, pile_up, pileup_reads
 from readloom.operators.recalibration import usable_counts
 from readloom.plans import calling, routes
+from readloom.sinks.output import JobOutput
 from readloom.sources.intervals import KNOWN_INDELS_LIST, parse_intervals
 from readloom.sources.tables import read_table, read_tables, read_tagged_alignments
 from readloom.workspace import materialize, new_folder
@@ -45,7 +47,17 @@ def call_genotypes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genotype_indels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's genotype for the short insertions and deletions that its reads show."""
-    return genotypes.call_indels(read_tagged_alignments(spark, data_dir))
+    event = ["sample_name", "contig", "anchor_pos", "inserted", "deleted_length"]
+    indels = genotypes.call_indels(read_tagged_alignments(spark, data_dir))
+    return indels.select(*event, "ad_ref", "ad_alt", "gt", "qual")
+
+
+def call_snps_and_indels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's SNPs and indels in one call set, with the hard filters that they fail, those about gaps included."""
+    inputs = _reads_and_genome(spark, data_dir)
+    calls = genotypes.call_raw_snps(*inputs).unionByName(genotypes.call_raw_indels(*inputs))
+    stored = calling.store_raw_calls(calls, JobOutput(new_folder(spark, "calls"), inputs[0]))
+    return flag_failed_filters(stored).drop("call_id", "called_at")
 
 
 def read_bias_tests(spark: SparkSession, data_dir: str) -> DataFrame:

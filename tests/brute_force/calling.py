@@ -2,7 +2,7 @@
 
 import math
 import statistics
-from collections import Counter, defaultdict, namedtuple
+from collections import defaultdict, namedtuple
 from fractions import Fraction
 from functools import cache
 from itertools import groupby
@@ -17,6 +17,8 @@ from tests.brute_force.terms import PLAIN, Row, grouped, tagged
 
 Base = namedtuple("Base", "letter is_reverse quality mapq end_distance")
 VARIANT = "sample_name contig pos ref_allele alt_allele dp ad_ref ad_alt gt qual"
+RAW_CALL = "run_name sample_name contig pos region ref_allele alt_allele gt qual dp"
+RAW_CALL += " ref_fwd ref_rev alt_fwd alt_rev rms_mapq"
 
 
 def evidence(rows):
@@ -51,27 +53,30 @@ def millionths(quality, copies):
     return terms.rounded(1e6 * math.log10([error / 3, (1 - error) / 2 + error / 6, 1 - error][copies]))
 
 
+def called_site(site, pile, refs, alts, likelihoods):
+    logs = [value + math.log10(prior) for value, prior in zip(likelihoods, (0.9985, 0.001, 0.0005))]
+    doubt = logs[0] - max(logs) - math.log10(sum(10 ** (value - max(logs)) for value in logs))
+    return Row(
+        **dict(zip(VARIANT.split(), (*site, len(pile), len(refs), len(alts)))),
+        **dict(zip(("ref_fwd", "ref_rev", "alt_fwd", "alt_rev"), by_strand(refs) + by_strand(alts))),
+        gt=GENOTYPES[logs.index(max(logs))],
+        qual=terms.rounded(-10 * doubt, 2),
+        rms_mapq=math.sqrt(statistics.fmean(base.mapq**2 for base in pile)),
+        region=terms.region(site[2]),
+        refs=refs,
+        alts=alts,
+    )
+
+
 def genotypes(tables, rows):
-    for (sample, contig, pos, ref), pile in piles(tables, rows).items():
+    for (*place, ref), pile in piles(tables, rows).items():
         letters = grouped(pile, lambda base: base.letter)
         alt = min(set(letters) - {ref}, key=lambda letter: (-len(letters[letter]), letter), default=None)
         if alt is None:
             continue
         sums = [sum(millionths(b.quality, gt.count(b.letter)) for b in pile) for gt in (ref * 2, ref + alt, alt * 2)]
-        logs = [total / 1e6 + math.log10(prior) for total, prior in zip(sums, (0.9985, 0.001, 0.0005))]
-        doubt = logs[0] - max(logs) - math.log10(sum(10 ** (value - max(logs)) for value in logs))
-        refs, alts = letters.get(ref, []), letters[alt]
-        yield Row(
-            **dict(zip(VARIANT.split(), (sample, contig, pos, ref, alt, len(pile), len(refs), len(alts)))),
-            **dict(zip(("ref_fwd", "ref_rev", "alt_fwd", "alt_rev"), by_strand(refs) + by_strand(alts))),
-            gt=GENOTYPES[logs.index(max(logs))],
-            qual=terms.rounded(-10 * doubt, 2),
-            pl=[math.floor(Fraction(max(sums) - total, 100_000) + Fraction(1, 2)) for total in sums],
-            rms_mapq=math.sqrt(statistics.fmean(base.mapq**2 for base in pile)),
-            region=terms.region(pos),
-            refs=refs,
-            alts=alts,
-        )
+        site = called_site((*place, ref, alt), pile, letters.get(ref, []), letters[alt], [n / 1e6 for n in sums])
+        yield site.but(pl=[math.floor(Fraction(max(sums) - total, 100_000) + Fraction(1, 2)) for total in sums])
 
 
 def call_genotypes(tables):
@@ -94,21 +99,43 @@ def read_bias_tests(tables):
         yield *site["sample_name contig pos ad_ref ad_alt"], *tests
 
 
-def indel_depths(tables):
-    for key, rows in grouped(evidence(tagged(tables)), "sample contig").items():
-        shown, unbroken = Counter(), []
-        for row in rows:
+def indel_support(rows):
+    """(sample, contig, anchor, inserted, deleted length, spanning rows, showing rows) of each indel in two rows."""
+    for key, track in grouped(evidence(rows), "sample contig").items():
+        shown, unbroken = defaultdict(list), []
+        for row in track:
             steps = list(terms.walk(row))
             for (previous, *_), (letter, length, pos, index) in zip(steps, steps[1:]):
                 if previous in "M=X" and letter in "ID":
                     event = (row.seq[index : index + length].upper(), 0) if letter == "I" else ("", length)
-                    shown[pos - 1, *event] += 1
+                    shown[pos - 1, *event].append(row)
             series = [list(group) for is_aligned, group in groupby(steps, lambda step: step[0] in "M=X") if is_aligned]
-            unbroken += [(group[0][2], group[-1][2] + group[-1][1] - 1) for group in series]
-        for (anchor, inserted, deleted), count in shown.items():
-            if count >= 2:
-                spanning = sum(first <= anchor and anchor + deleted + 1 <= last for first, last in unbroken)
-                yield *key, anchor, inserted, deleted, spanning, count
+            unbroken += [(group[0][2], group[-1][2] + group[-1][1] - 1, row) for group in series]
+        for (anchor, inserted, deleted), showing in shown.items():
+            if len(showing) >= 2:
+                spanning = [row for first, last, row in unbroken if first <= anchor and anchor + deleted + 1 <= last]
+                yield *key, anchor, inserted, deleted, spanning, showing
+
+
+def indel_depths(tables):
+    return [(*event, len(spanning), len(showing)) for *event, spanning, showing in indel_support(tagged(tables))]
+
+
+def indel_calls(tables, rows):
+    genome = terms.genome_bases(tables)
+    for sample, contig, pos, inserted, deleted, refs, alts in indel_support(rows):
+        ref = "".join(genome.get((contig, pos + n), "-") for n in range(deleted + 1))
+        logs = [len(alts) * math.log10(share) + len(refs) * math.log10(1 - share) for share in (0.01, 0.5, 0.99)]
+        refs, alts = ([Row(is_reverse=bool(row.flag & 16), mapq=row.mapq) for row in side] for side in (refs, alts))
+        if set(ref + inserted) <= PLAIN:
+            yield called_site((sample, contig, pos, ref, ref[0] + inserted), refs + alts, refs, alts, logs)
+
+
+def call_snps_and_indels(tables):
+    for (run,), rows in grouped(tagged(tables), "run_name").items():
+        sites = sorted(variants([*genotypes(tables, rows), *indel_calls(tables, rows)]), key=lambda site: site[VARIANT])
+        numbered = [site.but(run_name=run, call_id=number) for number, site in enumerate(sites)]
+        yield from (site[f"{RAW_CALL} status"] for site in flagged(numbered))
 
 
 def with_confidence(site):
@@ -138,9 +165,7 @@ def fastq_to_vcf(tables):
 
 
 def recalibrate_and_call_regions(tables):
-    columns = "run_name sample_name contig pos region ref_allele alt_allele gt qual dp ref_fwd ref_rev alt_fwd alt_rev"
-    sites = variants_by_run(tables, recalibrated(tagged(tables), usable(tables)))
-    return [(*site[columns], site.rms_mapq) for site in sites]
+    return [site[RAW_CALL] for site in variants_by_run(tables, recalibrated(tagged(tables), usable(tables)))]
 
 
 def alignments_to_filtered_vcf(tables):

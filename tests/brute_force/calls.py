@@ -31,7 +31,10 @@ def variants(calls):
 def fisher(a, b, c, d):
     if any(count is None or count < 0 for count in (a, b, c, d)):
         return None
-    ways = {n: math.comb(a + b, n) * math.comb(c + d, a + c - n) for n in range(max(0, a - d), a + min(b, c) + 1)}
+    lowest = max(0, a - d)
+    ways = {lowest: math.comb(a + b, lowest) * math.comb(c + d, a + c - lowest)}
+    for n in range(lowest, a + min(b, c)):
+        ways[n + 1] = ways[n] * (a + b - n) * (a + c - n) // ((n + 1) * (d - a + n + 1))
     as_rare = sum(count for count in ways.values() if count * 10**7 <= ways[a] * (10**7 + 1))
     return max(1e-300, as_rare / sum(ways.values()))
 
