@@ -24,6 +24,7 @@ from readloom.operators.genome import (
     with_genome_bases,
 )
 from readloom.operators.intervals import join_overlapping
+from readloom.workspace import broadcast_if_small
 
 # Runs are aligned apart, so an alignment's number is only sure to be unique within its run.
 ALIGNMENT_KEY = ["aln_id", "run_name"]
@@ -67,7 +68,7 @@ def in_region(alignments: DataFrame, contig: str, start: int = 1, end: int = MAX
 
 def with_read_group(alignments: DataFrame, read_groups: DataFrame) -> DataFrame:
     """Add each row's sample_name and library_name, 'unknown' where its read group gives none, and its platform."""
-    return alignments.join(read_groups, "rg", "left").fillna(UNKNOWN, ["sample_name", "library_name"])
+    return alignments.join(broadcast_if_small(read_groups), "rg", "left").fillna(UNKNOWN, ["sample_name", "library_name"])
 
 
 def aligned_segments(rows: DataFrame) -> DataFrame:

@@ -154,7 +154,7 @@ def fragment_length_profile(tagged: DataFrame) -> DataFrame:
     )
     return (
         with_running_total(histogram, ["library_name"], "size", "n", "so_far")
-        .join(totals, "library_name")
+        .join(broadcast_if_small(totals), "library_name")
         .groupBy("library_name")
         .agg(
             F.sum("n").alias("n_pairs"),

@@ -71,5 +71,6 @@ def optical_clusters(tagged: DataFrame, distance: int = PIXEL_DISTANCE) -> DataF
         .agg(F.min("name").alias("cluster_name"), F.sum("size").alias("cluster_size"))
         .where("cluster_size > 1")
     )
+    # Stored, the clusters get a shuffle of their own, so that the join can split a very large cluster.
     members = with_cluster(spots).join(materialize(clusters), "cluster")
     return members.select("library_name", "read_name", "cluster_name", "cluster_size")

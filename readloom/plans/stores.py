@@ -54,7 +54,7 @@ class ChunkStore:
     def read(self) -> DataFrame:
         """The stored rows, with the number of attempts that their chunk has had as `attempt_no`."""
         counts = self._attempts.read().groupBy(*CHUNK).agg(F.expr("int(count(DISTINCT written_at)) AS attempt_no"))
-        return self._stored().drop("shard").join(counts, CHUNK)
+        return self._stored().drop("shard").join(broadcast_if_small(counts), CHUNK)
 
 
 def load_attempts(alignments: DataFrame, folder: str) -> DataFrame:

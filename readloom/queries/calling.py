@@ -68,7 +68,7 @@ def read_bias_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_deduplicated_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's variants over all its runs, after duplicates are marked afresh."""
     tagged, genome = _reads_and_genome(spark, data_dir)
-    return genotypes.call_confident_variants(mark_duplicates(tagged, materialize(find_survivors(tagged))), genome)
+    return genotypes.call_confident_variants(mark_duplicates(tagged, find_survivors(tagged)), genome)
 
 
 def call_well_aligned_variants(spark: SparkSession, data_dir: str) -> DataFrame:

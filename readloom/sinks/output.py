@@ -78,7 +78,10 @@ class JobOutput:
         return f"{self.folder}/{name}"
 
     def write(self, name: str, frame: DataFrame, layout: dict = PARQUET, partition_by: Sequence[str] = ()) -> None:
-        """Replace all that the job's runs had in a data set, even where they now have no rows."""
+        """Replace all that the job's runs had in a data set, even where they now have no rows.
+
+        New runs are written together; each run that is written again takes a pass of its own.
+        """
         stored = run_folders(self.spark, self.path(name), self._unit)
         repeated = [run for run in stored if run in self.runs]
         for run in repeated:
@@ -87,6 +90,11 @@ class JobOutput:
             first_time = frame.where(~self._run.isin(repeated)) if repeated else frame
             first_time.write.partitionBy(self._unit, *partition_by).save(self.path(name), mode="append", **layout)
 
+    def withdraw(self, name: str) -> None:
+        """Make a text list of finished work say that nothing of the job's runs is finished, before they are redone."""
+        if not self._is_new:
+            self.write(name, self._source.select(self._unit, F.lit("").alias("line")).limit(0), TEXT)
+
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The rows of the job's runs in a Parquet data set."""
         rows = self.spark.read.schema(schema).parquet(self.path(name))
@@ -112,8 +120,8 @@ class StageOutput(JobOutput):
         self._keep_finished = keep_finished
 
     def __enter__(self) -> "StageOutput":
-        if not self._is_new and not self._keep_finished:
-            self.state_keys(self.tasks.limit(0))
+        if not self._keep_finished:
+            self.withdraw("keys")
         return self
 
     def __exit__(self, failure_type, *_) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from readloom.functions.coordinates import MAX_POSITION
 from readloom.functions.text import NUMBER, matches, trimmed
 from readloom.operators.genome import contig_lengths
+from readloom.workspace import broadcast_if_small
 
 CAPTURE_LIST = "capture"
 KNOWN_INDELS_LIST = "known_indels"
@@ -56,7 +57,7 @@ def check_intervals(lines: DataFrame, genome: DataFrame) -> DataFrame:
     bounds = {"contig": "contig", "start_pos": "start_pos", "end_pos": "int(least(end_pos, contig_length))"}
     return (
         _parsed(distinct)
-        .join(contig_lengths(genome), "contig", "left")
+        .join(broadcast_if_small(contig_lengths(genome)), "contig", "left")
         .withColumn("status", F.expr(status))
         .selectExpr(
             *distinct.columns,

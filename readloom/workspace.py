@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 128 << 20
 FINISHED = "_FINISHED"
 
 
@@ -79,7 +80,7 @@ def fetch_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table |
     """All rows of a narrow frame, or None if it has more than can be broadcast."""
     max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     rows = frame.limit(max_rows + 1).toArrow()
-    return rows if len(rows) <= max_rows else None
+    return rows if len(rows) <= max_rows and rows.nbytes <= MAX_BROADCAST_BYTES else None
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

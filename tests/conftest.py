@@ -46,11 +46,21 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def like_a_cluster(spark):
+def configure(spark):
+    """Change SQL settings, named without their prefix, for the length of one test."""
+    changed = []
+
+    def apply(settings):
+        for name, value in settings.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+            changed.append(name)
+
+    yield apply
+    for name in changed:
+        spark.conf.unset(f"spark.sql.{name}")
+
+
+@pytest.fixture
+def like_a_cluster(configure):
     """Keep all shuffle partitions and broadcast nothing unasked, as happens when tables are large."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure({"adaptive.coalescePartitions.enabled": "false", "autoBroadcastJoinThreshold": "-1"})

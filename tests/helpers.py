@@ -60,7 +60,7 @@ def write_tables(folder: Path, **rows) -> str:
     """Write all tables into a folder; those without given rows are empty."""
     folder.mkdir(exist_ok=True)
     for name, schema in TABLES.items():
-        pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet", row_group_size=1000)
     return str(folder)
 
 

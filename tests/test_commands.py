@@ -74,14 +74,11 @@ def inputs(tables, tmp_path_factory):
     return terms.Row(**{name.split(".")[0]: write_lines(folder / name, lines) for name, lines in texts.items()})
 
 
-def test_line_numbers_survive_splits_and_compression(spark, tmp_path):
+def test_line_numbers_survive_splits_and_compression(spark, tmp_path, configure):
     lines = [f"@{'x' * (n % 70)}\r{n}" * (n % 7 > 0) for n in range(600)]
     paths = [write_lines(tmp_path / name, lines) for name in ("a+b 100%.fastq", "c.fastq.gz")]
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
-        found = rows_of(read_lines(spark, str(tmp_path)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure({"files.maxPartitionBytes": "1000"})
+    found = rows_of(read_lines(spark, str(tmp_path)))
     assert_same_rows(found, [(f"file:{path}", number, line) for path in paths for number, line in enumerate(lines)])
 
 

@@ -9,7 +9,7 @@ from readloom.operators.alignments import in_region
 from readloom.queries import alignments, calling, calls, coverage, placement, realignment, recalibration
 from readloom.sources.tables import read_table
 from tests.brute_force import terms
-from tests.helpers import load_tables, rows_of
+from tests.helpers import alignment, load_tables, random_bases, rows_of, tiles, write_tables
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -65,3 +65,28 @@ def test_only_a_side_that_proves_small_is_broadcast(spark, plan_of, monkeypatch)
     small, large = (spark.range(9).join(workspace.broadcast_if_small(spark.range(size)), "id") for size in (5, 7))
     assert "BroadcastHashJoin" in plan_of(small) and small.count() == 5
     assert "SortMergeJoin" in plan_of(large) and large.count() == 7
+
+
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (alignments.read_mismatches, "window_no"),
+        (alignments.query_regions, "_bin"),
+        (placement.place_reads, "kmer_code"),
+    ],
+)
+def test_a_hot_join_key_is_split_among_tasks(spark, tmp_path, capsys, configure, query, key):
+    genome = random_bases(30_000)
+    folder = write_tables(
+        tmp_path,
+        genome_tiles=tiles(chr1=genome),
+        alignments=[alignment(n, 101, "16M", genome[100:116]) for n in range(20_000)],
+        fastq_records=[("R1", n, "L1", 1, f"@{n}", genome[100:116], "+", "I" * 16) for n in range(60_000)],
+        interval_lists=[("requests", f"chr1:{start}-{start + 200}") for start in range(1, 30_000, 500)],
+    )
+    configure({"files.maxPartitionBytes": "100k", "adaptive.advisoryPartitionSizeInBytes": "20k"})
+    configure({"adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k"})
+    result = query(spark, folder)
+    assert len(result.collect()) in (20_000, 60_000)
+    result.explain()
+    assert re.search(rf"Join\(skew=true\) \[[^]]*{key}", capsys.readouterr().out)
