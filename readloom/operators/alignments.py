@@ -41,7 +41,7 @@ def is_placed() -> Column:
 def has_sound_bases() -> Column:
     """Whether `seq` and `qual` are as long as the CIGAR says, and all qualities are printable."""
     fits = (F.length("seq") == F.octet_length("qual")) & (F.octet_length("qual") == cigar.total_length(cigar.ON_READ))
-    return fits & matches("qual", "[!-~]*+")
+    return fits & matches("qual", "[!-~]*")
 
 
 def end_pos() -> Column:
@@ -68,7 +68,8 @@ def in_region(alignments: DataFrame, contig: str, start: int = 1, end: int = MAX
 
 def with_read_group(alignments: DataFrame, read_groups: DataFrame) -> DataFrame:
     """Add each row's sample_name and library_name, 'unknown' where its read group gives none, and its platform."""
-    return alignments.join(broadcast_if_small(read_groups), "rg", "left").fillna(UNKNOWN, ["sample_name", "library_name"])
+    tagged = alignments.join(broadcast_if_small(read_groups), "rg", "left")
+    return tagged.fillna(UNKNOWN, ["sample_name", "library_name"])
 
 
 def aligned_segments(rows: DataFrame) -> DataFrame:

@@ -26,11 +26,11 @@ def read_name() -> Column:
 def is_valid() -> Column:
     """Whether a record has a name, a plus line, plain bases and as many printable qualities."""
     checks = (
-        (read_name() != "")
+        F.col("header_line").rlike(rf"\A@(?!/[12](?!{NOT_WHITE})){NOT_WHITE}")
         & F.col("plus_line").startswith("+")
         & (F.octet_length("seq") == F.octet_length("qual"))
-        & matches("seq", "[ACGTNacgtn]++")
-        & matches("qual", "[!-~]++")
+        & matches("seq", "[ACGTNacgtn]+")
+        & matches("qual", "[!-~]+")
     )
     return F.coalesce(checks, F.lit(False))
 
