@@ -9,11 +9,6 @@ SETTINGS = {
     # Deep contigs and copied reads make hot join keys; split them even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams accept arbitrarily late rows, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Bases are ASCII, and the ICU case tables take seconds to load in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # A route plans and compiles some hundred stages; keep their code, and don't trace each column to its source line.

@@ -31,31 +31,37 @@ class ChromosomeIngest(StreamJob):
 
 
 class HourlyProgress(StreamJob):
-    """Keeps the table `hours` of each run's output by the hour it was written in; late rows correct their hour."""
+    """Keeps the table `hours` of each run's output by the hour it was written in; late rows correct their hour.
+
+    A stream can't count distinct values. So it counts by chunk into the table `chunks`, which is then added up.
+    """
 
-    SCHEMA = "run_name string, hour_start timestamp, n_rows bigint, n_mapped bigint, n_mapq10 bigint, n_chunks bigint"
     KEYS = ["run_name", "hour_start"]
+    COUNTS = {
+        "n_rows": "count(*)",
+        "n_mapped": f"count_if(flag & {flags.UNMAPPED} = 0)",
+        "n_mapq10": f"count_if(flag & {flags.UNMAPPED} = 0 AND mapq >= {CONFIDENT_MAPQ})",
+    }
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._hours = UpsertTable(spark, f"{folder}/hours", self.SCHEMA, self.KEYS)
+        fields = ", ".join(["run_name string, hour_start timestamp", *(f"{name} bigint" for name in self.COUNTS)])
+        by_chunk = [*self.KEYS, "sample_chunk"]
+        self._chunks = UpsertTable(spark, f"{folder}/chunks", f"{fields}, sample_chunk string", by_chunk)
+        self._hours = UpsertTable(spark, f"{folder}/hours", f"{fields}, n_chunks bigint", self.KEYS)
+
+    def _store(self, changed_chunks: DataFrame, batch_id: int) -> None:
+        self._chunks.upsert(changed_chunks, batch_id)
+        sums = [*(F.sum(name).alias(name) for name in self.COUNTS), F.count("*").alias("n_chunks")]
+        self._hours.upsert(self._chunks.read().groupBy(*self.KEYS).agg(*sums), batch_id)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = arrivals.withColumn("hour_start", F.window("written_at", "1 hour")["start"])
-        # A stream can't count distinct values, so each chunk adds one row without a flag when it is first seen.
-        new_chunks = rows.select(*self.KEYS, "sample_chunk").dropDuplicates()
-        is_mapped = flags.lacks(flags.UNMAPPED)
-        hours = (
-            rows.unionByName(new_chunks, allowMissingColumns=True)
-            .groupBy(*self.KEYS)
-            .agg(
-                F.count("flag").alias("n_rows"),
-                F.count_if(is_mapped).alias("n_mapped"),
-                F.count_if(is_mapped & (F.col("mapq") >= CONFIDENT_MAPQ)).alias("n_mapq10"),
-                F.count_if(F.col("flag").isNull()).alias("n_chunks"),
-            )
+        chunks = (
+            arrivals.groupBy("run_name", F.window("written_at", "1 hour"), "sample_chunk")
+            .agg(*(F.expr(count).alias(name) for name, count in self.COUNTS.items()))
+            .withColumn("hour_start", F.col("window.start"))
         )
-        return {"hours": hours.writeStream.outputMode("update").foreachBatch(self._hours.upsert)}
+        return {"hours": chunks.writeStream.outputMode("update").foreachBatch(self._store)}
 
     def result(self) -> DataFrame:
         return self._hours.read()

@@ -1,10 +1,40 @@
 """What the streaming jobs share: a folder with their checkpoints and tables, and how they are started."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# State is never dropped, so it belongs on disk rather than on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_MIN_STATE_PARTITIONS = 8
+_starting = threading.Lock()
+
+
+@contextmanager
+def _settings_for_start(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so the session can have its own back right after."""
+    with _starting:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
 
 class StreamJob(ABC):
     """Streams whose progress, state and results all lie in one folder, so that a restart goes on where they were.
@@ -28,16 +58,23 @@ class StreamJob(ABC):
         """A writer that appends each row exactly once to a Parquet data set in the job's folder."""
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
 
-    def start(self, arrivals: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start the streams with a trigger such as `processingTime="1 minute"`."""
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self.writers(arrivals).items()
-        ]
+    def start(self, arrivals: DataFrame, state_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
+        """Start the streams with a trigger such as `processingTime="1 minute"`.
+
+        The first start fixes the number of `state_partitions` for good. Every batch pays for each of them, so the
+        default is one per core rather than the session's shuffle partitions, which are sized for whole tables.
+        """
+        n_partitions = state_partitions or max(_MIN_STATE_PARTITIONS, self.spark.sparkContext.defaultParallelism)
+        writers = self.writers(arrivals)
+        with _settings_for_start(self.spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(n_partitions)}):
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
+                for name, writer in writers.items()
+            ]
 
-    def catch_up(self, arrivals: DataFrame) -> DataFrame:
+    def catch_up(self, arrivals: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process all that has arrived since the last stop, stop again, and return the stored result."""
-        streams = self.start(arrivals, availableNow=True)
+        streams = self.start(arrivals, state_partitions, availableNow=True)
         try:
             for stream in streams:
                 stream.awaitTermination()

@@ -9,7 +9,7 @@ import pytest
 from readloom.plans.aligning import build_index
 from readloom.schemas import TABLES
 from readloom.sinks.versions import UpsertTable
-from readloom.sources.tables import read_table, stream_files
+from readloom.sources.tables import read_table, stream_files, stream_table
 from readloom.streaming.alignments import ChromosomeIngest, HourlyProgress, RegionCoverage
 from readloom.streaming.reads import MatePairing, ReadPlacement
 from readloom.streaming.results import CallUpsert, RecalibrationMerge
@@ -84,6 +84,13 @@ def test_an_older_call_never_replaces_a_newer_one(spark, deliver, tables):
     assert_same_rows(rows_of(found), calls.stream_call_upsert(tables))
 
 
+def test_a_stream_has_its_own_partitions_and_leaves_the_sessions_settings_alone(spark, awkward_dir, tmp_path):
+    before = spark.conf.getAll
+    HourlyProgress(spark, str(tmp_path)).catch_up(stream_table(spark, awkward_dir, "alignments"), state_partitions=3)
+    assert len(list(tmp_path.glob("checkpoints/hours/state/0/[0-9]*"))) == 3
+    assert spark.conf.getAll == before
+
+
 def test_snapshots_and_unfinished_batches_change_nothing_for_readers(spark, tmp_path):
     schema = "key int, value int"
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
