@@ -123,7 +123,7 @@ def left_out_of_pairs(records: DataFrame, pairs: DataFrame) -> DataFrame:
         .withColumn("read_name", read_name())
         .join(used, ["lane", "read_name"], "left")
         .where(F.col("keys").isNull() | ~F.array_contains("keys", F.struct(*RECORD_KEY)))
-        .select(*records.columns, F.expr("if(keys IS NULL, 'orphan', 'repeat') AS cause"))
+        .select(*records.columns, F.expr("if(keys IS NULL OR mate NOT IN (1, 2), 'orphan', 'repeat') AS cause"))
     )
     return unpaired.unionByName(invalid_records(records).withColumn("cause", F.lit("invalid")))
 

@@ -95,6 +95,7 @@ def test_rechunking_accounts_for_every_record(spark, awkward_dir, tmp_path):
     assert all(listed == names[name.replace("_R1", "_R2")] and len(listed) <= 40 for name, listed in names.items())
     records = load_tables(awkward_dir).fastq_records
     expected = [(*record["file_name read_no"], "invalid") for record in records if not terms.is_valid(record)]
+    expected += [(*read["file_name read_no"], "orphan") for read in reads.valid(records) if read.mate not in (1, 2)]
     for *_, forward, reverse in reads.mates(reads.valid(records)):
         others, cause = (forward[1:] + reverse[1:], "repeat") if forward and reverse else (forward + reverse, "orphan")
         expected += [(*record["file_name read_no"], cause) for record in others]
