@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from readloom.functions.text import NUMBER, matches
 from readloom.operators.components import connected_components
 from readloom.operators.duplicates import SET_KEY, pairs_in_sets, read_ends
-from readloom.workspace import materialize
+from readloom.workspace import broadcast_if_small, materialize
 
 PIXEL_DISTANCE = 100
 
@@ -29,6 +29,13 @@ def _spots(tagged: DataFrame, distance: int) -> DataFrame:
     return located.selectExpr("library_name", "read_name", "x", "y", cell)
 
 
+def _in_company(spots: DataFrame) -> DataFrame:
+    """The spots that share their tile with another copy of their fragment, which most don't."""
+    surface = F.col("cell.surface").alias("surface")
+    crowded = spots.groupBy(surface).count().where("count > 1").drop("count")
+    return spots.select("*", surface).join(broadcast_if_small(crowded), "surface", "left_semi").drop("surface")
+
+
 def _cells(spots: DataFrame) -> DataFrame:
     """Each cell's size, smallest name and outline: the lowest and highest y at every x."""
     columns = spots.groupBy("cell", "x").agg(
@@ -58,7 +65,7 @@ def _links(cells: DataFrame, distance: int) -> DataFrame:
 
 def optical_clusters(tagged: DataFrame, distance: int = PIXEL_DISTANCE) -> DataFrame:
     """The pairs that are chained to another copy of their fragment by steps of at most `distance` in x and y."""
-    spots = materialize(_spots(tagged, distance))
+    spots = _in_company(materialize(_spots(tagged, distance)))
     cells = materialize(_cells(spots))
     labels = connected_components(_links(cells, distance)).withColumnRenamed("node", "cell")
 

@@ -64,3 +64,9 @@ def configure(spark):
 def like_a_cluster(configure):
     """Keep all shuffle partitions and broadcast nothing unasked, as happens when tables are large."""
     configure({"adaptive.coalescePartitions.enabled": "false", "autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def many_small_stages(configure):
+    """Settings for tests that chain whole jobs over few rows, where compiling and scheduling take all the time."""
+    configure({"shuffle.partitions": "2", "codegen.wholeStage": "false", "constraintPropagation.enabled": "false"})

@@ -12,6 +12,8 @@ from tests.brute_force import calling, formats, reads, recalibration, terms
 from tests.brute_force.terms import grouped
 from tests.helpers import assert_same_rows, load_tables, part_files, rows_of, snapshot, text_lines
 
+pytestmark = pytest.mark.usefixtures("many_small_stages")
+
 RUN = "maple"
 ALIGNED_RUN = "alder"
 

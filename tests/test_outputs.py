@@ -126,7 +126,7 @@ def test_a_stopped_or_repeated_merge_leaves_the_catalog_as_it_is(spark, awkward_
     assert_same_rows(rows_of(catalog.read()), [(*row[:-1], "unchanged") for row in merged])
 
 
-def test_a_restart_does_only_what_is_open_and_a_second_one_nothing(spark, awkward_dir, tmp_path):
+def test_a_restart_does_only_what_is_open_and_a_second_one_nothing(spark, awkward_dir, tmp_path, many_small_stages):
     manifest, *others = read_tables(
         spark, awkward_dir, "chunk_manifest", "alignments", "read_groups", "known_variants", "genome_tiles"
     )
