@@ -14,10 +14,17 @@ SORT_KEY = "sort_key"
 _ROW_BITS = 33
 
 
-def first_per_group(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each group's first row. Spark keeps one row per group and task before the shuffle, so hot groups are safe."""
+def first_rows_per_group(
+    frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], rows: int
+) -> DataFrame:
+    """Each group's first few rows. Spark keeps no more per group and task before the shuffle, so hot groups are safe."""
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return frame.withColumn("_place", place).where("_place = 1").drop("_place")
+    return frame.withColumn("_place", place).where(F.col("_place") <= rows).drop("_place")
+
+
+def first_per_group(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each group's first row."""
+    return first_rows_per_group(frame, groups, order, 1)
 
 
 def range_sorted(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -2,18 +2,25 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_BYTES = 128 << 20
 FINISHED = "_FINISHED"
 
+# Hot join keys are split in any session, and shuffle files go as soon as the rows made from them are stored.
+WHILE_STORING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without `spark.checkpoint.dir`."""
@@ -69,11 +76,56 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the actions inside the block."""
+    before = {name: spark.conf.get(name) for name in values}
+    changed = [name for name in values if before[name] != values[name]]
+    for name in changed:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, before[name])
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new folder and read them back."""
+    with settings(frame.sparkSession, WHILE_STORING):
+        frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def as_table(frame: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet. Spark then knows the true size, where a checkpoint keeps the old estimate."""
-    path = new_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _store(frame, new_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `as_table`, but the folder made for it is removed after the block, so no lazy result may depend on it."""
+    path = new_folder(frame.sparkSession, "temporary")
+    try:
+        yield _store(frame, path)
+    finally:
+        file_system, located = _locate(frame.sparkSession, path)
+        file_system.delete(located, True)
+
+
+def _row_bytes(frame: DataFrame) -> Column:
+    """About the memory that a row takes: a word for each field, and the content of those that vary in size."""
+    varying = [name for name, kind in frame.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    contents = (F.coalesce(F.octet_length(frame[name].cast("string")), F.lit(0)) for name in varying)
+    return sum(contents, F.lit(8 * len(frame.columns) + 8).cast("long"))
+
+
+def store_and_measure(frame: DataFrame) -> tuple[DataFrame, int, bool]:
+    """Compute the rows once; return them as a table, their number, and whether they are few enough to broadcast."""
+    seen = Observation()
+    stored = as_table(frame.observe(seen, F.count("*").alias("rows"), F.sum(_row_bytes(frame)).alias("bytes")))
+    rows, size = seen.get["rows"], seen.get["bytes"] or 0
+    return stored, rows, rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
 
 
 def fetch_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table | None:
@@ -84,9 +136,9 @@ def fetch_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table |
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Compute a narrow join side first: it is broadcast if its rows prove few, and else stored for a shuffled join."""
-    rows = fetch_if_small(frame)
-    return materialize(frame).hint("merge") if rows is None else F.broadcast(frame.sparkSession.createDataFrame(rows))
+    """Store a join side once. It is broadcast if its measured size allows that, and else left to a shuffled join."""
+    stored, _, is_small = store_and_measure(frame)
+    return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
