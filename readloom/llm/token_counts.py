@@ -80,7 +80,8 @@ class SegmentTree:
         n_leaves = last - first + 1 if fits else len(pre_tokens) // _LEAF_SIZE
         for sums, values in (self.chars, list(map(len, pre_tokens))), (self.tokens, self.counter.count(pre_tokens)):
             if not fits:
-                sums[:] = _heap_of_sums(sums[len(sums) // 2 : first] + _leaves(values, n_leaves) + sums[last + 1 :])
+                leaves = sums[len(sums) // 2 : first] + _leaves(values, n_leaves) + sums[last + 1 :]
+                sums[:] = _heap_of_sums([leaf for leaf in leaves if leaf])
                 continue
             sums[first : last + 1] = _leaves(values, n_leaves)
             for height in range(1, first.bit_length()):
