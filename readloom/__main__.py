@@ -1,13 +1,39 @@
-"""The command line: each function of `readloom.commands` is a subcommand, and its parameters are the options."""
+"""The command line: each function of `readloom.commands` is a subcommand, and its parameters are the options.
+
+A parameter that is a set of thresholds gives one option for each of them.
+"""
 
 import argparse
+import dataclasses
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from readloom import commands
 from readloom.session import build_session
 
-_KINDS = {int: {"type": int}, bool: {"action": "store_true"}}
+_KINDS = {kind: {"type": number} for number in (int, float) for kind in (number, number | None)}
+_KINDS[bool] = {"action": "store_true"}
+
+
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.name != "spark"]
+
+
+def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+    for parameter in _parameters(job):
+        if dataclasses.is_dataclass(parameter.annotation):
+            _add_options(parser, parameter.annotation)
+            continue
+        kind = _KINDS.get(parameter.annotation, {})
+        option, is_required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+        parser.add_argument(option, required=is_required, default=argparse.SUPPRESS, **kind)
+
+
+def _arguments(job: Callable, options: dict) -> dict:
+    """The options that are meant for a job, with those of a set of thresholds gathered into it."""
+    sets = {p.name: p.annotation for p in _parameters(job) if dataclasses.is_dataclass(p.annotation)}
+    given = {p.name: options[p.name] for p in _parameters(job) if p.name in options}
+    return given | {name: kind(**_arguments(kind, options)) for name, kind in sets.items()}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -18,17 +44,14 @@ def _parser() -> argparse.ArgumentParser:
             continue
         subparser = subparsers.add_parser(name.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         subparser.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            kind = _KINDS.get(parameter.annotation, {})
-            option, is_required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
-            subparser.add_argument(option, required=is_required, default=argparse.SUPPRESS, **kind)
+        _add_options(subparser, job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(_parser().parse_args(arguments))
-    options.pop("job")(build_session(), **options)
+    options["job"](build_session(), **_arguments(options["job"], options))
 
 
 if __name__ == "__main__":

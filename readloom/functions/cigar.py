@@ -58,16 +58,16 @@ def trailing_clips(letters: str = CLIPS) -> Column:
 
 def _steps() -> str:
     """SQL for all operations, each with the letter before it and what is consumed before it."""
-    return f"""aggregate(
-        regexp_extract_all(cigar, '[0-9]{{1,6}}[^0-9]', 0),
-        array(struct('^' AS op, '^' AS previous_op, 0L AS length, 0L AS ref_offset, 0L AS read_offset)),
-        (steps, token) -> array_prepend(steps, struct(
-            right(token, 1) AS op,
-            steps[0].op AS previous_op,
-            bigint(left(token, length(token) - 1)) AS length,
-            steps[0].ref_offset + if(contains('{ON_GENOME}', steps[0].op), steps[0].length, 0) AS ref_offset,
-            steps[0].read_offset + if(contains('{ON_READ}', steps[0].op), steps[0].length, 0) AS read_offset)),
-        steps -> reverse(steps))"""
+
+    def consumed_before(letters: str) -> str:
+        return f"""aggregate(steps, array(0L), (sums, step) ->
+            sums || array(element_at(sums, -1) + if(contains('{letters}', step.op), step.length, 0)))"""
+
+    parsed = """transform(regexp_extract_all(cigar, '[0-9]{1,6}[^0-9]', 0),
+        token -> struct(right(token, 1) AS op, bigint(left(token, length(token) - 1)) AS length))"""
+    fields = f"steps.op, array('^') || steps.op, steps.length, {consumed_before(ON_GENOME)}, {consumed_before(ON_READ)}"
+    layout = "struct<op: string, previous_op: string, length: bigint, ref_offset: bigint, read_offset: bigint>"
+    return f"transform(array({parsed}), steps -> cast(slice(arrays_zip({fields}), 1, size(steps)) AS array<{layout}>))[0]"
 
 
 def operations(letters: str) -> Column:
@@ -77,7 +77,7 @@ def operations(letters: str) -> Column:
     """
     chosen = f"filter({_steps()}, step -> contains('{letters}', step.op))"
     whole = f"struct('M' AS op, '^' AS previous_op, {_GAPLESS_LENGTH} AS length, 0L AS ref_offset, 0L AS read_offset)"
-    return F.expr(f"if({_IS_GAPLESS}, array({whole}), {chosen})" if "M" in letters else chosen)
+    return F.expr(f"if({_IS_GAPLESS}, array({whole if 'M' in letters else ''}), {chosen})")
 
 
 def rejection_reason() -> Column:

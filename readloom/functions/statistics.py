@@ -1,5 +1,9 @@
 """Statistical tests and estimates as column expressions."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +63,39 @@ def pooled_t(first: tuple[Column, Column, Column], second: tuple[Column, Column,
     return F.try_divide(F.try_divide(sum1, n1) - F.try_divide(sum2, n2), standard_error)
 
 
+def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The continued fraction of the incomplete beta function, by Lentz's method. It converges fast below the mean."""
+    upper, lower = np.ones_like(x), 1 / (1 - (a + b) * x / (a + 1))
+    value, is_open, step = lower, np.ones(len(x), bool), 0
+    while is_open.any():
+        step += 1
+        even = step * (b - step) * x / ((a + 2 * step - 1) * (a + 2 * step))
+        odd = -(a + step) * (a + b + step) * x / ((a + 2 * step) * (a + 2 * step + 1))
+        for term in (even, odd):
+            upper, lower = 1 + term / upper, 1 / (1 + term * lower)
+            value = np.where(is_open, value * upper * lower, value)
+        is_open &= np.abs(upper * lower - 1) > 1e-14
+    return value
+
+
+def _student_tail(statistics: pa.Array, degrees: pa.Array) -> pa.Array:
+    t, freedom = statistics.to_numpy(), degrees.to_numpy()
+    half, ratio = freedom / 2, t * t / freedom
+    log_beta = np.array([math.lgamma(a) + math.lgamma(0.5) - math.lgamma(a + 0.5) for a in half])
+    weight = np.exp(0.5 * np.log(ratio) - (half + 0.5) * np.log1p(ratio) - log_beta)
+    is_far = 1 / (1 + ratio) < (half + 1) / (half + 2.5)
+    a, b = np.where(is_far, half, 0.5), np.where(is_far, 0.5, half)
+    share = weight * _beta_fraction(a, b, np.where(is_far, 1, ratio) / (1 + ratio)) / a
+    return pa.array(np.where(is_far, share, 1 - share) / 2)
+
+
+def student_tail(t: Column, degrees: Column) -> Column:
+    """The probability that Student's t exceeds a positive statistic; 1 for one that is null or not positive."""
+    inputs = (F.when(t > 0, value.cast("double")).otherwise(1.0) for value in (t, degrees))
+    tail = F.greatest(F.arrow_udf(_student_tail, "double")(*inputs), F.lit(SMALLEST_P_VALUE))
+    return F.when(t > 0, tail).otherwise(1.0)
+
+
 def marked_among_drawn(n_marked: Column, n_total: Column, n_drawn: int, seed: Column) -> Column:
     """How many marked items a draw without replacement gives. The same seed gives the same draw."""
 

@@ -1,40 +1,79 @@
 """A base's error probability from its covariates, also for combinations that were never counted."""
 
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readloom.models.logistic import fit_logistic, fixed_model, probability
-from readloom.operators.covariates import COVARIATES
+from readloom.operators.covariates import COVARIATES, DINUCLEOTIDES
 from readloom.operators.recalibration import summed_counts, usable_counts
 from readloom.sinks.output import TSV_WITH_HEADER, replace
-from readloom.workspace import materialize, run_together
+from readloom.workspace import as_table, materialize, run_together
 
 HELD_OUT_EVERY = 5
-# Error rates vary for reasons beyond the covariates, so no combination weighs more than this many bases.
-MAX_WEIGHT = 100_000
+DISPERSION = 1e-5
 
 REPORTED_ERROR = "least(0.75D, pow(10, -quality / 10))"
 _CYCLE = "abs(double(cycle_no))"
+_QUALITY = "least(93, greatest(0, quality))"
+_CATEGORIES = [_QUALITY, f"if(dinuc IN {tuple(DINUCLEOTIDES)}, dinuc, 'other')"]
+_GROUP_EFFECTS = "rg string, group_effect double"
 _NUMBERS = [
-    "least(93, greatest(0, quality)) / 10",
+    "nvl(group_effect, 0)",
+    f"{_QUALITY} / 10",
     "int(cycle_no < 0)",
     f"{_CYCLE} / ({_CYCLE} + 200) * 3",
     f"pow({_CYCLE} / ({_CYCLE} + 200) * 3, 2)",
 ]
 
 
-def fit_error_model(tuples: DataFrame) -> PipelineModel:
-    """Fit additive effects on the log-odds of an error: of the lane, the quality, the dinucleotide and the cycle."""
-    if tuples.isEmpty():
-        return fixed_model(REPORTED_ERROR)
-    examples = tuples.selectExpr("*", "n_mismatch / n_obs AS label", f"n_obs / (1 + n_obs / {MAX_WEIGHT}) AS weight")
-    return fit_logistic(examples, _NUMBERS, ["rg", "quality", "dinuc"], ridge=1e-4)
+class ErrorModel(NamedTuple):
+    """A regression, and a table with one of its inputs for each of any number of read groups."""
+
+    regression: PipelineModel
+    group_effects: DataFrame
+
+    def save(self, folder: str) -> None:
+        """Write the model in place of an earlier one."""
+        self.regression.write().overwrite().save(f"{folder}/regression")
+        replace(self.group_effects, f"{folder}/group_effects")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ErrorModel":
+        """The model that was saved in a folder."""
+        effects = spark.read.schema(_GROUP_EFFECTS).parquet(f"{folder}/group_effects")
+        return cls(PipelineModel.load(f"{folder}/regression"), effects)
+
+
+def _group_effects(tuples: DataFrame) -> DataFrame:
+    """For each read group, the log of its errors over those that all groups together have at the same qualities."""
+    rates = tuples.groupBy("quality").agg(F.expr("sum(n_mismatch) / sum(n_obs) AS rate"))
+    expected = "sum(cast(n_obs * rate AS decimal(30, 8)))"
+    effect = F.expr(f"ln((sum(n_mismatch) + 1) / double({expected} + 1)) AS group_effect")
+    by_quality = tuples.groupBy("rg", "quality").agg(*(F.sum(name).alias(name) for name in ("n_obs", "n_mismatch")))
+    return by_quality.join(rates, "quality").groupBy("rg").agg(effect)
+
+
+def fit_error_model(tuples: DataFrame, dispersion: float = DISPERSION) -> ErrorModel:
+    """Fit additive effects on the log-odds of an error: of the lane, the quality, the dinucleotide and the cycle.
+
+    Error rates also vary for reasons beyond the covariates. `dispersion` is the correlation that this gives the bases of
+    one combination, so that n of them weigh n / (1 + n * dispersion), as in a beta-binomial model; 0 turns it off.
+    """
+    effects = as_table(_group_effects(tuples))
+    if effects.isEmpty():
+        return ErrorModel(fixed_model(REPORTED_ERROR), effects)
+    weight = F.col("n_obs") / (1 + F.col("n_obs") * dispersion)
+    examples = tuples.join(effects, "rg").withColumns({"label": F.expr("n_mismatch / n_obs"), "weight": weight})
+    return ErrorModel(fit_logistic(materialize(examples), _NUMBERS, _CATEGORIES, ridge=1e-4), effects)
 
 
-def with_error_probability(tuples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add `p_error` to rows of covariates."""
-    return model.transform(tuples).select(*tuples.columns, probability().alias("p_error"))
+def with_error_probability(tuples: DataFrame, model: ErrorModel) -> DataFrame:
+    """Add `p_error` to rows of covariates. A read group that the model hasn't seen counts as an average one."""
+    scored = model.regression.transform(tuples.join(model.group_effects, "rg", "left"))
+    return scored.select(*tuples.columns, probability().alias("p_error"))
 
 
 def held_out_losses(scored: DataFrame) -> DataFrame:
@@ -64,7 +103,7 @@ def learn_base_errors(counts: DataFrame, folder: str) -> DataFrame:
     scored = with_error_probability(tuples, model)
     run_together(
         counts.sparkSession,
-        lambda: model.write().overwrite().save(f"{folder}/model"),
+        lambda: model.save(f"{folder}/model"),
         lambda: replace(held_out_losses(scored), f"{folder}/evaluation", TSV_WITH_HEADER),
     )
     return scored

@@ -8,9 +8,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The solver keeps a square matrix of the features. Rarer categories than these share the average effect.
-MAX_CATEGORIES = 2000
-
 
 def fixed_model(probability: str) -> PipelineModel:
     """A model that gives the value of a SQL expression, for when there is nothing to learn from."""
@@ -22,14 +19,16 @@ def fit_logistic(
 ) -> PipelineModel:
     """Fit the `probability` of `label`, which may be a share of `weight` trials.
 
-    `numbers` are SQL expressions that are never null, and `categories` are columns. Reweighted least squares
-    needs only a handful of passes, and its optimum doesn't depend on how the examples are partitioned.
+    `numbers` and `categories` are SQL expressions that are never null. Reweighted least squares needs only a handful
+    of passes, and its optimum doesn't depend on how the examples are partitioned. It keeps a square matrix of the
+    features, so a category must have few values by its nature.
     """
     features = {f"feature_{place}": f"double({number})" for place, number in enumerate(numbers)}
     inputs, stages = list(features), []
     if categories:
-        features["tokens"] = "array({})".format(", ".join(f"concat('{name}=', {name})" for name in categories))
-        stages.append(CountVectorizer(inputCol="tokens", outputCol="categories", vocabSize=MAX_CATEGORIES))
+        tokens = (f"concat('{place}=', {value})" for place, value in enumerate(categories))
+        features["tokens"] = f"array({', '.join(tokens)})"
+        stages.append(CountVectorizer(inputCol="tokens", outputCol="categories"))
         inputs.append("categories")
     selection = ", ".join(f"{value} AS {name}" for name, value in features.items())
     regression = GeneralizedLinearRegression(

@@ -4,38 +4,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions import cigar
+from readloom.functions.evaluation import computed_once
 from readloom.functions.misalignment import cap_by_alignment_quality
 from readloom.functions.sequences import upper_ascii
 from readloom.operators.alignments import has_sound_bases, is_placed
-from readloom.operators.genome import genome_windows, with_genome_slice
+from readloom.operators.genome import genome_windows, reads_with_genome_slice
 
 # Other alignments are weighed up to this far beside the read's own.
 MARGIN = 7
+# Of deleted bases the model sees so many at either end. No alignment that it weighs gets near those in between.
+DELETION_EDGE = 2 * MARGIN
+
+
+def _with_band(reads: DataFrame) -> DataFrame:
+    """Add the `_stretches` of the genome that a read is compared with, and where its `_blocks` lie in the band.
+
+    The genome is spliced as the read is: skipped bases are left out, and so is the inside of a deletion.
+    """
+    edge = f"if(gap.op = 'D', {DELETION_EDGE}, 0)"
+    is_inner = "gap.ref_offset BETWEEN _aligned[0].ref_offset AND element_at(_aligned, -1).ref_offset"
+    cuts = f"""transform(filter(_gaps, gap -> gap.length > 2 * {edge} AND {is_inner}),
+        gap -> struct(gap.ref_offset + {edge} AS first, gap.length - 2 * {edge} AS length))"""
+    diagonals = """transform(_aligned, block -> aggregate(_cuts, block.ref_offset - block.read_offset + _lead,
+        (diagonal, cut) -> diagonal - if(cut.first < block.ref_offset, cut.length, 0)))"""
+    lowest = f"(array_min(_diagonals) - {MARGIN})"
+    stop = f"aggregate(_cuts, array_max(_diagonals) + {MARGIN} + _size, (total, cut) -> total + cut.length)"
+    stretches = f"""zip_with(array({lowest}) || transform(_cuts, cut -> cut.first + cut.length),
+        _cuts.first || array({stop}), (first, stop) -> struct(pos + first AS ref_start, stop - first AS length))"""
+    blocks = f"""zip_with(_aligned, _diagonals, (block, diagonal) ->
+        struct(block.read_offset - _lead AS read_offset, block.length, diagonal - {lowest} AS column))"""
+    lead = cigar.leading_clips("S").cast("int")
+    layout = {"_aligned": cigar.operations(cigar.ALIGNED), "_gaps": cigar.operations("DN"), "_lead": lead}
+    return (
+        reads.select("*", computed_once(**layout, _size=(F.length("qual") - lead - cigar.trailing_clips("S")).cast("int")))
+        .select("*", computed_once(_cuts=cuts))
+        .select("*", computed_once(_diagonals=diagonals))
+        .select(*reads.columns, "_lead", "_size", computed_once(_stretches=stretches, _blocks=blocks))
+    )
 
 
 def lower_doubtful_qualities(alignments: DataFrame, genome: DataFrame) -> DataFrame:
     """All alignments, with no aligned base's quality above the confidence in its place, and with `n_lowered`.
 
-    Clipped and inserted bases stay. So do rows that aren't sound, and those with a skip or a gap of 100 or more,
-    which a model of short indels can't judge.
+    Every sound row is modelled, whatever its gaps and skips. Clipped and inserted bases stay as they are.
     """
-    is_modelled = is_placed() & has_sound_bases() & cigar.uses(cigar.ALIGNED) & ~F.col("cigar").rlike("N|[0-9]{3}[ID]")
-    is_modelled = F.coalesce(is_modelled, F.lit(False))
-    layout = {"_blocks": cigar.operations(cigar.ALIGNED), "_lead": cigar.leading_clips("S").cast("int")}
-    diagonals = "transform(_blocks, block -> block.ref_offset - block.read_offset + _lead)"
-    band = {
-        "_size": (F.length("qual") - F.col("_lead") - cigar.trailing_clips("S")).cast("int"),
-        "_lowest": F.expr(f"array_min({diagonals}) - {MARGIN}"),
-        "_highest": F.expr(f"array_max({diagonals}) + {MARGIN}"),
-    }
-    rows = alignments.where(is_modelled).withColumns(layout).withColumns(band)
-    start, length = F.expr("pos + _lowest"), F.expr("_size + _highest - _lowest")
-    in_band = """transform(_blocks, block -> struct(block.read_offset - _lead AS read_offset, block.length,
-        block.ref_offset - block.read_offset + _lead - _lowest AS column))"""
+    is_modelled = F.coalesce(is_placed() & has_sound_bases() & cigar.uses(cigar.ALIGNED), F.lit(False))
     seq, qual = (F.expr(f"substr({name}, _lead + 1, _size)") for name in ("seq", "qual"))
     lowered = (
-        with_genome_slice(rows, genome_windows(genome), start, length)
-        .withColumn("_capped", cap_by_alignment_quality(upper_ascii(seq), qual, F.col("genome_slice"), F.expr(in_band)))
+        reads_with_genome_slice(_with_band(alignments.where(is_modelled)), genome_windows(genome), F.col("_stretches"))
+        .withColumn("_capped", cap_by_alignment_quality(upper_ascii(seq), qual, F.col("genome_slice"), F.col("_blocks")))
         .withColumn("qual", F.overlay("qual", "_capped.qual", F.expr("_lead + 1")))
     )
     unchanged = alignments.where(~is_modelled).withColumn("n_lowered", F.lit(0))

@@ -1,5 +1,9 @@
 """Selecting, tagging, pairing and summarising alignment records."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +27,15 @@ from readloom.operators.genome import (
     piece_of,
     with_genome_bases,
 )
-from readloom.operators.intervals import join_overlapping
-from readloom.workspace import broadcast_if_small
+from readloom.operators.intervals import ANY_RANGES, bin_width, join_overlapping
+from readloom.workspace import broadcast_if_small, broadcast_table_if_small
 
 # Runs are aligned apart, so an alignment's number is only sure to be unique within its run.
 ALIGNMENT_KEY = ["aln_id", "run_name"]
 UNKNOWN = "unknown"
 CONFIDENT_MAPQ = 10
+# Requests on more contigs than this are joined without a filter on the scan, which would then spare little.
+MAX_PUSHED_CONTIGS = 100
 
 
 def is_placed() -> Column:
@@ -60,15 +66,21 @@ def mapped_in_buckets(alignments: DataFrame) -> DataFrame:
     return bucketed.where(F.col("chr_bucket").isNotNull())
 
 
+def in_regions(alignments: DataFrame, regions: Sequence[tuple[str, int, int]]) -> DataFrame:
+    """The placed rows that overlap one of a few ranges, each a contig, start and end; contig and pos reach the scan."""
+    in_time = [(F.col("contig") == contig) & (F.col("pos") <= end) for contig, _, end in regions]
+    overlaps = [test & (F.col("end_pos") >= start) for test, (_, start, _) in zip(in_time, regions)]
+    return placed(alignments.where(reduce(or_, in_time, F.lit(False)))).where(reduce(or_, overlaps, F.lit(False)))
+
+
 def in_region(alignments: DataFrame, contig: str, start: int = 1, end: int = MAX_POSITION) -> DataFrame:
-    """The placed rows that overlap one range; the tests on contig and pos reach the scan."""
-    on_contig = alignments.where((F.col("contig") == contig) & (F.col("pos") <= end))
-    return placed(on_contig).where(F.col("end_pos") >= start)
+    """The placed rows that overlap one range."""
+    return in_regions(alignments, [(contig, start, end)])
 
 
 def with_read_group(alignments: DataFrame, read_groups: DataFrame) -> DataFrame:
     """Add each row's sample_name and library_name, 'unknown' where its read group gives none, and its platform."""
-    tagged = alignments.join(broadcast_if_small(read_groups), "rg", "left")
+    tagged = alignments.join(broadcast_table_if_small(read_groups), "rg", "left")
     return tagged.fillna(UNKNOWN, ["sample_name", "library_name"])
 
 
@@ -186,6 +198,14 @@ def mate_fields(tagged: DataFrame) -> DataFrame:
     )
 
 
+def repair_mates(tagged: DataFrame) -> DataFrame:
+    """All rows, those of pairs with the mate fields of `mate_fields`."""
+    fields = ["mate_contig", "mate_pos", "tlen"]
+    news = mate_fields(tagged).where("is_changed").select(*ALIGNMENT_KEY, F.struct(*fields).alias("_mate"))
+    repaired = {name: F.coalesce(f"_mate.{name}", name) for name in fields}
+    return tagged.join(broadcast_if_small(news), ALIGNMENT_KEY, "left").withColumns(repaired).drop("_mate")
+
+
 def inward_pair_sizes(tagged: DataFrame, min_mapq: int = CONFIDENT_MAPQ) -> DataFrame:
     """The library_name and `size` of each confidently placed pair on opposite strands of one contig."""
     rows = placed_primary(tagged).withColumn("is_reverse", flags.has(flags.REVERSE))
@@ -221,9 +241,18 @@ def summarise_lanes(alignments: DataFrame) -> DataFrame:
 
 
 def answer_requests(alignments: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each placed row for each distinct requested interval that its span overlaps."""
+    """Each placed row for each distinct requested interval that its span overlaps.
+
+    The requests' extent on each contig filters the scan, and rows are binned only at the widths that requests use.
+    """
     wanted = requests.selectExpr("line_text AS request_text", "contig", "start_pos AS first", "end_pos AS last")
-    return join_overlapping(placed(alignments), ("pos", "end_pos"), wanted.distinct(), ("first", "last")).select(
+    extent = F.min("first"), F.max("last"), F.collect_set(bin_width(F.col("first"), F.col("last")))
+    extents = sorted(wanted.groupBy("contig").agg(*extent).limit(MAX_PUSHED_CONTIGS + 1).collect())
+    rows, widths = placed(alignments), ANY_RANGES
+    if len(extents) <= MAX_PUSHED_CONTIGS:
+        rows = in_regions(alignments, [found[:3] for found in extents])
+        widths = sorted({width for found in extents for width in found[3]}) or widths
+    return join_overlapping(rows, ("pos", "end_pos"), wanted.distinct(), ("first", "last"), widths=widths).select(
         "request_text",
         *ALIGNMENT_KEY,
         shared_positions("pos", "end_pos", "first", "last").cast("int").alias("overlap_bases"),

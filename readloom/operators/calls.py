@@ -53,16 +53,16 @@ def annotate(calls: DataFrame, known: DataFrame, targets: DataFrame) -> DataFram
     """Add each call's `novelty`, its `variant_name`, and whether it `is_on_target`."""
     sites = known_positions(known).distinct().withColumn("is_known_site", F.lit(True))
     on_target = join_overlapping(
-        calls.select("call_id", "contig", "pos"),
+        calls.select("contig", "pos").distinct(),
         ("pos", "pos"),
         merge_ranges(targets, ["contig"]),
         ("start_pos", "end_pos"),
-    ).select("call_id", F.lit(True).alias("is_on_target"))
+    ).select("contig", "pos", F.lit(True).alias("is_on_target"))
     novelty = F.when(F.col("is_known"), "known_allele").when(F.col("is_known_site"), "known_site").otherwise("novel")
     return (
         with_known_allele(calls, known)
         .join(sites, ["contig", "pos"], "left")
-        .join(on_target, "call_id", "left")
+        .join(on_target, ["contig", "pos"], "left")
         .fillna(False, ["is_on_target"])
         .select(*calls.columns, novelty.alias("novelty"), "variant_name", "is_on_target")
     )
@@ -117,12 +117,17 @@ def compare_runs(calls: DataFrame) -> DataFrame:
 
 
 def allele_frequencies(calls: DataFrame) -> DataFrame:
-    """Each site's alternative allele frequency, by expectation-maximisation over the samples' likelihoods.
+    """`estimate_frequencies` from the current ones of stored calls."""
+    return estimate_frequencies(current_calls(calls))
+
+
+def estimate_frequencies(genotypes: DataFrame) -> DataFrame:
+    """Each site's alternative allele frequency, by expectation-maximisation over one `pl` per sample.
 
     Samples with equal likelihoods are counted together, so a site's list stays short in any cohort, and all
     steps for a site run in one expression rather than as one Spark job each.
     """
-    usable = current_calls(calls).where("size(pl) = 3 AND forall(pl, value -> value >= 0)")
+    usable = genotypes.where("size(pl) = 3 AND forall(pl, value -> value >= 0)")
     alike = usable.groupBy(*SITE, F.expr("transform(pl, value -> value - array_min(pl)) AS pl")).count()
     likelihoods = ", ".join(f"pow(10, pl[{index}] / -10D) AS {name}" for index, name in enumerate(("rr", "ra", "aa")))
     sites = alike.groupBy(*SITE).agg(

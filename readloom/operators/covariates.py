@@ -26,6 +26,8 @@ _QUALITY_SHIFT = 37
 _REGION_SHIFT = 44
 _LISTS = ["codes", "obs", "mismatches"]
 _TASKS_PER_READ_GROUP = 2
+# A read group has some 100,000 combinations; a task's counts are fewer than its pieces up to about so many groups.
+_MAX_MIXED_GROUPS = 16
 
 
 def machine_context(
@@ -92,17 +94,17 @@ def _outcome_codes(pieces: pa.Table) -> np.ndarray:
 def count_covariates(alignments: DataFrame, genome: DataFrame, known: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """`n_obs` and `n_mismatch` per value of `by` and combination of covariates, away from known variant sites.
 
-    Pieces of one read group are brought together first, so that a task's bases fall on few combinations.
+    Bases are counted in the task that joins them with the genome, and only counts are shuffled. Where that task would
+    see so many groups that hardly two bases share a combination, the pieces of each group are brought together first.
     """
     groups = [*by, "rg"]
     pieces = cut_at_windows(aligned_segments(_counted_reads(alignments).where(has_sound_bases())))
     pieces = pieces.select(*groups, "contig", "window_no", "window_offset", "length", *_piece_columns())
-    compared = (
-        with_genome_bases(pieces, genome_windows(mask_positions(genome, known_positions(known))))
-        .withColumn("salt", F.pmod(F.hash("quals", "window_offset"), F.lit(_TASKS_PER_READ_GROUP)))
-        .hint("rebalance", *groups, "salt")
-        .drop("contig", "window_no", "window_offset", "length", "salt")
-    )
+    compared = with_genome_bases(pieces, genome_windows(mask_positions(genome, known_positions(known))))
+    if len(alignments.select(*groups).distinct().take(_MAX_MIXED_GROUPS + 1)) > _MAX_MIXED_GROUPS:
+        salt = F.pmod(F.hash("quals", "window_offset"), F.lit(_TASKS_PER_READ_GROUP))
+        compared = compared.withColumn("salt", salt).hint("rebalance", *groups, "salt")
+    compared = compared.drop("contig", "window_no", "window_offset", "length", "salt")
     return (
         count_codes(compared, groups, _outcome_codes)
         .groupBy(*groups, F.expr("code >> 1").alias("packed"))

@@ -1,5 +1,6 @@
 """Hard filters for raw variant calls."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from readloom.functions.statistics import fisher_exact
 MIN_DEPTH = 2
 MAX_DEPTH = 10_000_000
 PASS = "PASS"
+LOW_QUAL = "LowQual"
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,23 @@ class Thresholds:
     min_strand_p: float = 0.0001
 
 
+@dataclass(frozen=True)
+class BiasThresholds:
+    """The least probabilities with which chance may have given a variant's bases their lower values; 0 tests nothing."""
+
+    min_base_quality_p: float = 1e-100
+    min_mapq_p: float = 0
+    min_end_distance_p: float = 0.0001
+
+    def tests(self) -> dict[str, Column]:
+        """What a call with the probabilities of `measure_read_biases` must meet, by the name of the failure."""
+        return {
+            "quality_bias": F.col("p_base_quality") >= self.min_base_quality_p,
+            "mapq_bias": F.col("p_mapq") >= self.min_mapq_p,
+            "end_bias": F.col("p_end_distance") >= self.min_end_distance_p,
+        }
+
+
 def strand_p_value() -> Column:
     """Fisher's exact probability that the two alleles differ this much in their strands by chance."""
     return fisher_exact("ref_fwd", "ref_rev", "alt_fwd", "alt_rev")
@@ -69,10 +88,15 @@ def with_gap_neighbours(calls: DataFrame, limits: Thresholds = Thresholds()) ->
     return marked.select(*calls.columns, *findings).fillna(False, list(findings))
 
 
-def flag_failed_filters(calls: DataFrame, limits: Thresholds = Thresholds(), may_have_gaps: bool = True) -> DataFrame:
+def flag_failed_filters(
+    calls: DataFrame,
+    limits: Thresholds = Thresholds(),
+    may_have_gaps: bool = True,
+    further: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Add `filter_status`: the names of all failed tests joined by ';', or 'PASS'. Missing measures fail.
 
-    Calls that are known to be single-base changes can skip the search for gaps.
+    Calls that are known to be single-base changes can skip the search for gaps. `further` tests come last.
     """
     passes = {
         "low_mapq": F.col("rms_mapq") >= limits.min_rms_mapq,
@@ -82,6 +106,7 @@ def flag_failed_filters(calls: DataFrame, limits: Thresholds = Thresholds(), may
     if may_have_gaps:
         passes |= {"near_gap": ~F.col("is_near_gap"), "gap_cluster": ~F.col("has_better_gap")}
     passes["strand_bias"] = F.coalesce(strand_p_value(), F.lit(1.0)) >= limits.min_strand_p
+    passes |= further or {}
     failed = F.concat_ws(";", *(F.when(test, None).otherwise(name) for name, test in passes.items()))
     examined = with_gap_neighbours(calls, limits) if may_have_gaps else calls
     return examined.select(*calls.columns, computed_once(filter_status=F.regexp_replace(failed, "^$", PASS)))

@@ -61,17 +61,26 @@ def describe_contigs(genome: DataFrame) -> DataFrame:
     )
 
 
-def mask_positions(genome: DataFrame, positions: DataFrame) -> DataFrame:
-    """The genome with N at the given `contig` and `pos`, which is far cheaper than masking every read."""
-    masks = positions.groupBy("contig", bin_of(F.col("pos"), TILE_WIDTH).alias("tile_no")).agg(
+def _places_by_tile(positions: DataFrame) -> DataFrame:
+    return positions.groupBy("contig", bin_of(F.col("pos"), TILE_WIDTH).alias("tile_no")).agg(
         F.collect_set(((F.col("pos") - 1) % TILE_WIDTH + 1).cast("int")).alias("places")
     )
+
+
+def mask_positions(genome: DataFrame, positions: DataFrame) -> DataFrame:
+    """The genome with N at the given `contig` and `pos`, which is far cheaper than masking every read."""
     masked = F.aggregate("places", F.col("seq"), lambda seq, place: F.overlay(seq, F.lit("N"), place))
-    return genome.join(masks, ["contig", "tile_no"], "left").select(
+    return genome.join(_places_by_tile(positions), ["contig", "tile_no"], "left").select(
         "contig", "tile_no", F.coalesce(F.left(masked, F.length("seq")), "seq").alias("seq")
     )
 
 
+def keep_positions(genome: DataFrame, positions: DataFrame) -> DataFrame:
+    """The genome without any base but those at the given `contig` and `pos`, so that a pileup looks only there."""
+    kept = "aggregate(sort_array(places), '', (done, place) -> rpad(done, place - 1, 'N') || substr(seq, place, 1))"
+    return genome.join(_places_by_tile(positions), ["contig", "tile_no"]).selectExpr("contig", "tile_no", f"{kept} AS seq")
+
+
 def genome_windows(genome: DataFrame, width: int = WINDOW_WIDTH, overlapping: bool = False) -> DataFrame:
     """The upper-case `window_bases` of each contig and `window_no`, as bytes; `width` is a whole number of tiles.
 
@@ -142,12 +151,26 @@ def differing_bases(pieces: DataFrame) -> DataFrame:
     )
 
 
-def with_genome_slice(rows: DataFrame, windows: DataFrame, start: Column, length: Column) -> DataFrame:
-    """Add to distinct rows the text `genome_slice`: `length` bases of their contig from `start`, however many."""
-    segments = rows.withColumns({"ref_start": start, "length": length, "read_offset": F.lit(0)})
-    parts = F.sort_array(F.collect_list(F.struct("window_no", F.col("genome_bases").cast("string").alias("text"))))
-    return (
-        with_genome_bases(cut_at_windows(segments), windows)
-        .groupBy(*rows.columns)
-        .agg(F.array_join(parts["text"], "").alias("genome_slice"))
-    )
+def stretch(start: Column, length: Column) -> Column:
+    """A list of one stretch of a contig."""
+    return F.array(F.struct(start.cast("bigint").alias("ref_start"), length.alias("length")))
+
+
+def _stretch_pieces(rows: DataFrame, windows: DataFrame, stretches: Column) -> DataFrame:
+    segments = rows.select("*", F.inline(stretches), F.lit(0).alias("read_offset"))
+    return with_genome_bases(cut_at_windows(segments), windows).withColumn("genome_slice", F.expr("string(genome_bases)"))
+
+
+def with_genome_slice(rows: DataFrame, windows: DataFrame, stretches: Column) -> DataFrame:
+    """Add to distinct, narrow rows the text `genome_slice`: the bases of some stretches of their contig, end to end."""
+    parts = F.sort_array(F.collect_list(F.struct("ref_start", "genome_slice")))["genome_slice"]
+    pieces = _stretch_pieces(rows, windows, stretches)
+    return pieces.groupBy(*rows.columns).agg(F.array_join(parts, "").alias("genome_slice"))
+
+
+def reads_with_genome_slice(reads: DataFrame, windows: DataFrame, stretches: Column) -> DataFrame:
+    """Like `with_genome_slice` for many wide rows: only those that are cut into several pieces are shuffled again."""
+    start, length = stretches[0]["ref_start"], stretches[0]["length"]
+    is_whole = (F.size(stretches) == 1) & (F.pmod(start - 1, F.lit(WINDOW_WIDTH)) + length <= WINDOW_WIDTH)
+    whole = _stretch_pieces(reads.where(is_whole), windows, stretches).select(*reads.columns, "genome_slice")
+    return whole.unionByName(with_genome_slice(reads.where(~is_whole), windows, stretches))

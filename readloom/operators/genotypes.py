@@ -9,11 +9,12 @@ from readloom.functions import cigar, flags
 from readloom.functions.coordinates import region_of
 from readloom.functions.evaluation import computed_once
 from readloom.functions.sequences import BASES
-from readloom.functions.statistics import pooled_t
+from readloom.functions.statistics import pooled_t, student_tail
 from readloom.functions.text import matches
 from readloom.operators.alignments import gap_operations, has_sound_bases
-from readloom.operators.genome import genome_windows, with_genome_slice
+from readloom.operators.genome import genome_windows, stretch, with_genome_slice
 from readloom.operators.intervals import SHORT_RANGES, join_overlapping
+from readloom.operators.known import SITE, shift_left
 from readloom.operators.pileup import LOG_UNIT, letter, over_all_bases, pileup_reads, site_tallies
 from readloom.workspace import materialize
 
@@ -24,6 +25,13 @@ CALL_CONFIDENCE = 30.0
 EMIT_CONFIDENCE = 0.0
 # The chance that a read shows an indel which its chromosome lacks, or hides one that it has.
 INDEL_ERROR = 0.01
+MIN_INDEL_READS = 2
+
+GAINS = ["homozygous_gain", "heterozygous_gain"]
+# SQL for the log-likelihoods of the three genotypes in a tally with the allele indexes `ref` and `alt`, in `LOG_UNIT`.
+LIKELIHOODS = ["homozygous_gain[ref]", "(heterozygous_gain[ref] + heterozygous_gain[alt])", "homozygous_gain[alt]"]
+# The measures in which the bases of two alleles are compared, and the pileup sums behind them.
+BIAS_MEASURES = {"base_quality": "sum_quality", "mapq": "sum_mapq", "end_distance": "sum_end_distance"}
 
 PER_SAMPLE = ("sample_name",)
 PER_RUN_AND_SAMPLE = ("run_name", "sample_name")
@@ -40,6 +48,26 @@ def _with_best_genotype(sites: DataFrame, likelihoods: Iterable[str]) -> DataFra
     )
 
 
+def with_genotype(tallies: DataFrame) -> DataFrame:
+    """Add allele depths, Phred-scaled likelihoods, `gt` and `qual` to tallies of the `GAINS` that have an `alt`."""
+    shortfalls = [f"(greatest({', '.join(LIKELIHOODS)}) - {likelihood})" for likelihood in LIKELIHOODS]
+    unit = LOG_UNIT // 10
+    phred = (f"({value} + {unit // 2}) div {unit} AS pl_{name}" for name, value in zip(("rr", "ra", "aa"), shortfalls))
+    sites = tallies.selectExpr("*", "n_bases[ref] AS ad_ref", "n_bases[alt] AS ad_alt", *phred)
+    return _with_best_genotype(sites, (f"-{value} / {LOG_UNIT}" for value in shortfalls))
+
+
+def likelihood_list() -> Column:
+    """The three likelihoods as the `pl` of a stored call, whose 32-bit values stop at their highest; null without."""
+    values = ", ".join(f"int(least(pl_{name}, {2**31 - 1}))" for name in ("rr", "ra", "aa"))
+    return F.expr(f"if(pl_rr IS NULL, NULL, array({values})) AS pl")
+
+
+def genotype_quality() -> Column:
+    """How much less likely than the best the second genotype of `pl` is, at most 99."""
+    return F.expr("if(size(pl) = 3, int(least(99, bigint(array_sort(pl)[1]) - array_min(pl))), NULL)")
+
+
 def call_genotypes(
     tagged: DataFrame, genome: DataFrame, by: Sequence[str] = PER_SAMPLE, measures: Sequence[str] = ()
 ) -> DataFrame:
@@ -48,25 +76,11 @@ def call_genotypes(
     The alternative allele is the most frequent other base. Further `measures` of the pileup come along as
     arrays, in which `ref` and `alt` are the indexes of the two alleles.
     """
-    tallies = site_tallies(tagged, genome, ["homozygous_gain", "heterozygous_gain", *measures], by, varying_only=True)
+    tallies = site_tallies(tagged, genome, [*GAINS, *measures], by, varying_only=True)
     others = ", ".join(f"if(ref = {index}, 0, n_bases[{index}])" for index in range(4))
-    gains = {
-        "pl_rr": "homozygous_gain[ref]",
-        "pl_ra": "(heterozygous_gain[ref] + heterozygous_gain[alt])",
-        "pl_aa": "homozygous_gain[alt]",
-    }
-    shortfalls = {name: f"(greatest({', '.join(gains.values())}) - {gain})" for name, gain in gains.items()}
-    phred_unit = LOG_UNIT // 10
     alt = computed_once(alt=f"int(array_position(array({others}), greatest({others}))) - 1")
-    sites = tallies.select("*", alt).selectExpr(
-        "*",
-        f"{letter('ref')} AS ref_allele",
-        f"{letter('alt')} AS alt_allele",
-        "n_bases[ref] AS ad_ref",
-        "n_bases[alt] AS ad_alt",
-        *(f"({value} + {phred_unit // 2}) div {phred_unit} AS {name}" for name, value in shortfalls.items()),
-    )
-    return _with_best_genotype(sites, (f"-{value} / {LOG_UNIT}" for value in shortfalls.values()))
+    alleles = f"{letter('ref')} AS ref_allele", f"{letter('alt')} AS alt_allele"
+    return with_genotype(tallies.select("*", alt).selectExpr("*", *alleles))
 
 
 def variants_only(genotypes: DataFrame) -> DataFrame:
@@ -80,27 +94,43 @@ def with_confidence(variants: DataFrame, call: float = CALL_CONFIDENCE, emit: fl
     return variants.where(F.col("qual") >= emit).withColumn("filter_status", status)
 
 
-def call_confident_variants(tagged: DataFrame, genome: DataFrame, by: Sequence[str] = PER_SAMPLE) -> DataFrame:
-    """The variant sites with their allele depths, genotype and confidence."""
+def call_confident_variants(
+    tagged: DataFrame, genome: DataFrame, by: Sequence[str] = PER_SAMPLE, confidence: float = CALL_CONFIDENCE
+) -> DataFrame:
+    """The variant sites with their allele depths, genotype, confidence and likelihoods."""
     variants = variants_only(call_genotypes(tagged, genome, by))
-    columns = ["contig", "pos", "ref_allele", "alt_allele", "dp", "ad_ref", "ad_alt", "gt", "qual"]
-    return with_confidence(variants.select(*by, *columns))
+    columns = [*SITE, "dp", "ad_ref", "ad_alt", "gt", "qual", likelihood_list()]
+    return with_confidence(variants.select(*by, *columns), confidence)
+
+
+def _with_filter_measures(variants: DataFrame) -> DataFrame:
+    """Add each allele's forward reads and `rms_mapq`, from its reverse reads and the summed squares `mapq2`."""
+    forward = (f"ad_{allele} - {allele}_rev AS {allele}_fwd" for allele in ("ref", "alt"))
+    return variants.selectExpr("*", *forward, "sqrt(mapq2 / dp) AS rms_mapq")
+
+
+def _measured_snps(tagged: DataFrame, genome: DataFrame, by: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
+    genotypes = call_genotypes(tagged, genome, by, list(dict.fromkeys(["n_reverse", "sum_mapq2", *measures])))
+    sums = {f"{allele}_rev": F.expr(f"n_reverse[{allele}]") for allele in ("ref", "alt")}
+    return _with_filter_measures(variants_only(genotypes).withColumns(sums | {"mapq2": over_all_bases("sum_mapq2")}))
 
 
 def measure_read_biases(tagged: DataFrame, genome: DataFrame) -> DataFrame:
-    """At each variant, t statistics that are positive where the genome's allele has the better bases."""
-    tests = {"t_base_quality": "sum_quality", "t_mapq": "sum_mapq", "t_end_distance": "sum_end_distance"}
+    """Each sample's variants with their filter measures, and for each of `BIAS_MEASURES` a test `t_*` with its `p_*`.
+
+    The statistic is positive where the genome's allele has the better bases; only then can the probability be below 1.
+    """
 
     def moments(measure: str, allele: str) -> tuple[Column, ...]:
         return tuple(F.expr(f"{name}[{allele}]") for name in ("n_bases", measure, f"{measure}2"))
 
-    measures = [*tests.values(), *(f"{measure}2" for measure in tests.values())]
-    statistics = (
-        F.round(pooled_t(moments(measure, "ref"), moments(measure, "alt")), 6).alias(name)
-        for name, measure in tests.items()
-    )
-    variants = variants_only(call_genotypes(tagged, genome, measures=measures))
-    return variants.select("sample_name", "contig", "pos", "ad_ref", "ad_alt", *statistics)
+    sums = [f"{measure}{power}" for measure in BIAS_MEASURES.values() for power in ("", "2")]
+    statistics = {
+        f"t_{name}": F.round(pooled_t(moments(measure, "ref"), moments(measure, "alt")), 6)
+        for name, measure in BIAS_MEASURES.items()
+    }
+    chances = {f"p_{name}": student_tail(F.col(f"t_{name}"), F.expr("ad_ref + ad_alt - 2")) for name in BIAS_MEASURES}
+    return _measured_snps(tagged, genome, PER_SAMPLE, sums).withColumns(statistics).withColumns(chances)
 
 
 def _unbroken_stretches(reads: DataFrame) -> DataFrame:
@@ -122,21 +152,25 @@ def _support(allele: str) -> list[Column]:
     ]
 
 
-def call_indels(tagged: DataFrame, by: Sequence[str] = PER_SAMPLE, min_reads: int = 2) -> DataFrame:
-    """Genotype each insertion and deletion that `min_reads` of a sample show, against the reads that span it.
-
-    Reads with equal stretches are counted together before they meet the indels, so depth adds no pairs.
-    """
-    reads = pileup_reads(tagged).where(has_sound_bases())
-    track = ["contig", *by]
-    place = ["anchor_pos", "deleted_length", *track]
+def _shown_indels(reads: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The support of each insertion and deletion that follows an aligned base, spelled as the reads have it."""
     event = {
         "anchor_pos": F.col("anchor_pos").cast("int"),
         "inserted": F.expr("if(op = 'I', upper(substr(seq, read_offset + 1, length)), '')"),
         "deleted_length": F.expr("int(if(op = 'D', length, 0))"),
     }
     shown = gap_operations(reads).where(F.col("previous_op").isin(*cigar.ALIGNED)).withColumns(event)
-    events = materialize(shown.groupBy(*place, "inserted").agg(*_support("alt")).where(F.col("ad_alt") >= min_reads))
+    return shown.groupBy(*event, "contig", *by).agg(*_support("alt"))
+
+
+def _genotype_indels(shown: DataFrame, reads: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Genotype the indels that enough reads show, against the reads that span them.
+
+    Reads with equal stretches are counted together before they meet the indels, so depth adds no pairs.
+    """
+    track = ["contig", *by]
+    place = ["anchor_pos", "deleted_length", *track]
+    events = materialize(shown.where(F.col("ad_alt") >= MIN_INDEL_READS))
     anchors = events.select(*place).distinct()
     stretches = _unbroken_stretches(reads).groupBy("first", "last", *track).agg(*_support("ref"))
     sums = ["ad_ref", "ref_rev", "ref_mapq2"]
@@ -147,49 +181,57 @@ def call_indels(tagged: DataFrame, by: Sequence[str] = PER_SAMPLE, min_reads: in
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
     shares = (INDEL_ERROR, 0.5, 1 - INDEL_ERROR)
-    likelihoods = (f"ad_alt * log10({share}D) + ad_ref * log10(1 - {share}D)" for share in shares)
-    return _with_best_genotype(events.join(spanning, place, "left").fillna(0, sums), likelihoods)
+    likelihoods = [f"(ad_alt * log10({share}D) + ad_ref * log10(1 - {share}D))" for share in shares]
+    phred = (
+        f"bigint(round(10 * (greatest({', '.join(likelihoods)}) - {likelihood}))) AS pl_{name}"
+        for name, likelihood in zip(("rr", "ra", "aa"), likelihoods)
+    )
+    return _with_best_genotype(events.join(spanning, place, "left").fillna(0, sums).selectExpr("*", *phred), likelihoods)
 
 
-def _as_raw_calls(variants: DataFrame) -> DataFrame:
-    return variants.select(
-        *PER_RUN_AND_SAMPLE,
-        "contig",
-        "pos",
-        region_of(F.col("pos")).alias("region_no"),
-        "ref_allele",
-        "alt_allele",
-        "gt",
-        "qual",
-        "dp",
-        F.expr("ad_ref - ref_rev AS ref_fwd"),
-        "ref_rev",
-        F.expr("ad_alt - alt_rev AS alt_fwd"),
-        "alt_rev",
-        F.expr("sqrt(mapq2 / dp) AS rms_mapq"),
+def call_indels(tagged: DataFrame, by: Sequence[str] = PER_SAMPLE) -> DataFrame:
+    """Genotype each insertion and deletion that two reads of a sample show at the same place."""
+    reads = pileup_reads(tagged).where(has_sound_bases())
+    return _genotype_indels(_shown_indels(reads, by), reads, by)
+
+
+def _with_alleles(indels: DataFrame, genome: DataFrame) -> DataFrame:
+    """Add pos and the alleles, which start with the anchor base. As for a SNP, both must be made of A, C, G and T."""
+    covered = stretch(F.col("anchor_pos"), F.col("deleted_length") + 1)
+    spelled = with_genome_slice(indels, genome_windows(genome), covered).selectExpr(
+        "*", "anchor_pos AS pos", "genome_slice AS ref_allele", "left(genome_slice, 1) || inserted AS alt_allele"
+    )
+    return spelled.where(matches(F.concat("ref_allele", "alt_allele"), f"[{BASES}]++"))
+
+
+def _pool_spellings(spelled: DataFrame, genome: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shift the shown indels left, and add up the support of those that then are one."""
+    stored = materialize(spelled)
+    leftmost = {"pos": "new_pos", "anchor_pos": "new_pos", "ref_allele": "new_ref", "alt_allele": "new_alt"}
+    return (
+        stored.join(shift_left(stored.select(*SITE).distinct(), genome), SITE)
+        .withColumns({name: F.col(source) for name, source in leftmost.items()})
+        .groupBy(*leftmost, "deleted_length", "contig", *by)
+        .agg(*(F.sum(name).alias(name) for name in ("ad_alt", "alt_rev", "alt_mapq2")))
     )
 
 
-def call_raw_snps(tagged: DataFrame, genome: DataFrame) -> DataFrame:
-    """Each run's single-base variants with the measures that the hard filters look at."""
-    genotypes = call_genotypes(tagged, genome, PER_RUN_AND_SAMPLE, ["n_reverse", "sum_mapq2"])
-    in_reverse = {f"{allele}_rev": F.expr(f"n_reverse[{allele}]") for allele in ("ref", "alt")}
-    return _as_raw_calls(variants_only(genotypes).withColumns(in_reverse | {"mapq2": over_all_bases("sum_mapq2")}))
+def _as_raw_calls(variants: DataFrame) -> DataFrame:
+    region_no = region_of(F.col("pos")).alias("region_no")
+    measures = ["gt", "qual", "dp", "ref_fwd", "ref_rev", "alt_fwd", "alt_rev", "rms_mapq", likelihood_list()]
+    return variants.select(*PER_RUN_AND_SAMPLE, "contig", "pos", region_no, "ref_allele", "alt_allele", *measures)
 
 
-def call_raw_indels(tagged: DataFrame, genome: DataFrame) -> DataFrame:
-    """Each run's indels in the layout of `call_raw_snps`, as alleles that start with their anchor base.
+def call_raw_snps(tagged: DataFrame, genome: DataFrame) -> DataFrame:
+    """Each run's single-base variants with their likelihoods and the measures that the hard filters look at."""
+    return _as_raw_calls(_measured_snps(tagged, genome, PER_RUN_AND_SAMPLE))
 
-    Like a SNP, an indel is only called where both alleles are made of A, C, G and T.
-    """
-    variants = variants_only(call_indels(tagged, PER_RUN_AND_SAMPLE))
-    sliced = with_genome_slice(variants, genome_windows(genome), F.col("anchor_pos"), F.col("deleted_length") + 1)
-    spelled = sliced.selectExpr(
-        "*",
-        "anchor_pos AS pos",
-        "genome_slice AS ref_allele",
-        "left(genome_slice, 1) || inserted AS alt_allele",
-        "ad_ref + ad_alt AS dp",
-        "ref_mapq2 + alt_mapq2 AS mapq2",
-    )
-    return _as_raw_calls(spelled.where(matches(F.concat("ref_allele", "alt_allele"), f"[{BASES}]++")))
+
+def call_raw_indels(tagged: DataFrame, genome: DataFrame, leftmost: bool = False) -> DataFrame:
+    """Each run's indels in the layout of `call_raw_snps`; with `leftmost`, all spellings of an event count as one."""
+    reads = pileup_reads(tagged).where(has_sound_bases())
+    shown = _with_alleles(_shown_indels(reads, PER_RUN_AND_SAMPLE), genome)
+    pooled = _pool_spellings(shown, genome, PER_RUN_AND_SAMPLE) if leftmost else shown
+    variants = variants_only(_genotype_indels(pooled, reads, PER_RUN_AND_SAMPLE))
+    totals = "ad_ref + ad_alt AS dp", "ref_mapq2 + alt_mapq2 AS mapq2"
+    return _as_raw_calls(_with_filter_measures(variants.selectExpr("*", *totals)))

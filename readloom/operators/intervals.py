@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readloom.functions.coordinates import bin_of, bins_between
@@ -59,6 +59,12 @@ def merge_ranges(
     return _join_touching(local, [*groups, "_inner"], sums).drop("_inner")
 
 
+def bin_width(start: Column, end: Column, widths: Sequence[int] = ANY_RANGES) -> Column:
+    """The first of the widths that suits a range's length."""
+    fitting = [F.when(end - start < narrow * _MAX_BINS, narrow) for narrow in widths[:-1]]
+    return F.coalesce(*fitting, F.lit(widths[-1]))
+
+
 def join_overlapping(
     rows: DataFrame,
     row_span: tuple[str, str],
@@ -76,8 +82,7 @@ def join_overlapping(
     row_start, row_end = map(F.col, row_span)
     start, end = map(F.col, range_span)
     width = F.col("_width")
-    fitting = [F.when(end - start < narrow * _MAX_BINS, narrow) for narrow in widths[:-1]]
-    binned_ranges = ranges.withColumn("_width", F.coalesce(*fitting, F.lit(widths[-1]))).withColumn(
+    binned_ranges = ranges.withColumn("_width", bin_width(start, end, widths)).withColumn(
         "_bin", F.explode(bins_between(start, end, width))
     )
     binned_rows = rows.withColumn("_width", F.explode(F.lit(list(widths)))).withColumn(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from readloom.functions.coordinates import is_position
 from readloom.functions.text import matches
-from readloom.operators.genome import genome_windows, with_genome_slice
+from readloom.operators.genome import genome_windows, stretch, with_genome_slice
 from readloom.workspace import materialize
 
 SITE = ["contig", "pos", "ref_allele", "alt_allele"]
@@ -15,6 +15,8 @@ SITES_CATALOG = "sites"
 INDELS_CATALOG = "indels"
 PLAIN_ALLELE = "[ACGTNacgtn]++"
 
+_MAX_LOOK_BACK = 1 << 17
+
 
 def in_catalog(known: DataFrame, catalog: str) -> DataFrame:
     """The rows of one catalog."""
@@ -47,18 +49,19 @@ def known_positions(known: DataFrame) -> DataFrame:
     return covered.where(is_position(F.col("pos")))
 
 
-def _shift_left(indels: DataFrame, windows: DataFrame, reach: int) -> DataFrame:
-    """Shift each indel by the `steps` that the `reach` bases before it allow.
+def _shift_once(indels: DataFrame, windows: DataFrame, reach: int) -> DataFrame:
+    """Shift each indel's new spelling as far as the `reach` bases before it allow.
 
     Write the longer allele after these bases. A step is possible while the base that it uncovers is plain
     and the text repeats itself at the indel's length.
     """
-    before = f"least(pos, {reach})"
-    sliced = with_genome_slice(indels, windows, F.expr(f"pos - {before}"), F.expr(f"{before} + length(ref_allele)"))
-    laid_out = sliced.selectExpr(
+    before = f"least(new_pos, {reach})"
+    around = stretch(F.expr(f"new_pos - {before}"), F.expr(f"{before} + length(new_ref)"))
+    laid_out = with_genome_slice(indels, windows, around).selectExpr(
         *SITE,
-        "endswith(genome_slice, ref_allele) AS matches_reference",
-        f"binary(concat(left(genome_slice, {before}), greatest(ref_allele, alt_allele))) AS text",
+        "new_pos",
+        "endswith(genome_slice, new_ref) AS matches_reference",
+        f"binary(concat(left(genome_slice, {before}), greatest(new_ref, new_alt))) AS text",
         f"int({before} + 1) AS anchor",
         "abs(length(ref_allele) - length(alt_allele)) AS period",
     )
@@ -67,26 +70,32 @@ def _shift_left(indels: DataFrame, windows: DataFrame, reach: int) -> DataFrame:
     return laid_out.withColumn("stop", F.expr(f"if(matches_reference, {stop}, NULL)")).selectExpr(
         *SITE,
         "matches_reference",
-        "pos - anchor + stop AS new_pos",
+        "new_pos - anchor + stop AS new_pos",
         "string(substr(text, stop, length(ref_allele))) AS new_ref",
         "string(substr(text, stop, length(alt_allele))) AS new_alt",
         "stop <=> 1 AS may_go_on",
     )
 
 
-def left_align(indels: DataFrame, genome: DataFrame, reach: int = 128) -> DataFrame:
-    """Each indel's leftmost equivalent spelling, and how many of the indels share it.
+def shift_left(indels: DataFrame, genome: DataFrame, reach: int = 128) -> DataFrame:
+    """Each distinct indel's leftmost spelling as new_pos, new_ref and new_alt, if it `matches_reference`.
 
-    An indel that is still moving after `reach` bases is tried again with a far longer look back.
+    An indel that is still moving after `reach` bases goes on from there, with a longer but bounded look back.
     """
     windows = genome_windows(genome)
+    moving = indels.selectExpr(*SITE, "pos AS new_pos", "ref_allele AS new_ref", "alt_allele AS new_alt")
     settled = []
-    while not settled or not indels.isEmpty():
-        shifted = materialize(_shift_left(indels, windows, reach))
+    while not settled or not moving.isEmpty():
+        shifted = materialize(_shift_once(moving, windows, reach))
         settled.append(shifted.where("NOT may_go_on").drop("may_go_on"))
-        indels = shifted.where("may_go_on").select(*SITE)
-        reach *= 32
-    aligned = reduce(DataFrame.unionByName, settled)
+        moving = shifted.where("may_go_on").select(*moving.columns)
+        reach = min(32 * reach, _MAX_LOOK_BACK)
+    return reduce(DataFrame.unionByName, settled)
+
+
+def left_align(indels: DataFrame, genome: DataFrame, reach: int = 128) -> DataFrame:
+    """The result of `shift_left`, with the number of indels that share each new spelling."""
+    aligned = shift_left(indels, genome, reach)
     spelling = ["contig", "new_pos", "new_ref", "new_alt"]
     spellings = aligned.where("matches_reference").groupBy(*spelling).agg(F.count("*").alias("n_spellings"))
     matching = aligned.join(spellings, spelling)

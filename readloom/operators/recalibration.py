@@ -21,7 +21,7 @@ from readloom.functions.sequences import QUALITY_OFFSET
 from readloom.functions.statistics import error_quality
 from readloom.operators.covariates import COVARIATES, DINUCLEOTIDES, machine_context
 from readloom.operators.ranking import number_rows
-from readloom.workspace import broadcast_if_small, fetch_if_small, materialize
+from readloom.workspace import broadcast_if_small, materialize, store_and_measure
 
 MAX_QUALITY = 40
 # Reported qualities below this are the sequencer's way to say "unreadable", and stay as they are.
@@ -191,8 +191,8 @@ def recalibrate(alignments: DataFrame, levels: DataFrame, max_broadcast: int = M
         "level_name", "rg", "quality", F.coalesce("cycle_no", dinuc_index).alias("context"), "q_empirical"
     )
     reads = alignments.withColumn("_group", F.when(F.length("seq") == F.length("qual"), F.col("rg")))
-    gathered = fetch_if_small(lookups, max_broadcast)
-    done = _correct_by_group(reads, lookups) if gathered is None else _correct_in_place(reads, gathered)
+    lookups, _, is_small = store_and_measure(lookups, max_broadcast)
+    done = _correct_in_place(reads, lookups.toArrow()) if is_small else _correct_by_group(reads, lookups)
     return done.withColumns(
         {"qual": F.coalesce("corrected.new_qual", "qual"), "n_changed": F.coalesce("corrected.n_changed", F.lit(0))}
     ).drop("_group", "corrected")

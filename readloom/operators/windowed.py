@@ -10,17 +10,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from readloom.functions.arrays import OTHER_BASE, base_codes, flatten, rows_by_label
-from readloom.functions.coordinates import bin_of
 from readloom.operators.alignments import aligned_segments, has_sound_bases
 from readloom.operators.genome import cut_at_windows, genome_windows
-from readloom.workspace import fetch_if_small, materialize
+from readloom.workspace import as_join_side, as_table, store_and_measure
 
 # A whole number of tiles and of regions; at 30-fold depth a sample has some 450,000 bases in a window.
 WIDE_WINDOW = 15_000
@@ -51,69 +49,77 @@ class WindowSummary(NamedTuple):
     merge: Callable[[DataFrame], DataFrame]
 
 
-def _summarise_shards(pieces: DataFrame, windows: DataFrame, summary: WindowSummary, has_all_pieces: bool) -> DataFrame:
-    by, compute = list(summary.by), summary.compute
-    schema = StructType.fromDDL(", ".join([*(f"{name} string" for name in [*by, "contig"]), summary.fields]))
-    arrow_schema = to_arrow_schema(schema)
+class Shards(NamedTuple):
+    """Pieces with their `shard` and whether their group `is_split`, and a copy of its window for each shard."""
 
-    def summarise(shard: pa.Table, under: pa.Table) -> pa.Table:
-        if not len(shard) or not len(under):
-            return arrow_schema.empty_table()
-        codes = base_codes(flatten(under["window_bases"])[0])
-        codes = np.pad(codes, (0, WIDE_WINDOW - len(codes)), constant_values=OTHER_BASE)
-        window = GenomeWindow(under["window_no"][0].as_py() * WIDE_WINDOW + 1, codes, has_all_pieces)
-        parts, shard = [], shard.combine_chunks()
-        for label, rows in rows_by_label(shard.select(by)):
-            found = pa.table(compute(shard.take(rows), window))
-            labels = [pa.repeat(value, len(found)) for value in (*label, under["contig"][0])]
-            parts.append(pa.table([*labels, *found.columns], schema=arrow_schema))
-        return pa.concat_tables(parts).combine_chunks()
-
-    keys = [*_WINDOW, "shard"]
-    grouped = pieces.drop("aln_id", "n_shards", "split_groups").groupBy(*keys)
-    return grouped.cogroup(windows.select(*keys, "window_bases").groupBy(*keys)).applyInArrow(summarise, schema)
+    pieces: DataFrame
+    windows: DataFrame
+    has_split_groups: bool
 
 
 def _deep_windows(reads: DataFrame, group: Column, bases_per_shard: int) -> DataFrame:
     """The windows that need more than one shard, with `n_shards` and the `split_groups` that fill more than one."""
-    load = F.expr(f"sum(least(end_pos - pos + 1, {WIDE_WINDOW})) / {bases_per_shard} AS load")
     return (
-        reads.groupBy(bin_of(F.col("pos"), WIDE_WINDOW).alias("window_no"), "contig", group.alias("group"))
-        .agg(load)
+        cut_at_windows(aligned_segments(reads), WIDE_WINDOW)
+        .groupBy(*_WINDOW, group.alias("group"))
+        .agg((F.sum("length") / bases_per_shard).alias("load"))
         .groupBy(*_WINDOW)
         .agg(F.expr("ceil(sum(load)) AS n_shards"), F.expr("collect_list(if(load > 1, group, NULL)) AS split_groups"))
         .where("n_shards > 1")
     )
 
 
-def summarise_windows(
-    reads: DataFrame, genome: DataFrame, summary: WindowSummary, bases_per_shard: int = BASES_PER_SHARD
-) -> DataFrame:
-    """Summarise the aligned bases of the sound ones among placed `reads`."""
-    group = F.xxhash64(*summary.by)
+def deal_into_shards(reads: DataFrame, genome: DataFrame, by: Sequence[str], bases_per_shard: int) -> Shards:
+    """Cut the sound ones among placed reads at window borders, and give each window the shards that its pieces need."""
+    group = F.xxhash64(*by)
     windows = genome_windows(genome, WIDE_WINDOW)
     pieces = cut_at_windows(aligned_segments(reads.where(has_sound_bases())), WIDE_WINDOW)
-    pieces = pieces.select("aln_id", *_WINDOW, *summary.by, "window_offset", *summary.columns)
-
-    deep = _deep_windows(reads, group, bases_per_shard)
-    listed = fetch_if_small(deep)
-    if listed is None:
-        deep, may_be_split = materialize(deep).hint("merge"), pieces
-    elif len(listed):
-        deep = F.broadcast(reads.sparkSession.createDataFrame(listed))
-        contigs = listed.filter(pc.list_value_length(pc.field("split_groups")) > 0)["contig"].unique().to_pylist()
-        may_be_split = pieces.where(F.col("contig").isin(contigs)) if contigs else None
-    else:
-        pieces, windows = (side.withColumn("shard", F.lit(0)) for side in (pieces, windows))
-        return _summarise_shards(pieces, windows, summary, has_all_pieces=True)
-
+    deep, n_deep, is_small = store_and_measure(_deep_windows(reads, group, bases_per_shard))
+    if not n_deep:
+        undivided = {"shard": F.lit(0), "is_split": F.lit(False)}
+        return Shards(pieces.withColumns(undivided), windows.withColumns(undivided), has_split_groups=False)
     is_split = F.coalesce(F.array_contains("split_groups", group), F.lit(False))
     shard = F.pmod(F.when(is_split, F.xxhash64("aln_id")).otherwise(group), F.expr("nvl(n_shards, 1)"))
-    copies = windows.join(deep, _WINDOW, "left").selectExpr("*", "explode(sequence(0L, nvl(n_shards, 1) - 1)) AS shard")
-    whole = pieces.join(deep, _WINDOW, "left").where(~is_split).withColumn("shard", shard)
-    finished = _summarise_shards(whole, copies, summary, has_all_pieces=True)
-    if may_be_split is None:
-        return finished
-    split = may_be_split.join(deep, _WINDOW).where(is_split).withColumn("shard", shard)
-    partial = _summarise_shards(split, copies.where("size(split_groups) > 0"), summary, has_all_pieces=False)
-    return finished.unionByName(summary.merge(partial))
+    pieces, windows = (side.join(as_join_side(deep, is_small), _WINDOW, "left") for side in (pieces, windows))
+    return Shards(
+        pieces.withColumns({"shard": shard, "is_split": is_split}),
+        windows.selectExpr("*", "explode(sequence(0L, nvl(n_shards, 1) - 1)) AS shard"),
+        has_split_groups=not deep.where("size(split_groups) > 0").isEmpty(),
+    )
+
+
+def _summarise_shards(shards: Shards, summary: WindowSummary) -> DataFrame:
+    """The summary of each group in each shard, and whether it `is_partial`."""
+    by, compute = list(summary.by), summary.compute
+    labels = ["is_partial boolean", *(f"{name} string" for name in [*by, "contig"])]
+    schema = StructType.fromDDL(", ".join([*labels, summary.fields]))
+    arrow_schema = to_arrow_schema(schema)
+
+    def summarise(shard: pa.Table, under: pa.Table) -> pa.Table:
+        if not len(shard) or not len(under):
+            return arrow_schema.empty_table()
+        codes = base_codes(flatten(under["window_bases"])[0])
+        codes = np.pad(codes, (0, WIDE_WINDOW - len(codes)), constant_values=OTHER_BASE)
+        start, parts, shard = under["window_no"][0].as_py() * WIDE_WINDOW + 1, [], shard.combine_chunks()
+        for label, rows in rows_by_label(shard.select(["is_split", *by])):
+            found = pa.table(compute(shard.take(rows), GenomeWindow(start, codes, has_all_pieces=not label[0])))
+            repeated = [pa.repeat(value, len(found)) for value in (*label, under["contig"][0])]
+            parts.append(pa.table([*repeated, *found.columns], schema=arrow_schema))
+        return pa.concat_tables(parts).combine_chunks()
+
+    keys = [*_WINDOW, "shard"]
+    pieces = shards.pieces.select(*keys, "is_split", *by, "window_offset", *summary.columns).groupBy(*keys)
+    return pieces.cogroup(shards.windows.select(*keys, "window_bases").groupBy(*keys)).applyInArrow(summarise, schema)
+
+
+def summarise_windows(
+    reads: DataFrame, genome: DataFrame, summary: WindowSummary, bases_per_shard: int = BASES_PER_SHARD
+) -> DataFrame:
+    """Summarise the aligned bases of the sound ones among placed `reads`, whose bases are read once."""
+    shards = deal_into_shards(reads, genome, summary.by, bases_per_shard)
+    results = _summarise_shards(shards, summary)
+    if not shards.has_split_groups:
+        return results.drop("is_partial")
+    results = as_table(results)
+    whole, partial = (results.where(F.col("is_partial") == side).drop("is_partial") for side in (False, True))
+    return whole.unionByName(summary.merge(partial))

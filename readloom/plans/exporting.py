@@ -29,9 +29,9 @@ def export_sam(alignments: DataFrame, read_groups: DataFrame, genome: DataFrame,
 def export_cohort_vcf(calls: DataFrame, folder: str) -> DataFrame:
     """Write one `vcf` of all samples' current calls at the sites where any is variant, and return its lines."""
     samples = text_array(distinct_names(calls, "sample_name")).alias("samples")
-    sites = vcf.gather_sites(current_calls(calls).select(*SITE, "sample_name", "gt", "dp")).where("allele_count > 0")
-    lines = materialize(sites.select("*", samples).select(*SITE, vcf.vcf_line()))
-    replace(vcf.vcf_text(lines, calls.sparkSession.range(1).select(samples)), f"{folder}/vcf", TEXT)
+    sites = vcf.gather_sites(current_calls(calls).select(*SITE, "sample_name", "gt", "dp"), vcf.BRIEF)
+    lines = materialize(sites.where("allele_count > 0").select("*", samples).select(*SITE, vcf.vcf_line(vcf.BRIEF)))
+    replace(vcf.vcf_text(lines, calls.sparkSession.range(1).select(samples), lines, vcf.BRIEF), f"{folder}/vcf", TEXT)
     return lines
 
 

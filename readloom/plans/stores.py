@@ -6,55 +6,45 @@ from pyspark.sql import functions as F
 from readloom.operators.known import SITES_CATALOG, in_catalog, known_alleles, merge_catalog
 from readloom.operators.progress import CHUNK
 from readloom.schemas import ALIGNMENTS, column_names
-from readloom.sinks.output import replace, replace_partitions
+from readloom.sinks.output import replace
 from readloom.sinks.versions import NumberedFolders
-from readloom.sources.files import read_stored
 from readloom.sources.vcf import bad_vcf_lines, parse_vcf, split_alleles
-from readloom.workspace import broadcast_if_small, exists, materialize, run_together
+from readloom.workspace import broadcast_if_small, materialize, run_together
 
 ATTEMPT = [*CHUNK, "written_at"]
-N_SHARDS = 16
-_SHARD = ["run_name", "shard"]
 
 
 class ChunkStore:
     """Alignments by chunk, in which a chunk's latest attempt replaces all of its earlier rows.
 
-    A run's chunks are hashed into `n_shards` folders, which must stay the same for the life of the store.
-    A delivery rewrites only the folders of the chunks that it replaces.
+    A delivery adds one folder of `records` and then one to the log of `attempts`, which is its commit. Readers take
+    each chunk from the folder that the log names, so no stored file is ever rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_shards: int = N_SHARDS):
-        self._spark = spark
-        self._records = f"{folder}/records"
-        self._attempts = NumberedFolders(
-            spark, f"{folder}/attempts", "run_name string, sample_chunk string, written_at timestamp"
-        )
-        self._shard = F.pmod(F.hash("sample_chunk"), F.lit(n_shards)).alias("shard")
-
-    def _stored(self) -> DataFrame:
-        return read_stored(self._spark, self._records, f"{ALIGNMENTS}, shard int")
+    def __init__(self, spark: SparkSession, folder: str):
+        self._records = NumberedFolders(spark, f"{folder}/records", ALIGNMENTS)
+        log = "run_name string, sample_chunk string, written_at timestamp, stored_in bigint"
+        self._attempts = NumberedFolders(spark, f"{folder}/attempts", log)
 
     def apply(self, delivered: DataFrame) -> None:
         """Store each delivered chunk's latest attempt, unless the store has this one or a later one.
 
-        Attempts are logged after their rows are written, so a delivery that was stopped can be applied again.
+        A delivery that was stopped has changed nothing for readers, and can be applied again.
         """
         attempts = materialize(delivered.select(*ATTEMPT).distinct())
         logged = self._attempts.read().groupBy(*CHUNK).agg(F.max("written_at").alias("stored_at"))
         latest = attempts.groupBy(*CHUNK).agg(F.max("written_at").alias("written_at")).join(logged, CHUNK, "left")
         winners = broadcast_if_small(latest.where("stored_at IS NULL OR written_at > stored_at").select(*ATTEMPT))
-        rows = delivered.join(winners, ATTEMPT, "left_semi").select(*column_names(ALIGNMENTS), self._shard)
-        if exists(self._spark, self._records):
-            touched = self._stored().join(winners.select("run_name", self._shard), _SHARD, "left_semi")
-            rows = rows.unionByName(touched.join(winners, CHUNK, "left_anti"))
-        replace_partitions(rows.hint("rebalance", *_SHARD), self._records, _SHARD)
-        self._attempts.write(attempts, len(self._attempts.versions()))
+        version = len(self._records.versions())
+        self._records.write(delivered.join(winners, ATTEMPT, "left_semi").select(*column_names(ALIGNMENTS)), version)
+        entries = attempts.join(winners.withColumn("stored_in", F.lit(version).cast("bigint")), ATTEMPT, "left")
+        self._attempts.write(entries, len(self._attempts.versions()))
 
     def read(self) -> DataFrame:
         """The stored rows, with the number of attempts that their chunk has had as `attempt_no`."""
-        counts = self._attempts.read().groupBy(*CHUNK).agg(F.expr("int(count(DISTINCT written_at)) AS attempt_no"))
-        return self._stored().drop("shard").join(broadcast_if_small(counts), CHUNK)
+        attempt_no = F.expr("int(count(DISTINCT written_at)) AS attempt_no")
+        current = self._attempts.read().groupBy(*CHUNK).agg(F.max("stored_in").alias("version"), attempt_no)
+        return self._records.read().join(broadcast_if_small(current), [*CHUNK, "version"]).drop("version")
 
 
 def load_attempts(alignments: DataFrame, folder: str) -> DataFrame:

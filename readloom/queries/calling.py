@@ -6,13 +6,13 @@ from readloom.operators import genotypes
 from readloom.operators.alignment_quality import lower_doubtful_qualities
 from readloom.operators.duplicates import find_survivors, mark_duplicates
 from readloom.operators.filters import flag_failed_filters
-from readloom.operators.pileup import cap_depth, pile_up, pileup_reads
+from readloom.operators.pileup import cap_depth, pile_up
 from readloom.operators.recalibration import usable_counts
 from readloom.plans import calling, routes
 from readloom.sinks.output import JobOutput
 from readloom.sources.intervals import KNOWN_INDELS_LIST, parse_intervals
 from readloom.sources.tables import read_table, read_tables, read_tagged_alignments
-from readloom.workspace import materialize, new_folder
+from readloom.workspace import new_folder
 
 _ALIGNED_BASES = ["aln_id", "flag", "contig", "pos", "cigar", "seq", "qual"]
 
@@ -57,25 +57,31 @@ def call_snps_and_indels(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _reads_and_genome(spark, data_dir)
     calls = genotypes.call_raw_snps(*inputs).unionByName(genotypes.call_raw_indels(*inputs))
     stored = calling.store_raw_calls(calls, JobOutput(new_folder(spark, "calls"), inputs[0]))
-    return flag_failed_filters(stored).drop("call_id", "called_at")
+    return flag_failed_filters(stored).drop("call_id", "called_at", "pl")
 
 
 def read_bias_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each variant rests on worse bases, worse mapped reads or read ends."""
-    return genotypes.measure_read_biases(*_reads_and_genome(spark, data_dir))
+    tests = (f"t_{name}" for name in genotypes.BIAS_MEASURES)
+    measured = genotypes.measure_read_biases(*_reads_and_genome(spark, data_dir))
+    return measured.select("sample_name", "contig", "pos", "ad_ref", "ad_alt", *tests)
+
+
+def filter_biased_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each sample's VCF without the SNPs whose support is biased; one row per SNP, with the tests it fails."""
+    return calling.filter_biased(*_reads_and_genome(spark, data_dir), new_folder(spark, "unbiased"))
 
 
 def call_deduplicated_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's variants over all its runs, after duplicates are marked afresh."""
     tagged, genome = _reads_and_genome(spark, data_dir)
-    return genotypes.call_confident_variants(mark_duplicates(tagged, find_survivors(tagged)), genome)
+    return genotypes.call_confident_variants(mark_duplicates(tagged, find_survivors(tagged)), genome).drop("pl")
 
 
 def call_well_aligned_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's variants once doubtfully aligned bases count for less, which spares false SNPs beside indels."""
     tagged, genome = _reads_and_genome(spark, data_dir)
-    reads = pileup_reads(tagged).select(*_ALIGNED_BASES, "sample_name", "mapq")
-    return genotypes.call_confident_variants(materialize(lower_doubtful_qualities(reads, genome)), genome)
+    return genotypes.call_confident_variants(calling.with_alignment_quality(tagged, genome), genome).drop("pl")
 
 
 def detect_variants_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +96,7 @@ def recalibrate_and_call_regions(spark: SparkSession, data_dir: str) -> DataFram
         spark, data_dir, "alignments", "recal_counts", "read_groups", "genome_tiles"
     )
     calls = calling.recalibrate_and_call(rows, usable_counts(counts), read_groups, genome, new_folder(spark, "calls"))
-    return calls.drop("call_id", "called_at")
+    return calls.drop("call_id", "called_at", "pl")
 
 
 def fastq_to_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +107,14 @@ def fastq_to_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.reads_to_variants(sheet, lambda: records, genome, read_groups, catalogs, new_folder(spark, "run"))
 
 
+def fastq_to_snp_indel_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages from FASTQ to one VCF of SNPs and left-shifted indels; one row per run, sample and variant."""
+    sheet, records, *others = read_tables(
+        spark, data_dir, "sample_sheet", "fastq_records", "genome_tiles", "read_groups", "known_variants"
+    )
+    return routes.reads_to_snps_and_indels(sheet, lambda: records, *others, new_folder(spark, "run"))
+
+
 def alignments_to_filtered_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages from alignments to filtered VCF, with recalibration; one row per passing call."""
     rows, read_groups, lines, catalogs, genome = read_tables(

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators import kmers, placement, sheets
 from readloom.operators.gapped import align_gapped
-from readloom.operators.genome import describe_contigs, genome_windows
+from readloom.operators.genome import describe_contigs
 from readloom.operators.reads import valid_reads
 from readloom.plans import aligning
+from readloom.sinks.index import GenomeIndex
 from readloom.sources.sam import SAM_FIELDS
 from readloom.sources.tables import read_table, read_tables
-from readloom.workspace import materialize, new_folder, run_together
+from readloom.workspace import materialize, new_folder
 
 
 def _placement_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     records, genome = read_tables(spark, data_dir, "fastq_records", "genome_tiles")
-    return valid_reads(records), kmers.index_genome(genome), genome_windows(genome)
+    return valid_reads(records), *GenomeIndex.of(genome)
 
 
 def genome_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def genome_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_kmer_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the genome's index of 16-base words; one row per occurrence."""
     index = aligning.build_index(read_table(spark, data_dir, "genome_tiles"), new_folder(spark, "index"))
-    return index.select("contig", "pos", kmers.kmer_text().alias("kmer"), "n_occurrences")
+    return index.kmers.select("contig", "pos", kmers.kmer_text().alias("kmer"), "n_occurrences")
 
 
 def place_reads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +51,9 @@ def align_reads_gapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _first_stage(spark: SparkSession, data_dir: str, gapped: bool) -> DataFrame:
     sheet, records, genome = read_tables(spark, data_dir, "sample_sheet", "fastq_records", "genome_tiles")
-    checked = sheets.check_sheet(sheet, sheets.count_records(records))
-    entries, index = run_together(
-        spark, lambda: materialize(sheets.ok_entries(checked)), lambda: kmers.index_genome(genome)
-    )
+    entries = materialize(sheets.ok_entries(sheets.check_sheet(sheet, sheets.count_records(records))))
     listed = sheets.listed_records(records, entries)
-    stored = aligning.align_runs(listed, entries, genome, index, new_folder(spark, "aligned"), gapped=gapped)
+    stored = aligning.align_runs(listed, entries, GenomeIndex.of(genome), new_folder(spark, "aligned"), gapped=gapped)
     origin = ["file_name", "read_no", "run_name", "rg", "read_name"]
     return stored.select(*origin, "chr_bucket", "contig", "pos", "mapq", "cigar", "flag", "seq", "qual")
 
@@ -73,5 +71,4 @@ def align_run_gapped(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_chunks_min_mapq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align all lanes as one run and keep the confident placements by chunk; one row of counts per chunk."""
     records, genome = read_tables(spark, data_dir, "fastq_records", "genome_tiles")
-    index = kmers.index_genome(genome)
-    return aligning.map_chunks(records, genome, index, new_folder(spark, "mapped"), run_name="all_lanes")
+    return aligning.map_chunks(records, GenomeIndex.of(genome), new_folder(spark, "mapped"), run_name="all_lanes")

@@ -32,8 +32,7 @@ FROM chunks"""
 
 SPLIT_LANE_FASTQ = """
 SELECT file_name, read_no, printf('%s_R%d.fastq.%04d', lane, mate, n // 1000) AS chunk_file,
-    (n % 1000)::INT AS place_no, coalesce(header_line, '') AS header_line, coalesce(seq, '') AS seq,
-    coalesce(plus_line, '') AS plus_line, coalesce(qual, '') AS qual
+    (n % 1000)::INT AS place_no, replace(coalesce(COLUMNS('header_line|seq|plus_line|qual'), ''), chr(10), ' ')
 FROM (SELECT *, row_number() OVER (PARTITION BY lane, mate ORDER BY file_name, read_no) - 1 AS n FROM fastq_records)"""
 
 _MATES = f"""{RECORDS}, mates AS (

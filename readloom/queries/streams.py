@@ -18,7 +18,7 @@ def stream_pair_mates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_place_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of placed reads per lane and contig."""
     genome, folder = read_table(spark, data_dir, "genome_tiles"), new_folder(spark, "placing")
-    job = ReadPlacement(genome, build_index(genome, f"{folder}/index"), folder)
+    job = ReadPlacement(build_index(genome, f"{folder}/index"), folder)
     return job.catch_up(stream_table(spark, data_dir, "fastq_records"))
 
 

@@ -19,6 +19,8 @@ GENOME_TILES = "contig string, tile_no bigint, seq string"
 
 KMER_INDEX = "contig string, pos int, kmer_code bigint, n_occurrences int"
 
+GENOME_WINDOWS = "contig string, window_no bigint, window_bases binary"
+
 ALIGNMENTS = (
     "aln_id bigint, run_name string, sample_chunk string, read_name string, flag int, contig string, pos int, "
     "mapq int, cigar string, mate_contig string, mate_pos int, tlen int, seq string, qual string, rg string, "
@@ -44,7 +46,7 @@ RAW_CALLS = (
     "alt_rev int, rms_mapq int, gt string, pl array<int>, called_at timestamp, confirmed boolean"
 )
 
-SHEET_REPORT = "lane string, forward_file string, reverse_file string, status string, run_name string"
+SHEET_REPORT = "lane string, forward_file string, reverse_file string, status string, chunk_size int, run_name string"
 
 VARIANTS = (
     "run_name string, chr_bucket string, sample_name string, contig string, pos int, ref_allele string, "
@@ -56,6 +58,8 @@ FILTERED_CALLS = (
     "gt string, qual double, dp bigint, rms_mapq double"
 )
 
+FLAGGED_VARIANTS = VARIANTS.replace("chr_bucket string, ", "")
+
 # Wide enough for delivered calls and for those that this library writes.
 CALL_FILES = (
     f"call_id bigint, {FILTERED_CALLS}, ref_fwd bigint, ref_rev bigint, alt_fwd bigint, alt_rev bigint, "

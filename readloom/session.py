@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Deep contigs and copied reads make hot join keys; split them even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The stored genome index is sorted within its buckets; this lets a join rely on that.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Bases are ASCII, and the ICU case tables take seconds to load in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",

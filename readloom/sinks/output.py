@@ -41,6 +41,14 @@ def run_folders(spark: SparkSession, path: str, unit: str = "run_name") -> dict[
     return {"" if name == _UNNAMED else unquote(name): folder for name, folder in found.items()}
 
 
+def folder_of_run(spark: SparkSession, path: str, run_name: str | None) -> str:
+    """A run's own subfolder, if the data set is divided by run and a run is named; else the data set itself."""
+    stored = {} if run_name is None else run_folders(spark, path)
+    if stored and run_name not in stored:
+        raise FileNotFoundError(f"{path} holds no run {run_name}.")
+    return stored.get(run_name, path)
+
+
 def replace(frame: DataFrame, path: str, layout: dict = PARQUET, partition_by: Sequence[str] = ()) -> None:
     """Write a data set in place of its earlier content."""
     frame.write.partitionBy(*partition_by).save(path, mode="overwrite", partitionOverwriteMode="static", **layout)
@@ -78,22 +86,20 @@ class JobOutput:
         return f"{self.folder}/{name}"
 
     def write(self, name: str, frame: DataFrame, layout: dict = PARQUET, partition_by: Sequence[str] = ()) -> None:
-        """Replace all that the job's runs had in a data set, even where they now have no rows.
+        """Replace all that the job's runs had in a data set, even where they now have no rows, in one pass."""
+        self._empty(name)
+        frame.write.partitionBy(self._unit, *partition_by).save(self.path(name), mode="append", **layout)
 
-        New runs are written together; each run that is written again takes a pass of its own.
-        """
-        stored = run_folders(self.spark, self.path(name), self._unit)
-        repeated = [run for run in stored if run in self.runs]
-        for run in repeated:
-            replace(frame.where(self._run == run).drop(self._unit), stored[run], layout, partition_by)
-        if not repeated or len(repeated) < len(self.runs):
-            first_time = frame.where(~self._run.isin(repeated)) if repeated else frame
-            first_time.write.partitionBy(self._unit, *partition_by).save(self.path(name), mode="append", **layout)
+    def _empty(self, name: str) -> None:
+        """Overwrite the subfolders that the job's runs have in a data set with no rows, which leaves no part file."""
+        nothing = self.spark.range(0).selectExpr("id", "id AS part")
+        for run, folder in run_folders(self.spark, self.path(name), self._unit).items():
+            if run in self.runs:
+                replace(nothing, folder, partition_by=["part"])
 
     def withdraw(self, name: str) -> None:
         """Make a text list of finished work say that nothing of the job's runs is finished, before they are redone."""
-        if not self._is_new:
-            self.write(name, self._source.select(self._unit, F.lit("").alias("line")).limit(0), TEXT)
+        self._empty(name)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The rows of the job's runs in a Parquet data set."""
@@ -117,36 +123,36 @@ class StageOutput(JobOutput):
     def __init__(self, folder: str, tasks: DataFrame, keep_finished: bool = False):
         super().__init__(folder, tasks)
         self.tasks = tasks.select(*TASK)
-        self._keep_finished = keep_finished
+        self.keep_finished = keep_finished
 
     def __enter__(self) -> "StageOutput":
-        if not self._keep_finished:
+        if not self.keep_finished:
             self.withdraw("keys")
         return self
 
     def __exit__(self, failure_type, *_) -> None:
-        if failure_type is not None:
-            return
-        if self._keep_finished:
-            self._key_lines(self.tasks).write.partitionBy("run_name").save(self.path("keys"), mode="append", **TEXT)
-        else:
-            self.state_keys(self.tasks)
+        if failure_type is None:
+            self.add_keys(self.tasks)
+
+    def add_keys(self, finished: DataFrame) -> None:
+        """Add the key lines of some tasks to those that are stored."""
+        lines = finished.repartition("run_name").select("run_name", stage_key())
+        lines.write.partitionBy("run_name").save(self.path("keys"), mode="append", **TEXT)
 
-    @staticmethod
-    def _key_lines(tasks: DataFrame) -> DataFrame:
-        return tasks.repartition("run_name").select("run_name", stage_key())
+    def own_runs(self, frame: DataFrame) -> DataFrame:
+        """The rows of the runs that have a task here. A restart sees finished runs too, and must leave them alone."""
+        return frame.where(self._run.isin(self.runs)) if self.keep_finished else frame
 
-    def state_keys(self, finished: DataFrame) -> None:
-        """Make the key lines of the stage's runs name exactly the `finished` tasks."""
-        self.write("keys", self._key_lines(finished), TEXT)
+    def write(self, name: str, frame: DataFrame, layout: dict = PARQUET, partition_by: Sequence[str] = ()) -> None:
+        super().write(name, self.own_runs(frame), layout, partition_by)
 
     def own_rows(self, bucketed: DataFrame) -> DataFrame:
         """The rows that this stage may write, leaving out those of buckets that are to be kept."""
-        return bucketed.join(self.tasks, TASK, "left_semi") if self._keep_finished else bucketed
+        return bucketed.join(self.tasks, TASK, "left_semi") if self.keep_finished else bucketed
 
     def write_buckets(self, name: str, frame: DataFrame, layout: dict = PARQUET) -> None:
         """Write a data set with one folder per run and bucket."""
-        if self._keep_finished:
+        if self.keep_finished:
             replace_partitions(frame, self.path(name), TASK, layout)
         else:
             self.write(name, frame, layout, ["chr_bucket"])

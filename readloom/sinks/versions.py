@@ -81,6 +81,10 @@ class UpsertTable:
             rows = self._newest(rows.withColumn("version", F.lit(batch_id)).unionByName(self._since_snapshot()))
         self._folders.write(rows, batch_id)
 
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that one batch has written."""
+        return self._folders.read([batch_id]).drop("version")
+
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
         return self._newest(self._since_snapshot())

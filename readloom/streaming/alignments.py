@@ -1,11 +1,15 @@
 """Streams over alignments as their chunks are delivered."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from readloom.functions import cigar, flags
-from readloom.functions.coordinates import BUCKETS, REGION_WIDTH
+from readloom.functions.coordinates import REGION_WIDTH
 from readloom.operators.alignments import CONFIDENT_MAPQ, mapped_in_buckets, with_read_group, with_regions
 from readloom.operators.progress import TASK
 from readloom.schemas import BUCKETED_ALIGNMENTS
@@ -15,16 +19,26 @@ from readloom.streaming.job import StreamJob
 
 
 class ChromosomeIngest(StreamJob):
-    """Appends mapped records to `alignments` by run and bucket, each once however often it is delivered."""
+    """Appends mapped records to `alignments` by run and bucket, each once however often it is delivered.
+
+    A task drops the copies that it sees before the shuffle. Records are then spread evenly by their identity, and are
+    written from there, so that a deep bucket has as many writers as its share of the rows asks for.
+    """
 
     IDENTITY = ["run_name", "sample_chunk", "read_name", "flag", "contig", "pos"]
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        # Enough writers per bucket that the cluster stays busy even if one bucket has a large share of a batch.
-        n_writers = max(1, 4 * self.spark.sparkContext.defaultParallelism // len(BUCKETS))
-        records = mapped_in_buckets(arrivals).dropDuplicates(self.IDENTITY)
-        gathered = records.repartition(*TASK, F.pmod(F.hash("read_name"), F.lit(n_writers)))
-        return {"alignments": self.files(gathered, "alignments").partitionBy(*TASK)}
+        identity = self.IDENTITY
+
+        def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                numbered = pa.table(batch.select(identity)).append_column("row", pa.array(np.arange(len(batch))))
+                firsts = numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])
+                yield batch.take(firsts["row_min"].to_numpy())
+
+        mapped = mapped_in_buckets(arrivals)
+        records = mapped.mapInArrow(first_copies, mapped.schema).dropDuplicates(identity)
+        return {"alignments": self.files(records, "alignments").partitionBy(*TASK)}
 
     def result(self) -> DataFrame:
         return read_stored(self.spark, f"{self.folder}/alignments", BUCKETED_ALIGNMENTS)
@@ -33,7 +47,8 @@ class ChromosomeIngest(StreamJob):
 class HourlyProgress(StreamJob):
     """Keeps the table `hours` of each run's output by the hour it was written in; late rows correct their hour.
 
-    A stream can't count distinct values. So it counts by chunk into the table `chunks`, which is then added up.
+    A stream can't count distinct values. So it counts by chunk into the table `chunks`, from which the
+    hours that a batch has changed are added up again.
     """
 
     KEYS = ["run_name", "hour_start"]
@@ -53,7 +68,9 @@ class HourlyProgress(StreamJob):
     def _store(self, changed_chunks: DataFrame, batch_id: int) -> None:
         self._chunks.upsert(changed_chunks, batch_id)
         sums = [*(F.sum(name).alias(name) for name in self.COUNTS), F.count("*").alias("n_chunks")]
-        self._hours.upsert(self._chunks.read().groupBy(*self.KEYS).agg(*sums), batch_id)
+        changed = self._chunks.written_by(batch_id).select(*self.KEYS).distinct()
+        chunks = self._chunks.read().join(changed, self.KEYS, "left_semi")
+        self._hours.upsert(chunks.groupBy(*self.KEYS).agg(*sums), batch_id)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         chunks = (

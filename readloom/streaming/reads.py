@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from readloom.operators.alignments import CONFIDENT_MAPQ
-from readloom.operators.genome import genome_windows
 from readloom.operators.placement import place_singly
 from readloom.operators.reads import first_mates, invalid_records, mate_columns, valid_reads
+from readloom.sinks.index import GenomeIndex
 from readloom.sinks.versions import NumberedFolders, UpsertTable
 from readloom.streaming.job import StreamJob
 
@@ -46,15 +46,15 @@ class ReadPlacement(StreamJob):
         "n_mismatches": "sum(nvl(mismatches, 0))",
     }
 
-    def __init__(self, genome: DataFrame, index: DataFrame, folder: str):
-        super().__init__(genome.sparkSession, folder)
-        self._windows, self._index = genome_windows(genome), index
+    def __init__(self, index: GenomeIndex, folder: str):
+        super().__init__(index.kmers.sparkSession, folder)
+        self._index = index
         self.placements = NumberedFolders(self.spark, f"{folder}/placements", self.PLACEMENTS)
         counts = ", ".join(["lane string, contig string", *(f"{name} bigint" for name in self.MEASURES)])
         self._counts = NumberedFolders(self.spark, f"{folder}/counts", counts)
 
     def _place(self, batch: DataFrame, batch_id: int) -> None:
-        placed = place_singly(valid_reads(batch), self._index, self._windows).withColumn("n_bases", F.length("seq"))
+        placed = place_singly(valid_reads(batch), *self._index).withColumn("n_bases", F.length("seq"))
         self.placements.write(placed.select(*self.placements.schema.names), batch_id)
         by_contig = self.placements.read([batch_id]).fillna("*", ["contig"]).groupBy("lane", "contig")
         self._counts.write(by_contig.agg(*(F.expr(sql).alias(name) for name, sql in self.MEASURES.items())), batch_id)

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +44,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full; a catalog would take a relative one to lie in its warehouse."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, located = _locate(spark, pattern)
@@ -120,25 +125,36 @@ def _row_bytes(frame: DataFrame) -> Column:
     return sum(contents, F.lit(8 * len(frame.columns) + 8).cast("long"))
 
 
-def store_and_measure(frame: DataFrame) -> tuple[DataFrame, int, bool]:
+def _size(frame: DataFrame) -> list[Column]:
+    return [F.count("*").alias("rows"), F.coalesce(F.sum(_row_bytes(frame)), F.lit(0)).alias("size")]
+
+
+def _fits_broadcast(rows: int, size: int, max_rows: int | None = None) -> bool:
+    return rows <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows) and size <= MAX_BROADCAST_BYTES
+
+
+def store_and_measure(frame: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, int, bool]:
     """Compute the rows once; return them as a table, their number, and whether they are few enough to broadcast."""
     seen = Observation()
-    stored = as_table(frame.observe(seen, F.count("*").alias("rows"), F.sum(_row_bytes(frame)).alias("bytes")))
-    rows, size = seen.get["rows"], seen.get["bytes"] or 0
-    return stored, rows, rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
+    stored = as_table(frame.observe(seen, *_size(frame)))
+    measured = seen.get
+    return stored, measured["rows"], _fits_broadcast(**measured, max_rows=max_rows)
 
 
-def fetch_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table | None:
-    """All rows of a narrow frame, or None if it has more than can be broadcast."""
-    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
-    rows = frame.limit(max_rows + 1).toArrow()
-    return rows if len(rows) <= max_rows and rows.nbytes <= MAX_BROADCAST_BYTES else None
+def as_join_side(stored: DataFrame, is_small: bool) -> DataFrame:
+    """Mark a measured table for a broadcast or for a shuffled join."""
+    return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Store a join side once. It is broadcast if its measured size allows that, and else left to a shuffled join."""
     stored, _, is_small = store_and_measure(frame)
-    return F.broadcast(stored) if is_small else stored.hint("merge")
+    return as_join_side(stored, is_small)
+
+
+def broadcast_table_if_small(table: DataFrame) -> DataFrame:
+    """Like `broadcast_if_small`, for rows that are stored already and so need only be measured."""
+    return as_join_side(table, _fits_broadcast(*table.agg(*_size(table)).first()))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

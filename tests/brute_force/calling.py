@@ -9,7 +9,7 @@ from itertools import groupby
 
 from tests.brute_force import terms
 from tests.brute_force.alignments import marked, rejection, with_key
-from tests.brute_force.calls import GENOTYPES, flagged, variants
+from tests.brute_force.calls import GENOTYPES, fisher, flagged, variants
 from tests.brute_force.reads import aligned_run
 from tests.brute_force.realignment import cleaned
 from tests.brute_force.recalibration import marked_and_realigned, observations, recalibrated, usable
@@ -99,6 +99,30 @@ def read_bias_tests(tables):
         yield *site["sample_name contig pos ad_ref ad_alt"], *tests
 
 
+def student_tail(t, degrees):
+    """Half the incomplete beta function, as a plain power series in whichever argument makes that short."""
+    if t is None or t <= 0:
+        return 1.0
+    a, b, x = (degrees / 2, 0.5, degrees / (degrees + t * t)) if t > 2 else (0.5, degrees / 2, t * t / (degrees + t * t))
+    series = [1.0]
+    while series[-1] > 1e-19:
+        series.append(series[-1] * x * (a + b + len(series) - 1) / (a + len(series)))
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    share = math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / a * math.fsum(series)
+    return max(1e-300, (share if t > 2 else 1 - share) / 2)
+
+
+def filter_biased_calls(tables):
+    sites = [site.but(run_name="", call_id=0) for site in variants(genotypes(tables, tagged(tables)))]
+    statistics_of = {row[:3]: row[5:] for row in read_bias_tests(tables)}
+    for site in flagged(sites):
+        chances = [student_tail(t, site.ad_ref + site.ad_alt - 2) for t in statistics_of[site[VARIANT][:3]]]
+        failed = [site.status] * (site.status != "PASS")
+        failed += ["quality_bias"] * (chances[0] < 1e-100) + ["end_bias"] * (chances[2] < 0.0001)
+        p_strand = fisher(*site["ref_fwd ref_rev alt_fwd alt_rev"])
+        yield *site[VARIANT][:5], site.gt, p_strand, *chances, ";".join(failed) or "PASS"
+
+
 def indel_support(rows):
     """(sample, contig, anchor, inserted, deleted length, spanning rows, showing rows) of each indel in two rows."""
     for key, track in grouped(evidence(rows), "sample contig").items():

@@ -7,6 +7,8 @@ import pytest
 from readloom import commands
 from readloom.__main__ import main
 from readloom.plans import cleaning
+from readloom.sources import files
+from readloom.sources.fastq import read_fastq
 from readloom.sources.lines import read_lines
 from tests.brute_force import calling, formats, reads, recalibration, terms
 from tests.brute_force.terms import grouped
@@ -40,7 +42,7 @@ def vcf_calls(*folders):
         header, *sites = [line.split("\t") for line in lines if not line.startswith("##")]
         assert sites == sorted(sites, key=lambda site: (terms.contig_order(site[0]), int(site[1])))
         for site in sites:
-            called = [(name, field[:3]) for name, field in zip(header[9:], site[9:], strict=True) if field != "./.:."]
+            called = [(name, field[:3]) for name, field in zip(header[9:], site[9:], strict=True) if field[0] != "."]
             found += [(name, site[0], int(site[1]), site[3], site[4], gt) for name, gt in called]
     return found
 
@@ -84,6 +86,18 @@ def test_line_numbers_survive_splits_and_compression(spark, tmp_path, configure)
     assert_same_rows(found, [(f"file:{path}", number, line) for path in paths for number, line in enumerate(lines)])
 
 
+@pytest.mark.parametrize("split_bytes", [70, 900])
+def test_records_are_put_together_across_splits_without_a_shuffle(spark, tmp_path, configure, capsys, split_bytes):
+    lines = [f"@{'x' * (n * n % 90)}{n}" * (n % 7 > 0) for n in range(62)]
+    paths = [write_lines(tmp_path / name, [f"{line}\r" for line in lines]) for name in ("a+b 1%.fastq", "c.fastq.gz")]
+    configure({"files.maxPartitionBytes": str(split_bytes), "execution.arrow.maxRecordsPerBatch": "7"})
+    found = read_fastq(spark, str(tmp_path))
+    records = [(*lines[start : start + 4], None, None)[:4] for start in range(0, len(lines), 4)]
+    assert_same_rows(rows_of(found), [(f"file:{path}", n, *record) for path in paths for n, record in enumerate(records)])
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_imports_read_files_like_the_lines_they_hold(spark, tables, tmp_path):
     for (name,), lines in grouped(sorted(tables.inbox_lines, key=lambda line: line.line_no), "file_name").items():
         write_lines(tmp_path / name, [line.line_text for line in lines])
@@ -112,7 +126,7 @@ def test_the_command_line_splits_lanes_into_one_folder_without_altering_text(spa
     assert listed == ["B\tB_R1.fastq.0000\tB_R2.fastq.0000", "B\tB_R1.fastq.0001\t"]
 
 
-def test_the_stages_one_by_one_lead_from_fastq_to_vcf(spark, tables, inputs, tmp_path):
+def test_the_stages_one_by_one_lead_from_fastq_to_vcf(spark, tables, inputs, tmp_path, capsys):
     chunks, index, aligned, cleaned, called = (str(tmp_path / name) for name in "abcde")
     commands.split_run(spark, inputs.sheet, chunks, RUN, chunk_size=400)
     for (lane, mate), records in grouped(reads.listed(tables), "lane mate").items():
@@ -120,6 +134,10 @@ def test_the_stages_one_by_one_lead_from_fastq_to_vcf(spark, tables, inputs, tmp
         assert all(len(part_files(folder)) == 1 and 0 < len(text_lines(folder)) <= 1600 for folder in folders)
         assert [line for folder in folders for line in text_lines(folder)] == fastq_lines(records)
 
+    files.read_chunks(spark, chunks).records.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and "Exchange hashpartitioning" not in plan
+
     commands.import_fasta(spark, inputs.genome, f"{tmp_path}/genome")
     genome = f"{tmp_path}/genome/tiles"
     commands.build_index(spark, genome, index)
@@ -173,6 +191,29 @@ def test_the_recalibrating_stages_lead_from_sam_to_filtered_vcf(spark, tables, i
     assert_same_rows(vcf_calls(f"{filtered}/vcf/run_name={ALIGNED_RUN}"), expected)
 
 
+def test_a_second_run_in_the_same_folders_gets_its_own_results_and_changes_no_file(spark, small_dir, tmp_path):
+    whole, out = load_tables(small_dir), str(tmp_path / "out")
+    rows, genome, known, groups = (
+        f"{small_dir}/{name}.parquet" for name in ("alignments", "genome_tiles", "known_variants", "read_groups")
+    )
+    listed = [line.line_text or "" for line in whole.interval_lists if line.list_name == "known_indels"]
+    paths = genome, write_lines(tmp_path / "intervals.list", listed), known, known, groups
+    for run in ("alder", "birch"):
+        earlier = snapshot(out)
+        commands.count_covariates(spark, rows, f"{out}/counted", *paths, run)
+        table = commands.merge_covariates(spark, f"{out}/counted/covariates", f"{out}/merged", run)
+        variants = commands.alignments_to_vcf(spark, rows, f"{out}/whole", *paths, run)
+        commands.duplicate_metrics(spark, rows, f"{out}/metrics", groups, run)
+        commands.find_targets(spark, rows, known, f"{out}/targets", run)
+    assert earlier and earlier.items() < snapshot(out).items()
+    assert {path for path in snapshot(out) if "alder" in path} <= set(earlier)
+    own = whole.but(alignments=[row for row in whole.alignments if row.run_name == "birch"])
+    bases = recalibration.observations(own, recalibration.marked_and_realigned(own))
+    counts = rows_of(table.select(*recalibration.TUPLE.split(), "n_obs", "n_mismatch", "q_empirical"))
+    assert_same_rows(counts, recalibration.summed(bases, recalibration.TUPLE))
+    assert_same_rows(rows_of(variants), calling.alignments_to_filtered_vcf(own))
+
+
 def test_a_run_name_cannot_lead_out_of_the_output_folder(spark, small_dir, inputs, tmp_path):
     stored = [f"{small_dir}/{name}.parquet" for name in ("genome_tiles", "known_variants")]
     with pytest.raises(ValueError, match="can't name a folder"):

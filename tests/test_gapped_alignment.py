@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -13,7 +14,6 @@ from readloom.queries.realignment import realign_read_consensus
 from tests.brute_force import terms
 from tests.brute_force.alignments import rejection
 from tests.brute_force.reads import with_candidates
-from tests.brute_force.realignment import penalty
 from tests.brute_force.terms import Row, other_strand
 from tests.helpers import alignment, frame, load_tables, random_bases, records_of, rows_of, tiles, write_tables
 
@@ -75,6 +75,8 @@ def test_gaps_clips_split_reads_and_lost_mates_are_found(spark, tmp_path):
         "split": (cut(1501, 1560) + "NNNN" + cut(1001, 1040, CHR2), other_strand(cut(1701, 1800))),
         "rescued": (cut(2001, 2100), other_strand(unseedable)),
         "repeat": (cut(501, 600, CHR2), other_strand(cut(801, 900, CHR2))),
+        "long_deletion": (cut(2501, 2550) + cut(2591, 2640), other_strand(cut(2801, 2900))),
+        "long_insertion": (cut(3201, 3260) + random_bases(30, 8) + cut(3261, 3320), other_strand(cut(3501, 3600))),
         "foreign": (cut(3001, 3100), random_bases(100, 9)),
     }
     records = [
@@ -89,6 +91,8 @@ def test_gaps_clips_split_reads_and_lost_mates_are_found(spark, tmp_path):
     assert len(found) == len(records) + 1
     assert found["deletion", "R1", 0][f"{place} mapq mate_pos tlen"] == (99, "chr1", 951, "50M3D50M", 60, 1201, 350)
     assert found["insertion", "R1", 0][f"{place} tlen"] == (83, "chr1", 961, "40M2I58M", -358)
+    assert re.fullmatch("[0-9]+M40D[0-9]+M", found["long_deletion", "R1", 0].cigar)
+    assert re.fullmatch("[0-9]+M30I[0-9]+M", found["long_insertion", "R1", 0].cigar)
     assert found["adapter", "R1", 0][place] == (99, "chr1", 101, "80M20S")
     assert found["split", "R1", 0][place] == (99, "chr1", 1501, "60M44S")
     assert found["split", "R1", 1][place] == (2048 + 97, "chr2", 1001, "64S40M")
@@ -97,6 +101,7 @@ def test_gaps_clips_split_reads_and_lost_mates_are_found(spark, tmp_path):
     assert found["foreign", "R1", 0]["flag mapq"] == (73, 0)
     assert found["foreign", "R2", 0][f"{place} mapq"] == (133, None, 0, None, 0)
     stored = records_of(align_run_gapped(spark, folder))
+    found["split", "R1", 1].flag = 256 + 97
     assert sorted(row[place] for row in stored) == sorted(row[place] for row in found.values() if row.contig)
 
 
@@ -118,7 +123,7 @@ def test_every_valid_read_gets_one_consistent_primary_record(spark, awkward_dir)
         assert (other_strand(row.seq) if row.flag & 16 else row.seq) == reads[row["file_name read_no"]].seq
 
 
-def test_one_gapped_read_shows_the_others_their_deletion(spark, tmp_path):
+def test_one_gapped_read_shows_the_others_their_deletion_among_many_bystanders(spark, tmp_path):
     def carrier(first, last):
         return cut(first, 1000) + cut(1004, last)
 
@@ -132,6 +137,13 @@ def test_one_gapped_read_shows_the_others_their_deletion(spark, tmp_path):
         alignment(7, 971, "60M", cut(971, 1030)),
         alignment(8, 951, "60M", carrier(951, 1013), flag=1024),
         alignment(9, 951, "60M", carrier(951, 1013), run_name="other"),
+        alignment(10, 951, "60M", carrier(951, 1013)),
+        alignment(11, 501, "20M450N40M", cut(501, 520) + carrier(971, 1013)),
+        alignment(12, 921, "20M2I70M", cut(921, 940) + "NN" + carrier(941, 1013)),
+        alignment(13, 994, "47M5D20M", carrier(991, 1040) + cut(1046, 1065)),
+        alignment(14, 971, "30M3D37M5D20M", carrier(971, 1040) + cut(1046, 1065), run_name="two gaps"),
+        alignment(15, 951, "60M", carrier(951, 1013), run_name="two gaps"),
+        *(alignment(100 + n, 901 + n % 30, "60M", cut(901 + n % 30, 960 + n % 30), rg="L2") for n in range(500)),
     ]
     folder = write_tables(tmp_path, alignments=rows, genome_tiles=tiles(chr1=CHR1))
     changes = {row["aln_id new_pos new_cigar"] for row in records_of(realign_read_consensus(spark, folder))}
@@ -141,9 +153,23 @@ def test_one_gapped_read_shows_the_others_their_deletion(spark, tmp_path):
         (4, 991, "10M3D50M"),
         (5, 971, "30M3D30M"),
         (6, 951, "8S50M3D10M"),
+        (10, 951, "50M3D10M"),
+        (11, 501, "20M450N30M3D10M"),
+        (12, 921, "20M2I60M3D10M"),
+        (13, 991, "10M3D37M5D20M"),
+        (15, 951, "50M3D10M"),
     }
 
 
+def consensus_score(row, genome, change):
+    """What a read pays on a consensus: for mismatches, also in the consensus's insertion, for clips and other gaps."""
+    expected = {index: genome.get((row.contig, pos)) for pos, index in terms.aligned(row)}
+    for letter, _, pos, index in terms.walk(row):
+        expected |= enumerate(change.inserted, index) if (letter, pos - 1) == ("I", change.anchor_pos) else {}
+    mismatches = sum(ord(row.qual[index]) - 33 for index, base in expected.items() if row.seq[index].upper() != base)
+    return mismatches + 30 * row.cigar.count("S") + 40 * (len(re.findall("[ID]", row.cigar)) - 1)
+
+
 def test_consensus_changes_are_sound_and_better(spark, awkward_dir):
     tables = load_tables(awkward_dir)
     genome, before = terms.genome_bases(tables), {row.aln_id: row for row in tables.alignments}
@@ -152,7 +178,7 @@ def test_consensus_changes_are_sound_and_better(spark, awkward_dir):
     for change in changes:
         after = before[change.aln_id].but(pos=change.new_pos, cigar=change.new_cigar)
         assert terms.is_sound(after) and rejection(after) is None and change.score_after < change.score_before
-        assert "S" in after.cigar or change.score_after == penalty(after, genome, change.inserted)
+        assert change.score_after == consensus_score(after, genome, change)
 
 
 def alignment_qualities(row, genome):
@@ -187,7 +213,6 @@ def test_qualities_fall_to_the_posterior_of_the_alignment(spark, tmp_path):
     ]
     others = [
         alignment(5, 101, "2H3S30M1S", "NNN" + snp + "N"),
-        alignment(6, 101, "15M99N15M", snp),
         alignment(7, 101, "29M", snp),
         alignment(8, 0, None, snp, flag=4, contig=None),
     ]
@@ -200,7 +225,19 @@ def test_qualities_fall_to_the_posterior_of_the_alignment(spark, tmp_path):
         assert n_lowered == sum(old != new for old, new in zip(row.qual, qual))
     assert found[1][0][15] == "I" and max(found[2][0][-6:]) < chr(33 + 13)
     assert found[5][0] == f"III{found[1][0]}I"
-    assert found[6] == found[7] == found[8] == ("I" * 30, 0)
+    assert found[7] == found[8] == ("I" * 30, 0)
+
+
+def test_a_misaligned_tail_is_lowered_behind_any_skip_or_gap(spark, tmp_path):
+    gaps = [(size, op) for size in (28, 99, 100, 900) for op in "DN"]
+    rows = [
+        alignment(n, 941 - size, f"30M{size}{op}36M", cut(941 - size, 970 - size) + cut(971, 1000) + cut(1004, 1009))
+        for n, (size, op) in enumerate(gaps)
+    ]
+    rows.append(alignment(9, 671, "150M100I186M", cut(671, 820) + "A" * 100 + cut(821, 1000) + cut(1004, 1009)))
+    found = records_of(base_alignment_quality(spark, write_tables(tmp_path, alignments=rows, genome_tiles=tiles(chr1=CHR1))))
+    assert len(found) == len(rows)
+    assert all(max(row.new_qual[-6:]) < chr(33 + 13) and row.new_qual[15] == row.new_qual[-21] == "I" for row in found)
 
 
 def test_no_quality_ever_rises(spark, awkward_dir):

@@ -40,11 +40,19 @@ def test_error_model_beats_both_baselines_on_unseen_cycles(spark, medium_dir, tm
 
     schema = "rg string, quality int, cycle_no int, dinuc string"
     unseen = frame(spark, [("new", 10, 900, "??"), ("new", 35, 900, "??")], schema)
-    saved = PipelineModel.load(f"{tmp_path}/first/model")
+    saved = base_errors.ErrorModel.load(spark, f"{tmp_path}/first/model")
     poor, good = sorted(rows_of(base_errors.with_error_probability(unseen, saved)))
     assert 0 < good[-1] < poor[-1] < 1
 
 
+def test_each_of_thousands_of_read_groups_has_its_own_effect(spark):
+    counts = "30 AS quality", "1 AS cycle_no", "'AC' AS dinuc", "1000000L AS n_obs", "100 + 5 * id AS n_mismatch"
+    tuples = spark.range(3000).selectExpr("string(id) AS rg", *counts)
+    rows = records_of(base_errors.with_error_probability(tuples, base_errors.fit_error_model(tuples)))
+    assert len({row.p_error for row in rows}) == 3000
+    assert all(row.p_error == pytest.approx(row.n_mismatch / row.n_obs, rel=0.25) for row in rows)
+
+
 def test_learned_filter_beats_the_callers_own_quality(spark, large_dir, tmp_path):
     raw = read_table(spark, large_dir, "raw_calls")
     scored = call_quality.learn_from_laboratory(raw, f"{tmp_path}/first")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from readloom.operators.progress import STAGES
 from readloom.plans import aligning, exporting, routes, splitting
 from readloom.plans.stores import ChunkStore, VariantCatalog
+from readloom.sinks import versions
 from readloom.sources import files
 from readloom.sources.lines import files_ending
 from readloom.sources.tables import read_table, read_tables
@@ -105,13 +106,34 @@ def test_rechunking_accounts_for_every_record(spark, awkward_dir, tmp_path):
 
 
 def test_old_and_repeated_attempts_leave_the_chunk_store_as_it_is(spark, awkward_dir, tmp_path):
-    rows, store = read_table(spark, awkward_dir, "alignments"), ChunkStore(spark, str(tmp_path), n_shards=2)
+    rows, store = read_table(spark, awkward_dir, "alignments"), ChunkStore(spark, str(tmp_path))
     for delivery in (rows.where("day(written_at) = 5"), rows.where("day(written_at) = 4"), rows):
         store.apply(delivery)
     found = store.read().select("aln_id", "run_name", "sample_chunk", "written_at", "attempt_no")
     assert_same_rows(rows_of(found), alignments.replace_retried_chunks(load_tables(awkward_dir)))
 
 
+def test_a_retry_rewrites_no_stored_file_and_a_failed_commit_loses_no_row(spark, awkward_dir, tmp_path, monkeypatch):
+    def fail_in_the_log(session, folder, mark=versions.mark_finished):
+        if "/attempts/" in folder:
+            raise RuntimeError("made-up failure")
+        mark(session, folder)
+
+    def stored():
+        return rows_of(store.read().select("aln_id", "run_name", "sample_chunk", "written_at", "attempt_no"))
+
+    rows, store = read_table(spark, awkward_dir, "alignments"), ChunkStore(spark, str(tmp_path))
+    store.apply(rows.where("day(written_at) = 4"))
+    first_rows, first_files = stored(), snapshot(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up"):
+        patch.setattr(versions, "mark_finished", fail_in_the_log)
+        store.apply(rows)
+    assert_same_rows(stored(), first_rows)
+    store.apply(rows)
+    assert_same_rows(stored(), alignments.replace_retried_chunks(load_tables(awkward_dir)))
+    assert first_rows and first_files.items() < snapshot(tmp_path).items()
+
+
 def test_a_stopped_or_repeated_merge_leaves_the_catalog_as_it_is(spark, awkward_dir, tmp_path):
     known, lines = read_tables(spark, awkward_dir, "known_variants", "inbox_lines")
     update, catalog = files_ending(lines, ".vcf"), VariantCatalog(spark, str(tmp_path))
@@ -138,6 +160,9 @@ def test_a_restart_does_only_what_is_open_and_a_second_one_nothing(spark, awkwar
     def bucket_files():
         return {path: time for path, time in snapshot(tmp_path).items() if "chr_bucket=" in path}
 
+    def files_of_other_runs():
+        return {path: time for path, time in snapshot(tmp_path).items() if "run_name=run" in path}
+
     def called_positions():
         lines = text_lines(tmp_path / "detect/vcf/run_name=007/chr_bucket=chr2")
         return {int(line.split("\t")[1]) for line in lines if not line.startswith("#")}
@@ -152,12 +177,14 @@ def test_a_restart_does_only_what_is_open_and_a_second_one_nothing(spark, awkwar
     keys = tmp_path / "recalibrate/keys/run_name=007"
     remaining = [(line,) for line in text_lines(keys) if line != "chr2;007"] + [("a broken line",)]
     spark.createDataFrame(remaining).write.mode("overwrite").text(str(keys))
-    before = bucket_files()
+    before, others = bucket_files(), files_of_other_runs()
     open_tasks = [task["run_name chr_bucket stages_to_run stale_keys"] for task in resume() if task.next_stage]
     assert open_tasks == [("007", "chr2", 2, 1)] and called_positions() == expected
     assert rows_of(spark.read.parquet(f"{tmp_path}/broken_keys")) == [("recalibrate", "a broken line")]
     changed = {path for path, _ in before.items() ^ bucket_files().items()}
     assert changed and all("run_name=007/chr_bucket=chr2/" in path and "/compare/" not in path for path in changed)
+    assert others == files_of_other_runs()
+    assert {path.split("/run_name=")[0].rsplit("/", 1)[1] for path in others} >= {"keys", "targets", "duplicate_metrics"}
     final_keys = text_lines(tmp_path / "detect/keys/run_name=007")
     assert sorted(final_keys) == sorted(f"{name};007" for name in terms.BUCKETS)
 

@@ -3,11 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from readloom import workspace
 from readloom.operators.alignments import in_region
+from readloom.operators.placement import place_singly
+from readloom.operators.reads import valid_reads
+from readloom.plans.aligning import build_index
 from readloom.queries import alignments, calling, calls, coverage, placement, realignment, recalibration
-from readloom.sources.tables import read_table
+from readloom.sinks.index import read_index
+from readloom.sources.tables import read_table, stream_table
+from readloom.streaming.reads import ReadPlacement
 from tests.brute_force import terms
 from tests.helpers import alignment, load_tables, random_bases, rows_of, tiles, write_tables
 
@@ -60,6 +66,49 @@ def test_a_region_query_filters_in_the_scan_and_finds_overlaps(spark, awkward_di
     assert sorted(rows_of(found.select("aln_id"))) == sorted(expected) != []
 
 
+def test_the_requests_extent_reaches_the_scan_and_only_their_bin_width_is_used(spark, tmp_path, plan_of, configure):
+    configure({"maxMetadataStringLength": "1000"})
+    rows = [alignment(n, 50 * n + 1, "50M", "A" * 50, contig=f"chr{n % 2 + 1}") for n in range(40)]
+    folder = write_tables(tmp_path, alignments=rows, interval_lists=[("requests", "chr2:90-160"), ("requests", "chr2:700")])
+    found = alignments.query_regions(spark, folder)
+    plan = plan_of(found)
+    assert re.search(r"PushedFilters: .*EqualTo\(contig,chr2\).*LessThanOrEqual\(pos,700\)", plan)
+    assert "explode([512])" in plan and sorted(rows_of(found.select("aln_id"))) == [(1,), (3,), (13,)]
+
+
+def steps_from_index_to_join(frame, capsys):
+    """The lines of a plan from the scan of the bucketed index up to the first join above it."""
+    frame.explain()
+    lines = capsys.readouterr().out.splitlines()
+    (place,) = [n for n, line in enumerate(lines) if "Bucketed: true" in line]
+    steps = [lines[place]]
+    for line in reversed(lines[:place]):
+        if "Join" not in steps[-1] and re.search(r"\w", line).start() < re.search(r"\w", steps[-1]).start():
+            steps.append(line)
+    return "\n".join(steps)
+
+
+def test_a_stored_index_is_never_shuffled_again(spark, small_dir, tmp_path, capsys, monkeypatch):
+    build_index(read_table(spark, small_dir, "genome_tiles"), f"{tmp_path}/it's an index", n_buckets=3)
+    index, batches = read_index(spark, f"{tmp_path}/it's an index"), []
+    job = ReadPlacement(index, str(tmp_path))
+    write = job.placements.write
+    monkeypatch.setattr(job.placements, "write", lambda frame, version: (batches.append(frame), write(frame, version)))
+    job.catch_up(stream_table(spark, small_dir, "fastq_records"))
+    for frame in (place_singly(valid_reads(read_table(spark, small_dir, "fastq_records")), *index), batches[0]):
+        steps = steps_from_index_to_join(frame, capsys)
+        assert "SortMergeJoin [kmer_code" in steps and "Exchange" not in steps
+    assert spark.catalog.listTables() == []
+
+
+def test_a_large_join_side_is_computed_once(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 5)
+    calls_made = spark.sparkContext.accumulator(0)
+    counted = F.arrow_udf(lambda ids: calls_made.add(len(ids)) or ids, "bigint")
+    side = workspace.broadcast_if_small(spark.range(50).select(counted("id").alias("id")))
+    assert spark.range(90).join(side, "id").count() == calls_made.value == 50
+
+
 def test_only_a_side_that_proves_small_is_broadcast(spark, plan_of, monkeypatch):
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 5)
     small, large = (spark.range(9).join(workspace.broadcast_if_small(spark.range(size)), "id") for size in (5, 7))
@@ -72,7 +121,6 @@ def test_only_a_side_that_proves_small_is_broadcast(spark, plan_of, monkeypatch)
     [
         (alignments.read_mismatches, "window_no"),
         (alignments.query_regions, "_bin"),
-        (placement.place_reads, "kmer_code"),
     ],
 )
 def test_a_hot_join_key_is_split_among_tasks(spark, tmp_path, capsys, configure, query, key):
@@ -81,12 +129,11 @@ def test_a_hot_join_key_is_split_among_tasks(spark, tmp_path, capsys, configure,
         tmp_path,
         genome_tiles=tiles(chr1=genome),
         alignments=[alignment(n, 101, "16M", genome[100:116]) for n in range(20_000)],
-        fastq_records=[("R1", n, "L1", 1, f"@{n}", genome[100:116], "+", "I" * 16) for n in range(60_000)],
         interval_lists=[("requests", f"chr1:{start}-{start + 200}") for start in range(1, 30_000, 500)],
     )
     configure({"files.maxPartitionBytes": "100k", "adaptive.advisoryPartitionSizeInBytes": "20k"})
     configure({"adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k"})
     result = query(spark, folder)
-    assert len(result.collect()) in (20_000, 60_000)
+    assert len(result.collect()) == 20_000
     result.explain()
     assert re.search(rf"Join\(skew=true\) \[[^]]*{key}", capsys.readouterr().out)

@@ -28,6 +28,7 @@ TESTED_BY_THEIR_PROPERTIES = {
     "base_alignment_quality",
     "call_well_aligned_variants",
     "cap_pileup_depth",
+    "fastq_to_snp_indel_vcf",
     "genotype_indels",
     "learn_base_error_model",
     "learn_call_scores_from_known",

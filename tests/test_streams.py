@@ -50,11 +50,10 @@ def test_mates_wait_for_each_other_across_a_restart(spark, deliver, tables, tmp_
 
 
 def test_each_read_is_placed_once(spark, deliver, tables, awkward_dir, tmp_path):
-    genome = read_table(spark, awkward_dir, "genome_tiles")
-    index = build_index(genome, f"{tmp_path}/index")
-    found = deliver("fastq_records", lambda folder: ReadPlacement(genome, index, folder))
+    index = build_index(read_table(spark, awkward_dir, "genome_tiles"), f"{tmp_path}/index")
+    found = deliver("fastq_records", lambda folder: ReadPlacement(index, folder))
     assert_same_rows(rows_of(found), reads.stream_place_reads(tables))
-    stored = ReadPlacement(genome, index, f"{tmp_path}/job").placements.read().drop("lane", "n_bases", "version")
+    stored = ReadPlacement(index, f"{tmp_path}/job").placements.read().drop("lane", "n_bases", "version")
     assert_same_rows(rows_of(stored), reads.place_reads(tables))
 
 
