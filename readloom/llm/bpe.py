@@ -10,15 +10,13 @@ and byte-level BPE do.
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -97,16 +95,30 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, mean_chunk_bytes: int = 512) -> DataFrame:
+def _decoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[np.ndarray], str]:
+    """A function for tasks that spells out ids, special tokens included."""
+    if tokenizer.decoder is not None:
+        shipped = spark.sparkContext.broadcast(tokenizer)
+        return lambda ids: shipped.value.decode(ids.tolist(), skip_special_tokens=False)
+    # Without a decoder the text is the tokens with spaces between them, which a table gives many times faster.
+    tokens = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+    table = spark.sparkContext.broadcast(np.array(list(tokens), object))
+    return lambda ids: " ".join(table.value[ids].tolist())
+
+
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, mean_chunk_bytes: int = 512, with_decoded: bool = False
+) -> DataFrame:
     """Replace `text` by its token `ids`, and add how many of its bytes lay in shared chunks, `n_shared_bytes`.
 
     The ids are those that the tokenizer gives the whole text without adding special tokens; a null text has none.
-    Texts cross the shuffles compressed.
+    Texts cross the shuffles compressed. `with_decoded` adds what `decode_documents` would, in the same Python worker.
     """
     tokenizer = load_tokenizer(tokenizer_path)
     id_type = "H" if max(tokenizer.get_vocab().values()) < 1 << 16 else "I"
     # A worker unpacks a broadcast once, so the cache in it outlasts the task.
     shipped = docs.sparkSession.sparkContext.broadcast((tokenizer, id_type, {}))
+    decode = _decoder(docs.sparkSession, tokenizer) if with_decoded else None
 
     def list_chunks(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, data in rows:
@@ -118,7 +130,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, mean_chunk_bytes: int
             chunks = {_digest(chunk): chunk for chunk in cut_chunks(zstandard.decompress(packed), mean_chunk_bytes)}
             yield from ((name, *encoder.encode_chunk(chunks[name].decode())) for name in wanted if name in chunks)
 
-    def assemble(packed: bytes, delivered: list[dict] | None) -> tuple[np.ndarray, int]:
+    def assemble(packed: bytes, delivered: list[dict] | None) -> tuple[np.ndarray, int, str | None]:
         encoder = ChunkEncoder(*shipped.value)
         ready = {chunk["digest"]: (chunk["ids"], chunk["borders"]) for chunk in delivered or ()}
         chunks, n_shared_bytes = [], 0
@@ -126,10 +138,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, mean_chunk_bytes: int
             text, encoded = chunk.decode(), ready.get(_digest(chunk))
             n_shared_bytes += len(chunk) if encoded else 0
             chunks.append((text, *(encoded or encoder.encode_chunk(text))))
-        return encoder.join(chunks).astype(np.int32), n_shared_bytes
+        ids = encoder.join(chunks).astype(np.int32)
+        return ids, n_shared_bytes, decode and decode(ids)
 
+    added = ["ids", "n_shared_bytes", *(["decoded"] if with_decoded else [])]
     key = F.xxhash64("doc_id", "text").alias("key")
-    keyed = docs.select(packed_row(docs, "text", "ids", "n_shared_bytes"), key, text_bytes().alias("data"))
+    keyed = docs.select(packed_row(docs, "text", *added), key, text_bytes().alias("data"))
     texts = with_results(keyed, lambda data: (zstandard.compress(data, 1),), "data binary", "data")
     with temporary_table(map_rows(keyed.drop("row"), list_chunks, "key long, digest binary")) as uses:
         owners = uses.groupBy("digest").agg(F.count("*").alias("uses"), F.min("key").alias("key")).where("uses > 1")
@@ -139,26 +153,16 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, mean_chunk_bytes: int
             sent = Salting(uses, "digest").join(uses, shared).groupBy("key")
             deliveries = as_table(sent.agg(F.collect_set(F.struct(*shared.columns)).alias("delivered")))
     supplied = texts.join(deliveries, "key", "left")
-    encoded = with_results(supplied, assemble, "ids array<int>, n_shared_bytes long", "data", "delivered")
-    return encoded.select("row.*", "ids", "n_shared_bytes")
+    results = "ids array<int>, n_shared_bytes long, decoded string"
+    encoded = with_results(supplied, assemble, results, "data", "delivered")
+    return encoded.select("row.*", *added)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add the text `decoded` from `ids`, special tokens included. No ids give an empty text, null ids a null one."""
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    if tokenizer.decoder is not None:
-        shipped = encoded.sparkSession.sparkContext.broadcast(tokenizer)
-
-        def decode(ids: list[int] | None) -> tuple[str | None]:
-            return (None if ids is None else shipped.value.decode(ids, skip_special_tokens=False),)
-
-        return with_results(encoded, decode, "decoded string", "ids")
-    tokens = pa.array([tokenizer.id_to_token(number) for number in range(max(tokenizer.get_vocab().values()) + 1)])
+    decode = _decoder(encoded.sparkSession, Tokenizer.from_file(tokenizer_path))
 
-    @F.arrow_udf("string")
-    def join_tokens(ids: pa.Array) -> pa.Array:
-        """Without a decoder, the text is the tokens with spaces between them."""
-        borders = pc.subtract(ids.offsets, ids.offsets[0])
-        return pc.binary_join(pa.ListArray.from_arrays(borders, tokens.take(ids.flatten()), mask=ids.is_null()), " ")
+    def spell(ids: list[int] | None) -> tuple[str | None]:
+        return (None if ids is None else decode(np.array(ids, np.int32)),)
 
-    return encoded.withColumn("decoded", join_tokens("ids"))
+    return with_results(encoded, spell, "decoded string", "ids")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readloom.llm.bpe import decode_documents, encode_documents
+from readloom.llm.bpe import encode_documents
 from readloom.llm.decontamination import find_contamination
 from readloom.llm.documents import in_fold, read_benchmark, read_documents, text_bytes
 from readloom.llm.katz import fit_katz, score_texts
@@ -84,9 +84,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's number of tokens, and digests of its ids and of the text decoded from them."""
-    path = vocabulary_path(WORD_TOKENIZER)
-    encoded = encode_documents(read_documents(spark, data_dir).select("doc_id", "text"), path)
-    return decode_documents(encoded, path).select(
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return encode_documents(docs, vocabulary_path(WORD_TOKENIZER), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

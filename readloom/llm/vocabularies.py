@@ -3,7 +3,7 @@
 import os
 from collections.abc import Callable, Sequence
 
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 650_000
 
 _MAX_CACHED_LENGTH = 64
 
@@ -14,13 +14,17 @@ def vocabulary_path(file_name: str, folder: str | None = None) -> str:
 
 
 def through_cache[T](cache: dict[str, T], encode: Callable[[str], T], words: Sequence[str]) -> list[T]:
-    """`encode` of every word. The cache is emptied when it is full, and long words stay out of it."""
+    """`encode` of every word. Long words stay out of the cache.
+
+    A full cache forgets its newest quarter, because frequent words are among the first to come.
+    """
 
     def learn(word: str) -> T:
         if word in cache:
             return cache[word]
         if len(cache) >= MAX_CACHED_WORDS:
-            cache.clear()
+            for _ in range(MAX_CACHED_WORDS // 4):
+                cache.popitem()
         return cache.setdefault(word, encode(word)) if len(word) <= _MAX_CACHED_LENGTH else encode(word)
 
     return [cache.get(word) or learn(word) for word in words]
