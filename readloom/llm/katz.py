@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -30,6 +30,7 @@ PART_BYTES = 6 << 20
 _END, _END_HASH = 1, xxh3_64_intdigest(b"") >> 1
 _TOKENS_PER_SHARD = 1 << 21
 _COUNT_UNIT, _PROBABILITY_UNIT = 1 << 16, 1 << 55
+_PARAMETERS = "order int, n_shards int, n_tokens long, n_words long, freed map<int, array<long>>, freed_by_words long"
 _PARTS = "part long, doc_ids array<long>, lengths array<long>, tokens binary"
 
 
@@ -57,6 +58,21 @@ class KatzModel:
     vocabulary: DataFrame
     ngrams: DataFrame
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, with a subfolder for each kind of table."""
+        self.vocabulary.unionByName(self.ngrams).write.partitionBy("kind").parquet(f"{folder}/tables")
+        numbers = vars(self.parameters) | {"freed": {n: units.tolist() for n, units in self.parameters.freed.items()}}
+        self.ngrams.sparkSession.createDataFrame([numbers], _PARAMETERS).write.parquet(f"{folder}/parameters")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        """The model that was saved in a folder."""
+        numbers = spark.read.parquet(f"{folder}/parameters").first().asDict()
+        numbers["freed"] = {n: np.array(units) for n, units in numbers["freed"].items()}
+        stored = spark.read.schema(tables.TABLE).parquet(f"{folder}/tables").select("kind", "shard", "cells")
+        is_vocabulary = F.col("kind") == VOCABULARY
+        return cls(KatzParameters(**numbers), stored.where(is_vocabulary), stored.where(~is_vocabulary))
+
 
 def good_turing_freed(frequencies: Counter[int]) -> np.ndarray:
     """What each count gives up, from the numbers of n-grams by count. An estimate outside (0, 1) discounts nothing."""
@@ -143,7 +159,7 @@ def _probability(parameters: KatzParameters, ngrams: np.ndarray, answers: dict)
 
 
 def _evaluate(model: KatzModel, parts: DataFrame, ngrams_of: Callable, finish: Callable, schema: str) -> DataFrame:
-    """Fetch what the recursion needs for each part's n-grams, and give `finish` the part and what `_probability` says."""
+    """Fetch what the recursion needs for each part's n-grams, and give `finish` the part and its results."""
     parameters = model.parameters
 
     def ask(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -30,8 +30,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's language, by a model that has never seen the `held_out` quarter of the documents."""
     docs = read_documents(spark, data_dir).withColumn("held_out", in_fold(2, 4))
-    predicted = identify_language(docs.select("doc_id", "held_out", "text"), fit_language_model(docs.where("!held_out")))
-    return predicted.drop("text")
+    model = fit_language_model(docs.where("NOT held_out"))
+    return identify_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:

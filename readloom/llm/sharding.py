@@ -52,7 +52,7 @@ def _weigh(ranged: DataFrame) -> list[Row]:
 
 
 def _subdivide(ranged: DataFrame, overfull: list[Row], target: float, seed: int) -> set[int]:
-    """Splitters about every `target` bytes inside the given ranges. Only a range of one text is cut within that text."""
+    """Splitters about every `target` bytes in the given ranges. Only a range of one text is cut within that text."""
     stride = target / _SAMPLES_PER_RANGE
     draw = F.xxhash64("key", F.lit(seed)) / 2.0**64 + 0.5
     chosen = F.array_contains(long_array(extent.range_no for extent in overfull), F.col("range_no"))

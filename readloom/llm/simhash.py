@@ -128,7 +128,9 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The row with the smallest id of each component. Of rows with one id the least text stays; null ids all go."""
-    leaders = find_near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id")
-    kept = docs.join(leaders.select("doc_id"), "doc_id", "left_semi").select(packed_row(docs), "doc_id", "text")
-    return kept.groupBy("doc_id").agg(F.min_by("row", F.struct("text")).alias("row")).select("row.*")
+    """The row with the smallest id of each component; null comes last, and a hash of the text breaks ties."""
+    standing = F.struct(F.isnull("doc_id"), F.coalesce("doc_id", F.lit(0)), F.xxhash64("text"))
+    ranked = docs.select(packed_row(docs), standing.alias("doc_id"), "text")
+    leaders = find_near_duplicates(ranked, shingle_words, max_distance).where("doc_id = component_id")
+    kept = ranked.drop("text").join(leaders.select("doc_id"), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id"]).select("row.*")

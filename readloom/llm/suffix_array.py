@@ -9,7 +9,7 @@ _BYTES_COMPARED_AT_ONCE = 1 << 22
 
 
 def _sorted_sample(padded: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """The sampled suffixes in order: by their first three symbols, and by recursion on the triples' names if any tie."""
+    """The sampled suffixes in order: by their first three symbols, and if any tie by recursion on their names."""
     triples = tuple_codes([padded[sample], padded[sample + 1], padded[sample + 2]])
     order = np.argsort(triples)
     names = np.empty_like(order)

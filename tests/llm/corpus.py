@@ -22,8 +22,8 @@ ODD_TEXTS = [
     "x",
     "One two THREE",
     "  leading and trailing  \n\n",
-    "no\xa0break em\x85next\x1cfile\x00nul",
-    "İSTANBUL ΟΔΟΣ ǅ é ́mark 😀😀 漢字かな ½",
+    "no\xa0break\u2003em\x85next\x1cfile\x00nul",
+    "İSTANBUL ΟΔΟΣ ǅ e\u0301 \u0301mark 😀😀 漢字かな ½",
     "it's 'twas we'll <|endoftext|>x<|startoftext|> 1234 ...!!!",
     "a" * 700,
 ]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from readloom.llm import queries
-from readloom.llm.katz import fit_katz, score_texts
+from readloom.llm.katz import KatzModel, fit_katz, score_texts
 from readloom.llm.ngram_tables import deal, pack, unpack
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, write_corpus
 
@@ -78,10 +78,11 @@ def test_scores_match_the_plain_model_over_many_parts(spark, order):
     assert [found[n].score for n in range(len(texts))] == pytest.approx(list(map(plain.score, texts)), rel=1e-4)
 
 
-def test_the_words_after_a_context_have_probability_one(spark):
+def test_the_words_after_a_context_have_probability_one_in_a_saved_model(spark, tmp_path):
     training = zipf_texts(200, seed=3) + ["anchor"]
     words = sorted({word for text in training for word in text.split()}) + ["unknown"]
-    model, plain = fit_katz(documents(spark, training)), PlainKatz(training, 2)
+    fit_katz(documents(spark, training)).save(str(tmp_path))
+    model, plain = KatzModel.load(spark, str(tmp_path)), PlainKatz(training, 2)
     found = by_id(score_texts(documents(spark, [*words, ""]), model))
     firsts = [10 ** found[n].score / plain.probability((word.lower().encode(),), END) for n, word in enumerate(words)]
     assert sum(firsts) + 10 ** found[len(words)].score == pytest.approx(1, abs=1e-5)

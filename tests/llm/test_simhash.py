@@ -56,8 +56,9 @@ def test_anchors_lose_no_link_and_invent_none(spark, max_distance, tile_size):
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(50), prose(50, seed=1)
     rows = [(5, text), (3, text.upper()), (3, text.upper()), (None, text), (8, other), (9, None), (7, "")]
-    kept = drop_near_duplicates(documents(spark, rows)).select("doc_id", "text")
-    assert_same_rows(rows_of(kept), [(3, text.upper()), (8, other), (7, "")])
+    unique = [(8, prose(50, seed=2)), (None, prose(50, seed=3))]
+    kept = drop_near_duplicates(documents(spark, rows + unique)).select("doc_id", "text")
+    assert_same_rows(rows_of(kept), [(3, text.upper()), (8, other), (7, ""), *unique])
 
 
 def test_a_hot_key_is_spread_and_still_joined_once(spark):
