@@ -133,6 +133,14 @@ def _source(*content: Column | str) -> list[Column]:
     return [F.xxhash64(*content).alias("source"), F.hash(*content).cast("long").alias("checksum")]
 
 
+def _gathered(ranges: DataFrame) -> DataFrame:
+    """Each source's `ranges` in order, with those that touch joined."""
+    ends = ranges.groupBy(*_SOURCE).agg(F.collect_set("first").alias("firsts"), F.collect_set("stop").alias("stops"))
+    firsts, stops = F.array_except("firsts", "stops"), F.array_except("stops", "firsts")
+    joined = F.arrays_zip(F.sort_array(firsts).alias("first"), F.sort_array(stops).alias("stop"))
+    return ends.select(*_SOURCE, joined.alias("ranges"))
+
+
 def _search_crowded(fragments: DataFrame, length: int, gram: int, limit: int) -> DataFrame:
     """Like `_search_shards`, for anchors with any number of fragments. Copies are merged before the shuffle."""
     place = F.struct(*_SOURCE, "start")
@@ -140,11 +148,12 @@ def _search_crowded(fragments: DataFrame, length: int, gram: int, limit: int) ->
     distinct = as_table(distinct.select("*", *_source("data"), F.lit(0).alias("start")))
     # Under a hash of the whole prefix, the distinct fragments of an anchor differ only in length and so are few.
     ranges = _search_shards(distinct, length) if gram == length else _repeated_ranges(distinct, length, length, limit)
-    single = distinct.where("only_place IS NOT NULL").join(ranges, _SOURCE, "left")
-    single = single.select("only_place.*", "first", "stop", F.lit(True).alias("is_single"))
-    placed = fragments.select(*_SOURCE, "start", (F.length("data") - length + 1).alias("suffixes"))
-    found = placed.join(single, [*_SOURCE, "start"], "left").where("is_single IS NULL OR first IS NOT NULL")
-    return found.selectExpr(*_SOURCE, "start + nvl(first, 0) AS first", "start + nvl(stop, suffixes) AS stop")
+    single = distinct.where("only_place IS NOT NULL").join(_gathered(ranges), _SOURCE, "left")
+    single = single.select("only_place.*", F.coalesce("ranges", F.array()).alias("ranges"))
+    placed = fragments.select(*_SOURCE, "start", (F.length("data").cast("long") - length + 1).alias("suffixes"))
+    found = placed.join(single, [*_SOURCE, "start"], "left")
+    found = found.selectExpr("*", "inline(nvl(ranges, array(struct(0L AS first, suffixes AS stop))))")
+    return found.selectExpr(*_SOURCE, "start + first AS first", "start + stop AS stop")
 
 
 def _repeated_ranges(texts: DataFrame, length: int, gram: int, limit: int) -> DataFrame:
@@ -170,11 +179,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, anchor_limit: int = MAX_F
     if not 1 <= length <= 1 << (_PLACE_BITS - 1):
         raise ValueError(f"length must be from 1 to {1 << (_PLACE_BITS - 1)}.")
 
-    def cut(data: bytes | None, ranges: list[list[int]] | None) -> tuple:
+    def cut(data: bytes | None, ranges: list[dict] | None) -> tuple:
         if ranges is None:
             return [], None, None
         borders = [0]
-        for first, stop in sorted(ranges):
+        for first, stop in map(dict.values, ranges):
             if len(borders) > 1 and first <= borders[-1]:
                 borders[-1] = stop + length - 1
             else:
@@ -185,8 +194,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, anchor_limit: int = MAX_F
 
     source = _source("doc_id", "text")
     texts = docs.where(F.octet_length("text") >= length).select(*source, text_bytes().alias("data"))
-    ranges = _repeated_ranges(texts, length, (length + 2) // 3, anchor_limit)
-    ranges = as_table(ranges.groupBy(*_SOURCE).agg(F.collect_set(F.array("first", "stop")).alias("ranges")))
+    ranges = as_table(_gathered(_repeated_ranges(texts, length, (length + 2) // 3, anchor_limit)))
     marked = docs.select(packed_row(docs, *_RESULTS), *source).join(ranges, _SOURCE, "left")
     data = F.coalesce("row.text", F.lit("")).cast("binary")
     results = "spans array<struct<start: long, stop: long>>, kept binary, kept_text string"
