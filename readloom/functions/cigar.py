@@ -67,7 +67,8 @@ def _steps() -> str:
         token -> struct(right(token, 1) AS op, bigint(left(token, length(token) - 1)) AS length))"""
     fields = f"steps.op, array('^') || steps.op, steps.length, {consumed_before(ON_GENOME)}, {consumed_before(ON_READ)}"
     layout = "struct<op: string, previous_op: string, length: bigint, ref_offset: bigint, read_offset: bigint>"
-    return f"transform(array({parsed}), steps -> cast(slice(arrays_zip({fields}), 1, size(steps)) AS array<{layout}>))[0]"
+    zipped = f"cast(slice(arrays_zip({fields}), 1, size(steps)) AS array<{layout}>)"
+    return f"transform(array({parsed}), steps -> {zipped})[0]"
 
 
 def operations(letters: str) -> Column:

@@ -59,8 +59,8 @@ def _group_effects(tuples: DataFrame) -> DataFrame:
 def fit_error_model(tuples: DataFrame, dispersion: float = DISPERSION) -> ErrorModel:
     """Fit additive effects on the log-odds of an error: of the lane, the quality, the dinucleotide and the cycle.
 
-    Error rates also vary for reasons beyond the covariates. `dispersion` is the correlation that this gives the bases of
-    one combination, so that n of them weigh n / (1 + n * dispersion), as in a beta-binomial model; 0 turns it off.
+    Error rates also vary for reasons beyond the covariates. `dispersion` is the correlation that this gives the bases
+    of one combination, so that n of them weigh n / (1 + n * dispersion), as in a beta-binomial model; 0 turns it off.
     """
     effects = as_table(_group_effects(tuples))
     if effects.isEmpty():

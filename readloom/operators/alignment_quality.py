@@ -35,8 +35,9 @@ def _with_band(reads: DataFrame) -> DataFrame:
         struct(block.read_offset - _lead AS read_offset, block.length, diagonal - {lowest} AS column))"""
     lead = cigar.leading_clips("S").cast("int")
     layout = {"_aligned": cigar.operations(cigar.ALIGNED), "_gaps": cigar.operations("DN"), "_lead": lead}
+    size = (F.length("qual") - lead - cigar.trailing_clips("S")).cast("int")
     return (
-        reads.select("*", computed_once(**layout, _size=(F.length("qual") - lead - cigar.trailing_clips("S")).cast("int")))
+        reads.select("*", computed_once(**layout, _size=size))
         .select("*", computed_once(_cuts=cuts))
         .select("*", computed_once(_diagonals=diagonals))
         .select(*reads.columns, "_lead", "_size", computed_once(_stretches=stretches, _blocks=blocks))
@@ -50,9 +51,10 @@ def lower_doubtful_qualities(alignments: DataFrame, genome: DataFrame) -> DataFr
     """
     is_modelled = F.coalesce(is_placed() & has_sound_bases() & cigar.uses(cigar.ALIGNED), F.lit(False))
     seq, qual = (F.expr(f"substr({name}, _lead + 1, _size)") for name in ("seq", "qual"))
+    capped = cap_by_alignment_quality(upper_ascii(seq), qual, F.col("genome_slice"), F.col("_blocks"))
     lowered = (
         reads_with_genome_slice(_with_band(alignments.where(is_modelled)), genome_windows(genome), F.col("_stretches"))
-        .withColumn("_capped", cap_by_alignment_quality(upper_ascii(seq), qual, F.col("genome_slice"), F.col("_blocks")))
+        .withColumn("_capped", capped)
         .withColumn("qual", F.overlay("qual", "_capped.qual", F.expr("_lead + 1")))
     )
     unchanged = alignments.where(~is_modelled).withColumn("n_lowered", F.lit(0))

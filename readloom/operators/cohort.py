@@ -113,11 +113,12 @@ def compare_lanes(tagged: DataFrame, known: DataFrame, genome: DataFrame) -> Dat
 
 
 def doubtful_lanes(comparisons: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Of `lanes` with their declared sample_name, those that fit another sample best or couldn't be compared with it."""
+    """Of `lanes` with their declared sample_name, those that fit another best or couldn't be compared with it."""
     findings = comparisons.groupBy("rg").agg(
         F.expr("max(if(is_best, sample_name, NULL)) AS best_sample"),
         F.expr("max(log_odds) AS best_log_odds"),
         F.expr("max(if(is_declared, log_odds, NULL)) AS declared_log_odds"),
     )
-    doubt = "CASE WHEN declared_log_odds IS NULL THEN 'not_compared' WHEN best_sample != sample_name THEN 'mismatch' END"
+    doubt = """CASE WHEN declared_log_odds IS NULL THEN 'not_compared'
+        WHEN best_sample != sample_name THEN 'mismatch' END"""
     return lanes.join(findings, "rg", "left").withColumn("doubt", F.expr(doubt)).dropna(subset="doubt")

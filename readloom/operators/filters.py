@@ -30,7 +30,7 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class BiasThresholds:
-    """The least probabilities with which chance may have given a variant's bases their lower values; 0 tests nothing."""
+    """The least probability that chance gave a variant's bases their lower values; 0 turns a test off."""
 
     min_base_quality_p: float = 1e-100
     min_mapq_p: float = 0

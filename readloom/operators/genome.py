@@ -78,7 +78,8 @@ def mask_positions(genome: DataFrame, positions: DataFrame) -> DataFrame:
 def keep_positions(genome: DataFrame, positions: DataFrame) -> DataFrame:
     """The genome without any base but those at the given `contig` and `pos`, so that a pileup looks only there."""
     kept = "aggregate(sort_array(places), '', (done, place) -> rpad(done, place - 1, 'N') || substr(seq, place, 1))"
-    return genome.join(_places_by_tile(positions), ["contig", "tile_no"]).selectExpr("contig", "tile_no", f"{kept} AS seq")
+    marked = genome.join(_places_by_tile(positions), ["contig", "tile_no"])
+    return marked.selectExpr("contig", "tile_no", f"{kept} AS seq")
 
 
 def genome_windows(genome: DataFrame, width: int = WINDOW_WIDTH, overlapping: bool = False) -> DataFrame:
@@ -158,7 +159,8 @@ def stretch(start: Column, length: Column) -> Column:
 
 def _stretch_pieces(rows: DataFrame, windows: DataFrame, stretches: Column) -> DataFrame:
     segments = rows.select("*", F.inline(stretches), F.lit(0).alias("read_offset"))
-    return with_genome_bases(cut_at_windows(segments), windows).withColumn("genome_slice", F.expr("string(genome_bases)"))
+    pieces = with_genome_bases(cut_at_windows(segments), windows)
+    return pieces.withColumn("genome_slice", F.col("genome_bases").cast("string"))
 
 
 def with_genome_slice(rows: DataFrame, windows: DataFrame, stretches: Column) -> DataFrame:

@@ -186,7 +186,8 @@ def _genotype_indels(shown: DataFrame, reads: DataFrame, by: Sequence[str]) -> D
         f"bigint(round(10 * (greatest({', '.join(likelihoods)}) - {likelihood}))) AS pl_{name}"
         for name, likelihood in zip(("rr", "ra", "aa"), likelihoods)
     )
-    return _with_best_genotype(events.join(spanning, place, "left").fillna(0, sums).selectExpr("*", *phred), likelihoods)
+    counted = events.join(spanning, place, "left").fillna(0, sums)
+    return _with_best_genotype(counted.selectExpr("*", *phred), likelihoods)
 
 
 def call_indels(tagged: DataFrame, by: Sequence[str] = PER_SAMPLE) -> DataFrame:

@@ -17,7 +17,7 @@ _ROW_BITS = 33
 def first_rows_per_group(
     frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], rows: int
 ) -> DataFrame:
-    """Each group's first few rows. Spark keeps no more per group and task before the shuffle, so hot groups are safe."""
+    """Each group's first few rows. Each task passes on no more than these, so hot groups are safe."""
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn("_place", place).where(F.col("_place") <= rows).drop("_place")
 

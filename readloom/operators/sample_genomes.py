@@ -79,7 +79,7 @@ def _edited_blocks(edits: DataFrame, genome: DataFrame, samples: Sequence[str],
 
 
 def edited_lines(edits: DataFrame, genome: DataFrame, samples: Sequence[str], block: int = BLOCK) -> DataFrame:
-    """Each sample's contigs as numbered lines, with edits that don't overlap applied and N where the genome has a hole."""
+    """Each sample's contigs as numbered lines, with its disjoint edits applied and N where the genome has no base."""
     first = f"greatest(line_no * {LINE_WIDTH}, offset)"
     part = f"string(substr(bases, int({first} - offset + 1), int((line_no + 1) * {LINE_WIDTH} - {first})))"
     numbers = bins_between(F.col("offset") + 1, F.col("offset") + F.length("bases"), LINE_WIDTH)

@@ -21,7 +21,9 @@ from readloom.sinks.output import TEXT, TSV_WITH_HEADER, replace, store
 from readloom.workspace import as_table, run_together
 
 
-def genotype_cohort(tagged: DataFrame, genome: DataFrame, folder: str, confidence: float = CALL_CONFIDENCE) -> DataFrame:
+def genotype_cohort(
+    tagged: DataFrame, genome: DataFrame, folder: str, confidence: float = CALL_CONFIDENCE
+) -> DataFrame:
     """Genotype all samples jointly, over all their runs and without duplicates or bad CIGARs.
 
     Stores and returns the `genotypes`, which can be read as calls, and writes them as one `vcf`.

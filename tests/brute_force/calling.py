@@ -103,7 +103,8 @@ def student_tail(t, degrees):
     """Half the incomplete beta function, as a plain power series in whichever argument makes that short."""
     if t is None or t <= 0:
         return 1.0
-    a, b, x = (degrees / 2, 0.5, degrees / (degrees + t * t)) if t > 2 else (0.5, degrees / 2, t * t / (degrees + t * t))
+    whole = degrees + t * t
+    a, b, x = (degrees / 2, 0.5, degrees / whole) if t > 2 else (0.5, degrees / 2, t * t / whole)
     series = [1.0]
     while series[-1] > 1e-19:
         series.append(series[-1] * x * (a + b + len(series) - 1) / (a + len(series)))

@@ -12,7 +12,7 @@ from tests.brute_force.terms import PLAIN, grouped, tagged
 
 
 def likelihoods(pile, ref, alt):
-    return [sum(millionths(base.quality, gt.count(base.letter)) for base in pile) for gt in (ref * 2, ref + alt, alt * 2)]
+    return [sum(millionths(b.quality, gt.count(b.letter)) for b in pile) for gt in (ref * 2, ref + alt, alt * 2)]
 
 
 def genotype_of(sample, site, pile):

@@ -28,7 +28,7 @@ def vcf_of(folder):
 
 @pytest.fixture(scope="module")
 def paths(tmp_path_factory):
-    """Ann carries three SNPs and Bo none. Cy has reads only elsewhere, and the lane A3 is Bo's but labelled as Ann's."""
+    """Ann carries three SNPs and Bo none. Cy has reads only elsewhere, and lane A3 is Bo's but labelled as Ann's."""
     lanes = {"A1": (CARRIER, 101, 30), "A2": (CARRIER, 101, 30), "A3": (GENOME, 101, 2)}
     lanes |= {"B1": (GENOME, 101, 10), "B2": (GENOME, 101, 10), "C1": (GENOME, 401, 5)}
     reads = [(rg, bases, pos + n % 20) for rg, (bases, pos, depth) in lanes.items() for n in range(depth)]
@@ -61,7 +61,8 @@ def test_the_cohort_vcf_tells_reference_matches_from_missing_data(spark, paths,
 def test_a_swapped_lane_and_one_without_markers_are_reported(spark, paths, tmp_path):
     commands.check_lanes(spark, paths[0], str(tmp_path), *paths[1:])
     report = [line.split("\t") for line in text_lines(tmp_path / "doubtful_lanes")[1:]]
-    assert [(*row[:3], row[-1]) for row in report] == [("A3", "Ann", "Bo", "mismatch"), ("C1", "Cy", "", "not_compared")]
+    expected = [("A3", "Ann", "Bo", "mismatch"), ("C1", "Cy", "", "not_compared")]
+    assert [(*row[:3], row[-1]) for row in report] == expected
 
 
 def test_thresholds_from_the_command_line_move_calls_from_the_vcf_to_the_rejected(spark, paths, tmp_path):
@@ -118,7 +119,7 @@ def test_planted_snps_and_indels_get_from_fastq_to_vcf(spark, tmp_path):
     passing = {row["pos ref_allele alt_allele gt"] for row in records_of(found) if row.filter_status == "PASS"}
     truth = {(*variant, "0/1" if copies == 1 else "1/1") for *variant, copies in planted}
     for is_snp in (True, False):
-        called, true = ({call for call in side if (len(call[1]) == len(call[2])) == is_snp} for side in (passing, truth))
+        called, true = ({row for row in side if (len(row[1]) == len(row[2])) == is_snp} for side in (passing, truth))
         assert len(called & true) >= 0.9 * max(len(called), len(true), 10), (called - true, true - called)
 
     folder = tmp_path / "out/run/indels"

@@ -235,7 +235,8 @@ def test_a_misaligned_tail_is_lowered_behind_any_skip_or_gap(spark, tmp_path):
         for n, (size, op) in enumerate(gaps)
     ]
     rows.append(alignment(9, 671, "150M100I186M", cut(671, 820) + "A" * 100 + cut(821, 1000) + cut(1004, 1009)))
-    found = records_of(base_alignment_quality(spark, write_tables(tmp_path, alignments=rows, genome_tiles=tiles(chr1=CHR1))))
+    folder = write_tables(tmp_path, alignments=rows, genome_tiles=tiles(chr1=CHR1))
+    found = records_of(base_alignment_quality(spark, folder))
     assert len(found) == len(rows)
     assert all(max(row.new_qual[-6:]) < chr(33 + 13) and row.new_qual[15] == row.new_qual[-21] == "I" for row in found)
 

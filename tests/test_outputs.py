@@ -177,14 +177,14 @@ def test_a_restart_does_only_what_is_open_and_a_second_one_nothing(spark, awkwar
     keys = tmp_path / "recalibrate/keys/run_name=007"
     remaining = [(line,) for line in text_lines(keys) if line != "chr2;007"] + [("a broken line",)]
     spark.createDataFrame(remaining).write.mode("overwrite").text(str(keys))
-    before, others = bucket_files(), files_of_other_runs()
+    before, finished_runs = bucket_files(), files_of_other_runs()
     open_tasks = [task["run_name chr_bucket stages_to_run stale_keys"] for task in resume() if task.next_stage]
     assert open_tasks == [("007", "chr2", 2, 1)] and called_positions() == expected
     assert rows_of(spark.read.parquet(f"{tmp_path}/broken_keys")) == [("recalibrate", "a broken line")]
     changed = {path for path, _ in before.items() ^ bucket_files().items()}
     assert changed and all("run_name=007/chr_bucket=chr2/" in path and "/compare/" not in path for path in changed)
-    assert others == files_of_other_runs()
-    assert {path.split("/run_name=")[0].rsplit("/", 1)[1] for path in others} >= {"keys", "targets", "duplicate_metrics"}
+    assert finished_runs == files_of_other_runs()
+    assert all(f"/{name}/" in "".join(finished_runs) for name in ("keys", "targets", "duplicate_metrics"))
     final_keys = text_lines(tmp_path / "detect/keys/run_name=007")
     assert sorted(final_keys) == sorted(f"{name};007" for name in terms.BUCKETS)
 

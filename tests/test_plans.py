@@ -69,7 +69,8 @@ def test_a_region_query_filters_in_the_scan_and_finds_overlaps(spark, awkward_di
 def test_the_requests_extent_reaches_the_scan_and_only_their_bin_width_is_used(spark, tmp_path, plan_of, configure):
     configure({"maxMetadataStringLength": "1000"})
     rows = [alignment(n, 50 * n + 1, "50M", "A" * 50, contig=f"chr{n % 2 + 1}") for n in range(40)]
-    folder = write_tables(tmp_path, alignments=rows, interval_lists=[("requests", "chr2:90-160"), ("requests", "chr2:700")])
+    requests = [("requests", "chr2:90-160"), ("requests", "chr2:700")]
+    folder = write_tables(tmp_path, alignments=rows, interval_lists=requests)
     found = alignments.query_regions(spark, folder)
     plan = plan_of(found)
     assert re.search(r"PushedFilters: .*EqualTo\(contig,chr2\).*LessThanOrEqual\(pos,700\)", plan)
