@@ -85,7 +85,7 @@ def _fit_bits(features: np.ndarray, signs: np.ndarray, shares: np.ndarray) -> np
 
 
 def fit_language_model(docs: DataFrame, max_training_rows: int = 2000) -> LanguageModel:
-    """Learn from `text` and `lang` of at most `max_training_rows` rows, whose features the driver holds (16 KB each).
+    """Learn from `text` and `lang` of at most `max_training_rows` rows, whose features are collected (16 KB each).
 
     Rows without a language or without a letter teach nothing. If no row is left, the model knows no language.
     """

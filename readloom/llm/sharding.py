@@ -2,8 +2,8 @@
 
 Rows are ordered by a key that starts with a hash of the text, which mixes the sources and keeps equal texts side by
 side. Quantiles of a size-weighted sample cut the keys into many more ranges than shards; the ranges are then weighed
-exactly, the overfull ones are sampled and cut again, and runs of ranges make the shards. The driver holds a few numbers
-per range, so its memory follows the number of shards and not the data.
+exactly, the overfull ones are sampled and cut again, and runs of ranges make the shards. Only a few numbers per range
+are collected, so their size follows the number of shards and not the data.
 """
 
 from itertools import accumulate
