@@ -23,11 +23,12 @@ from readloom.functions.arrays import counting_from
 from readloom.llm.arrays import rolling_hashes, run_starts, sliding_minimum
 from readloom.llm.documents import in_portions, map_rows, packed_row, rows_of, text_bytes, with_results
 from readloom.llm.suffix_array import shares_prefix, suffix_array
-from readloom.workspace import as_table, store_and_measure
+from readloom.workspace import as_join_side, as_table, store_and_measure
 
 MAX_FRAGMENTS_PER_ANCHOR = 1024
 
 _SOURCE = ["source", "checksum"]
+_FOUND, _ASSUMED, _WITHDRAWN = _STATUSES = range(3)
 _PLACE_BITS = 16
 _MAX_SUFFIXES_PER_FRAGMENT = 256
 _BYTES_PER_SHARD = 1 << 18
@@ -125,7 +126,8 @@ def _search_shards(fragments: DataFrame, length: int) -> DataFrame:
                     yield source, checksum, start + first, start + stop
 
     dealt = fragments.select("anchor", "data", *_SOURCE, "start").repartition("anchor").sortWithinPartitions("anchor")
-    return map_rows(dealt, search, "source long, checksum long, first long, stop long")
+    ranges = map_rows(dealt, search, "source long, checksum long, first long, stop long")
+    return ranges.withColumn("status", F.lit(_FOUND))
 
 
 def _source(*content: Column | str) -> list[Column]:
@@ -134,39 +136,49 @@ def _source(*content: Column | str) -> list[Column]:
 
 
 def _gathered(ranges: DataFrame) -> DataFrame:
-    """Each source's `ranges` in order, with those that touch joined."""
-    ends = ranges.groupBy(*_SOURCE).agg(F.collect_set("first").alias("firsts"), F.collect_set("stop").alias("stops"))
+    """Each source's `ranges` in order, with those that touch joined. An assumed range holds unless it is withdrawn."""
+
+    def holding(end: str) -> Column:
+        found, assumed, withdrawn = (F.collect_set(F.when(F.col("status") == each, F.col(end))) for each in _STATUSES)
+        return F.concat(found, F.array_except(assumed, withdrawn)).alias(f"{end}s")
+
     firsts, stops = F.array_except("firsts", "stops"), F.array_except("stops", "firsts")
     joined = F.arrays_zip(F.sort_array(firsts).alias("first"), F.sort_array(stops).alias("stop"))
-    return ends.select(*_SOURCE, joined.alias("ranges"))
+    return ranges.groupBy(*_SOURCE).agg(holding("first"), holding("stop")).select(*_SOURCE, joined.alias("ranges"))
 
 
 def _search_crowded(fragments: DataFrame, length: int, gram: int, limit: int) -> DataFrame:
-    """Like `_search_shards`, for anchors with any number of fragments. Copies are merged before the shuffle."""
+    """Like `_search_shards`, for anchors with any number of fragments. Copies are merged before the shuffle.
+
+    Every fragment is assumed to have a copy. For the few that are single this is withdrawn, and the search says
+    what repeats in them; so no result has to be joined back to a hot fragment's occurrences.
+    """
     place = F.struct(*_SOURCE, "start")
     distinct = fragments.groupBy("anchor", "data").agg(F.when(F.count("*") == 1, F.min(place)).alias("only_place"))
     distinct = as_table(distinct.select("*", *_source("data"), F.lit(0).alias("start")))
     # Under a hash of the whole prefix, the distinct fragments of an anchor differ only in length and so are few.
     ranges = _search_shards(distinct, length) if gram == length else _repeated_ranges(distinct, length, length, limit)
-    single = distinct.where("only_place IS NOT NULL").join(_gathered(ranges), _SOURCE, "left")
-    single = single.select("only_place.*", F.coalesce("ranges", F.array()).alias("ranges"))
-    placed = fragments.select(*_SOURCE, "start", (F.length("data").cast("long") - length + 1).alias("suffixes"))
-    found = placed.join(single, [*_SOURCE, "start"], "left")
-    found = found.selectExpr("*", "inline(nvl(ranges, array(struct(0L AS first, suffixes AS stop))))")
-    return found.selectExpr(*_SOURCE, "start + first AS first", "start + stop AS stop")
+    single = distinct.where("only_place IS NOT NULL")
+    found = single.join(_gathered(ranges), _SOURCE).select("only_place.*", F.inline("ranges"))
+    whole = [*_SOURCE, "start AS first", f"start + length(data) - {length - 1} AS stop"]
+    return (
+        found.selectExpr(*_SOURCE, "start + first AS first", "start + stop AS stop", f"{_FOUND} AS status")
+        .unionByName(fragments.selectExpr(*whole, f"{_ASSUMED} AS status"))
+        .unionByName(single.select("only_place.*", "data").selectExpr(*whole, f"{_WITHDRAWN} AS status"))
+    )
 
 
 def _repeated_ranges(texts: DataFrame, length: int, gram: int, limit: int) -> DataFrame:
     """Ranges from `first` to before `stop` of each source's suffixes whose first `length` bytes occur again."""
     texts = texts.select(*_SOURCE, "data")
     census = as_table(_count_anchors(texts, length, gram, limit))
-    fragments = as_table(_shared_fragments(texts, census, length, gram))
-    crowded, n_crowded, is_small = store_and_measure(census.selectExpr("crowded AS anchor").dropna())
+    crowded, n_crowded, is_small = store_and_measure(census.selectExpr("crowded AS anchor", "crowded").dropna())
+    fragments = _shared_fragments(texts, census, length, gram)
+    fragments = as_table(fragments.join(as_join_side(crowded, is_small), "anchor", "left"))
+    ranges = _search_shards(fragments.where("crowded IS NULL"), length)
     if not n_crowded:
-        return _search_shards(fragments, length)
-    crowded = F.broadcast(crowded) if is_small else crowded
-    in_crowds = _search_crowded(fragments.join(crowded, "anchor", "left_semi"), length, gram, limit)
-    return _search_shards(fragments.join(crowded, "anchor", "left_anti"), length).unionByName(in_crowds)
+        return ranges
+    return ranges.unionByName(_search_crowded(fragments.where("crowded IS NOT NULL"), length, gram, limit))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, anchor_limit: int = MAX_FRAGMENTS_PER_ANCHOR) -> DataFrame:
