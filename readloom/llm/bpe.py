@@ -4,15 +4,18 @@ A rolling hash cuts each text where its content says so, so that a shared passag
 stands. Chunks found in several documents are encoded once and delivered to them by a join. A cut may fall inside a
 word, so the tokens at each join are encoded again, up to where they provably agree with the chunks' own.
 
-This is exact for tokenizers that add no prefix and always split where white space follows other text, as word-level
-and byte-level BPE do.
+This is exact for tokenizers that add no prefix, and always split where white space follows other text or a full stop
+or comma follows a letter, as word-level and byte-level BPE do.
 """
 
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from hashlib import blake2b
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
+from string import ascii_letters
+from typing import NamedTuple
 
 import numpy as np
 import zstandard
@@ -26,13 +29,15 @@ from readloom.llm.salting import Salting
 from readloom.llm.vocabularies import through_cache
 from readloom.workspace import as_table, temporary_table
 
+_ENCODED_CHUNKS = "digest binary, ids binary, borders array<int>"
 _HASH_WINDOW = 16
 _BYTES_HASHED_AT_ONCE = 1 << 20
 
 # Unicode's white space. Python's own class also has the separators U+001C to U+001F, which tokenizers treat as text.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-_PROBE = "One  test,\n\n it's 42 ü. "
+_PLAIN_WORD = re.compile("( ?[A-Za-z]+)([.,]?)")
+_PROBE = "One  test, a Word.\n\n it's 42 ü. "
 
 
 def cut_chunks(data: bytes, mean_bytes: int) -> list[bytes]:
@@ -50,16 +55,60 @@ def _digest(chunk: bytes) -> bytes:
     return blake2b(chunk, digest_size=16).digest()
 
 
-class ChunkEncoder:
-    """Encodes chunks and joins them. Ids are packed as bytes; a word is a run of text with the white space before it."""
+def _stretches(data: bytes, ready: dict[bytes, tuple], mean_bytes: int) -> Iterator[tuple[bytes, tuple | None]]:
+    """A text as the chunks whose encoding is `ready`, each with it, and the whole stretches between them."""
+    chunks = cut_chunks(data, mean_bytes) if ready or not data else [data]
+    found = ((chunk, ready.get(_digest(chunk))) for chunk in chunks)
+    for is_private, group in groupby(found, lambda pair: pair[1] is None):
+        yield from [(b"".join(map(itemgetter(0), group)), None)] if is_private else group
 
-    def __init__(self, tokenizer: Tokenizer, id_type: str, cache: dict[str, bytes]):
-        self.tokenizer, self.id_type, self.cache = tokenizer, id_type, cache
 
-    def _encode_word(self, word: str) -> bytes:
-        return array(self.id_type, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the tokenizer makes of a leading space and of each ASCII letter, if it keeps runs of letters whole."""
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not tokenizer.pre_tokenizer or any(map(_PLAIN_WORD.fullmatch, added)):
+        return None
+    table = {ord(letter): "".join(prepared(letter)) for letter in ascii_letters} | {ord(" "): prepared(" a")[0][:-1]}
+    run = f" {ascii_letters * 2}"
+    return table if prepared(run) == [run.translate(table)] else None
+
+
+class ChunkEncoder(NamedTuple):
+    """Encodes chunks and joins them. Ids are packed as bytes; a word includes the white space before it."""
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    tokenizer: Tokenizer
+    id_type: str
+    plain_spelling: dict[int, str] | None
+    cache: dict[str, bytes]
+
+    @classmethod
+    def load(cls, path: str) -> "ChunkEncoder":
+        """The encoder for a tokenizer's JSON file, without truncation or padding. One that joins words is refused."""
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        id_type = "H" if max(tokenizer.get_vocab().values()) < 1 << 16 else "I"
+        encoder = cls(tokenizer, id_type, _plain_spelling(tokenizer), {})
+        if encoder.encode_chunk(_PROBE)[0] != encoder._encode_word(_PROBE):
+            raise ValueError(f"{path} doesn't encode words independently, so its chunks can't be joined exactly.")
+        return encoder
+
+    def _encode_word(self, word: str) -> bytes:
+        """A word of plain letters goes straight to the merges, which take less time than the steps before them."""
+        plain = self.plain_spelling and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return array(self.id_type, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if plain[2]:
+            return b"".join(self._encode_words(plain.groups()))
+        tokens = self.tokenizer.model.tokenize(word.translate(self.plain_spelling))
+        return array(self.id_type, [token.id for token in tokens]).tobytes()
+
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
         return through_cache(self.cache, self._encode_word, words)
 
     def encode_chunk(self, text: str) -> tuple[bytes, list[int]]:
@@ -84,17 +133,6 @@ class ChunkEncoder:
         return np.frombuffer(b"".join(pieces + self._encode_words(_WORD.findall("".join(unsettled)))), self.id_type)
 
 
-def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a JSON file, without truncation or padding. One that visibly joins words is refused."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *_WORD.findall(_PROBE)])
-    if whole != [token for word in words for token in word]:
-        raise ValueError(f"{path} doesn't encode words independently, so its chunks can't be joined exactly.")
-    return tokenizer
-
-
 def _decoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[np.ndarray], str]:
     """A function for tasks that spells out ids, special tokens included."""
     if tokenizer.decoder is not None:
@@ -114,11 +152,10 @@ def encode_documents(
     The ids are those that the tokenizer gives the whole text without adding special tokens; a null text has none.
     Texts cross the shuffles compressed. `with_decoded` adds what `decode_documents` would, in the same Python worker.
     """
-    tokenizer = load_tokenizer(tokenizer_path)
-    id_type = "H" if max(tokenizer.get_vocab().values()) < 1 << 16 else "I"
+    loaded = ChunkEncoder.load(tokenizer_path)
     # A worker unpacks a broadcast once, so the cache in it outlasts the task.
-    shipped = docs.sparkSession.sparkContext.broadcast((tokenizer, id_type, {}))
-    decode = _decoder(docs.sparkSession, tokenizer) if with_decoded else None
+    shipped = docs.sparkSession.sparkContext.broadcast(tuple(loaded))
+    decode = _decoder(docs.sparkSession, loaded.tokenizer) if with_decoded else None
 
     def list_chunks(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, data in rows:
@@ -134,8 +171,8 @@ def encode_documents(
         encoder = ChunkEncoder(*shipped.value)
         ready = {chunk["digest"]: (chunk["ids"], chunk["borders"]) for chunk in delivered or ()}
         chunks, n_shared_bytes = [], 0
-        for chunk in cut_chunks(zstandard.decompress(packed), mean_chunk_bytes):
-            text, encoded = chunk.decode(), ready.get(_digest(chunk))
+        for chunk, encoded in _stretches(zstandard.decompress(packed), ready, mean_chunk_bytes):
+            text = chunk.decode()
             n_shared_bytes += len(chunk) if encoded else 0
             chunks.append((text, *(encoded or encoder.encode_chunk(text))))
         ids = encoder.join(chunks).astype(np.int32)
@@ -148,7 +185,7 @@ def encode_documents(
     with temporary_table(map_rows(keyed.drop("row"), list_chunks, "key long, digest binary")) as uses:
         owners = uses.groupBy("digest").agg(F.count("*").alias("uses"), F.min("key").alias("key")).where("uses > 1")
         owned = texts.join(owners.groupBy("key").agg(F.collect_list("digest").alias("wanted")), "key")
-        shared = map_rows(owned.select("data", "wanted"), encode_shared, "digest binary, ids binary, borders array<int>")
+        shared = map_rows(owned.select("data", "wanted"), encode_shared, _ENCODED_CHUNKS)
         with temporary_table(shared.dropDuplicates(["digest"])) as shared:
             sent = Salting(uses, "digest").join(uses, shared).groupBy("key")
             deliveries = as_table(sent.agg(F.collect_set(F.struct(*shared.columns)).alias("delivered")))

@@ -7,18 +7,19 @@ import pytest
 from tokenizers import Tokenizer, normalizers
 
 from readloom.llm import queries
-from readloom.llm.bpe import ChunkEncoder, cut_chunks, decode_documents, encode_documents, load_tokenizer
+from readloom.llm.bpe import ChunkEncoder, cut_chunks, decode_documents, encode_documents
 from readloom.llm.vocabularies import vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, write_corpus
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-PIECES = [*" \n\t\xa0\x85\x1c 　​᠎́가'sreE7!Σİ😀", "<|endoftext|>", "word", "'ll"]
+PIECES = [*" \n\t\xa0\x85\x1c\u2000\u3000\u200b\u180e\u0301\u1100\u1161'sreE7!Σİ😀"]
+PIECES += ["<|endoftext|>", "word", " Word", ".", ",", "'ll"]
 
 
 @pytest.mark.parametrize("file_name", FILES)
 def test_chunks_join_exactly_wherever_they_are_cut(file_name):
-    tokenizer, chance = load_tokenizer(vocabulary_path(file_name)), random.Random(0)
-    encoder = ChunkEncoder(tokenizer, "H", {})
+    tokenizer, chance = Tokenizer.from_file(vocabulary_path(file_name)), random.Random(0)
+    encoder = ChunkEncoder.load(vocabulary_path(file_name))
     for _ in range(2000):
         text = "".join(chance.choices(PIECES, k=20))
         cuts = [0, *sorted(chance.sample(range(1, len(text)), chance.randint(0, 12))), len(text)]
@@ -64,4 +65,4 @@ def test_a_tokenizer_that_adds_a_prefix_is_refused(tmp_path):
     tokenizer.normalizer = normalizers.Prepend("_")
     tokenizer.save(str(tmp_path / "prefixed.json"))
     with pytest.raises(ValueError, match="independently"):
-        load_tokenizer(str(tmp_path / "prefixed.json"))
+        ChunkEncoder.load(str(tmp_path / "prefixed.json"))
