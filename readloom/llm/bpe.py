@@ -181,7 +181,8 @@ def encode_documents(
     added = ["ids", "n_shared_bytes", *(["decoded"] if with_decoded else [])]
     key = F.xxhash64("doc_id", "text").alias("key")
     keyed = docs.select(packed_row(docs, "text", *added), key, text_bytes().alias("data"))
-    texts = with_results(keyed, lambda data: (zstandard.compress(data, 1),), "data binary", "data")
+    # A broadcast join would pack and unpack a text in one task, which takes a second Python worker for every core.
+    texts = with_results(keyed, lambda data: (zstandard.compress(data, 1),), "data binary", "data").hint("merge")
     with temporary_table(map_rows(keyed.drop("row"), list_chunks, "key long, digest binary")) as uses:
         owners = uses.groupBy("digest").agg(F.count("*").alias("uses"), F.min("key").alias("key")).where("uses > 1")
         owned = texts.join(owners.groupBy("key").agg(F.collect_list("digest").alias("wanted")), "key")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_AT_ONCE = 256
 
 
@@ -72,8 +75,15 @@ def in_portions[T](items: Iterable[T], size_of: Callable[[T], int], limit: int)
         yield portion
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, hand Python workers few texts at once; both sides hold several copies."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def with_results(frame: DataFrame, function: Callable[..., tuple], schema: str, *inputs: Column | str) -> DataFrame:
     """Add the columns of `schema`, which `function` gives for each row's inputs. Only the inputs leave the JVM."""
+    _use_small_batches(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
@@ -91,6 +101,7 @@ def map_rows(
     frame: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str, batch_rows: int = 4096
 ) -> DataFrame:
     """Turn each partition's stream of rows into a stream of rows with the columns of `schema`."""
+    _use_small_batches(frame.sparkSession)
     arrow_type = to_arrow_type(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

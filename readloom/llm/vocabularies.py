@@ -3,7 +3,7 @@
 import os
 from collections.abc import Callable, Sequence
 
-MAX_CACHED_WORDS = 650_000
+MAX_CACHED_WORDS = 250_000
 
 _MAX_CACHED_LENGTH = 64
 
