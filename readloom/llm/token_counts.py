@@ -65,6 +65,13 @@ class SegmentTree:
     def __init__(self, counter: TokenCounter, text: str, chars: list[int], tokens: list[int]):
         self.counter, self.text, self.chars, self.tokens = counter, text, chars, tokens
 
+    @classmethod
+    def build(cls, counter: TokenCounter, text: str) -> "SegmentTree":
+        """Encode a whole text."""
+        pre_tokens = counter.splitter.findall(text)
+        values = list(map(len, pre_tokens)), counter.count(pre_tokens)
+        return cls(counter, text, *(_heap_of_sums(_leaves(each, 1 + len(each) // _LEAF_SIZE)) for each in values))
+
     def _locate(self, position: int) -> tuple[int, int]:
         """The leaf that holds a character, and where that leaf starts. The end of the text is in the last leaf."""
         node, start = 1, 0
@@ -111,10 +118,8 @@ def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     """Add `n_tokens` and the tree, `char_sums` and `token_sums`. A null or empty text has 0 tokens."""
 
     def build(text: str) -> tuple:
-        pre_tokens = counter.splitter.findall(text)
-        n_leaves = 1 + len(pre_tokens) // _LEAF_SIZE
-        tokens = _heap_of_sums(_leaves(counter.count(pre_tokens), n_leaves))
-        return tokens[1], _heap_of_sums(_leaves(list(map(len, pre_tokens)), n_leaves)), tokens
+        tree = SegmentTree.build(counter, text)
+        return tree.tokens[1], tree.chars, tree.tokens
 
     return with_results(docs, build, _TREE, whole_text())
 
@@ -130,19 +135,20 @@ def with_edits(docs: DataFrame, edit_log: DataFrame) -> DataFrame:
     return docs.select(packed_row(docs, "edits"), "doc_id").join(gathered, "doc_id", "left").select("row.*", "edits")
 
 
-def apply_edits(counted: DataFrame, counter: TokenCounter) -> DataFrame:
-    """Bring `text`, `n_tokens` and the tree up to date with the row's `edits`, and add `n_chars_encoded`. No shuffle.
+def apply_edits(docs: DataFrame, counter: TokenCounter) -> DataFrame:
+    """Bring `text`, `n_tokens` and the tree up to date with the row's `edits`; a row without a tree gets one first.
 
     An edit puts `inserted` in place of `n_deleted` characters from `position`, counted from 0 in the text that the
     earlier edits left. It is cut to fit the text. Without a position it does nothing; other nulls mean none. A null
-    text is edited as an empty one.
+    text is edited as an empty one. Adds `n_tokens_before`, and what the edits cost as `n_chars_encoded`. No shuffle.
     """
 
-    def update(text: str, chars: list[int], tokens: list[int], edits: list[dict | None] | None) -> tuple:
-        tree = SegmentTree(counter, text, chars, tokens)
-        placed = (edit for edit in edits or () if edit and edit["position"] is not None)
+    def update(text: str, chars: list[int] | None, tokens: list[int] | None, edits: list[dict | None] | None) -> tuple:
+        tree = SegmentTree(counter, text, chars, tokens) if chars and tokens else SegmentTree.build(counter, text)
+        before, placed = tree.tokens[1], (edit for edit in edits or () if edit and edit["position"] is not None)
         work = sum(tree.edit(edit["position"], edit["n_deleted"] or 0, edit["inserted"] or "") for edit in placed)
-        return tree.text, work, tree.tokens[1], tree.chars, tree.tokens
+        return tree.text, before, work, tree.tokens[1], tree.chars, tree.tokens
 
-    results = f"text string, n_chars_encoded long, {_TREE}"
-    return with_results(counted, update, results, whole_text(), "char_sums", "token_sums", "edits").drop("edits")
+    sums = (name if name in docs.columns else F.lit(None).cast("array<int>") for name in ("char_sums", "token_sums"))
+    results = f"text string, n_tokens_before long, n_chars_encoded long, {_TREE}"
+    return with_results(docs, update, results, whole_text(), *sums, "edits").drop("edits")
