@@ -9,13 +9,10 @@ or comma follows a letter, as word-level and byte-level BPE do.
 """
 
 import re
-from array import array
 from collections.abc import Callable, Iterator, Sequence
 from hashlib import blake2b
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
-from string import ascii_letters
-from typing import NamedTuple
 
 import numpy as np
 import zstandard
@@ -24,20 +21,28 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from readloom.llm.arrays import rolling_hashes
-from readloom.llm.documents import map_rows, packed_row, text_bytes, with_results
+from readloom.llm.documents import (
+    BATCH_BYTES,
+    in_portions,
+    map_rows,
+    packed_row,
+    text_bytes,
+    with_results,
+    with_streamed_results,
+)
 from readloom.llm.salting import Salting
-from readloom.llm.vocabularies import through_cache
+from readloom.llm.word_encoding import WHITE_SPACE, WordEncoder
 from readloom.workspace import as_table, temporary_table
 
-_ENCODED_CHUNKS = "digest binary, ids binary, borders array<int>"
+# A chunk's text with its core, if that is encoded already: the packed ids, and where it starts and stops in the text.
+Core = tuple[bytes, int, int]
+Chunk = tuple[str, Core | None]
+
+_ENCODED_CHUNKS = "digest binary, ids binary, start int, stop int"
 _HASH_WINDOW = 16
 _BYTES_HASHED_AT_ONCE = 1 << 20
-
-# Unicode's white space. Python's own class also has the separators U+001C to U+001F, which tokenizers treat as text.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-_PLAIN_WORD = re.compile("( ?[A-Za-z]+)([.,]?)")
-_PROBE = "One  test, a Word.\n\n it's 42 ü. "
+_FIRST_WORD_END = re.compile(f"[^{WHITE_SPACE}](?=[{WHITE_SPACE}])")
+_LAST_WORD_END = re.compile(f".*{_FIRST_WORD_END.pattern}", re.DOTALL)
 
 
 def cut_chunks(data: bytes, mean_bytes: int) -> list[bytes]:
@@ -55,82 +60,48 @@ def _digest(chunk: bytes) -> bytes:
     return blake2b(chunk, digest_size=16).digest()
 
 
-def _stretches(data: bytes, ready: dict[bytes, tuple], mean_bytes: int) -> Iterator[tuple[bytes, tuple | None]]:
-    """A text as the chunks whose encoding is `ready`, each with it, and the whole stretches between them."""
-    chunks = cut_chunks(data, mean_bytes) if ready or not data else [data]
-    found = ((chunk, ready.get(_digest(chunk))) for chunk in chunks)
+def _stretches(data: bytes, ready: dict[bytes, Core], mean_bytes: int) -> Iterator[Chunk]:
+    """A text as the chunks whose core is `ready`, and the whole stretches between them."""
+    found = ((chunk, ready.get(_digest(chunk))) for chunk in cut_chunks(data, mean_bytes)) if ready else [(data, None)]
     for is_private, group in groupby(found, lambda pair: pair[1] is None):
-        yield from [(b"".join(map(itemgetter(0), group)), None)] if is_private else group
-
-
-def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
-    """What the tokenizer makes of a leading space and of each ASCII letter, if it keeps runs of letters whole."""
-
-    def prepared(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if not tokenizer.pre_tokenizer or any(map(_PLAIN_WORD.fullmatch, added)):
-        return None
-    table = {ord(letter): "".join(prepared(letter)) for letter in ascii_letters} | {ord(" "): prepared(" a")[0][:-1]}
-    run = f" {ascii_letters * 2}"
-    return table if prepared(run) == [run.translate(table)] else None
-
-
-class ChunkEncoder(NamedTuple):
-    """Encodes chunks and joins them. Ids are packed as bytes; a word includes the white space before it."""
-
-    tokenizer: Tokenizer
-    id_type: str
-    plain_spelling: dict[int, str] | None
-    cache: dict[str, bytes]
-
-    @classmethod
-    def load(cls, path: str) -> "ChunkEncoder":
-        """The encoder for a tokenizer's JSON file, without truncation or padding. One that joins words is refused."""
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        id_type = "H" if max(tokenizer.get_vocab().values()) < 1 << 16 else "I"
-        encoder = cls(tokenizer, id_type, _plain_spelling(tokenizer), {})
-        if encoder.encode_chunk(_PROBE)[0] != encoder._encode_word(_PROBE):
-            raise ValueError(f"{path} doesn't encode words independently, so its chunks can't be joined exactly.")
-        return encoder
-
-    def _encode_word(self, word: str) -> bytes:
-        """A word of plain letters goes straight to the merges, which take less time than the steps before them."""
-        plain = self.plain_spelling and _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            return array(self.id_type, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if plain[2]:
-            return b"".join(self._encode_words(plain.groups()))
-        tokens = self.tokenizer.model.tokenize(word.translate(self.plain_spelling))
-        return array(self.id_type, [token.id for token in tokens]).tobytes()
-
-    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
-        return through_cache(self.cache, self._encode_word, words)
-
-    def encode_chunk(self, text: str) -> tuple[bytes, list[int]]:
-        """The chunk's ids, and where its first word ends and its last begins, both in the text and in the ids."""
-        words = _WORD.findall(text)
-        encoded = self._encode_words(words)
-        ids = b"".join(encoded)
-        return ids, [len(words[0]), len(text) - len(words[-1]), len(encoded[0]), len(ids) - len(encoded[-1])]
-
-    def join(self, chunks: list[tuple[str, bytes, list[int]]]) -> np.ndarray:
-        """The ids of consecutive chunks as one text.
-
-        The stretch that is encoded again grows, over whole chunks if need be, until it ends at a word border inside a
-        chunk. The whole text and the chunk both split there, so their ids agree exactly from there on.
-        """
-        pieces, unsettled = [], []
-        for text, ids, (text_start, text_stop, ids_start, ids_stop) in chunks:
-            unsettled.append(text[:text_start])
-            if text_start <= text_stop:
-                pieces += [*self._encode_words(_WORD.findall("".join(unsettled))), ids[ids_start:ids_stop]]
-                unsettled = [text[text_stop:]]
-        return np.frombuffer(b"".join(pieces + self._encode_words(_WORD.findall("".join(unsettled)))), self.id_type)
+        for chunk, core in [(b"".join(map(itemgetter(0), group)), None)] if is_private else group:
+            yield chunk.decode(), core
+
+
+def encode_cores(encoder: WordEncoder, chunks: Sequence[str]) -> list[Core]:
+    """Encode each chunk from its first word border to its last: the part whose ids no neighbour can change."""
+    ends = ((_FIRST_WORD_END.search(chunk), _LAST_WORD_END.match(chunk)) for chunk in chunks)
+    spans = [(first.end(), last.end()) if first else (0, 0) for first, last in ends]
+    encoded = encoder.encode([chunk[start:stop] for chunk, (start, stop) in zip(chunks, spans)])
+    return [(ids.astype(encoder.id_type).tobytes(), *span) for ids, span in zip(encoded, spans)]
+
+
+def _gaps_and_cores(chunks: Sequence[Chunk]) -> tuple[list[str], list[bytes]]:
+    """The text before, between and behind the cores, and the cores' ids."""
+    gaps, cores = [[]], []
+    for text, core in chunks:
+        ids, start, stop = core or (b"", 0, 0)
+        if stop:
+            gaps[-1].append(text[:start])
+            gaps.append([])
+            cores.append(ids)
+        gaps[-1].append(text[stop:])
+    return list(map("".join, gaps)), cores
+
+
+def join_chunks(encoder: WordEncoder, texts: Sequence[Sequence[Chunk]]) -> Iterator[np.ndarray]:
+    """The ids of each text, which is given as its chunks.
+
+    The stretch that is encoded again at a join grows, over whole chunks if need be, until it ends at a word border
+    inside a chunk. The whole text and the chunk both split there, so their ids agree exactly from there on.
+    """
+    layouts = list(map(_gaps_and_cores, texts))
+    repaired = iter(encoder.encode([gap for gaps, _ in layouts for gap in gaps]))
+    for gaps, cores in layouts:
+        pieces = [None] * (len(gaps) + len(cores))
+        pieces[::2] = islice(repaired, len(gaps))
+        pieces[1::2] = (np.frombuffer(ids, encoder.id_type) for ids in cores)
+        yield np.concatenate(pieces, dtype=np.int32)
 
 
 def _decoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[np.ndarray], str]:
@@ -152,31 +123,35 @@ def encode_documents(
     The ids are those that the tokenizer gives the whole text without adding special tokens; a null text has none.
     Texts cross the shuffles compressed. `with_decoded` adds what `decode_documents` would, in the same Python worker.
     """
-    loaded = ChunkEncoder.load(tokenizer_path)
+    loaded = WordEncoder(tokenizer_path)
     # A worker unpacks a broadcast once, so the cache in it outlasts the task.
-    shipped = docs.sparkSession.sparkContext.broadcast(tuple(loaded))
+    shipped = docs.sparkSession.sparkContext.broadcast(vars(loaded))
     decode = _decoder(docs.sparkSession, loaded.tokenizer) if with_decoded else None
 
     def list_chunks(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, data in rows:
             yield from ((key, _digest(chunk)) for chunk in dict.fromkeys(cut_chunks(data, mean_chunk_bytes)))
 
-    def encode_shared(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = ChunkEncoder(*shipped.value)
+    def wanted_chunks(rows: Iterator[tuple]) -> Iterator[tuple[bytes, str]]:
         for packed, wanted in rows:
             chunks = {_digest(chunk): chunk for chunk in cut_chunks(zstandard.decompress(packed), mean_chunk_bytes)}
-            yield from ((name, *encoder.encode_chunk(chunks[name].decode())) for name in wanted if name in chunks)
-
-    def assemble(packed: bytes, delivered: list[dict] | None) -> tuple[np.ndarray, int, str | None]:
-        encoder = ChunkEncoder(*shipped.value)
-        ready = {chunk["digest"]: (chunk["ids"], chunk["borders"]) for chunk in delivered or ()}
-        chunks, n_shared_bytes = [], 0
-        for chunk, encoded in _stretches(zstandard.decompress(packed), ready, mean_chunk_bytes):
-            text = chunk.decode()
-            n_shared_bytes += len(chunk) if encoded else 0
-            chunks.append((text, *(encoded or encoder.encode_chunk(text))))
-        ids = encoder.join(chunks).astype(np.int32)
-        return ids, n_shared_bytes, decode and decode(ids)
+            yield from ((name, chunks[name].decode()) for name in wanted if name in chunks)
+
+    def encode_shared(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for portion in in_portions(wanted_chunks(rows), lambda pair: len(pair[1]), BATCH_BYTES):
+            names, chunks = zip(*portion)
+            cores = encode_cores(WordEncoder.from_fields(shipped.value), chunks)
+            yield from ((name, *core) for name, core in zip(names, cores))
+
+    def unpack(rows: Iterator[tuple]) -> Iterator[list[Chunk]]:
+        for packed, delivered in rows:
+            ready = {chunk["digest"]: (chunk["ids"], chunk["start"], chunk["stop"]) for chunk in delivered or ()}
+            yield list(_stretches(zstandard.decompress(packed), ready, mean_chunk_bytes))
+
+    def assemble(rows: Iterator[tuple]) -> Iterator[tuple[np.ndarray, int, str | None]]:
+        for portion in in_portions(unpack(rows), lambda chunks: sum(len(text) for text, _ in chunks), BATCH_BYTES):
+            for chunks, ids in zip(portion, join_chunks(WordEncoder.from_fields(shipped.value), portion)):
+                yield ids, sum(len(text.encode()) for text, core in chunks if core), decode and decode(ids)
 
     added = ["ids", "n_shared_bytes", *(["decoded"] if with_decoded else [])]
     key = F.xxhash64("doc_id", "text").alias("key")
@@ -192,7 +167,7 @@ def encode_documents(
             deliveries = as_table(sent.agg(F.collect_set(F.struct(*shared.columns)).alias("delivered")))
     supplied = texts.join(deliveries, "key", "left")
     results = "ids array<int>, n_shared_bytes long, decoded string"
-    encoded = with_results(supplied, assemble, results, "data", "delivered")
+    encoded = with_streamed_results(supplied, assemble, results, "data", "delivered")
     return encoded.select("row.*", *added)
 
 

@@ -1,6 +1,7 @@
 """What the corpus operators share: the table layout, row identity, and running a function over whole texts."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,13 +84,20 @@ def _use_small_batches(spark: SparkSession) -> None:
 
 def with_results(frame: DataFrame, function: Callable[..., tuple], schema: str, *inputs: Column | str) -> DataFrame:
     """Add the columns of `schema`, which `function` gives for each row's inputs. Only the inputs leave the JVM."""
+    return with_streamed_results(frame, lambda rows: starmap(function, rows), schema, *inputs)
+
+
+def with_streamed_results(
+    frame: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str, *inputs: Column | str
+) -> DataFrame:
+    """Like `with_results`, for a function that takes a batch's rows together and yields their results in order."""
     _use_small_batches(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
     def apply(*columns: pa.Array) -> pa.Array:
         rows = rows_of([pa.record_batch(list(columns), names=[""] * len(columns))])
-        portions = in_portions((function(*row) for row in rows), lambda _: 1, _ROWS_AT_ONCE)
+        portions = in_portions(function(rows), lambda _: 1, _ROWS_AT_ONCE)
         return pa.concat_arrays([pa.array([], arrow_type), *(pa.array(portion, arrow_type) for portion in portions)])
 
     # As a generator the function runs once, however many filters read its results.

@@ -7,8 +7,9 @@ import pytest
 from tokenizers import Tokenizer, normalizers
 
 from readloom.llm import queries
-from readloom.llm.bpe import ChunkEncoder, cut_chunks, decode_documents, encode_documents
+from readloom.llm.bpe import cut_chunks, decode_documents, encode_cores, encode_documents, join_chunks
 from readloom.llm.vocabularies import vocabulary_path
+from readloom.llm.word_encoding import WordEncoder
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, write_corpus
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -19,13 +20,34 @@ PIECES += ["<|endoftext|>", "word", " Word", ".", ",", "'ll"]
 @pytest.mark.parametrize("file_name", FILES)
 def test_chunks_join_exactly_wherever_they_are_cut(file_name):
     tokenizer, chance = Tokenizer.from_file(vocabulary_path(file_name)), random.Random(0)
-    encoder = ChunkEncoder.load(vocabulary_path(file_name))
+    encoder = WordEncoder(vocabulary_path(file_name))
+    texts = []
     for _ in range(2000):
         text = "".join(chance.choices(PIECES, k=20))
         cuts = [0, *sorted(chance.sample(range(1, len(text)), chance.randint(0, 12))), len(text)]
-        chunks = [text[start:stop] for start, stop in zip(cuts, cuts[1:])]
-        joined = encoder.join([(chunk, *encoder.encode_chunk(chunk)) for chunk in chunks])
-        assert joined.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, chunks
+        texts.append([text[start:stop] for start, stop in zip(cuts, cuts[1:])])
+    cores = iter(encode_cores(encoder, [chunk for chunks in texts for chunk in chunks]))
+    joined = join_chunks(encoder, [[(chunk, next(cores)) for chunk in chunks] for chunks in texts])
+    for chunks, ids in zip(texts, joined, strict=True):
+        assert ids.tolist() == tokenizer.encode("".join(chunks), add_special_tokens=False).ids, chunks
+
+
+@pytest.mark.parametrize("added", [[], ["ka"], ["a.b"]])
+@pytest.mark.parametrize("file_name", FILES)
+def test_words_of_any_letters_get_the_tokenizers_ids(file_name, added, tmp_path):
+    tokenizer, chance = Tokenizer.from_file(vocabulary_path(file_name)), random.Random(1)
+    tokenizer.add_tokens(added)
+    tokenizer.save(str(tmp_path / file_name))
+    characters = list(map(chr, range(0x560)))
+    texts = [f"{each} a{each}. {each}{each}b, A{each}" for each in characters]
+    texts += ["".join(chance.choices(characters + [*" .,"] * 100, k=30)) for _ in range(500)]
+    texts += [" ".join(unit * n for n in range(40)) for unit in ("a", "ab", "ö", "Да")]
+    texts += [prose(300, lang=lang) for lang in ("aa", "bb", "cc")] + [*ODD_TEXTS[1:], "a.b", ""]
+    encoder = WordEncoder(str(tmp_path / file_name))
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    for text in "", " ", "7", "word":
+        assert encoder.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_a_passage_gives_the_same_chunks_wherever_it_stands():
@@ -65,4 +87,4 @@ def test_a_tokenizer_that_adds_a_prefix_is_refused(tmp_path):
     tokenizer.normalizer = normalizers.Prepend("_")
     tokenizer.save(str(tmp_path / "prefixed.json"))
     with pytest.raises(ValueError, match="independently"):
-        ChunkEncoder.load(str(tmp_path / "prefixed.json"))
+        WordEncoder(str(tmp_path / "prefixed.json"))
