@@ -6,6 +6,7 @@ exactly, the overfull ones are sampled and cut again, and runs of ranges make th
 are collected, so their size follows the number of shards and not the data.
 """
 
+from collections.abc import Collection
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from readloom.llm.documents import long_array, packed_row, whole_text
 from readloom.operators.ranking import range_sorted
-from readloom.workspace import temporary_table
+from readloom.workspace import as_table, temporary_table
 
 RECORD_OVERHEAD = 16
 
 _ROW_BITS = 24
+_BLOCK_BITS = 16
 _SAMPLES_PER_RANGE = 8
 
 
@@ -76,8 +78,8 @@ def _subdivide(ranged: DataFrame, overfull: list[Row], target: float, seed: int)
     return splitters
 
 
-def _balanced_ranges(keyed: DataFrame, n_ranges: int) -> tuple[list[int], list[Row]]:
-    """Splitters, and the extents between them, none of which is overfull and can be divided."""
+def _balanced_ranges(keyed: DataFrame, n_ranges: int) -> tuple[list[int], list[Row], dict[int, int]]:
+    """Splitters, the extents between them, and the floods: overfull ranges of one key, with the rows for a piece."""
     splitters = [0]
     extents = _weigh(_with_range(keyed, splitters))
     target = sum(extent.size for extent in extents) / n_ranges
@@ -85,41 +87,77 @@ def _balanced_ranges(keyed: DataFrame, n_ranges: int) -> tuple[list[int], list[R
 
     def is_overfull(extent: Row) -> bool:
         is_mixed = _text_start(extent.low) != _text_start(extent.high)
-        return extent.size > 3 * target and extent.low < extent.high and (is_mixed or extent.size > largest_row)
+        return extent.size > 3 * target and (is_mixed or extent.size > largest_row)
 
-    while overfull := list(filter(is_overfull, extents)):
+    while overfull := [extent for extent in extents if is_overfull(extent) and extent.low < extent.high]:
         splitters = sorted({*splitters, *_subdivide(_with_range(keyed, splitters), overfull, target, len(splitters))})
         extents = _weigh(_with_range(keyed, splitters))
-    return splitters, extents
+    floods = {extent.range_no: max(1, int(target // extent.largest)) for extent in filter(is_overfull, extents)}
+    return splitters, extents, floods
+
+
+def _with_place(ranged: DataFrame, floods: Collection[int]) -> DataFrame:
+    """Add each row's `place` in its range, from 0.
+
+    No key divides a flood, so its rows are numbered in blocks as they are read. The blocks are stored, because a task
+    that runs again need not form the same ones.
+    """
+
+    def place_in(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy("key", "row.doc_id", "size")) - 1
+
+    if not floods:
+        return ranged.withColumn("place", place_in("range_no"))
+    in_flood, block = F.array_contains(long_array(floods), F.col("range_no")), ["range_no", "block_no"]
+    block_no = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+    copies = as_table(ranged.where(in_flood).withColumn("block_no", block_no))
+    before = F.sum("count").over(Window.partitionBy("range_no").orderBy("block_no")) - F.col("count")
+    offsets = copies.groupBy(*block).count().select(*block, before.alias("before"))
+    placed = copies.join(offsets, block).select(*ranged.columns, (F.col("before") + place_in(*block)).alias("place"))
+    return _with_place(ranged.where(~in_flood), ()).unionByName(placed)
+
+
+def _fill_shards(pieces: list[tuple[int, int]], n_shards: int) -> tuple[list[int], list[int]]:
+    """The shard and the first slot of consecutive pieces, each given by its size and rows."""
+    ends = list(accumulate(size for size, _ in pieces))
+    shards, first_slots = [], []
+    shard = slot = 0
+    for (size, rows), end in zip(pieces, ends):
+        if slot and (2 * end - size) * n_shards >= 2 * ends[-1] * (shard + 1):
+            shard, slot = shard + 1, 0
+        shards.append(shard)
+        first_slots.append(slot)
+        slot += rows
+    return shards, first_slots
 
 
 def assign_shards(docs: DataFrame, n_shards: int, ranges_per_shard: int = 64) -> DataFrame:
     """Add `size` (UTF-8 bytes and 16 more; a null text has only those), `shard` from 0, and a gapless `slot` in it.
 
     No shard exceeds the mean by more than the largest row or 3 / `ranges_per_shard` of the mean, whichever is more.
-    Equal texts share a shard unless together they outweigh both; then their ids divide them. Rows that are equal in
-    id and text can't be told apart: they stay together whatever they weigh, in consecutive slots. The result doesn't
-    depend on the order or partitioning of the input. A task numbers one range, never a whole shard.
+    Equal texts share a shard unless together they outweigh both; then they are divided by id, and those with equal or
+    null ids by count. The order and partitioning of the input decide only which of such equal rows takes which of
+    their places. A task numbers one range or block, never a whole shard.
     """
     if n_shards < 1 or ranges_per_shard < 1:
         raise ValueError("There must be at least one shard, and one range per shard.")
     keyed = docs.select(packed_row(docs, "size", "shard", "slot"), *_key_and_size())
     with temporary_table(keyed.drop("row")) as keys:
-        splitters, extents = _balanced_ranges(keys, n_shards * ranges_per_shard)
-    ends = list(accumulate(extent.size for extent in extents))
-    shards, first_slots = [0] * len(splitters), [0] * len(splitters)
-    shard = slot = 0
-    for extent, end in zip(extents, ends):
-        if slot and (2 * end - extent.size) * n_shards >= 2 * ends[-1] * (shard + 1):
-            shard, slot = shard + 1, 0
-        shards[extent.range_no], first_slots[extent.range_no] = shard, slot
-        slot += extent.rows
-    place = F.row_number().over(Window.partitionBy("range_no").orderBy("key", "row.doc_id", "size")) - 1
-    return _with_range(keyed, splitters).select(
+        splitters, extents, floods = _balanced_ranges(keys, n_shards * ranges_per_shard)
+    pieces, first_pieces, piece_rows = [], [0] * len(splitters), [1] * len(splitters)
+    for extent in extents:
+        step = floods.get(extent.range_no, extent.rows)
+        first_pieces[extent.range_no], piece_rows[extent.range_no] = len(pieces), step
+        counts = (min(step, extent.rows - start) for start in range(0, extent.rows, step))
+        pieces += [(extent.size * rows // extent.rows, rows) for rows in counts]
+    shards, first_slots = _fill_shards(pieces, n_shards)
+    placed = _with_place(_with_range(keyed, splitters), floods)
+    piece = (long_array(first_pieces)[F.col("range_no")] + F.expr("place DIV piece_rows")).cast("int")
+    return placed.withColumn("piece_rows", long_array(piece_rows)[F.col("range_no")]).select(
         "row.*",
         "size",
-        long_array(shards)[F.col("range_no")].cast("int").alias("shard"),
-        (long_array(first_slots)[F.col("range_no")] + place).alias("slot"),
+        long_array(shards)[piece].cast("int").alias("shard"),
+        (long_array(first_slots)[piece] + F.col("place") % F.col("piece_rows")).alias("slot"),
     )
 
 
