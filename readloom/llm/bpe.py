@@ -21,15 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from readloom.llm.arrays import rolling_hashes
-from readloom.llm.documents import (
-    BATCH_BYTES,
-    in_portions,
-    map_rows,
-    packed_row,
-    text_bytes,
-    with_results,
-    with_streamed_results,
-)
+from readloom.llm.documents import in_portions, map_rows, packed_row, text_bytes, with_results, with_streamed_results
 from readloom.llm.salting import Salting
 from readloom.llm.word_encoding import WHITE_SPACE, WordEncoder
 from readloom.workspace import as_table, temporary_table
@@ -41,6 +33,7 @@ Chunk = tuple[str, Core | None]
 _ENCODED_CHUNKS = "digest binary, ids binary, start int, stop int"
 _HASH_WINDOW = 16
 _BYTES_HASHED_AT_ONCE = 1 << 20
+_PORTION_CHARS = 1 << 20
 _FIRST_WORD_END = re.compile(f"[^{WHITE_SPACE}](?=[{WHITE_SPACE}])")
 _LAST_WORD_END = re.compile(f".*{_FIRST_WORD_END.pattern}", re.DOTALL)
 
@@ -138,7 +131,7 @@ def encode_documents(
             yield from ((name, chunks[name].decode()) for name in wanted if name in chunks)
 
     def encode_shared(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for portion in in_portions(wanted_chunks(rows), lambda pair: len(pair[1]), BATCH_BYTES):
+        for portion in in_portions(wanted_chunks(rows), lambda pair: len(pair[1]), _PORTION_CHARS):
             names, chunks = zip(*portion)
             cores = encode_cores(WordEncoder.from_fields(shipped.value), chunks)
             yield from ((name, *core) for name, core in zip(names, cores))
@@ -149,7 +142,7 @@ def encode_documents(
             yield list(_stretches(zstandard.decompress(packed), ready, mean_chunk_bytes))
 
     def assemble(rows: Iterator[tuple]) -> Iterator[tuple[np.ndarray, int, str | None]]:
-        for portion in in_portions(unpack(rows), lambda chunks: sum(len(text) for text, _ in chunks), BATCH_BYTES):
+        for portion in in_portions(unpack(rows), lambda chunks: sum(len(text) for text, _ in chunks), _PORTION_CHARS):
             for chunks, ids in zip(portion, join_chunks(WordEncoder.from_fields(shipped.value), portion)):
                 yield ids, sum(len(text.encode()) for text, core in chunks if core), decode and decode(ids)
 

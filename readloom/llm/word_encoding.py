@@ -5,6 +5,7 @@ A word includes the white space before it, and ends before a full stop or comma
 
 import json
 import re
+from array import array
 from collections.abc import Sequence
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -111,7 +112,7 @@ class WordEncoder:
         spellings = _plain_spellings(self.tokenizer, model)
         self.id_type = np.min_scalar_type(max(vocabulary.values()))
         self._merges = tuple(Merges.of(vocabulary, model["merges"] if spellings else []))
-        self._cache: dict[bytes, list[int]] = {}
+        self._cache: dict[bytes, bytes] = {}
         self._kinds = np.full(_CODE_UNITS, _OTHER, np.uint8)
         spaces = re.findall(f"[{WHITE_SPACE}]", "".join(map(chr, range(_CODE_UNITS))))
         for kind, characters in (_LETTER, spellings), (_SPACE, spaces), (_STOP, ".,"):
@@ -122,7 +123,7 @@ class WordEncoder:
             for place, symbol in enumerate(symbols):
                 self._symbols[ord(character), place] = vocabulary[symbol]
                 self._word_ends[vocabulary[symbol]] = vocabulary[symbol + (model["end_of_word_suffix"] or "")]
-        if self.encode([_PROBE])[0].tolist() != self._by_tokenizer(_PROBE.encode(_CODEC)):
+        if self.encode([_PROBE])[0].tobytes() != self._by_tokenizer(_PROBE.encode(_CODEC)):
             raise ValueError(f"{path} doesn't encode words independently, so its chunks can't be joined exactly.")
 
     @classmethod
@@ -132,8 +133,8 @@ class WordEncoder:
         vars(encoder).update(fields)
         return encoder
 
-    def _by_tokenizer(self, word: bytes) -> list[int]:
-        return self.tokenizer.encode(word.decode(_CODEC), add_special_tokens=False).ids
+    def _by_tokenizer(self, word: bytes) -> bytes:
+        return array("i", self.tokenizer.encode(word.decode(_CODEC), add_special_tokens=False).ids).tobytes()
 
     def _by_merges(self, units: np.ndarray, lengths: np.ndarray) -> pa.LargeListArray:
         ends = np.cumsum((self._symbols >= 0).sum(axis=1).take(units))[np.cumsum(lengths) - 1]
@@ -150,9 +151,11 @@ class WordEncoder:
         fits[starts] |= (units[starts] == ord(" ")) & (lengths > 1)
         is_plain = np.logical_and.reduceat(fits, starts) & (lengths <= _MAX_PLAIN_LENGTH)
         plain = self._by_merges(units[np.repeat(is_plain, lengths)], lengths[is_plain])
-        others = through_cache(self._cache, self._by_tokenizer, words.filter(~is_plain).to_pylist())
+        packed = through_cache(self._cache, self._by_tokenizer, words.filter(~is_plain).to_pylist())
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        others = pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
         places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
-        return pa.concat_arrays([plain, pa.array(others, plain.type)]).take(places)
+        return pa.concat_arrays([plain, others]).take(places)
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text."""
