@@ -6,7 +6,7 @@ that run's subfolder and leaves the others alone.
 
 from collections.abc import Sequence
 from functools import cached_property
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,13 @@ def folder_of_run(spark: SparkSession, path: str, run_name: str | None) -> str:
     return stored.get(run_name, path)
 
 
+def report_path(folder: str, name: str, run_name: str | None) -> str:
+    """Where a report lies whose rows name no run. A job on one run has its own, and so replaces no other's."""
+    if run_name is None:
+        return f"{folder}/{name}"
+    return f"{folder}/{name}_by_run/run_name={quote(run_name, safe='') or _UNNAMED}"
+
+
 def replace(frame: DataFrame, path: str, layout: dict = PARQUET, partition_by: Sequence[str] = ()) -> None:
     """Write a data set in place of its earlier content."""
     frame.write.partitionBy(*partition_by).save(path, mode="overwrite", partitionOverwriteMode="static", **layout)

@@ -65,12 +65,18 @@ class HourlyProgress(StreamJob):
         self._chunks = UpsertTable(spark, f"{folder}/chunks", f"{fields}, sample_chunk string", by_chunk)
         self._hours = UpsertTable(spark, f"{folder}/hours", f"{fields}, n_chunks bigint", self.KEYS)
 
+    def chunks_of_changed_hours(self, batch_id: int) -> DataFrame:
+        """All chunks of the hours that a batch has touched. The scan skips what lies before or after these hours."""
+        changed = self._chunks.written_by(batch_id).select(*self.KEYS)
+        seconds = F.unix_seconds("hour_start")
+        bounds = changed.agg(F.min(seconds), F.max(seconds)).first()
+        in_bounds = F.col("hour_start").between(*(F.timestamp_seconds(F.lit(bound).cast("long")) for bound in bounds))
+        return self._chunks.read().where(in_bounds).join(changed.distinct(), self.KEYS, "left_semi")
+
     def _store(self, changed_chunks: DataFrame, batch_id: int) -> None:
         self._chunks.upsert(changed_chunks, batch_id)
         sums = [*(F.sum(name).alias(name) for name in self.COUNTS), F.count("*").alias("n_chunks")]
-        changed = self._chunks.written_by(batch_id).select(*self.KEYS).distinct()
-        chunks = self._chunks.read().join(changed, self.KEYS, "left_semi")
-        self._hours.upsert(chunks.groupBy(*self.KEYS).agg(*sums), batch_id)
+        self._hours.upsert(self.chunks_of_changed_hours(batch_id).groupBy(*self.KEYS).agg(*sums), batch_id)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         chunks = (

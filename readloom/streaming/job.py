@@ -15,6 +15,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Unlike Spark's default encoding of timestamps, this one lets a reader skip the stored rows of other times.
+_FILE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _MIN_STATE_PARTITIONS = 8
 _starting = threading.Lock()
 
@@ -66,7 +68,8 @@ class StreamJob(ABC):
         """
         n_partitions = state_partitions or max(_MIN_STATE_PARTITIONS, self.spark.sparkContext.defaultParallelism)
         writers = self.writers(arrivals)
-        with _settings_for_start(self.spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(n_partitions)}):
+        settings = _STATE_SETTINGS | _FILE_SETTINGS | {"spark.sql.shuffle.partitions": str(n_partitions)}
+        with _settings_for_start(self.spark, settings):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
                 for name, writer in writers.items()

@@ -68,6 +68,24 @@ def test_late_rows_correct_their_hour(spark, deliver, tables):
     assert_same_rows(rows_of(found), alignments.stream_hourly_progress(tables))
 
 
+def test_the_changed_hours_reach_the_scan_of_the_stored_chunks(spark, awkward_dir, tmp_path, capsys):
+    job = HourlyProgress(spark, str(tmp_path))
+    job.catch_up(stream_table(spark, awkward_dir, "alignments"))
+    job.chunks_of_changed_hours(0).explain("formatted")
+    scans = [node for node in capsys.readouterr().out.split("\n\n") if "ReadSchema" in node and "n_rows" in node]
+    assert scans
+    assert all("GreaterThanOrEqual(hour_start" in scan and "LessThanOrEqual(hour_start" in scan for scan in scans)
+    stored = [pq.read_metadata(path).schema for path in tmp_path.glob("chunks/*/*.parquet")]
+    assert {column.physical_type for schema in stored for column in schema if column.name == "hour_start"} == {"INT64"}
+
+
+def test_a_delivery_without_rows_changes_no_hour(spark, awkward_dir, tmp_path):
+    (tmp_path / "arrivals").mkdir()
+    pq.write_table(pq.read_table(f"{awkward_dir}/alignments.parquet")[:0], tmp_path / "arrivals/0.parquet")
+    arrivals = stream_files(spark, f"{tmp_path}/arrivals", TABLES["alignments"])
+    assert HourlyProgress(spark, f"{tmp_path}/job").catch_up(arrivals).isEmpty()
+
+
 def test_coverage_adds_up_over_deliveries(spark, deliver, tables, awkward_dir):
     found = deliver("alignments", lambda folder: RegionCoverage(read_table(spark, awkward_dir, "read_groups"), folder))
     assert_same_rows(rows_of(found), coverage.stream_region_coverage(tables))
