@@ -104,7 +104,7 @@ def _with_place(ranged: DataFrame, floods: Collection[int]) -> DataFrame:
     """
 
     def place_in(*group: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*group).orderBy("key", "row.doc_id", "size")) - 1
+        return F.row_number().over(Window.partitionBy(*group).orderBy("key", "doc_id", "size")) - 1
 
     if not floods:
         return ranged.withColumn("place", place_in("range_no"))
@@ -141,8 +141,11 @@ def assign_shards(docs: DataFrame, n_shards: int, ranges_per_shard: int = 64) ->
     """
     if n_shards < 1 or ranges_per_shard < 1:
         raise ValueError("There must be at least one shard, and one range per shard.")
-    keyed = docs.select(packed_row(docs, "size", "shard", "slot"), *_key_and_size())
-    with temporary_table(keyed.drop("row")) as keys:
+    packed = docs.select(packed_row(docs, "size", "shard", "slot"), "doc_id", *_key_and_size())
+    # A struct would cross the shuffle whole. Of numbered columns, only those that the caller goes on to use do.
+    own = {f"column_{number}": name for number, name in enumerate(packed.schema["row"].dataType.names)}
+    keyed = packed.withColumns({alias: F.col("row")[name] for alias, name in own.items()}).drop("row")
+    with temporary_table(keyed.select("key", "size")) as keys:
         splitters, extents, floods = _balanced_ranges(keys, n_shards * ranges_per_shard)
     pieces, first_pieces, piece_rows = [], [0] * len(splitters), [1] * len(splitters)
     for extent in extents:
@@ -154,7 +157,7 @@ def assign_shards(docs: DataFrame, n_shards: int, ranges_per_shard: int = 64) ->
     placed = _with_place(_with_range(keyed, splitters), floods)
     piece = (long_array(first_pieces)[F.col("range_no")] + F.expr("place DIV piece_rows")).cast("int")
     return placed.withColumn("piece_rows", long_array(piece_rows)[F.col("range_no")]).select(
-        "row.*",
+        *(F.col(alias).alias(name) for alias, name in own.items()),
         "size",
         long_array(shards)[piece].cast("int").alias("shard"),
         (long_array(first_slots)[piece] + F.col("place") % F.col("piece_rows")).alias("slot"),

@@ -70,6 +70,12 @@ def test_shards_are_written_in_slot_order_without_python(spark, tmp_path, capsys
     assert sum(slots, []) == list(range(assigned.where("shard = 2").count()))
 
 
+def test_a_column_that_the_caller_leaves_out_is_never_computed(spark, tmp_path):
+    documents(spark, [prose(9, seed) for seed in range(20)]).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs").selectExpr("*", "if(doc_id < 0, text, raise_error(text)) AS costly")
+    assert len(assign_shards(docs, 2).select("doc_id", "shard", "slot").collect()) == 20
+
+
 def test_no_shards_are_refused(spark):
     with pytest.raises(ValueError, match="at least one"):
         assign_shards(documents(spark, ["text"]), 0)
