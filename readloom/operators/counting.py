@@ -13,7 +13,12 @@ from readloom.functions.arrays import rows_by_label
 _MAX_PENDING_CODES = 8_000_000
 
 
-def count_codes(frame: DataFrame, groups: Sequence[str], codes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+def count_codes(
+    frame: DataFrame,
+    groups: Sequence[str],
+    codes_of: Callable[[pa.Table], np.ndarray],
+    max_pending: int = _MAX_PENDING_CODES,
+) -> DataFrame:
     """Partial values of `count` for each integer `code` that `codes_of` derives from a group's rows.
 
     Summing them equals exploding the codes and counting these, but only each task's counts ever become rows.
@@ -35,7 +40,7 @@ def count_codes(frame: DataFrame, groups: Sequence[str], codes_of: Callable[[pa.
             for label, rows in rows_by_label(labels):
                 pending[label].append(codes_of(batch.take(rows)))
                 n_pending += len(pending[label][-1])
-            if n_pending >= _MAX_PENDING_CODES:
+            if n_pending >= max_pending:
                 yield from counted(pending, label_types)
                 n_pending = 0
         yield from counted(pending, label_types)
