@@ -4,6 +4,9 @@ Cell (i, k) of a read's band pairs its base i with base i + k of its stretch of
 advance together, one read base per step.
 """
 
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,11 +31,21 @@ GAP_EXTEND = 0.1
 
 _STAY, _CLOSE, _ANY_BASE = 1 - 2 * GAP_OPEN, 1 - GAP_EXTEND, 0.25
 _ERROR_BY_CODE = np.minimum(0.75, 10 ** ((QUALITY_OFFSET - np.arange(128)) / 10))
+# A base costs a path at most ten decimal places, so this many can't make a probability underflow.
+_ROWS_PER_SCALING = 8
+_MANY_READS = 256
 _RESULT = pa.struct({"qual": pa.string(), "n_lowered": pa.int32()})
 
 
 def _run_deletions(opened: np.ndarray) -> np.ndarray:
-    """Carry each cell's probability along the band, fading by `GAP_EXTEND` per cell, in doubling strides."""
+    """Carry each cell's probability along the band, fading by `GAP_EXTEND` per cell.
+
+    Going cell by cell takes the least arithmetic, but pays only for many reads; few go in doubling strides.
+    """
+    if opened.shape[1] >= _MANY_READS:
+        for before, cell in pairwise(opened):
+            cell += GAP_EXTEND * before
+        return opened
     stride = 1
     while stride < len(opened):
         opened[stride:] += GAP_EXTEND**stride * opened[:-stride]
@@ -40,30 +53,54 @@ def _run_deletions(opened: np.ndarray) -> np.ndarray:
     return opened
 
 
-def _match_posteriors(emission: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Forward and backward pass over emissions of shape (base, band, read); a read may start and end anywhere."""
-    match, insertion = np.zeros_like(emission), np.zeros_like(emission)
-    arriving, inserting = np.ones_like(emission[0]), np.full_like(emission[0], GAP_OPEN)
-    for row in range(len(emission)):
-        match[row], insertion[row, :-1] = arriving * emission[row], _ANY_BASE * inserting[1:]
-        arriving = _STAY * match[row] + _CLOSE * insertion[row]
-        arriving[1:] += _run_deletions(GAP_OPEN * _CLOSE * match[row, :-1])
-        scale = 1 / arriving.sum(axis=0)
-        arriving, inserting = arriving * scale, (GAP_OPEN * match[row] + GAP_EXTEND * insertion[row]) * scale
+def _match_posteriors(emission: Sequence[np.ndarray], lengths: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Forward and backward pass over each base's emissions by band and read; a read may start and end anywhere.
 
-    after_match, after_insertion = np.ones_like(arriving), np.ones_like(arriving)
+    Gives, by base and read, the probability of a match in one of the band's `columns`. No other cell is kept.
+    """
+    cells = columns * len(lengths) + np.arange(len(lengths))
+    posteriors, totals, scales = np.empty(columns.shape), np.empty(len(lengths)), {}
+    arriving, insertion = np.ones_like(emission[0]), np.zeros_like(emission[0])
+    insertion[:-1] = _ANY_BASE * GAP_OPEN
+    for row, emitted in enumerate(emission):
+        match, ending = arriving * emitted, np.flatnonzero(lengths == row + 1)
+        posteriors[row] = match.take(cells[row])
+        totals[ending] = (match[:, ending] + insertion[:, ending]).sum(axis=0)
+        arriving = _STAY * match
+        arriving += _CLOSE * insertion
+        arriving[1:] += _run_deletions(GAP_OPEN * _CLOSE * match[:-1])
+        np.add(_ANY_BASE * GAP_OPEN * match[1:], _ANY_BASE * GAP_EXTEND * insertion[1:], out=insertion[:-1])
+        if row % _ROWS_PER_SCALING == 0:
+            scales[row] = 1 / arriving.sum(axis=0)
+            arriving *= scales[row]
+            insertion *= scales[row]
+
+    after_match, after_insertion = np.zeros_like(arriving), np.zeros_like(arriving)
     for row in reversed(range(len(emission))):
+        if row in scales:
+            after_match *= scales[row]
+            after_insertion *= scales[row]
         ending = np.flatnonzero(lengths == row + 1)
-        after_match[:, ending] = after_insertion[:, ending] = 1
-        match[row] *= after_match
-        match[row] /= (match[row] + insertion[row] * after_insertion).sum(axis=0)
-        scale = 1 / after_match.sum(axis=0)
-        matched, inserted = after_match * emission[row] * scale, after_insertion[:-1] * (_ANY_BASE * scale)
+        after_match[:, ending] = after_insertion[:, ending] = 1 / totals[ending]
+        posteriors[row] *= after_match.take(cells[row])
+        matched, inserted = after_match * emission[row], after_insertion[:-1]
         after_match, after_insertion = _STAY * matched, _CLOSE * matched
-        after_match[1:] += GAP_OPEN * inserted
+        after_match[1:] += _ANY_BASE * GAP_OPEN * inserted
         after_match[:-1] += _run_deletions(GAP_OPEN * _CLOSE * matched[:0:-1])[::-1]
-        after_insertion[1:] += GAP_EXTEND * inserted
-    return match
+        after_insertion[1:] += _ANY_BASE * GAP_EXTEND * inserted
+    return posteriors
+
+
+def _emissions(read: np.ndarray, qual: np.ndarray, genome: np.ndarray, widths: np.ndarray) -> Iterator[np.ndarray]:
+    """For each base of the reads, how likely it is in each cell of their bands."""
+    width = widths.max()
+    outside = np.flatnonzero(np.arange(width)[:, None] >= widths)
+    for row, (base, error) in enumerate(zip(read, _ERROR_BY_CODE[qual])):
+        facing = genome[row : row + width]
+        emitted = np.where(facing == base, 1 - error, error / 3)
+        emitted[(facing == OTHER_BASE) | (base == OTHER_BASE)] = _ANY_BASE
+        emitted.put(outside, 0)
+        yield emitted
 
 
 def _cap_batch(seq: pa.Array, qual: pa.Array, genome_slice: pa.Array, blocks: pa.Array) -> pa.Array:
@@ -75,19 +112,16 @@ def _cap_batch(seq: pa.Array, qual: pa.Array, genome_slice: pa.Array, blocks: pa
     claimed[counting_from(np.repeat(starts, pc.list_value_length(blocks)) + offset, size)] = np.repeat(column, size)
 
     new = old.copy()
-    for group in similar_sizes(lengths, widths):
+    for group in similar_sizes(lengths, widths, max_cells=3_000_000):
         height, width = lengths[group].max(), widths[group].max()
-        read = base_codes(as_columns(seq.take(group), height))[:, None]
-        error = _ERROR_BY_CODE[as_columns(qual.take(group), height)][:, None]
+        read = base_codes(as_columns(seq.take(group), height))
         genome = base_codes(as_columns(genome_slice.take(group), height + width - 1))
-        facing = np.lib.stride_tricks.sliding_window_view(genome, width, axis=0).transpose(0, 2, 1)
-        emission = np.ascontiguousarray(np.where(facing == read, 1 - error, error / 3))
-        emission[(facing == OTHER_BASE) | (read == OTHER_BASE)] = _ANY_BASE
-        emission *= np.arange(width)[:, None] < widths[group]
+        emission = list(_emissions(read, as_columns(qual.take(group), height), genome, widths[group]))
 
         row, owner = counting_from(0, lengths[group]), np.repeat(np.arange(len(group)), lengths[group])
-        base = starts[group][owner] + row
-        doubt = 1 - _match_posteriors(emission, lengths[group])[row, claimed[base], owner]
+        base, columns = starts[group][owner] + row, np.zeros(read.shape, np.int64)
+        columns[row, owner] = claimed[base]
+        doubt = 1 - _match_posteriors(emission, lengths[group], columns)[row, owner]
         ceiling = np.rint(-10 * np.log10(doubt.clip(1e-10))) + QUALITY_OFFSET
         new[base] = np.where(claimed[base] >= 0, np.fmin(old[base], ceiling), old[base])
     n_lowered = pa.array(sum_per_text(new != old, lengths), pa.int32())

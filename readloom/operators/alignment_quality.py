@@ -8,7 +8,7 @@ from readloom.functions.evaluation import computed_once
 from readloom.functions.misalignment import cap_by_alignment_quality
 from readloom.functions.sequences import upper_ascii
 from readloom.operators.alignments import has_sound_bases, is_placed
-from readloom.operators.genome import genome_windows, reads_with_genome_slice
+from readloom.operators.genome import genome_windows, reads_with_genome_slice, stretch
 
 # Other alignments are weighed up to this far beside the read's own.
 MARGIN = 7
@@ -44,6 +44,14 @@ def _with_band(reads: DataFrame) -> DataFrame:
     )
 
 
+def _with_straight_band(reads: DataFrame) -> DataFrame:
+    """`_with_band` for reads that are one M operation. Most are, and theirs takes no walk through arrays."""
+    size = F.octet_length("qual")
+    block = F.struct(F.expr("0L AS read_offset"), size.cast("bigint").alias("length"), F.expr(f"{MARGIN}L AS column"))
+    stretches = stretch(F.col("pos") - MARGIN, size.cast("bigint") + 2 * MARGIN)
+    return reads.withColumns({"_lead": F.lit(0), "_size": size, "_stretches": stretches, "_blocks": F.array(block)})
+
+
 def lower_doubtful_qualities(alignments: DataFrame, genome: DataFrame) -> DataFrame:
     """All alignments, with no aligned base's quality above the confidence in its place, and with `n_lowered`.
 
@@ -52,8 +60,10 @@ def lower_doubtful_qualities(alignments: DataFrame, genome: DataFrame) -> DataFr
     is_modelled = F.coalesce(is_placed() & has_sound_bases() & cigar.uses(cigar.ALIGNED), F.lit(False))
     seq, qual = (F.expr(f"substr({name}, _lead + 1, _size)") for name in ("seq", "qual"))
     capped = cap_by_alignment_quality(upper_ascii(seq), qual, F.col("genome_slice"), F.col("_blocks"))
+    straight = _with_straight_band(alignments.where(cigar.is_gapless() & is_modelled))
+    banded = straight.unionByName(_with_band(alignments.where(~cigar.is_gapless() & is_modelled)))
     lowered = (
-        reads_with_genome_slice(_with_band(alignments.where(is_modelled)), genome_windows(genome), F.col("_stretches"))
+        reads_with_genome_slice(banded, genome_windows(genome), F.col("_stretches"))
         .withColumn("_capped", capped)
         .withColumn("qual", F.overlay("qual", "_capped.qual", F.expr("_lead + 1")))
     )
