@@ -14,7 +14,7 @@ from readloom.functions.sequences import BASES
 
 OTHER_BASE = len(BASES)
 
-_BASE_CODES = np.full(128, OTHER_BASE, np.uint8)
+_BASE_CODES = np.full(256, OTHER_BASE, np.uint8)
 _BASE_CODES[list(BASES.encode())] = _BASE_CODES[list(BASES.lower().encode())] = range(len(BASES))
 
 
@@ -42,9 +42,14 @@ def unflatten(codes: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(borders), pa.py_buffer(codes.astype(np.uint8)))
 
 
+def translate_bytes(codes: np.ndarray, table: bytes | np.ndarray) -> np.ndarray:
+    """Each byte's entry in a table of 256 bytes. NumPy's `take` would first widen every byte to an index of eight."""
+    return np.frombuffer(bytearray(codes.tobytes()).translate(table), np.uint8).reshape(codes.shape)
+
+
 def base_codes(codes: np.ndarray) -> np.ndarray:
     """0 to 3 for A, C, G and T in either case, and `OTHER_BASE` for anything else."""
-    return _BASE_CODES.take(codes, mode="clip")
+    return translate_bytes(codes, _BASE_CODES) if codes.dtype == np.uint8 else _BASE_CODES.take(codes, mode="clip")
 
 
 def counting_from(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:

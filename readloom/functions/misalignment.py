@@ -95,10 +95,12 @@ def _emissions(read: np.ndarray, qual: np.ndarray, genome: np.ndarray, widths: n
     """For each base of the reads, how likely it is in each cell of their bands."""
     width = widths.max()
     outside = np.flatnonzero(np.arange(width)[:, None] >= widths)
-    for row, (base, error) in enumerate(zip(read, _ERROR_BY_CODE[qual])):
-        facing = genome[row : row + width]
-        emitted = np.where(facing == base, 1 - error, error / 3)
-        emitted[(facing == OTHER_BASE) | (base == OTHER_BASE)] = _ANY_BASE
+    errors, is_unknown = np.where(read == OTHER_BASE, 1 - _ANY_BASE, _ERROR_BY_CODE[qual]), genome == OTHER_BASE
+    for row, (base, error) in enumerate(zip(read, errors)):
+        # No mismatch is likelier than a match, so a maximum chooses between them, and does so without branching.
+        emitted = (genome[row : row + width] == base) * (1 - error)
+        np.maximum(emitted, error / 3, out=emitted)
+        np.copyto(emitted, _ANY_BASE, where=is_unknown[row : row + width])
         emitted.put(outside, 0)
         yield emitted
 
