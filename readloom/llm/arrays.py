@@ -53,3 +53,42 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     changes = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=changes[1:])
     return np.flatnonzero(changes)
+
+
+def _sorted_with_places(values: np.ndarray, n_bits: int) -> np.ndarray:
+    """The sorted values, each with its old place in `n_bits` added low bits; several times faster than `argsort`."""
+    marked = np.left_shift(values, n_bits, dtype=np.int64)
+    marked |= np.arange(len(values), dtype=np.min_scalar_type(len(values)))
+    marked.sort()
+    return marked
+
+
+def sorted_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts non-negative integers, and where each run of equal ones begins in it."""
+    n_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + n_bits > 63:
+        order = np.argsort(values)
+        return order, run_starts(values[order])
+    order = _sorted_with_places(values, n_bits)
+    starts = run_starts(order >> n_bits)
+    order &= (1 << n_bits) - 1
+    return order, starts
+
+
+def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct non-negative integer, from the least one up, and every value's rank among these."""
+    order, starts = sorted_runs(values)
+    steps, ranks = np.zeros(len(values), np.int32), np.empty(len(values), np.int32)
+    steps[starts[1:]] = 1
+    ranks[order] = np.cumsum(steps, out=steps)
+    return order[starts], ranks
+
+
+def find_sorted(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """`searchsorted` for non-negative integers. Seeking them in rising order keeps the search in the cache."""
+    n_bits = len(wanted).bit_length()
+    order = _sorted_with_places(wanted >> max(0, int(wanted.max(initial=0)).bit_length() + n_bits - 63), n_bits)
+    order &= (1 << n_bits) - 1
+    places = wanted[order]
+    places[order] = np.searchsorted(known, places)
+    return places

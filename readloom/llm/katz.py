@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from readloom.functions.arrays import counting_from
 from readloom.llm import ngram_tables as tables
 from readloom.llm.documents import in_portions, map_rows, text_bytes
-from readloom.llm.ngram_tables import MESSAGES, VOCABULARY, deal, line_up, pack, unpack
+from readloom.llm.ngram_tables import MESSAGES, VOCABULARY, Ngrams, deal, deal_distinct, line_up, pack, unpack
 from readloom.workspace import as_table, temporary_table
 
 MAX_DISCOUNTED = 5
@@ -29,9 +28,10 @@ PART_BYTES = 6 << 20
 # The token that ends a text, and stands before its start; as a word it is the empty one. Id 0 is any unknown word.
 _END, _END_HASH = 1, xxh3_64_intdigest(b"") >> 1
 _TOKENS_PER_SHARD = 1 << 21
+_TOKENS_IN_CACHE = 1 << 14
 _COUNT_UNIT, _PROBABILITY_UNIT = 1 << 16, 1 << 55
 _PARAMETERS = "order int, n_shards int, n_tokens long, n_words long, freed map<int, array<long>>, freed_by_words long"
-_PARTS = "part long, doc_ids array<long>, lengths array<long>, tokens binary"
+_PARTS = "part long, doc_ids array<long>, lengths array<long>, tokens binary, words binary"
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ def _split_words(docs: DataFrame, part_bytes: int) -> DataFrame:
             yield None, doc_ids, lengths, pack(coded.indices.to_numpy()[None]), hashes.tobytes()
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-    parts = map_rows(texts, split, f"{_PARTS}, words binary", batch_rows=1)
+    parts = map_rows(texts, split, _PARTS, batch_rows=1)
     return parts.withColumn("part", F.monotonically_increasing_id())
 
 
@@ -122,40 +122,56 @@ def _number_words(parts: DataFrame, n_shards: int) -> DataFrame:
     return tables.total(tables.send(parts.select("tokens", "words"), count), number)
 
 
-def _with_ids(parts: DataFrame, vocabulary: DataFrame, n_shards: int) -> DataFrame:
-    """The parts with word ids as their tokens."""
+def _with_ids(parts: DataFrame, vocabulary: DataFrame, n_shards: int, finish: Callable, **output) -> DataFrame:
+    """The rows that `finish` makes of each part, once its `words` are ids in place of hashes."""
 
     def ask(rows: Iterator[tuple]) -> Iterator[tuple]:
         for part, words in rows:
             yield from deal(VOCABULARY, _hashes(words), n_shards, part)
 
     def translate(row: tuple, answers: dict) -> Iterator[tuple]:
-        *rest, tokens, words = row
-        yield *rest, pack(line_up(_hashes(words), answers[VOCABULARY], n_shards)[:, unpack(tokens)[0]])
+        *rest, words = row
+        hashes, places = Ngrams.of(_hashes(words)).ranked()
+        return finish((*rest, pack(line_up(hashes, answers[VOCABULARY], n_shards).take(places, axis=1))))
 
     answers = tables.look_up(vocabulary, tables.send(parts.select("part", "words"), ask))
-    return tables.with_answers(parts, answers, translate, _PARTS, batch_rows=1)
+    return tables.with_answers(parts, answers, translate, **output)
 
 
-def _ngrams(row: tuple, order: int) -> np.ndarray:
-    """A column for each token of a part: the tokens before it in its text, then itself."""
-    _, _, lengths, tokens = row
-    tokens, places = unpack(tokens)[0], counting_from(0, np.array(lengths))
-    return np.stack([np.where(places >= back, np.roll(tokens, back), _END) for back in reversed(range(order))])
+def _ngrams(row: tuple, order: int) -> Ngrams:
+    """An n-gram for each token of a part: the tokens before it in its text, then itself."""
+    _, _, lengths, tokens, words = row
+    ids = np.append(unpack(words), _END)
+    (ids,), ranks = Ngrams.of(ids.astype(np.int32 if ids.max() < 1 << 31 else np.int64)[None]).ranked()
+    places, starts = [ranks[unpack(tokens)[0]]], np.cumsum(lengths) - lengths
+    while len(places) < order:
+        places.insert(0, np.roll(places[0], 1))
+        places[0][starts] = ranks[-1]
+    return Ngrams(ids, places)
 
 
-def _probability(parameters: KatzParameters, ngrams: np.ndarray, answers: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each column's last word after the others, and that word's own count."""
-    width = len(ngrams)
-    (counts,) = line_up(ngrams, answers[width], parameters.n_shards)
-    if width == 1:
-        word_counts, totals = counts, parameters.n_tokens + (parameters.freed_by_words == 0)
-        backed_off = (parameters.freed_by_words / _COUNT_UNIT or 1) / totals
-    else:
-        shorter, word_counts = _probability(parameters, ngrams[1:], answers)
-        totals, weights = line_up(ngrams[:-1], answers[1 - width], parameters.n_shards, height=2)
-        backed_off = np.where(totals > 0, weights.view(np.float64), 1.0) * shorter
-    return np.where(counts > 0, parameters.discounted(width, counts) / np.maximum(totals, 1), backed_off), word_counts
+def _probability(parameters: KatzParameters, ngrams: Ngrams, answers: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each n-gram's last word after the others, and that word's own count."""
+
+    def looked_up(kind: int, wanted: Ngrams, height: int = 1) -> tuple[np.ndarray, ...]:
+        keys, places = wanted.ranked()
+        return *line_up(keys, answers[kind], parameters.n_shards, height), places
+
+    def estimate(width: int, counts: np.ndarray, totals: np.ndarray, backed_off: np.ndarray) -> np.ndarray:
+        return np.where(counts > 0, parameters.discounted(width, counts) / np.maximum(totals, 1), backed_off)
+
+    word_counts, words = looked_up(1, ngrams[-1:])
+    total = parameters.n_tokens + (parameters.freed_by_words == 0)
+    probabilities = estimate(1, word_counts, total, (parameters.freed_by_words / _COUNT_UNIT or 1) / total)[words]
+    for width in range(2, parameters.order + 1):
+        counts, places = looked_up(width, ngrams[-width:])
+        totals, weights, contexts = looked_up(1 - width, ngrams[-width:-1], height=2)
+        weights = np.where(totals > 0, weights.view(np.float64), 1.0)
+        for start in range(0, len(words), _TOKENS_IN_CACHE):
+            some = slice(start, start + _TOKENS_IN_CACHE)
+            backed_off = weights.take(contexts[some]) * probabilities[some]
+            probabilities[some] = estimate(width, counts.take(places[some]), totals.take(contexts[some]), backed_off)
+    return probabilities, word_counts[words]
 
 
 def _evaluate(model: KatzModel, parts: DataFrame, ngrams_of: Callable, finish: Callable, schema: str) -> DataFrame:
@@ -166,9 +182,9 @@ def _evaluate(model: KatzModel, parts: DataFrame, ngrams_of: Callable, finish: C
         for row in rows:
             ngrams = ngrams_of(row)
             for width in range(1, parameters.order + 1):
-                yield from deal(width, ngrams[-width:], parameters.n_shards, row[0])
+                yield from deal_distinct(width, ngrams[-width:].keys(), parameters.n_shards, row[0])
             for width in range(1, parameters.order):
-                yield from deal(-width, ngrams[-width - 1 : -1], parameters.n_shards, row[0])
+                yield from deal_distinct(-width, ngrams[-width - 1 : -1].keys(), parameters.n_shards, row[0])
 
     def recurse(row: tuple, answers: dict) -> Iterator[tuple]:
         return finish(row, *_probability(parameters, ngrams_of(row), answers))
@@ -195,7 +211,7 @@ def _raise_order(model: KatzModel) -> KatzModel:
         return np.stack([*context, totals, weights.view(np.int64)])
 
     shards = model.ngrams.where(F.col("kind") == width).selectExpr("bigint(shard) AS part", "cells")
-    sums = _evaluate(model, shards, lambda row: unpack(row[1])[1:-1], sum_contexts, MESSAGES)
+    sums = _evaluate(model, shards, lambda row: Ngrams.of(unpack(row[1])[1:-1]), sum_contexts, MESSAGES)
     ngrams = model.ngrams.unionByName(as_table(tables.total(sums, weigh)))
     return KatzModel(replace(parameters, order=width), model.vocabulary, ngrams)
 
@@ -223,17 +239,16 @@ def fit_katz(docs: DataFrame, order: int = 2, part_bytes: int = PART_BYTES) -> K
     if order < 1:
         raise ValueError("order must be at least 1.")
 
-    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for row in rows:
-            ngrams = _ngrams(row, order)
-            for width in range(1, order + 1):
-                yield from deal(width, np.vstack([ngrams[-width:], np.ones_like(ngrams[0])]), n_shards)
+    def count(row: tuple) -> Iterator[tuple]:
+        ngrams = _ngrams(row, order)
+        for width in range(1, order + 1):
+            yield from deal_distinct(width, ngrams[-width:].counted(), n_shards)
 
     with temporary_table(_split_words(docs, part_bytes)) as parts:
         n_tokens = parts.select(F.explode("lengths").alias("n")).groupBy().sum("n").first()[0] or 0
         n_shards = max(docs.sparkSession.sparkContext.defaultParallelism, n_tokens // _TOKENS_PER_SHARD)
         vocabulary = as_table(_number_words(parts, n_shards))
-        counts = as_table(tables.total(tables.send(_with_ids(parts, vocabulary, n_shards), count)))
+        counts = as_table(tables.total(_with_ids(parts, vocabulary, n_shards, count, schema=MESSAGES, batch_rows=64)))
     model = KatzModel(_word_parameters(counts, order, n_shards, n_tokens), vocabulary, counts)
     while model.parameters.order < order:
         model = _raise_order(model)
@@ -250,12 +265,14 @@ def score_texts(docs: DataFrame, model: KatzModel, smoothing: float = 0.1, part_
     smoothed_total = parameters.n_tokens + smoothing * (parameters.n_words + 1)
 
     def sum_texts(row: tuple, probabilities: np.ndarray, word_counts: np.ndarray) -> Iterator[tuple]:
-        _, doc_ids, lengths, _ = row
-        terms = np.sign(word_counts), np.log10((word_counts + smoothing) / smoothed_total), np.log10(probabilities)
-        starts = np.cumsum(lengths) - lengths
+        _, doc_ids, lengths, *_ = row
+        smoothed = (word_counts + smoothing) / smoothed_total
+        steps = (np.sign, word_counts), (np.log10, smoothed), (np.log10, probabilities)
+        terms, starts = (step(values, out=values) for step, values in steps), np.cumsum(lengths) - lengths
         return zip(doc_ids, lengths, *(np.add.reduceat(term, starts).tolist() for term in terms))
 
     with temporary_table(_split_words(docs, part_bytes)) as parts:
-        parts = as_table(_with_ids(parts, model.vocabulary, parameters.n_shards))
+        coded = _with_ids(parts, model.vocabulary, parameters.n_shards, lambda row: [row], schema=_PARTS, batch_rows=1)
+        parts = as_table(coded)
     results = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     return _evaluate(model, parts, lambda row: _ngrams(row, parameters.order), sum_texts, results)

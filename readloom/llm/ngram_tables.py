@@ -7,15 +7,16 @@ n-gram costs one entry per part, and the n-grams of a frequent word are spread o
 A row's `kind` names its table: n for n-grams, -n for contexts of n words, and 0 for the vocabulary.
 """
 
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
 
-from readloom.llm.arrays import HASH_BASE, run_starts, tuple_codes
+from readloom.llm.arrays import HASH_BASE, dense_ranks, find_sorted, run_starts, sorted_runs, tuple_codes
 from readloom.llm.documents import in_portions, map_rows
 
 VOCABULARY = 0
@@ -26,18 +27,77 @@ _BYTES_AT_ONCE = 1 << 21
 _MESSAGES_PER_BATCH = 64
 
 
+@dataclass(frozen=True)
+class Ngrams:
+    """N-grams with repeats: for each of their positions a row of `places` among the sorted, distinct ids `words`.
+
+    However large the vocabulary, places are small numbers, which sort fast; and single words need no sorting at all.
+    """
+
+    words: np.ndarray
+    places: Sequence[np.ndarray]
+
+    @classmethod
+    def of(cls, ids: np.ndarray) -> "Ngrams":
+        """The n-grams that are the columns of a matrix of word ids."""
+        firsts, places = dense_ranks(ids.ravel())
+        return cls(ids.ravel()[firsts], places.reshape(ids.shape))
+
+    def __getitem__(self, positions: slice) -> "Ngrams":
+        return Ngrams(self.words, self.places[positions])
+
+    def _codes(self) -> np.ndarray:
+        return tuple_codes([self.places[0].astype(np.int64), *self.places[1:]])
+
+    def _ids(self, columns: np.ndarray) -> list[np.ndarray]:
+        return [self.words[row[columns]] for row in self.places]
+
+    def counted(self) -> list[np.ndarray]:
+        """The distinct n-grams in key order, with their counts as a last row."""
+        if len(self.places) == 1:
+            counts = np.bincount(self.places[0], minlength=len(self.words))
+            return [self.words[counts > 0], counts[counts > 0]]
+        order, starts = sorted_runs(self._codes())
+        return [*self._ids(order[starts]), np.diff(starts, append=len(order))]
+
+    def keys(self) -> list[np.ndarray]:
+        """The distinct n-grams in key order; for single words, all of `words`."""
+        if len(self.places) == 1:
+            return [self.words]
+        return self._ids(np.take(*sorted_runs(self._codes())))
+
+    def ranked(self) -> tuple[list[np.ndarray], np.ndarray]:
+        """The `keys`, and each n-gram's place among them."""
+        if len(self.places) == 1:
+            return [self.words], self.places[0]
+        firsts, ranks = dense_ranks(self._codes())
+        return self._ids(firsts), ranks
+
+
 def key_width(kind: int) -> int:
     """How many rows of a matrix of this kind are its key."""
     return max(abs(kind), 1)
 
 
+def _pack_runs(matrix: Sequence[np.ndarray], starts: np.ndarray, is_sorted: bool = False) -> Iterator[bytes]:
+    """Like `pack` for each run of columns, in one pass over all of them."""
+    n_columns = len(matrix[0])
+    if is_sorted and n_columns:
+        steps = np.ediff1d(matrix[0], to_begin=matrix[0][:1])
+        steps[starts] = matrix[0][starts]
+        matrix = [steps, *matrix[1:]]
+    n_planes = max(1, *((int(row.max(initial=0)).bit_length() + 7) // 8 for row in matrix))
+    planes = np.empty((len(matrix), n_planes, n_columns), np.uint8)
+    for row, plane in np.ndindex(len(matrix), n_planes):
+        np.right_shift(matrix[row], 8 * plane, out=planes[row, plane], casting="unsafe")
+    header, compressor = bytes([len(matrix), n_planes, is_sorted]), zstandard.ZstdCompressor(level=1)
+    for start, stop in pairwise([*starts.tolist(), n_columns]):
+        yield header + compressor.compress(planes[..., start:stop].tobytes())
+
+
 def pack(matrix: np.ndarray, is_sorted: bool = False) -> bytes:
     """Compress integers byte plane by byte plane; a sorted first row is kept as differences."""
-    if is_sorted:
-        matrix = np.vstack([np.diff(matrix[0], prepend=0), matrix[1:]])
-    n_planes = max(1, (int(matrix.max(initial=0)).bit_length() + 7) // 8)
-    planes = np.ascontiguousarray(matrix, "<i8").view(np.uint8).reshape(*matrix.shape, 8)[..., :n_planes]
-    return bytes([len(matrix), n_planes, is_sorted]) + zstandard.compress(planes.swapaxes(1, 2).tobytes(), 1)
+    return next(_pack_runs(matrix, np.zeros(1, int), is_sorted))
 
 
 def unpack(cells: bytes) -> np.ndarray:
@@ -55,27 +115,36 @@ def unpack(cells: bytes) -> np.ndarray:
 
 def sum_by_key(matrix: np.ndarray, width: int) -> np.ndarray:
     """One column per distinct key, in key order, with the sums of the other rows."""
-    codes = tuple_codes(matrix[:width])
-    order = np.argsort(codes)
-    starts = run_starts(codes[order])
-    return np.vstack([matrix[:width, order[starts]], np.add.reduceat(matrix[width:, order], starts, axis=1)])
+    order, starts = sorted_runs(tuple_codes(matrix[:width]))
+    sums, firsts = np.empty((len(matrix), len(starts)), np.int64), order[starts]
+    for number, row in enumerate(matrix):
+        sums[number] = row[firsts] if number < width else np.add.reduceat(row[order], starts)
+    return sums
 
 
-def _shards_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    mixed = np.zeros(keys.shape[1], np.uint64)
+def _shards_of(keys: Sequence[np.ndarray], n_shards: int) -> np.ndarray:
+    mixed = np.zeros(len(keys[0]), np.uint64)
     for row in keys:
-        mixed = (mixed + row.astype(np.uint64)) * np.uint64(HASH_BASE)
-    return ((mixed >> 32) * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
+        np.add(mixed, row, out=mixed, dtype=np.uint64, casting="unsafe")
+        mixed *= np.uint64(HASH_BASE)
+    mixed >>= 32
+    mixed *= np.uint64(n_shards)
+    mixed >>= 32
+    return mixed.astype(np.min_scalar_type(n_shards))
 
 
-def deal(kind: int, matrix: np.ndarray, n_shards: int, part: int | None = None) -> Iterator[tuple]:
-    """The messages that take a matrix to the shards of its keys, after its equal keys have been summed."""
-    matrix = sum_by_key(matrix, key_width(kind))
+def deal_distinct(kind: int, matrix: Sequence[np.ndarray], n_shards: int, part: int | None = None) -> Iterator[tuple]:
+    """The messages that take a matrix to the shards of its keys, which are distinct and in order."""
     shards = _shards_of(matrix[: key_width(kind)], n_shards)
     order = np.argsort(shards, kind="stable")
     starts = run_starts(shards[order])
-    for shard, columns in zip(shards[order[starts]].tolist(), np.split(order, starts[1:])):
-        yield kind, shard, pack(matrix[:, columns], is_sorted=True), part
+    packed = _pack_runs([row[order] for row in matrix], starts, is_sorted=True)
+    return ((kind, shard, cells, part) for shard, cells in zip(shards[order[starts]].tolist(), packed))
+
+
+def deal(kind: int, matrix: np.ndarray, n_shards: int, part: int | None = None) -> Iterator[tuple]:
+    """The messages that take a matrix to the shards of its keys, after its equal keys have been summed."""
+    return deal_distinct(kind, sum_by_key(matrix, key_width(kind)), n_shards, part)
 
 
 def send(frame: DataFrame, messages) -> DataFrame:
@@ -109,26 +178,31 @@ def look_up(table: DataFrame, requests: DataFrame) -> DataFrame:
             for portion in in_portions(group, lambda row: len(row[2]), _BYTES_AT_ONCE):
                 if portion[0][3] is None:
                     held = unpack(portion.pop(0)[2])
+                if not portion:
+                    continue
                 asked = [unpack(row[2]) for row in portion]
                 known = np.zeros((width + 1, 1), np.int64) if held is None else held
-                borders = np.cumsum([known.shape[1], *(keys.shape[1] for keys in asked)])
-                own, *wanted = np.split(tuple_codes(np.hstack([known[:width], *asked])), borders[:-1])
-                for row, codes in zip(portion, wanted):
-                    places = np.searchsorted(own, codes).clip(max=len(own) - 1)
-                    yield kind, shard, pack(known[width:, places] * (own[places] == codes)), row[3]
+                starts = np.cumsum([0, *(keys.shape[1] for keys in asked[:-1])])
+                own, wanted = np.split(tuple_codes(np.hstack([known[:width], *asked])), [known.shape[1]])
+                places = find_sorted(own[:-1], wanted)
+                values = known[width:].take(places, axis=1)
+                values *= own[places] == wanted
+                yield from ((kind, shard, cells, row[3]) for row, cells in zip(portion, _pack_runs(values, starts)))
 
     return send(_at_shards(requests.unionByName(table, allowMissingColumns=True)), answer)
 
 
-def line_up(keys: np.ndarray, answers: list[bytes], n_shards: int, height: int = 1) -> np.ndarray:
-    """The values of all the keys that a part dealt, repeats included, from its answers in the order of the shards."""
-    codes = tuple_codes(keys)
-    order = np.argsort(codes)
-    starts = run_starts(codes[order])
-    received = [np.broadcast_to(values, (height, values.shape[1])) for values in map(unpack, answers)]
-    distinct, values = np.empty((height, len(starts)), np.int64), np.empty((height, len(codes)), np.int64)
-    distinct[:, np.argsort(_shards_of(keys[:, order[starts]], n_shards), kind="stable")] = np.hstack(received)
-    values[:, order] = distinct.repeat(np.diff(starts, append=len(codes)), axis=1)
+def line_up(keys: Sequence[np.ndarray], answers: list[bytes], n_shards: int, height: int = 1) -> np.ndarray:
+    """The values of the distinct, ordered keys that a part dealt, from its answers in the order of the shards."""
+    order = np.argsort(_shards_of(keys, n_shards), kind="stable")
+    values, start = np.empty((height, len(order)), np.int64), 0
+    for received in map(unpack, answers):
+        columns = order[start : start + received.shape[1]]
+        for row, found in zip(values, np.broadcast_to(received, (height, len(columns)))):
+            row[columns] = found
+        start += len(columns)
+    if start != len(order):
+        raise ValueError("Some keys have no answer.")
     return values
 
 
