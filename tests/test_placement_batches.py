@@ -2,6 +2,7 @@
 
 from readloom import workspace
 from readloom.queries.streams import stream_place_reads
+from readloom.sinks.versions import NumberedFolders
 from tests.helpers import random_bases, read_pairs_of, rows_of, tiles, write_tables
 
 
@@ -19,3 +20,18 @@ def test_a_batch_has_the_sessions_partitions_and_leaves_no_table(spark, tmp_path
     assert rows_of(stream_place_reads(spark, folder)) == [("L1", "chr1", 2, 2, 200, 0)]
     assert set(stored.values()) == {"11"}
     assert not any(workspace.exists(spark, path) for path in stored)
+
+
+def test_a_batch_does_not_sort_its_candidates_to_meet_the_genome(spark, tmp_path, monkeypatch, capsys, like_a_cluster):
+    write = NumberedFolders.write
+
+    def explain_and_write(folders, rows, version):
+        rows.collect()
+        rows.explain()
+        write(folders, rows, version)
+
+    monkeypatch.setattr(NumberedFolders, "write", explain_and_write)
+    genome = random_bases(1000)
+    folder = write_tables(tmp_path, fastq_records=read_pairs_of(genome, [50]), genome_tiles=tiles(chr1=genome))
+    assert rows_of(stream_place_reads(spark, folder)) == [("L1", "chr1", 2, 2, 200, 0)]
+    assert "ShuffledHashJoin [window_no" in capsys.readouterr().out
